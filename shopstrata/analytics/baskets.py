@@ -16,12 +16,7 @@ from shopstrata.sources.scratch import materialize
 SLICE_SIZE = 64
 
 
-def basket_items(order_lines: DataFrame) -> DataFrame:
-    """One row per delivered order and product."""
-    return order_lines.where(is_delivered()).select("order_id", "product").distinct()
-
-
-def pair_affinity(order_lines: DataFrame, min_baskets: int = 5) -> DataFrame:
+def pair_affinity(order_products: DataFrame, min_baskets: int = 5) -> DataFrame:
     """The pairs of products that share at least `min_baskets` baskets, with their exact lift.
 
     Only pairs that can still reach that number are formed. A product in fewer baskets is left out.
@@ -30,7 +25,7 @@ def pair_affinity(order_lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     pair is still met in at least one basket, and the few in which it was skipped are added from
     the two products' lists. So an order of the whole catalogue forms no pairs, yet counts in full.
     """
-    items = materialize(basket_items(order_lines), "basket-items")
+    items = _basket_items(order_products)
     sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
     all_baskets = sizes.count()
     oversized = materialize(sizes.where(F.col("size") > SLICE_SIZE), "oversized-baskets")
@@ -60,14 +55,14 @@ def pair_affinity(order_lines: DataFrame, min_baskets: int = 5) -> DataFrame:
 
 
 def frequent_sets(
-    order_lines: DataFrame, min_share: Fraction = Fraction(1, 1000), min_baskets: int = 5
+    order_products: DataFrame, min_share: Fraction = Fraction(1, 1000), min_baskets: int = 5
 ) -> DataFrame:
     """Every set of products that at least `min_share` of all baskets, and `min_baskets`, contain.
 
     Rare products are removed before baskets are gathered for FP-growth. A gathered basket then has
     at most the mean basket size divided by `min_share` products, however large its order is.
     """
-    items = materialize(basket_items(order_lines), "basket-items")
+    items = _basket_items(order_products)
     all_baskets = items.select("order_id").distinct().count()
     needed = max(min_baskets, math.ceil(min_share * all_baskets))
     frequent = items.groupBy("product").count().where(F.col("count") >= needed)
@@ -79,7 +74,8 @@ def frequent_sets(
     baskets = materialize(gathered.select("items"), "baskets")
     # FP-growth rounds a share of its input up to a count. Half a basket less rounds up exactly.
     share = (needed - 0.5) / max(baskets.count(), needed)
-    sets = FPGrowth(minSupport=share).fit(baskets).freqItemsets
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
     return sets.select(
         F.array_join(F.sort_array("items"), " | ").alias("product_set"),
         F.size("items").alias("set_size"),
@@ -88,6 +84,11 @@ def frequent_sets(
     )
 
 
+def _basket_items(order_products: DataFrame) -> DataFrame:
+    delivered = order_products.where(is_delivered())
+    return materialize(delivered.select("order_id", "product"), "basket-items")
+
+
 def _frequent_products(sized: DataFrame, min_baskets: int) -> DataFrame:
     """Each product with enough `baskets`, and the orders that it is `passive_in`."""
     counts = sized.groupBy("product").agg(F.count("*").alias("baskets"))

@@ -1,6 +1,6 @@
 """Revenue by day, month, city and product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.dates import month_of
@@ -43,12 +43,17 @@ def revenue_by_city_and_month(order_summary: DataFrame, customers: DataFrame) ->
         F.count_if(is_cancelled()).alias("cancelled"),
         F.sum(F.when(is_delivered(), F.col("order_value"))).alias("revenue"),
     )
+    # Marking one month of each customer lets the subtotals count customers by a plain sum. The
+    # window holds one row per month, and shares its shuffle with the join.
+    timeline = Window.partitionBy("customer_id").orderBy("order_month")
+    is_subtotal = F.grouping("order_month") == 1
     groups = (
-        months.join(customers, "customer_id")
+        months.withColumn("is_first", F.row_number().over(timeline) == 1)
+        .join(customers, "customer_id")
         .rollup("city", "order_month")
         .agg(
             F.sum("orders").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
+            F.when(is_subtotal, F.count_if("is_first")).otherwise(F.count("*")).alias("customers"),
             money(F.sum("revenue")).alias("revenue"),
             (F.sum("cancelled") / F.sum("orders")).alias("cancellation_rate"),
         )
@@ -61,14 +66,10 @@ def revenue_by_city_and_month(order_summary: DataFrame, customers: DataFrame) ->
     return groups.where(F.col("orders") > 0).select(level.alias("level"), "*")
 
 
-def product_performance(order_lines: DataFrame) -> DataFrame:
+def product_performance(order_products: DataFrame) -> DataFrame:
     """Each product's delivered orders, buyers, units and revenue, and its rank by revenue."""
     quantity = F.col("quantity")
-    # An order has one customer and one status, so two narrowing steps give both distinct counts.
-    per_order = order_lines.groupBy("product", "customer_id", "order_id", "status").agg(
-        F.sum(quantity).alias("quantity"), F.sum("line_amount").alias("amount")
-    )
-    products = per_order.groupBy("product").agg(
+    products = order_products.groupBy("product").agg(
         F.count_if(is_delivered()).alias("orders"),
         F.count_distinct(F.when(is_delivered(), F.col("customer_id"))).alias("customers"),
         F.sum(F.when(is_delivered(), quantity).otherwise(0)).alias("units"),

@@ -14,6 +14,8 @@ from shopstrata.session import build_session
 from shopstrata.sources.landing import FolderLanding, MissingFeedError
 from shopstrata.sources.locations import Location
 from shopstrata.sources.tables import MissingTableError
+from shopstrata.streaming.bronze import merge_landed_files
+from shopstrata.streaming.sinks import run_until_caught_up
 
 log = logging.getLogger("shopstrata")
 
@@ -50,13 +52,20 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
         strict=options.strict,
         record_after_gold=options.record_after_gold,
     )
-    if options.stage:
-        job.run_stage(options.stage)
+    if options.stages:
+        for stage in options.stages:
+            job.run_stage(stage)
     else:
         job.run()
         _report(warehouse, options)
 
 
+def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    landing = FolderLanding(Location(warehouse.spark, options.landing))
+    writers = [merge_landed_files(landing, table) for table in warehouse.bronze.values()]
+    run_until_caught_up(*writers)
+
+
 def _report(warehouse: Warehouse, _: argparse.Namespace) -> None:
     if warehouse.quality_results.exists():
         results = in_report_order(warehouse.quality_results.read()).orderBy("position")
@@ -81,9 +90,11 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     run = command("run", _run, "ingest new files, clean, check and publish")
-    run.add_argument("--landing", required=True, help="folder with one subfolder per feed")
-    run.add_argument("--stage", choices=STAGES, help="run only this stage")
-    run.add_argument("--as-of", type=date.fromisoformat, help="last valid order date; default today")
+    stream = command("stream", _stream, "ingest new files with a checkpoint in place of the ledger")
+    for each in (run, stream):
+        each.add_argument("--landing", required=True, help="folder with one subfolder per feed")
+    run.add_argument("--stages", nargs="+", choices=STAGES, help="run only these stages")
+    run.add_argument("--as-of", type=date.fromisoformat, help="last valid order date; else today")
     run.add_argument("--strict", action="store_true", help="refuse files with conflicting rows")
     run.add_argument(
         "--record-after-gold", action="store_true", help="record files only once Gold is published"

@@ -1,34 +1,40 @@
-"""Read quantities and prices. Text that is no valid value becomes null, in ANSI mode too."""
+"""Read quantities and prices. Text that is no number becomes null, in ANSI mode too."""
 
-import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shopstrata.functions.text import whole
 
-INTEGER = whole(r"[+-]?\d++")
-# A cast alone would also accept NaN, Infinity, 0x1p3 and 12d.
-NUMBER = whole(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
+INTEGER = whole(r" *+[+-]?\d++ *+")
+# A cast alone would also accept NaN, Infinity, 0x1p3, 12d and tabs at the edges.
+NUMBER = whole(r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+")
 
 
-def parse_number(raw: Column | str) -> Column:
-    """A finite number written in ASCII digits, with optional sign, decimal point and exponent."""
-    text = F.trim(raw)
-    value = text.try_cast("double")
-    return F.when(text.rlike(NUMBER) & (F.abs(value) < math.inf), value)
+def parse_number(column: str) -> Column:
+    """A number in ASCII digits, with optional sign, decimal point, exponent and edge spaces.
 
+    One that is too large for a double is infinite.
+    """
+    text = F.col(column)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
-def parse_quantity(raw: Column | str) -> Column:
-    """A positive 32-bit number of units. A fraction is cut off, so 2.7 gives 2."""
-    units = parse_number(raw).try_cast("int")
-    return F.when(units > 0, units)
 
+def parse_quantity(column: str) -> Column:
+    """A 32-bit number of units. A fraction is cut off, so 2.7 gives 2."""
+    return parse_number(column).try_cast("int")
 
-def parse_price(raw: Column | str) -> Column:
-    """A unit price of zero or more, unrounded."""
-    price = parse_number(raw)
-    return F.when(price >= 0, price)
+
+def is_quantity(units: Column) -> Column:
+    """Whether there is at least one unit."""
+    return units > 0
+
+
+def is_price(number: Column) -> Column:
+    """Whether the number is zero or more, and finite."""
+    # Unlike `Column.between`, the SQL function evaluates its input only once.
+    return F.call_function("between", number, F.lit(0.0), F.lit(sys.float_info.max))
 
 
 def money(amount: Column | str) -> Column:

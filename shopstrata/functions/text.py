@@ -1,4 +1,4 @@
-"""Tidy text fields. Trimming removes spaces (U+0020) only; an unusable value becomes null."""
+"""Tidy text fields. Trimming removes spaces (U+0020) only."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,19 +6,12 @@ from pyspark.sql import functions as F
 from shopstrata.feeds import STATUSES
 
 
-def trimmed(raw: Column | str) -> Column:
-    """The text without edge spaces, or null if nothing is left."""
-    text = F.trim(raw)
-    return F.when(text != "", text)
-
-
 def single_spaced(raw: Column | str) -> Column:
-    """The trimmed text with each run of ASCII white space as one space, or null if it is blank.
+    """The trimmed text with each run of ASCII white space as one space.
 
     Trimming comes first, so a tab at the edge leaves one space there.
     """
-    text = F.regexp_replace(F.trim(raw), r"\s+", " ")
-    return F.when(F.trim(text) != "", text)
+    return F.regexp_replace(F.trim(raw), r"\s+", " ")
 
 
 def standard_status(raw: Column | str) -> Column:
@@ -26,10 +19,14 @@ def standard_status(raw: Column | str) -> Column:
     return F.upper(F.trim(raw))
 
 
-def parse_status(raw: Column | str) -> Column:
-    """DELIVERED or CANCELLED, or null for any other word."""
-    status = standard_status(raw)
-    return F.when(status.isin(*STATUSES), status)
+def is_status(word: Column) -> Column:
+    """Whether a standard status is DELIVERED or CANCELLED."""
+    return word.isin(*STATUSES)
+
+
+def is_filled(text: Column) -> Column:
+    """Whether the text holds anything but spaces."""
+    return F.trim(text) != ""
 
 
 def is_blank(raw: Column) -> Column:

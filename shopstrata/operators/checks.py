@@ -1,23 +1,30 @@
-"""The 21 data-quality checks and the gate that they feed.
+"""The 21 data-quality checks and the gate that they feed."""
 
-All checks of one table share one scan, and the whole suite is a single query.
-"""
-
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from shopstrata.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, STATUSES, Feed
+from shopstrata.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, Feed
 from shopstrata.functions.dates import day_or_today
-from shopstrata.functions.numbers import parse_price, parse_quantity
-from shopstrata.functions.text import standard_status
-from shopstrata.operators.relational import union_all
+from shopstrata.functions.text import is_status, standard_status
+from shopstrata.operators.check_suite import (
+    FAIL,
+    PASS,
+    Check,
+    CheckSuite,
+    ForeignKeyCheck,
+    RowCheck,
+    UniqueCheck,
+)
+from shopstrata.operators.cleaning import is_invalid
+
+# The `dataset` under which each table's checks are reported.
+BRONZE = {CUSTOMERS: "Bronze Customers", ORDERS: "Bronze Orders", ORDER_ITEMS: "Bronze Order Items"}
+SILVER = {CUSTOMERS: "Silver Customers", ORDERS: "Silver Orders", ORDER_ITEMS: "Silver Order Items"}
+LINKS = "Referential Integrity"
 
-PASS = "PASS"
-FAIL = "FAIL"
 RESULT_COLUMNS = ("dataset", "check", "failed_records", "status")
 
 
@@ -30,152 +37,79 @@ class QualityGateError(RuntimeError):
         self.failures = failures
 
 
-@dataclass(frozen=True)
-class TableChecks:
-    """The checks of one table: named conditions that no row may meet, and a unique column."""
-
-    dataset: str
-    faults: Mapping[str, Column] = field(default_factory=dict)
-    unique: str | None = None
+def bronze_checks() -> list[Check]:
+    """The 13 checks of raw rows. Blank text is not null, and a null status is not invalid."""
+    customers, orders, items = BRONZE.values()
+
+    def not_null(dataset: str, *columns: str) -> list[Check]:
+        return [RowCheck(dataset, f"NULL {column}", F.isnull(column)) for column in columns]
+
+    return [
+        *not_null(customers, "customer_id", "name", "city"),
+        UniqueCheck(customers, "Duplicate customer_id", "customer_id"),
+        *not_null(orders, "order_id", "customer_id", "order_date"),
+        UniqueCheck(orders, "Duplicate order_id", "order_id"),
+        RowCheck(orders, "Invalid status", ~is_status(standard_status("status"))),
+        *not_null(items, "order_id", "product"),
+        RowCheck(items, "Invalid quantity", is_invalid("quantity")),
+        RowCheck(items, "Invalid price", is_invalid("price")),
+    ]
 
-    @property
-    def duplicate_check(self) -> str:
-        return f"Duplicate {self.unique}"
 
-    @property
-    def names(self) -> list[str]:
-        return [*self.faults, self.duplicate_check] if self.unique else list(self.faults)
+def silver_checks(as_of: date | None = None) -> list[Check]:
+    """The six checks of cleaned rows, and the two of the keys that link their tables.
 
+    Future dates and unknown keys survive cleaning. The other five guard against faulty cleaning,
+    and so don't use its rules.
+    """
+    customers, orders, items = SILVER.values()
+    return [
+        UniqueCheck(customers, "Duplicate customer_id", "customer_id"),
+        UniqueCheck(orders, "Duplicate order_id", "order_id"),
+        RowCheck(orders, "Future order date", F.col("order_date") > day_or_today(as_of)),
+        RowCheck(orders, "Invalid status", ~is_status(F.col("status"))),
+        RowCheck(items, "Invalid quantity", F.expr("quantity IS NULL OR quantity <= 0")),
+        RowCheck(items, "Invalid price", F.expr("price IS NULL OR price < 0")),
+        ForeignKeyCheck(LINKS, "Orders with unknown customer_id", "customer_id", orders, customers),
+        ForeignKeyCheck(LINKS, "Items with unknown order_id", "order_id", items, orders),
+    ]
 
-def bronze_suite() -> dict[Feed, TableChecks]:
-    """The 13 checks of raw rows. Blank text is not null, and a null status is not invalid."""
 
-    def nulls(*columns: str) -> dict[str, Column]:
-        return {f"NULL {column}": F.col(column).isNull() for column in columns}
-
-    order_faults = nulls("order_id", "customer_id", "order_date") | {
-        "Invalid status": ~standard_status("status").isin(*STATUSES),
-    }
-    item_faults = nulls("order_id", "product") | {
-        "Invalid quantity": parse_quantity("quantity").isNull(),
-        "Invalid price": parse_price("price").isNull(),
-    }
-    customer_faults = nulls("customer_id", "name", "city")
-    return {
-        CUSTOMERS: TableChecks("Bronze Customers", customer_faults, unique="customer_id"),
-        ORDERS: TableChecks("Bronze Orders", order_faults, unique="order_id"),
-        ORDER_ITEMS: TableChecks("Bronze Order Items", item_faults),
-    }
-
-
-def silver_suite(as_of: date | None = None) -> dict[Feed, TableChecks]:
-    """The six checks of cleaned rows. All but the future date guard against faulty cleaning."""
-    quantity, price = F.col("quantity"), F.col("price")
-    order_faults = {
-        "Future order date": F.col("order_date") > day_or_today(as_of),
-        "Invalid status": ~F.col("status").isin(*STATUSES),
-    }
-    item_faults = {
-        "Invalid quantity": quantity.isNull() | (quantity <= 0),
-        "Invalid price": price.isNull() | (price < 0),
-    }
-    return {
-        CUSTOMERS: TableChecks("Silver Customers", unique="customer_id"),
-        ORDERS: TableChecks("Silver Orders", order_faults, unique="order_id"),
-        ORDER_ITEMS: TableChecks("Silver Order Items", item_faults),
-    }
-
-
-# The checks between Silver tables: name, child feed, and the parent feed whose key it uses.
-FOREIGN_KEYS = (
-    ("Orders with unknown customer_id", ORDERS, CUSTOMERS),
-    ("Items with unknown order_id", ORDER_ITEMS, ORDERS),
-)
+def by_dataset(tables: Mapping[Feed, DataFrame], layer: Mapping[Feed, str]) -> dict[str, DataFrame]:
+    """The tables of `BRONZE` or `SILVER` under the names by which the checks know them."""
+    return {layer[feed]: rows for feed, rows in tables.items()}
 
 
 def check_bronze(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     """The results of the 13 Bronze checks."""
-    counts = [count_failures(bronze[feed], checks) for feed, checks in bronze_suite().items()]
-    return with_status(union_all(counts)).select(*RESULT_COLUMNS)
+    return CheckSuite(bronze_checks()).evaluate(by_dataset(bronze, BRONZE))
 
 
 def check_silver(silver: Mapping[Feed, DataFrame], as_of: date | None = None) -> DataFrame:
     """The results of the six Silver checks and the two checks of foreign keys."""
-    counts = [count_failures(silver[feed], checks) for feed, checks in silver_suite(as_of).items()]
-    orphans = [
-        _count_orphans(name, silver[child], silver[parent], parent.key)
-        for name, child, parent in FOREIGN_KEYS
-    ]
-    return with_status(union_all(counts + orphans)).select(*RESULT_COLUMNS)
+    return CheckSuite(silver_checks(as_of)).evaluate(by_dataset(silver, SILVER))
 
 
 def check_all(
     bronze: Mapping[Feed, DataFrame], silver: Mapping[Feed, DataFrame], as_of: date | None = None
 ) -> DataFrame:
     """All 21 results, with the time of the check as `checked_at`."""
-    results = check_bronze(bronze).unionByName(check_silver(silver, as_of))
+    suite = CheckSuite(bronze_checks() + silver_checks(as_of))
+    results = suite.evaluate(by_dataset(bronze, BRONZE) | by_dataset(silver, SILVER))
     return results.withColumn("checked_at", F.current_timestamp())
 
 
 def check_each_delivery(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
     """The 13 Bronze checks on each batch date's rows alone, with their failure rates."""
-    suite = bronze_suite()
-    counts = union_all(
-        count_failures(deliveries[feed], checks, per=["batch_date"])
-        for feed, checks in suite.items()
-    )
-    complete = for_every_check(counts, suite.values(), per=["batch_date"])
-    rate = F.try_divide("failed_records", "checked_rows")
-    return with_status(complete.withColumn("failure_rate", rate))
-
-
-def count_failures(rows: DataFrame, checks: TableChecks, per: Sequence[str] = ()) -> DataFrame:
-    """`checked_rows` and `failed_records` of each check, for the table or per group of it.
-
-    The duplicate check counts values, not rows, and null is one value.
-    """
-    totals = {"checked_rows": F.count("*")}
-    totals |= {name: F.count_if(fault) for name, fault in checks.faults.items()}
-    if checks.unique:
-        rows = rows.groupBy(*per, checks.unique).agg(*_named(totals))
-        totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in totals}
-        totals[checks.duplicate_check] = F.count_if(F.col("checked_rows") > 1)
-    wide = rows.groupBy(*per).agg(*_named(totals)).withColumn("dataset", F.lit(checks.dataset))
-    return wide.unpivot([*per, "dataset", "checked_rows"], checks.names, "check", "failed_records")
-
-
-def for_every_check(
-    counts: DataFrame, suite: Iterable[TableChecks], per: Sequence[str] = ()
-) -> DataFrame:
-    """Give each check of the suite its row in each group, with zeros where nothing was counted."""
-    every_check = F.array(
-        *(
-            F.struct(F.lit(checks.dataset).alias("dataset"), F.lit(name).alias("check"))
-            for checks in suite
-            for name in checks.names
-        )
-    )
-    check = F.struct("dataset", "check")
-    entry = F.struct(check, F.struct("checked_rows", "failed_records"))
-    # A group has at most one entry per check.
-    found = counts.groupBy(*per).agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
-    figures = F.try_element_at("found", check)
-    return found.select(*per, "found", F.inline(every_check)).select(
-        *per,
-        "dataset",
-        "check",
-        F.coalesce(figures["checked_rows"], F.lit(0)).alias("checked_rows"),
-        F.coalesce(figures["failed_records"], F.lit(0)).alias("failed_records"),
-    )
-
-
-def with_status(counts: DataFrame) -> DataFrame:
-    """Add `status`: PASS only if no record failed."""
-    return counts.withColumn("status", F.when(F.col("failed_records") == 0, PASS).otherwise(FAIL))
+    suite = CheckSuite(bronze_checks(), count_rows=True)
+    results = suite.evaluate(by_dataset(deliveries, BRONZE), per=["batch_date"])
+    rate = F.try_divide("failed_records", "checked_rows").alias("failure_rate")
+    return results.select(*results.drop("status").columns, rate, "status")
 
 
 def in_report_order(results: DataFrame) -> DataFrame:
     """The results with their `position` in the report: passes first, then by dataset and check."""
+    # The window holds one row per check.
     report = Window.orderBy(F.col("status") == FAIL, "dataset", "check")
     return results.select(*RESULT_COLUMNS, F.row_number().over(report).alias("position"))
 
@@ -204,21 +138,3 @@ def enforce_gate(results: DataFrame) -> None:
     failed = sorted(failures(results).select(*RESULT_COLUMNS).collect())
     if failed:
         raise QualityGateError(failed)
-
-
-def _count_orphans(
-    name: str, children: DataFrame, parents: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """Count the distinct keys that children use and parents lack, in a single shuffle."""
-    used = children.select(*key, F.lit(False).alias("known"))
-    known = parents.select(*key, F.lit(True).alias("known"))
-    per_key = used.unionByName(known).groupBy(*key).agg(F.max("known").alias("known"))
-    return per_key.agg(
-        F.lit("Referential Integrity").alias("dataset"),
-        F.lit(name).alias("check"),
-        F.count_if(~F.col("known")).alias("failed_records"),
-    )
-
-
-def _named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]

@@ -1,48 +1,63 @@
 """Turn Bronze text into Silver rows, and account for the rows that don't make it.
 
-Each field has one rule, which gives its clean value or null. A row is valid when no rule gives
-null. Silver, the quarantine and the streams all use these rules, so they can't disagree.
+Each field has one rule, and a row is valid when the rules accept all its fields. Silver, the
+quarantine, the checks and the streams all use these rules, so they can't disagree.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.feeds import CUSTOMERS, ORDERS, Feed
 from shopstrata.functions.dates import parse_date
-from shopstrata.functions.numbers import parse_price, parse_quantity
-from shopstrata.functions.text import is_blank, parse_status, single_spaced, trimmed
+from shopstrata.functions.numbers import is_price, is_quantity, parse_number, parse_quantity
+from shopstrata.functions.text import is_blank, is_filled, is_status, single_spaced, standard_status
 from shopstrata.operators.relational import computed_once, least_per_key
 
+
+class FieldRule(NamedTuple):
+    """How a raw column becomes its clean value, and which clean values Silver accepts."""
+
+    clean: Callable[[str], Column]
+    accepts: Callable[[Column], Column]
+
+
 FIELD_RULES = {
-    "customer_id": trimmed,
-    "name": single_spaced,
-    "city": single_spaced,
-    "order_id": trimmed,
-    "order_date": parse_date,
-    "status": parse_status,
-    "product": trimmed,
-    "quantity": parse_quantity,
-    "price": parse_price,
+    "customer_id": FieldRule(F.trim, is_filled),
+    "name": FieldRule(single_spaced, is_filled),
+    "city": FieldRule(single_spaced, is_filled),
+    "order_id": FieldRule(F.trim, is_filled),
+    "order_date": FieldRule(parse_date, F.isnotnull),
+    "status": FieldRule(standard_status, is_status),
+    "product": FieldRule(F.trim, is_filled),
+    "quantity": FieldRule(parse_quantity, is_quantity),
+    "price": FieldRule(parse_number, is_price),
 }
 
 # An order may hold the same product on two lines, so order items keep their repeats.
 ONE_ROW_PER_KEY = (CUSTOMERS, ORDERS)
 
 
-def clean_fields(feed: Feed) -> list[Column]:
-    """The feed's fields as their clean values, null where a value is invalid."""
-    return [FIELD_RULES[column](column).alias(column) for column in feed.columns]
+def is_invalid(column: str) -> Column:
+    """Whether a raw field is null or has a value that its rule doesn't accept."""
+    rule = FIELD_RULES[column]
+    return ~rule.accepts(rule.clean(column)).eqNullSafe(True)
 
 
 def failed_column(feed: Feed) -> Column:
     """The name of a raw row's first invalid field, or null if the row is valid."""
-    return F.coalesce(*(F.when(FIELD_RULES[name](name).isNull(), name) for name in feed.columns))
+    return F.coalesce(*(F.when(is_invalid(column), column) for column in feed.columns))
 
 
 def valid_rows(bronze: DataFrame, feed: Feed, *carried: Column | str) -> DataFrame:
     """Every valid row, cleaned, with any `carried` columns. Repeated keys stay."""
-    cleaned = computed_once(bronze.select(*clean_fields(feed), *carried))
-    return cleaned.dropna(subset=list(feed.columns))
+    fields = [FIELD_RULES[column].clean(column).alias(column) for column in feed.columns]
+    accepted = [FIELD_RULES[column].accepts(F.col(column)) for column in feed.columns]
+    return computed_once(bronze, *fields, *carried).where(reduce(and_, accepted))
 
 
 def to_silver(bronze: DataFrame, feed: Feed) -> DataFrame:
@@ -53,7 +68,7 @@ def to_silver(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 def rejected_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Every invalid row, unchanged, with its `failed_column` and the `reason` it failed."""
-    judged = computed_once(bronze.withColumn("failed_column", failed_column(feed)))
+    judged = computed_once(bronze, *bronze.columns, failed_column(feed).alias("failed_column"))
     failed = F.col("failed_column")
     value = F.coalesce(*(F.when(failed == name, F.col(name)) for name in feed.columns))
     reason = F.when(value.isNull(), "MISSING").when(is_blank(value), "BLANK").otherwise("INVALID")
@@ -62,12 +77,10 @@ def rejected_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
 
 def account_for_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
     """One row that splits the Bronze rows into rejected, duplicate and Silver rows."""
-    judged = bronze.select(
-        failed_column(feed).isNull().alias("valid"), trimmed(feed.key[0]).alias("id")
-    )
-    valid = F.count_if("valid")
-    kept = F.count_distinct(F.when(F.col("valid"), F.col("id"))) if feed in ONE_ROW_PER_KEY else valid
-    return judged.agg(
+    valid_id = F.when(failed_column(feed).isNull(), F.trim(feed.key[0]))
+    valid = F.count("id")
+    kept = F.count_distinct("id") if feed in ONE_ROW_PER_KEY else valid
+    return bronze.select(valid_id.alias("id")).agg(
         F.lit(feed.name).alias("dataset"),
         F.count("*").alias("bronze_rows"),
         (F.count("*") - valid).alias("rejected_rows"),

@@ -1,5 +1,7 @@
 """Describe raw deliveries before anything is cleaned: their values, types and spellings."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,12 +41,11 @@ def schema_drift(values: DataFrame) -> DataFrame:
 
     This shows what would break if the first load fixed the table's types.
     """
-    text = F.trim("value")
     # The types from narrowest to widest. Any value fits a string.
     fits = {
-        "integer": text.rlike(INTEGER),
-        "double": parse_number("value").isNotNull(),
-        "date": ISO_FORMAT.parse(text).isNotNull(),
+        "integer": F.col("value").rlike(INTEGER),
+        "double": F.abs(parse_number("value")) < math.inf,
+        "date": ISO_FORMAT.parse(F.trim("value")).isNotNull(),
     }
     counts = values.groupBy("dataset", "batch_date", "column_name").agg(
         F.count("value").alias("string"),

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,10 +43,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.join(rekeyed, list(key), how)
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, but later filters use the computed columns instead of recomputing them.
+def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Like `select`, but later filters use the computed columns instead of recomputing them.
 
     Spark pushes a filter below a projection by copying the projection's expressions into it, which
     parses every field several times. It doesn't push one below a generator.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    return rows.select(F.inline(F.array(F.struct(*columns))))

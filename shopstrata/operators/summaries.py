@@ -8,20 +8,23 @@ has or however many orders a guest account has.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.feeds import CANCELLED, CUSTOMERS, DELIVERED, ORDERS
+from shopstrata.feeds import CANCELLED, CUSTOMERS, DELIVERED, ORDER_ITEMS, ORDERS
 from shopstrata.functions.numbers import money
 from shopstrata.operators.relational import lookup
 
 
 def is_delivered() -> Column:
+    """Whether the row's order was delivered."""
     return F.col("status") == DELIVERED
 
 
 def is_cancelled() -> Column:
+    """Whether the row's order was cancelled."""
     return F.col("status") == CANCELLED
 
 
 def line_amount() -> Column:
+    """A line's quantity times its price, unrounded."""
     return F.col("quantity") * F.col("price")
 
 
@@ -42,6 +45,14 @@ def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def order_products(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each product of a known order once, with its `quantity`, `amount` and the order's fields."""
+    products = items.groupBy(*ORDER_ITEMS.key).agg(
+        F.sum("quantity").alias("quantity"), F.sum(line_amount()).alias("amount")
+    )
+    return lookup(products, orders, ORDERS.key)
+
+
 def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every order with its line totals, null if it has no lines. Both summaries start here."""
     return orders.join(items.groupBy("order_id").agg(*line_totals()), "order_id", "left")
@@ -49,7 +60,7 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def order_summary(totals: DataFrame) -> DataFrame:
     """The units and the value of each order in `order_totals` that has lines."""
-    return totals.where(F.col("total_items").isNotNull()).select(
+    return totals.where(F.col("amount").isNotNull()).select(
         *ORDERS.columns, "total_items", money("amount").alias("order_value")
     )
 
@@ -120,7 +131,7 @@ def disagreements(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _order_counts() -> list[Column]:
-    # Silver has one row per order, so counting rows counts distinct orders without a second shuffle.
+    # Silver has one row per order, so a plain count gives distinct orders in a single shuffle.
     return [
         F.count("*").alias("total_orders"),
         F.count_if(is_delivered()).alias("delivered_orders"),

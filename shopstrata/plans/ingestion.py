@@ -42,23 +42,21 @@ def merge_new_files(
         }
     )
     found = warehouse.ingestion_log.append(entries, run_id=run_id)
+    deliveries = landing.read(found.where(~F.col("already_merged")))
+    log.info("Run %d found new files for %s", run_id, [feed.name for feed in deliveries])
 
     def ingest(feed: Feed) -> None:
-        files = found.where((F.col("dataset") == feed.name) & ~F.col("already_merged"))
-        if files.isEmpty():
-            log.info("Run %d found nothing to merge for %s", run_id, feed.name)
-            return
-        rows = landing.read(feed, files)
-        warehouse.bronze[feed].load(rows, strict, run_ids=[*open_runs[feed], run_id])
-        log.info("Run %d stored the new files of %s", run_id, feed.name)
+        warehouse.bronze[feed].load(deliveries[feed], strict, run_ids=[*open_runs[feed], run_id])
 
-    in_parallel(warehouse.spark, ingest, FEEDS)
+    in_parallel(warehouse.spark, ingest, deliveries)
 
 
 def record_merged_files(warehouse: Warehouse, run_time: datetime | None = None) -> None:
     """Append to the ledger every file that is in Bronze but not recorded yet."""
-    files = _files_merged_in(warehouse, _unrecorded_runs(warehouse))
-    warehouse.ledger.record(files, run_time, run_id=warehouse.ingestion_log.note("run_id", 0))
+    runs = _unrecorded_runs(warehouse)
+    if any(runs.values()):
+        latest_run = warehouse.ingestion_log.note("run_id")
+        warehouse.ledger.record(_files_merged_in(warehouse, runs), run_time, run_id=latest_run)
 
 
 def _unrecorded_runs(warehouse: Warehouse) -> dict[Feed, list[int]]:

@@ -8,7 +8,7 @@ from shopstrata.operators import merge
 from shopstrata.operators.relational import literal_rows, union_all
 from shopstrata.parallel import in_parallel
 from shopstrata.plans.bronze import BronzeTable
-from shopstrata.queries.inputs import new_warehouse
+from shopstrata.queries.inputs import AS_OF, new_warehouse
 from shopstrata.sources.archive import Archive, batch_dates, split_earliest, split_latest
 from shopstrata.sources.csv_export import CsvExport
 from shopstrata.sources.landing import FolderLanding
@@ -23,8 +23,8 @@ def first_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land all order lines as CSV and make a new Bronze table of them, every row as it came."""
     landing = FolderLanding(scratch_folder(spark, "landing"))
     export = CsvExport(Archive(spark, sf_dir).deliveries(ORDER_ITEMS), ORDER_ITEMS, landing.root)
-    export.land(export.dates)
-    rows = landing.read(ORDER_ITEMS, landing.files(required=()))
+    export.land(export.dates or [AS_OF])
+    rows = landing.read(landing.files(required=[ORDER_ITEMS]))[ORDER_ITEMS]
     return new_warehouse(spark).bronze[ORDER_ITEMS].load(rows)
 
 

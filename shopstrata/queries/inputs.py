@@ -50,6 +50,10 @@ class Layers:
     def order_lines(self) -> DataFrame:
         return summaries.order_lines(self.orders, self.items)
 
+    @cached_property
+    def order_products(self) -> DataFrame:
+        return summaries.order_products(self.orders, self.items)
+
     @cached_property
     def order_totals(self) -> DataFrame:
         return summaries.order_totals(self.orders, self.items)

@@ -27,7 +27,7 @@ def appended_ledger(
     archive, warehouse = Archive(spark, sf_dir), new_warehouse(spark)
     warehouse.create_if_missing()
     warehouse.ledger.append(archive.ledger())
-    warehouse.ledger.record(files.feed_files(archive.landing_files()), run_time)
+    warehouse.ledger.record_new(files.feed_files(archive.landing_files()), run_time)
     return warehouse.ledger.read()
 
 

@@ -29,7 +29,7 @@ def revenue_by_city_and_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Products ranked by delivered revenue, with their orders, buyers and units."""
-    return revenue.product_performance(Layers(spark, sf_dir).order_lines)
+    return revenue.product_performance(Layers(spark, sf_dir).order_products)
 
 
 def top_customers_per_city(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,12 +55,12 @@ def duplicate_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pair_affinity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of products that share at least five orders, and how far that beats chance."""
-    return baskets.pair_affinity(Layers(spark, sf_dir).order_lines)
+    return baskets.pair_affinity(Layers(spark, sf_dir).order_products)
 
 
 def frequent_product_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All sets of products that one in a thousand orders contains: candidates for bundles."""
-    return baskets.frequent_sets(Layers(spark, sf_dir).order_lines)
+    return baskets.frequent_sets(Layers(spark, sf_dir).order_products)
 
 
 def active_customers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ from shopstrata.operators.cleaning import valid_rows
 from shopstrata.operators.csv_text import all_feed_rows, rows_per_file
 from shopstrata.operators.files import feed_files
 from shopstrata.parallel import in_parallel
-from shopstrata.queries.inputs import new_warehouse
+from shopstrata.queries.inputs import AS_OF, new_warehouse
 from shopstrata.sources.archive import Archive
+from shopstrata.sources.csv_export import CsvExport
+from shopstrata.sources.landing import FolderLanding
 from shopstrata.sources.locations import Location
 from shopstrata.sources.scratch import scratch_folder
 from shopstrata.streaming import bronze, gold, silver
@@ -33,6 +35,17 @@ def bronze_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read()
 
 
+def bronze_customers_from_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze customers from a stream of CSV files: the first delivery, then all others at once."""
+    landing = FolderLanding(scratch_folder(spark, "landing"))
+    export = CsvExport(Archive(spark, sf_dir).deliveries(CUSTOMERS), CUSTOMERS, landing.root)
+    table = new_warehouse(spark).bronze[CUSTOMERS]
+    for days in (export.dates[:1] or [AS_OF], export.dates[1:]):
+        export.land(days)
+        run_until_caught_up(bronze.merge_landed_files(landing, table))
+    return table.read()
+
+
 def landed_rows_per_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that streaming the landing area stored from each CSV file. Old files come last."""
     landing_files = Archive(spark, sf_dir).landing_files()
@@ -46,9 +59,9 @@ def landed_rows_per_file(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver order lines, appended as they arrive, while invalid ones go to a quarantine."""
     raw = Archive(spark, sf_dir).deliveries(ORDER_ITEMS)
-    items = _Arrivals(raw)
+    items, checkpoint = _Arrivals(raw), _checkpoint(spark)
     valid, invalid = scratch_folder(spark, "silver"), scratch_folder(spark, "quarantine")
-    writers = silver.split_by_validity(items.stream(), ORDER_ITEMS, valid, invalid, _checkpoint(spark))
+    writers = silver.split_by_validity(items.stream(), ORDER_ITEMS, valid, invalid, checkpoint)
     _play([items], *writers)
     return spark.read.schema(valid_rows(raw, ORDER_ITEMS).schema).parquet(valid.path)
 

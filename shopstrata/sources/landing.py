@@ -1,5 +1,6 @@
 """Landing areas: where the feeds' CSV files arrive, and stay after they were ingested."""
 
+from collections import defaultdict
 from collections.abc import Collection
 from typing import Protocol
 
@@ -11,6 +12,11 @@ from shopstrata.operators.files import feed_files
 from shopstrata.operators.relational import literal_rows
 from shopstrata.sources.locations import Location
 
+# Fields bind by position, and a line with too few or too many is padded or cut.
+CSV_OPTIONS = {"header": True, "mode": "PERMISSIVE"}
+# By default a file stream skips a file that is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 class MissingFeedError(FileNotFoundError):
     """A feed has no CSV file at all, old or new, which points to a wrong path or a lost export."""
@@ -29,8 +35,8 @@ class Landing(Protocol):
         Raises `MissingFeedError` if a required feed has none.
         """
 
-    def read(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """The rows of some of the feed's files, as text in the feed's columns."""
+    def read(self, files: DataFrame) -> dict[Feed, DataFrame]:
+        """The rows of some of its files, as text. A feed with none of them has no entry."""
 
 
 class FolderLanding:
@@ -53,11 +59,22 @@ class FolderLanding:
         _require(required, {dataset for _, dataset in found})
         return literal_rows(self.root.spark, found, "file_path string, dataset string")
 
-    def read(self, feed: Feed, files: DataFrame) -> DataFrame:
+    def read(self, files: DataFrame) -> dict[Feed, DataFrame]:
+        paths = defaultdict(list)
         # Spark's reader takes its paths as a list. These are the names of one run's arrivals.
-        names = files.select("file_path").collect()
-        paths = [(self.root / name.file_path).literal_path for name in names]
-        return self.root.spark.read.csv(paths, schema=feed.schema, header=True, mode="PERMISSIVE")
+        for dataset, file_path in files.select("dataset", "file_path").collect():
+            paths[dataset].append((self.root / file_path).literal_path)
+        return {
+            feed: self.root.spark.read.csv(paths[feed.name], feed.schema, **CSV_OPTIONS)
+            for feed in FEEDS
+            if feed.name in paths
+        }
+
+    def stream(self, feed: Feed) -> DataFrame:
+        """The rows of the feed's deliveries as they land, for a job that keeps no ledger."""
+        deliveries = f"{(self.root / feed.name).literal_path}/[!_.]*.[cC][sS][vV]"
+        reader = self.root.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+        return reader.csv(deliveries, feed.schema, **CSV_OPTIONS)
 
 
 class TableLanding:
@@ -70,12 +87,18 @@ class TableLanding:
         self.csv_files = feed_files(landing_files)
 
     def files(self, required: Collection[Feed] = FEEDS) -> DataFrame:
-        present = self.csv_files.select("dataset").distinct().collect()
-        _require(required, {row.dataset for row in present})
+        _require(required, _datasets(self.csv_files))
         return self.csv_files.select("file_path", "dataset")
 
-    def read(self, feed: Feed, files: DataFrame) -> DataFrame:
-        return feed_rows(self.csv_files.join(files, "file_path", "left_semi"), feed)
+    def read(self, files: DataFrame) -> dict[Feed, DataFrame]:
+        datasets = _datasets(files)
+        chosen = self.csv_files.join(files, "file_path", "left_semi")
+        return {feed: feed_rows(chosen, feed) for feed in FEEDS if feed.name in datasets}
+
+
+def _datasets(files: DataFrame) -> set[str]:
+    """The names of the feeds that have any of the files: three at most."""
+    return {row.dataset for row in files.select("dataset").distinct().collect()}
 
 
 def _require(feeds: Collection[Feed], present: Collection[str]) -> None:

@@ -20,8 +20,13 @@ class Ledger(Table):
     """One row for each time a run recorded a file. Old rows are never changed."""
 
     def record(self, files: DataFrame, processed_at: datetime | None = None, **notes: Any) -> None:
-        """Append the files that aren't recorded yet. If there are none, nothing is written."""
+        """Append a row for each of the files, under the given time or the current one."""
         self.create_if_missing(LEDGER_SCHEMA)
-        new = unrecorded(files.select("file_path", "dataset"), self.read())
+        self.append(files.withColumn("processed_at", time_or_now(processed_at)), **notes)
+
+    def record_new(self, files: DataFrame, processed_at: datetime | None = None) -> None:
+        """Record those of the files that aren't recorded yet. Without any, nothing is written."""
+        self.create_if_missing(LEDGER_SCHEMA)
+        new = unrecorded(files, self.read())
         if not new.isEmpty():
-            self.append(new.withColumn("processed_at", time_or_now(processed_at)), **notes)
+            self.record(new, processed_at)

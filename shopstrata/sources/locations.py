@@ -3,25 +3,38 @@
 import re
 import uuid
 from contextlib import closing
-from functools import cached_property
+from copy import copy
 
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A path on HDFS, an object store or a local disk, for listing and for small notes."""
+    """A path on HDFS, an object store or a local disk, for listing and for small notes.
+
+    PySpark has no file API of its own, so this class alone calls Hadoop's through the JVM.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
+        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return self._on_same_file_system(f"{self.path}/{name}")
 
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
+    @property
+    def literal_path(self) -> str:
+        """The path for Spark's readers, which would take `[`, `{`, `*` and `?` as wildcards."""
+        return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", self.path)
+
     def exists(self) -> bool:
+        """Whether there is a file or a folder at this path."""
         return self._file_system.exists(self._hadoop_path)
 
     def make_folder(self) -> None:
@@ -33,48 +46,43 @@ class Location:
         """Create a subfolder under a new, random name. It is removed when the application ends."""
         subfolder = self / f"{prefix}-{uuid.uuid4().hex}"
         subfolder.make_folder()
-        subfolder._file_system.deleteOnExit(subfolder._hadoop_path)
+        self._file_system.deleteOnExit(subfolder._hadoop_path)
         return subfolder
 
     def names(self) -> list[str]:
         """The sorted names of the folder's own entries, none if it doesn't exist."""
-        if not self.exists():
+        folder = self._hadoop_path
+        if not self._file_system.exists(folder):
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        paths = self._paths_of(self._file_system.listStatus(folder))
         # One joined string crosses from the JVM, instead of several calls for every entry.
-        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        joined = self._as_sequence(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. An existing target is never replaced."""
-        self._file_system.mkdirs(target._hadoop_path.getParent())
-        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+        files, destination = self._file_system, target._hadoop_path
+        files.mkdirs(destination.getParent())
+        if files.exists(destination) or not files.rename(self._hadoop_path, destination):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     def read_text(self) -> str:
+        """The whole of a small UTF-8 file."""
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
         """Create a file that appears whole or not at all."""
-        unfinished = Location(self.spark, f"{self.path}.unfinished")
+        unfinished = self._on_same_file_system(f"{self.path}.unfinished")
         with closing(self._file_system.create(unfinished._hadoop_path, False)) as stream:
             stream.write(text.encode())
         unfinished.move_to(self)
 
     @property
-    def literal_path(self) -> str:
-        """The path for Spark's readers, which would take `[`, `{`, `*` and `?` as wildcards."""
-        return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", self.path)
-
-    @cached_property
     def _hadoop_path(self):
-        return self._java("org.apache.hadoop.fs.Path")(self.path)
-
-    @cached_property
-    def _file_system(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._new_path(self.path)
 
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+    def _on_same_file_system(self, path: str) -> "Location":
+        other = copy(self)
+        other.path = path
+        return other

@@ -10,6 +10,7 @@ import json
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
@@ -50,16 +51,19 @@ class Table:
         self.location = location
         self.spark = location.spark
         self.name = location.path.rpartition("/")[2]
+        # A published version never changes, so its manifest and its list of files are read once.
+        self._version = lru_cache(maxsize=1)(self._read_manifest)
+        self._rows = lru_cache(maxsize=1)(lambda name: self._open(self._version(name)))
 
     def current(self) -> Version | None:
         """The newest published version. Folders that a failed write left are passed over."""
         for name in reversed(self._version_names()):
-            manifest = self.location / name / MANIFEST
-            if manifest.exists():
-                return Version(**json.loads(manifest.read_text()))
+            if (self.location / name / MANIFEST).exists():
+                return self._version(name)
         return None
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return self.current() is not None
 
     def note(self, name: str, default: Any = None) -> Any:
@@ -68,10 +72,11 @@ class Table:
         return version.notes.get(name, default) if version else default
 
     def read(self) -> DataFrame:
-        version = self._require_current()
-        return self._scan(version.schema, version.folders)
+        """The rows of the current version. Raises `MissingTableError` if there is none."""
+        return self._rows(self._require_current().name)
 
     def create_if_missing(self, schema: str) -> None:
+        """Publish an empty table with this schema, unless the table exists."""
         if not self.exists():
             self.publish(Version(self._next_name(), StructType.fromDDL(schema).jsonValue(), []))
 
@@ -129,6 +134,12 @@ class Table:
             raise MissingTableError(f"No table at {self.location.path}")
         return version
 
+    def _read_manifest(self, name: str) -> Version:
+        return Version(**json.loads((self.location / name / MANIFEST).read_text()))
+
+    def _open(self, version: Version) -> DataFrame:
+        return self._scan(version.schema, version.folders)
+
     def _version_names(self) -> list[str]:
         return [name for name in self.location.names() if name[0] == "v" and name[1:].isdecimal()]
 
@@ -163,8 +174,7 @@ class KeyedTable(Table):
         super().__init__(location)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        version = self._require_current()
+    def _open(self, version: Version) -> DataFrame:
         rows = self._scan(version.schema, version.folders[:1])
         if len(version.folders) <= 1:
             return rows

@@ -8,6 +8,7 @@ from shopstrata.operators.csv_text import all_feed_rows
 from shopstrata.operators.files import feed_files
 from shopstrata.operators.merge import merge_in_order, replay
 from shopstrata.plans.bronze import BronzeTable
+from shopstrata.sources.landing import FolderLanding
 from shopstrata.sources.locations import Location
 from shopstrata.streaming.sinks import appending, in_batches
 
@@ -17,6 +18,22 @@ def ingest_files(files: DataFrame, folder: Location, checkpoint: Location) -> Da
     return appending(all_feed_rows(feed_files(files)), folder, checkpoint)
 
 
+def merge_landed_files(landing: FolderLanding, table: BronzeTable) -> DataStreamWriter:
+    """Merge a feed's CSV files as they land. Those of one micro-batch form one delivery.
+
+    The table publishes each micro-batch's number together with its rows, so one that a restart
+    repeats is skipped. Numbers only mean something within one checkpoint, which is therefore kept
+    in the table's folder. The ledger isn't used: feed a table by this stream or by the batch job.
+    """
+
+    def merge_once(batch: DataFrame, number: int) -> None:
+        if number > table.note("micro_batch", -1):
+            table.load(batch, micro_batch=number)
+
+    writer = landing.stream(table.feed).writeStream.foreachBatch(merge_once)
+    return writer.option("checkpointLocation", (table.location / "checkpoint").path)
+
+
 def merge_deliveries(rows: DataFrame, table: BronzeTable, checkpoint: Location) -> DataStreamWriter:
     """Merge an inbox's stream of whole deliveries into Bronze, each once and oldest first."""
     return in_batches(rows, lambda batch: merge_unseen_deliveries(batch, table), checkpoint)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from shopstrata.sources.landing import ANY_FILE_AGE
 from shopstrata.sources.locations import Location
 
 
@@ -28,6 +29,5 @@ class Inbox:
         """
         self.location.make_folder()
         schema = StructType([*self.schema, StructField("handover", IntegerType())])
-        # By default the source would skip a file that is a week older than the newest it has seen.
-        reader = self.location.spark.readStream.option("maxFileAge", "36500d")
+        reader = self.location.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
         return reader.schema(schema).parquet(self.location.literal_path)

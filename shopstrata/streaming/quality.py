@@ -2,70 +2,42 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shopstrata.feeds import Feed
-from shopstrata.operators.checks import TableChecks, bronze_suite, with_status
-from shopstrata.operators.relational import literal_rows, union_all
+from shopstrata.operators.check_suite import CheckSuite
+from shopstrata.operators.checks import BRONZE, bronze_checks, by_dataset
 from shopstrata.sources.locations import Location
 from shopstrata.sources.tables import KeyedTable, Table
 from shopstrata.streaming.sinks import in_batches
 
-# A tally counts a feed's rows, the rows with one fault, or the rows with one value of its key.
-TALLY_KEY = ("dataset", "check", "value")
-ALL_ROWS = "Rows"
-NO_VALUE = ""
-
 
 class QualityCounters:
-    """The stored results of the 13 Bronze checks over all rows that have arrived."""
+    """The stored results of the 13 Bronze checks over all rows that have arrived.
+
+    Checks are known by their place in the list, so a changed list needs new folders.
+    """
 
     def __init__(self, location: Location):
         self.results = Table(location / "results")
-        self._tallies = KeyedTable(location / "tallies", TALLY_KEY)
+        self._tallies = KeyedTable(location / "tallies", ["tally_id"])
+        self._suite = CheckSuite(bronze_checks(), count_rows=True)
 
     def writer(self, feeds: Mapping[Feed, DataFrame], checkpoint: Location) -> DataStreamWriter:
         """One stream over all feeds.
 
         Its state holds a count for every key ever seen, since a second row makes a duplicate
-        however late it comes. Only keys that are duplicates leave the state.
+        however late it comes. A key's count is written out only once it is a duplicate.
         """
-        marks = union_all(_marks(feeds[feed], checks) for feed, checks in bronze_suite().items())
-        tallies = marks.groupBy(*TALLY_KEY).count()
-        notable = tallies.where((F.col("value") == NO_VALUE) | (F.col("count") > 1))
-        return in_batches(notable, self._store, checkpoint)
+        tallies = self._suite.tallies(by_dataset(feeds, BRONZE))
+        notable = tallies.where(F.isnull("key") | (F.col("marks") > 1))
+        # A tally's key may be null, but that of a stored row may not.
+        identified = notable.withColumn("tally_id", F.to_json(F.struct("check_no", "key")))
+        return in_batches(identified, self._store, checkpoint)
 
     def _store(self, changed: DataFrame) -> None:
         """Tallies are totals, not increments, so storing a micro-batch twice changes nothing."""
         self._tallies.upsert(changed)
-        counted = F.when(F.col("value") == NO_VALUE, F.col("count")).otherwise(1)
-        tallies = self._tallies.read().select("dataset", "check", counted.alias("records"))
-        zeros = [(each.dataset, name, 0) for each in bronze_suite().values() for name in each.names]
-        schema = "dataset string, check string, records bigint"
-        totals = (
-            tallies.unionByName(literal_rows(tallies.sparkSession, zeros, schema))
-            .groupBy("dataset", "check")
-            .agg(F.sum("records").alias("failed_records"))
-        )
-        is_row_count = F.col("check") == ALL_ROWS
-        feed_rows = F.sum(F.when(is_row_count, F.col("failed_records")).otherwise(0))
-        checked_rows = feed_rows.over(Window.partitionBy("dataset")).alias("checked_rows")
-        results = totals.select("dataset", "check", checked_rows, "failed_records")
-        self.results.overwrite(with_status(results.where(~is_row_count)))
-
-
-def _marks(rows: DataFrame, checks: TableChecks) -> DataFrame:
-    """One row for each tally that a raw row adds to."""
-
-    def mark(check: str, value: Column | str = NO_VALUE) -> Column:
-        return F.struct(F.lit(check).alias("check"), F.lit(value).alias("value"))
-
-    marks = [mark(ALL_ROWS), *(F.when(fault, mark(name)) for name, fault in checks.faults.items())]
-    if checks.unique:
-        # The prefix keeps a null key, an empty key and the text "null" apart.
-        key = F.coalesce(F.concat(F.lit("="), checks.unique), F.lit("null"))
-        marks.append(mark(checks.duplicate_check, key))
-    marked = rows.select(F.lit(checks.dataset).alias("dataset"), F.inline(F.array(*marks)))
-    return marked.where(F.col("check").isNotNull())
+        self.results.overwrite(self._suite.results(self._tallies.read()))
