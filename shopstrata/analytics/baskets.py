@@ -3,12 +3,11 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.operators.itemsets import frequent_itemsets
 from shopstrata.operators.ranking import top_per_group
-from shopstrata.operators.relational import lookup
 from shopstrata.operators.summaries import is_delivered
 from shopstrata.sources.scratch import materialize
 
@@ -59,28 +58,17 @@ def frequent_sets(
 ) -> DataFrame:
     """Every set of products that at least `min_share` of all baskets, and `min_baskets`, contain.
 
-    Rare products are removed before baskets are gathered for FP-growth. A gathered basket then has
-    at most the mean basket size divided by `min_share` products, however large its order is.
+    The share bounds every list that is gathered: at most the mean basket size divided by
+    `min_share` products can be frequent, however many orders there are.
     """
     items = _basket_items(order_products)
     all_baskets = items.select("order_id").distinct().count()
     needed = max(min_baskets, math.ceil(min_share * all_baskets))
-    frequent = items.groupBy("product").count().where(F.col("count") >= needed)
-    gathered = (
-        items.join(materialize(frequent, "frequent-products"), "product", "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_list("product").alias("items"))
-    )
-    baskets = materialize(gathered.select("items"), "baskets")
-    # FP-growth rounds a share of its input up to a count. Half a basket less rounds up exactly.
-    share = (needed - 0.5) / max(baskets.count(), needed)
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
-    return sets.select(
-        F.array_join(F.sort_array("items"), " | ").alias("product_set"),
+    return frequent_itemsets(items.toDF("basket", "item"), needed).select(
+        F.array_join("items", " | ").alias("product_set"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / all_baskets).alias("support"),
+        "baskets",
+        (F.col("baskets") / all_baskets).alias("support"),
     )
 
 

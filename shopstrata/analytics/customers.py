@@ -1,6 +1,5 @@
 """Who the best customers are, whether customers return, and which accounts belong together."""
 
-import string
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.dates import day_or_today, month_of
 from shopstrata.functions.numbers import money
+from shopstrata.functions.text import folded
 from shopstrata.operators.components import component_roots
 from shopstrata.operators.ranking import top_per_group, with_positions
 from shopstrata.operators.relational import lookup
@@ -90,7 +90,7 @@ def duplicate_groups(customer_versions: DataFrame) -> DataFrame:
     name and city, so a placeholder name that many share costs one link per id.
     """
     accounts = customer_versions.select(
-        "customer_id", _comparable("name").alias("name"), _comparable("city").alias("city")
+        "customer_id", folded("name").alias("name"), folded("city").alias("city")
     )
     accounts = materialize(accounts.distinct(), "accounts")
     shared = (
@@ -113,8 +113,3 @@ def duplicate_groups(customer_versions: DataFrame) -> DataFrame:
         F.coalesce("group_id", "customer_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
-
-
-def _comparable(column: str) -> Column:
-    """Trimmed text with A to Z in lower case. Letters of other alphabets keep their case."""
-    return F.translate(F.trim(column), string.ascii_uppercase, string.ascii_lowercase)

@@ -1,5 +1,7 @@
 """Tidy text fields. Trimming removes spaces (U+0020) only."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +18,15 @@ def single_spaced(raw: Column | str) -> Column:
 
 def standard_status(raw: Column | str) -> Column:
     """The status trimmed and in capitals, whatever word it is."""
-    return F.upper(F.trim(raw))
+    text = F.trim(raw)
+    # The first `upper` in a JVM stalls all its tasks for seconds while Unicode tables are built.
+    ascii_upper = F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(F.length(raw) == F.octet_length(raw), ascii_upper).otherwise(F.upper(text))
+
+
+def folded(raw: Column | str) -> Column:
+    """The trimmed text with A to Z in lower case. Letters of other alphabets keep their case."""
+    return F.translate(F.trim(raw), ascii_uppercase, ascii_lowercase)
 
 
 def is_status(word: Column) -> Column:

@@ -56,8 +56,8 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
 def _popularity(owned: DataFrame) -> DataFrame:
     """Each product's `buyers`, and their `share` of all buyers."""
     all_buyers = owned.select("customer_id").distinct().count()
-    buyers = F.count("*")
-    return owned.groupBy("product").agg(buyers.alias("buyers"), (buyers / all_buyers).alias("share"))
+    products = owned.groupBy("product").agg(F.count("*").alias("buyers"))
+    return products.withColumn("share", F.col("buyers") / all_buyers)
 
 
 def _favourites(owned: DataFrame, products: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def _nearest(point: list[Column], centres: np.ndarray) -> Column:
 
 def _grid_cells(points: DataFrame) -> np.ndarray:
     """One row per occupied cell, in a fixed order: its number of points, then their mean."""
-    clipped = (F.greatest(F.least(name, F.lit(GRID_REACH)), F.lit(-GRID_REACH)) for name in FEATURES)
+    reach = F.lit(GRID_REACH)
+    clipped = (F.greatest(F.least(name, reach), -reach) for name in FEATURES)
     cell = [F.rint(value * CELLS_PER_DEVIATION) for value in clipped]
     rows = points.groupBy(*cell).agg(F.count("*"), *map(F.avg, FEATURES)).collect()
     return np.array([row[len(cell) :] for row in sorted(rows)], dtype=float)

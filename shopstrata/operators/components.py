@@ -45,5 +45,7 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node with a parent is in that one link only."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "end"))
-    per_node = ends.groupBy("end").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("links"))
+    per_node = ends.groupBy("end").agg(
+        F.max("has_parent").alias("has_parent"), F.count("*").alias("links")
+    )
     return per_node.where((F.col("has_parent") == 1) & (F.col("links") > 1)).isEmpty()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.feeds import ALL_COLUMNS, FEEDS, Feed
 from shopstrata.functions import csv
+from shopstrata.functions.text import folded
 
 
 def data_lines(files: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def data_lines(files: DataFrame) -> DataFrame:
 
 
 def feed_rows(files: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of one feed's files. Fields bind by position; short rows are padded, long ones cut."""
+    """The rows of a feed's files. Fields bind by position, and lines are padded or cut to fit."""
     lines = data_lines(files.where(F.col("dataset") == feed.name))
     return lines.select(*(_field(feed, column).alias(column) for column in feed.columns))
 
@@ -78,7 +79,7 @@ def check_headers(files: DataFrame) -> DataFrame:
     Fields bind by position, so any header but an OK one would load values into wrong columns.
     """
     headers = files.withColumn("header", csv.header_line(F.col("content")))
-    fields = F.transform(csv.split_fields(F.col("header")), lambda name: F.lower(F.trim(name)))
+    fields = F.transform(csv.split_fields(F.col("header")), folded)
     named = headers.withColumn("names", F.coalesce(fields, F.array()))
 
     names, expected = F.col("names"), _feed_columns()

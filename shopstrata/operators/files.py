@@ -33,7 +33,7 @@ def numbered(files: DataFrame) -> DataFrame:
 
 
 def feed_states(landing_files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Per feed: its CSV, new and ignored files, and whether it is MISSING, PENDING or UP_TO_DATE."""
+    """Per feed: its CSV, new and ignored files, and its state: MISSING, PENDING, UP_TO_DATE."""
     recorded = ledger.select("file_path").distinct().withColumn("recorded", F.lit(True))
     files = (
         landing_files.where(F.col("file_path").contains("/") & _top_folder().isin(FEED_NAMES))

@@ -33,7 +33,9 @@ def customer_versions(deliveries: DataFrame) -> DataFrame:
 def status_transitions(deliveries: DataFrame) -> DataFrame:
     """How often, for how many orders and after how many days one status follows another."""
     statuses = deliveries.select(
-        F.trim("order_id").alias("order_id"), "batch_date", standard_status("status").alias("status")
+        F.trim("order_id").alias("order_id"),
+        "batch_date",
+        standard_status("status").alias("status"),
     ).where((F.col("order_id") != "") & (F.col("status") != ""))
     timeline = Window.partitionBy("order_id").orderBy("batch_date")
     steps = least_per_key(statuses, ["order_id", "batch_date"]).select(

@@ -91,7 +91,8 @@ def replay(deliveries: DataFrame, feed: Feed) -> DataFrame:
     added as `first_batch_date` and `last_batch_date`.
     """
     day = F.col("batch_date")
-    rows = lookup(deliveries, _histories(deliveries, feed), feed.key, "left")
+    redelivered = _histories(deliveries, feed).where(F.col("deliveries") > 1)
+    rows = lookup(deliveries, redelivered, feed.key, "left")
     return rows.where(_in_first_delivery()).select(
         *_updated_fields(feed, when=F.col("offer").isNotNull()),
         day.alias("first_batch_date"),
@@ -151,12 +152,13 @@ def _offers(delivery: DataFrame, feed: Feed, per: Sequence[str] = ()) -> DataFra
 
 
 def _histories(deliveries: DataFrame, feed: Feed) -> DataFrame:
-    """Per key: its first delivery, and the date and `offer` of the last that held it once."""
+    """Per key: its `deliveries`, the first, and the last that held it once, with that `offer`."""
     unambiguous_day = F.when(F.col("matches") == 1, F.col("batch_date"))
     return (
         _offers(deliveries, feed, per=["batch_date"])
         .groupBy(*feed.key)
         .agg(
+            F.count("*").alias("deliveries"),
             F.min("batch_date").alias("first_batch_date"),
             F.max(unambiguous_day).alias("last_batch_date"),
             F.max_by("offer", unambiguous_day).alias("offer"),

@@ -1,6 +1,7 @@
 """Describe raw deliveries before anything is cleaned: their values, types and spellings."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,16 +9,11 @@ from pyspark.sql import functions as F
 from shopstrata.feeds import Feed
 from shopstrata.functions.dates import ISO_FORMAT, matched_format, parse_date
 from shopstrata.functions.numbers import INTEGER, parse_number
+from shopstrata.operators.relational import literal_rows, union_all
 
 
-def field_values(deliveries: DataFrame, feed: Feed) -> DataFrame:
-    """One row per field of each row: `dataset`, `batch_date`, `column_name` and `value`."""
-    labelled = deliveries.withColumn("dataset", F.lit(feed.name))
-    return labelled.unpivot(["dataset", "batch_date"], list(feed.columns), "column_name", "value")
-
-
-def column_profile(values: DataFrame) -> DataFrame:
-    """Nulls, blanks, padding, exact distinct values and greatest length of each column."""
+def column_profile(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Nulls, blanks, padding, exact distinct values and greatest length of each feed's columns."""
     value = F.col("value")
     blank = F.trim(value) == ""
 
@@ -25,8 +21,11 @@ def column_profile(values: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     # Counting equal values first gives the distinct count, and examines each value only once.
-    distinct = values.groupBy("dataset", "column_name", value).count()
-    return distinct.groupBy("dataset", "column_name").agg(
+    distinct = _field_values(deliveries).groupBy("dataset", "column_name", value).count()
+    # The columns of an empty feed get their rows too.
+    zeros = [(feed.name, column, None, 0) for feed in deliveries for column in feed.columns]
+    complete = distinct.union(literal_rows(distinct.sparkSession, zeros, distinct.schema.toDDL()))
+    return complete.groupBy("dataset", "column_name").agg(
         F.sum("count").alias("row_count"),
         rows_where(value.isNull()).alias("null_values"),
         rows_where(blank).alias("blank_values"),
@@ -36,7 +35,7 @@ def column_profile(values: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(values: DataFrame) -> DataFrame:
+def schema_drift(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
     """Each delivery's inferred column types, and its values that don't fit the first delivery's.
 
     This shows what would break if the first load fixed the table's types.
@@ -47,7 +46,8 @@ def schema_drift(values: DataFrame) -> DataFrame:
         "double": F.abs(parse_number("value")) < math.inf,
         "date": ISO_FORMAT.parse(F.trim("value")).isNotNull(),
     }
-    counts = values.groupBy("dataset", "batch_date", "column_name").agg(
+    per_delivery = _field_values(deliveries).groupBy("dataset", "batch_date", "column_name")
+    counts = per_delivery.agg(
         F.count("value").alias("string"),
         *(F.count_if(fit).alias(kind) for kind, fit in fits.items()),
     )
@@ -81,3 +81,13 @@ def date_spellings(bronze_orders: DataFrame) -> DataFrame:
         matched_format("date_text").alias("matched_format"),
         "row_count",
     )
+
+
+def _field_values(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
+    """One row per field of each row: `dataset`, `batch_date`, `column_name` and `value`."""
+
+    def values(feed: Feed) -> DataFrame:
+        labelled = deliveries[feed].withColumn("dataset", F.lit(feed.name))
+        return labelled.unpivot(["dataset", "batch_date"], feed.columns, "column_name", "value")
+
+    return union_all(map(values, deliveries))

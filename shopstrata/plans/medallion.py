@@ -71,6 +71,7 @@ class MedallionJob:
         return states
 
     def run_stage(self, stage: str) -> None:
+        """Run one of `STAGES` on the tables as they are stored."""
         if stage not in STAGES:
             raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(STAGES)}")
         log.info("Starting stage %s", stage)

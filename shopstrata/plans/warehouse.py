@@ -33,10 +33,12 @@ class Warehouse:
 
     @property
     def gold(self) -> list[Table]:
+        """The two summaries, which are published together."""
         return [self.gold_orders, self.gold_customers]
 
     @property
     def tables(self) -> list[Table]:
+        """Every table, whether or not it has been written."""
         layers = [*self.bronze.values(), *self.silver.values(), *self.gold]
         return [*layers, self.ledger, self.ingestion_log, self.quarantine, self.quality_results]
 

@@ -85,7 +85,7 @@ def merge_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def caught_up_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bronze orders after all later deliveries were merged into the first at once, newest winning."""
+    """Bronze orders after merging all later deliveries into the first at once, newest winning."""
     stored, waiting = split_earliest(Archive(spark, sf_dir).deliveries(ORDERS))
     table = new_warehouse(spark).bronze[ORDERS]
     table.load(stored)

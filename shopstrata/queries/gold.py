@@ -48,7 +48,7 @@ def reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def refreshed_customer_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored customer summary after the latest deliveries, with only affected rows rewritten."""
+    """The stored customer summary after the latest deliveries. Only affected rows change."""
     earlier, latest = _split_latest(spark, sf_dir, FEEDS)
     warehouse = new_warehouse(spark)
     customers = to_silver(earlier[CUSTOMERS], CUSTOMERS)
@@ -78,7 +78,8 @@ def monthly_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     flags = [(month, True) for month in changed]
     rewritten = literal_rows(spark, flags, "order_month date, rewritten boolean")
-    return monthly_totals(table.read()).join(rewritten, "order_month", "full").fillna(0).fillna(False)
+    months = monthly_totals(table.read()).join(rewritten, "order_month", "full")
+    return months.fillna(0).fillna(False)
 
 
 def _split_latest(

@@ -1,4 +1,4 @@
-"""Models trained on the archive. What lies after a cut-off date is held out to judge them."""
+"""Models trained on the archive. What lies after a cut-off date is held out to test them."""
 
 from datetime import date
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS
+from shopstrata.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS
 from shopstrata.operators import history, profiling
 from shopstrata.operators.relational import union_all
 from shopstrata.sources.archive import Archive
@@ -13,12 +13,12 @@ RELATIONS = {"orders_to_customers": (ORDERS, CUSTOMERS), "items_to_orders": (ORD
 
 def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, blanks, padding, distinct values and the longest value of every raw column."""
-    return profiling.column_profile(_field_values(spark, sf_dir))
+    return profiling.column_profile(Archive(spark, sf_dir).all_deliveries())
 
 
 def schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each delivery's inferred types, and the values that the first delivery's wouldn't hold."""
-    return profiling.schema_drift(_field_values(spark, sf_dir))
+    return profiling.schema_drift(Archive(spark, sf_dir).all_deliveries())
 
 
 def date_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,15 +37,10 @@ def status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How long orders wait for their customer and lines for their order, or if they wait in vain."""
+    """How long orders wait for their customer and lines for their order, and if in vain."""
     rows = Archive(spark, sf_dir).all_deliveries()
     delays = {
         relation: history.arrival_delays(rows[child], rows[parent], *parent.key)
         for relation, (child, parent) in RELATIONS.items()
     }
     return union_all(delays[name].select(F.lit(name).alias("relation"), "*") for name in delays)
-
-
-def _field_values(spark: SparkSession, folder: str) -> DataFrame:
-    archive = Archive(spark, folder)
-    return union_all(profiling.field_values(archive.deliveries(feed), feed) for feed in FEEDS)

@@ -74,7 +74,7 @@ def order_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def heavy_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The customers, orders and products with a hundredth of a raw feed, such as a guest account."""
+    """The customers, orders and products with 1% of a raw feed, such as a guest account."""
     archive = Archive(spark, sf_dir)
     values = union_all(
         archive.deliveries(feed).select(

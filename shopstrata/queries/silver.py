@@ -44,7 +44,7 @@ def row_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def refreshed_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stored Silver orders after the latest delivery, of which only touched orders are rewritten."""
+    """Stored Silver orders after the latest delivery. Only touched orders are written."""
     earlier, latest = split_latest(Archive(spark, sf_dir).deliveries(ORDERS))
     warehouse = new_warehouse(spark)
     bronze, silver = warehouse.bronze[ORDERS], warehouse.silver[ORDERS]

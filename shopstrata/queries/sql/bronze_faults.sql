@@ -15,10 +15,12 @@ SELECT label AS dataset, "check", batch_date,
        END AS faulty
 FROM (
     SELECT 'customers' AS dataset, 'Bronze Customers' AS label,
-           unnest(['NULL customer_id', 'Duplicate customer_id', 'NULL name', 'NULL city']) AS "check"
+           unnest(['NULL customer_id', 'Duplicate customer_id', 'NULL name', 'NULL city'])
+               AS "check"
     UNION ALL
     SELECT 'orders', 'Bronze Orders', unnest([
-        'NULL order_id', 'Duplicate order_id', 'NULL customer_id', 'NULL order_date', 'Invalid status'
+        'NULL order_id', 'Duplicate order_id', 'NULL customer_id', 'NULL order_date',
+        'Invalid status'
     ])
     UNION ALL
     SELECT 'order_items', 'Bronze Order Items',

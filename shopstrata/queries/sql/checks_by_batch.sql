@@ -1,7 +1,8 @@
 -- needs: bronze_faults, delivered_rows
 SELECT batch_date, dataset, "check",
        coalesce(sum(n), 0)::BIGINT AS checked_rows,
-       coalesce(sum(if(checked_key IS NULL, faults, (n > 1)::INTEGER)), 0)::BIGINT AS failed_records,
+       coalesce(sum(if(checked_key IS NULL, faults, (n > 1)::INTEGER)), 0)::BIGINT
+           AS failed_records,
        failed_records / nullif(checked_rows, 0) AS failure_rate,
        if(failed_records = 0, 'PASS', 'FAIL') AS status
 FROM (

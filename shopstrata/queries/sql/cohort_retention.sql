@@ -1,7 +1,8 @@
 -- needs: silver_orders
 WITH bought AS (
     SELECT customer_id, order_date,
-           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+               AS cohort_month
     FROM silver_orders
     WHERE status = 'DELIVERED'
 )

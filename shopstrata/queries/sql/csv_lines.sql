@@ -9,7 +9,8 @@ SELECT file_path, dataset, line_no, line,
 FROM (
     SELECT file_path, dataset, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
     FROM (
-        SELECT *, split(replace(regexp_replace(content, '^\x{FEFF}', ''), e'\r\n', e'\n'), e'\n') AS lines
+        SELECT *, split(replace(regexp_replace(content, '^\x{FEFF}', ''), e'\r\n', e'\n'), e'\n')
+            AS lines
         FROM csv_files
     )
 )

@@ -6,7 +6,8 @@ SELECT file_path, dataset,
            WHEN list_sort(header) = list_sort(expected) THEN 'REORDERED'
            ELSE 'MISMATCH'
        END AS verdict,
-       len([c FOR c IN expected IF list_contains(header, c) IS NOT TRUE])::INTEGER AS missing_columns,
+       len([c FOR c IN expected IF list_contains(header, c) IS NOT TRUE])::INTEGER
+           AS missing_columns,
        coalesce(len([h FOR h IN header IF NOT list_contains(expected, h)]), 0)::INTEGER
            AS unknown_columns
 FROM csv_files

@@ -1,5 +1,7 @@
 -- needs: delivered_rows, replayed_rows
-WITH offered AS (SELECT dataset, merge_key, batch_date, count(*) AS n FROM delivered_rows GROUP BY ALL),
+WITH offered AS (
+    SELECT dataset, merge_key, batch_date, count(*) AS n FROM delivered_rows GROUP BY ALL
+),
 held AS (SELECT dataset, merge_key, first_batch_date, count(*) AS n FROM replayed_rows GROUP BY ALL)
 SELECT *, sum(inserted_rows) OVER (PARTITION BY dataset ORDER BY batch_date)::BIGINT AS table_rows
 FROM (

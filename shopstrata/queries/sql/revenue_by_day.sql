@@ -1,6 +1,7 @@
 -- needs: order_summary
 SELECT *,
-       round(sum(revenue) OVER (ORDER BY order_date RANGE INTERVAL 6 DAYS PRECEDING), 2) AS revenue_7d
+       round(sum(revenue) OVER (ORDER BY order_date RANGE INTERVAL 6 DAYS PRECEDING), 2)
+           AS revenue_7d
 FROM (
     SELECT order_date,
            count(*) AS orders,

@@ -3,7 +3,8 @@ WITH fits AS (
     SELECT dataset, batch_date, column_name, field, [
         if(text SIMILAR TO '[+-]?\d+', 'integer', ''),
         if(number IS NOT NULL, 'double', ''),
-        if(text SIMILAR TO '\d{4}-\d\d-\d\d' AND year(try_strptime(text, '%Y-%m-%d')) > 0, 'date', ''),
+        if(text SIMILAR TO '\d{4}-\d\d-\d\d' AND year(try_strptime(text, '%Y-%m-%d')) > 0,
+           'date', ''),
         'string'
     ] AS kinds
     FROM (SELECT *, trim(field, ' ') AS text FROM field_values)

@@ -30,12 +30,15 @@ class Archive:
         return self._read(f"raw_{feed.name}", feed.schema.add("batch_date", DateType()))
 
     def all_deliveries(self) -> dict[Feed, DataFrame]:
+        """The `deliveries` of every feed."""
         return {feed: self.deliveries(feed) for feed in FEEDS}
 
     def landing_files(self) -> DataFrame:
+        """One row per file of the landing area, with its whole text."""
         return self._read("landing_files", LANDING_SCHEMA)
 
     def ledger(self) -> DataFrame:
+        """One row for each time a run recorded a file."""
         return self._read("processed_raw_files", LEDGER_SCHEMA)
 
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
