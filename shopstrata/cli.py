@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     job = MedallionJob(
-        FolderLanding(Location(warehouse.spark, options.landing)),
+        _landing(warehouse, options),
         warehouse,
         as_of=options.as_of,
         strict=options.strict,
@@ -61,11 +61,15 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    landing = FolderLanding(Location(warehouse.spark, options.landing))
+    landing = _landing(warehouse, options)
     writers = [merge_landed_files(landing, table) for table in warehouse.bronze.values()]
     run_until_caught_up(*writers)
 
 
+def _landing(warehouse: Warehouse, options: argparse.Namespace) -> FolderLanding:
+    return FolderLanding(Location(warehouse.spark, options.landing), options.check_headers)
+
+
 def _report(warehouse: Warehouse, _: argparse.Namespace) -> None:
     if warehouse.quality_results.exists():
         results = in_report_order(warehouse.quality_results.read()).orderBy("position")
@@ -93,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "ingest new files with a checkpoint in place of the ledger")
     for each in (run, stream):
         each.add_argument("--landing", required=True, help="folder with one subfolder per feed")
+        each.add_argument("--check-headers", action="store_true", help="fail on a wrong header")
     run.add_argument("--stages", nargs="+", choices=STAGES, help="run only these stages")
     run.add_argument("--as-of", type=date.fromisoformat, help="last valid order date; else today")
     run.add_argument("--strict", action="store_true", help="refuse files with conflicting rows")

@@ -19,9 +19,18 @@ def single_spaced(raw: Column | str) -> Column:
 def standard_status(raw: Column | str) -> Column:
     """The status trimmed and in capitals, whatever word it is."""
     text = F.trim(raw)
-    # The first `upper` in a JVM stalls all its tasks for seconds while Unicode tables are built.
-    ascii_upper = F.translate(text, ascii_lowercase, ascii_uppercase)
-    return F.when(F.length(raw) == F.octet_length(raw), ascii_upper).otherwise(F.upper(text))
+    usual_spellings = [F.when(text == status.title(), status) for status in STATUSES]
+    return F.coalesce(*usual_spellings, in_capitals(text))
+
+
+def in_capitals(text: Column) -> Column:
+    """Like `upper`, which is kept for text beyond ASCII.
+
+    Its first use in a JVM builds Unicode tables, and all tasks there wait seconds for them.
+    """
+    is_ascii = F.length(text) == F.octet_length(text)
+    translated = F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(is_ascii, translated).otherwise(F.upper(text))
 
 
 def folded(raw: Column | str) -> Column:

@@ -59,9 +59,13 @@ def with_actions(delivery: DataFrame, kept: DataFrame, feed: Feed) -> DataFrame:
 
 def refuse_conflicts(stored: DataFrame, delivery: DataFrame, feed: Feed) -> None:
     """Raise `MergeConflictError` if the delivery holds any stored key more than once."""
-    repeated = delivery.groupBy(*feed.key).count().where(F.col("count") > 1)
+    counts = delivery.where(_has_key(feed)).groupBy(*feed.key).count()
+    repeated = counts.where(F.col("count") > 1)
+    # Most deliveries repeat no key, and then the table needn't be read.
+    if repeated.isEmpty():
+        return
     stored_keys = stored.select(*feed.key).distinct()
-    conflict_keys = repeated.join(stored_keys, list(feed.key), "left_semi").count()
+    conflict_keys = stored_keys.join(repeated, list(feed.key), "left_semi").count()
     if conflict_keys:
         raise MergeConflictError(feed, conflict_keys)
 

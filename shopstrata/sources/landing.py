@@ -12,8 +12,8 @@ from shopstrata.operators.files import feed_files
 from shopstrata.operators.relational import literal_rows
 from shopstrata.sources.locations import Location
 
-# Fields bind by position, and a line with too few or too many is padded or cut.
-CSV_OPTIONS = {"header": True, "mode": "PERMISSIVE"}
+# Spread over every core, a short list of names would fill the ledger with tiny files.
+NAMES_PER_TASK = 100_000
 # By default a file stream skips a file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -44,10 +44,14 @@ class FolderLanding:
 
     An entry whose name ends in .csv, in any case, is one delivery. It is a file, or a folder of
     part files that each have a header. Names that start with `_` or `.` are uploads in progress.
+
+    Fields bind by position, and a line with too few or too many is padded or cut. With
+    `check_headers`, reading fails on a file whose header isn't the feed's columns in their order.
     """
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, check_headers: bool = False):
         self.root = root
+        self._options = {"header": True, "mode": "PERMISSIVE", "enforceSchema": not check_headers}
 
     def files(self, required: Collection[Feed] = FEEDS) -> DataFrame:
         found = [
@@ -57,7 +61,8 @@ class FolderLanding:
             if name.lower().endswith(".csv") and not name.startswith(("_", "."))
         ]
         _require(required, {dataset for _, dataset in found})
-        return literal_rows(self.root.spark, found, "file_path string, dataset string")
+        names = literal_rows(self.root.spark, found, "file_path string, dataset string")
+        return names.coalesce(len(found) // NAMES_PER_TASK + 1)
 
     def read(self, files: DataFrame) -> dict[Feed, DataFrame]:
         paths = defaultdict(list)
@@ -65,7 +70,7 @@ class FolderLanding:
         for dataset, file_path in files.select("dataset", "file_path").collect():
             paths[dataset].append((self.root / file_path).literal_path)
         return {
-            feed: self.root.spark.read.csv(paths[feed.name], feed.schema, **CSV_OPTIONS)
+            feed: self.root.spark.read.csv(paths[feed.name], feed.schema, **self._options)
             for feed in FEEDS
             if feed.name in paths
         }
@@ -74,7 +79,7 @@ class FolderLanding:
         """The rows of the feed's deliveries as they land, for a job that keeps no ledger."""
         deliveries = f"{(self.root / feed.name).literal_path}/[!_.]*.[cC][sS][vV]"
         reader = self.root.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-        return reader.csv(deliveries, feed.schema, **CSV_OPTIONS)
+        return reader.csv(deliveries, feed.schema, **self._options)
 
 
 class TableLanding:

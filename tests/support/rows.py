@@ -41,7 +41,7 @@ def assert_same_rows(actual, expected) -> None:
 
 def run_sql(archive: Path | str, statement: str) -> pa.Table:
     """The result of a statement in DuckDB, over the tables of an archive."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 1}) as database:
         database.sql("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             database.read_parquet(f"{archive}/{table}.parquet").create_view(table)

@@ -4,6 +4,7 @@ import itertools
 from datetime import UTC, date, datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from shopstrata.feeds import CUSTOMERS, ORDERS
 from shopstrata.operators import csv_text, files
@@ -63,6 +64,16 @@ def test_reading_binds_by_position_and_tolerates_malformed_lines(landing):
     assert_same_rows(rows[CUSTOMERS], expected)
 
 
+def test_swapped_columns_fail_the_read_if_headers_are_checked(folder):
+    landing = FolderLanding(folder, check_headers=True)
+    (folder / "customers/1.csv").write_text(HEADER.upper() + "C1,Ann,Oslo\n")
+    assert_same_rows(landing.read(landing.files(required=()))[CUSTOMERS], [("C1", "Ann", "Oslo")])
+
+    (folder / "customers/2.csv").write_text("name,customer_id,city\nBo,C2,Alta\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        landing.read(landing.files(required=()))[CUSTOMERS].collect()
+
+
 def test_any_text_survives_the_way_through_csv(spark, folder):
     signs = ["", "a", " ", "\t", ",", '"', "\\", "#", "\0", "\ufeff", "\U0001f600"]
     texts = sorted({"".join(parts) for parts in itertools.product(signs, repeat=3)})

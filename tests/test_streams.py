@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopstrata.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS
+from shopstrata.operators.csv_text import rows_per_file
+from shopstrata.operators.relational import literal_rows
 from shopstrata.plans.bronze import BronzeTable
 from shopstrata.sources.landing import FolderLanding
 from shopstrata.sources.tables import KeyedTable
@@ -47,6 +49,17 @@ def test_landed_files_are_merged_once_however_old_they_are(folder):
     assert_same_rows(table.read(), [("C1", "Ann", "Alta"), (None, "No Id", "Oslo")])
 
 
+def test_a_restart_without_new_files_adds_no_rows(spark, folder):
+    contents = [("orders/1.csv", "header\nO1\nO1\n,C1\n"), ("orders/1.done", "header\nO2\n")]
+    files = literal_rows(spark, contents, "file_path string, content string")
+    inbox, stored = Inbox(folder / "inbox", files.schema), folder / "rows"
+    inbox.hand_over(files)
+    for _ in range(2):
+        run_until_caught_up(bronze.ingest_files(inbox.stream(), stored, folder / "checkpoint"))
+    counts = rows_per_file(spark.read.parquet(stored.path))
+    assert_same_rows(counts, [("orders/1.csv", "orders", 3, 1)])
+
+
 def test_a_delivery_that_is_handed_over_again_takes_effect_once(spark, folder):
     first = dated(spark, CUSTOMERS, [("C1", "Ann", "Oslo", MARCH), (None, "March", "Oslo", MARCH)])
     second = dated(spark, CUSTOMERS, [("C1", "Ann", "Alta", APRIL), (None, "April", "Oslo", APRIL)])
