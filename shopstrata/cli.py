@@ -63,7 +63,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     landing = _landing(warehouse, options)
     writers = [merge_landed_files(landing, table) for table in warehouse.bronze.values()]
-    run_until_caught_up(*writers)
+    run_until_caught_up(warehouse.spark, *writers)
 
 
 def _landing(warehouse: Warehouse, options: argparse.Namespace) -> FolderLanding:

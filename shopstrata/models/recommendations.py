@@ -36,6 +36,8 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
     )
     group_lists = _numbered(bought_in_group, group=["favourite"])
     overall_list = _numbered(products.select("product", _prior_votes().alias("votes")), group=[])
+    # Every buyer wants the first places, so a list of known, small size saves a lopsided shuffle.
+    overall_list = materialize(overall_list, "overall-list")
 
     sizes = buyers.groupBy("favourite").agg(F.count("*").alias("group_size"))
     places = F.explode(F.sequence(F.lit(1), F.col("products") + count)).alias("place")

@@ -1,11 +1,13 @@
 """Evaluate any number of checks with one scan of each table and one shuffle of keys.
 
-A row leaves a *mark* for each check that concerns it: the check's number and, for a check of keys,
-its key. Equal marks are counted into *tallies*, first within each task, so a key that fills a table
-still enters the shuffle once per task. The results are sums over the tallies.
+Each check rests on a *tally*: a count of faulty rows, or of the rows with each value of a key. A
+row leaves a *mark* for every tally that concerns it. Equal marks are added up within each task
+first, so a key that fills a table still enters the shuffle once per task. Checks of the same key
+share their tally.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -19,12 +21,15 @@ FAIL = "FAIL"
 
 
 class Check(Protocol):
-    """A check, reported under its `dataset` and `name`."""
+    """A check, reported under its `dataset` and `name`. The suite gives its tally a `number`."""
 
     dataset: str
     name: str
 
-    def marks(self, number: int) -> list[tuple[str, Column]]:
+    def tally(self) -> Hashable:
+        """A value that is equal for checks that need the same tally."""
+
+    def marks(self, number: int) -> dict[str, Column]:
         """For each table that it reads, the mark that a row leaves, or null."""
 
     def failed_records(self, number: int) -> Column:
@@ -39,11 +44,14 @@ class RowCheck:
     name: str
     fault: Column
 
-    def marks(self, number: int) -> list[tuple[str, Column]]:
-        return [(self.dataset, F.when(self.fault, _mark(number)))]
+    def tally(self) -> Hashable:
+        return self
+
+    def marks(self, number: int) -> dict[str, Column]:
+        return {self.dataset: F.when(self.fault, _mark(number))}
 
     def failed_records(self, number: int) -> Column:
-        return F.expr(f"coalesce(sum(if(check_no = {number}, marks, 0)), 0)")
+        return F.expr(f"coalesce(sum(if(tally = {number}, marks, 0)), 0)")
 
 
 @dataclass(frozen=True)
@@ -54,16 +62,22 @@ class UniqueCheck:
     name: str
     column: str
 
-    def marks(self, number: int) -> list[tuple[str, Column]]:
-        return [(self.dataset, _mark(number, self.column))]
+    def tally(self) -> Hashable:
+        return self.dataset, self.column
+
+    def marks(self, number: int) -> dict[str, Column]:
+        return {self.dataset: _mark(number, self.column)}
 
     def failed_records(self, number: int) -> Column:
-        return F.expr(f"count_if(check_no = {number} AND marks > 1)")
+        return F.expr(f"count_if(tally = {number} AND marks > 1)")
 
 
 @dataclass(frozen=True)
 class ForeignKeyCheck:
-    """Counts the distinct values that the table `child` uses and the table `parent` lacks."""
+    """Counts the distinct values that the table `child` uses and the table `parent` lacks.
+
+    A child's mark adds nothing to the tally of the parent's key, so these values total zero there.
+    """
 
     dataset: str
     name: str
@@ -71,48 +85,57 @@ class ForeignKeyCheck:
     child: str
     parent: str
 
-    def marks(self, number: int) -> list[tuple[str, Column]]:
-        return [
-            (self.child, _mark(number, self.column)),
-            (self.parent, _mark(number, self.column, known=True)),
-        ]
+    def tally(self) -> Hashable:
+        return self.parent, self.column
+
+    def marks(self, number: int) -> dict[str, Column]:
+        return {
+            self.child: _mark(number, self.column, marks=0),
+            self.parent: _mark(number, self.column),
+        }
 
     def failed_records(self, number: int) -> Column:
-        return F.expr(f"count_if(check_no = {number} AND NOT known)")
+        return F.expr(f"count_if(tally = {number} AND marks = 0)")
 
 
 class CheckSuite:
-    """Checks that are evaluated together. With `count_rows`, results also have `checked_rows`."""
+    """Checks that are evaluated together.
+
+    With `count_rows`, each result also has the `checked_rows` of the table that its dataset names.
+    """
 
     def __init__(self, checks: Sequence[Check], count_rows: bool = False):
         self.checks = checks
         self._counted = sorted({check.dataset for check in checks}) if count_rows else []
-        self._tallied = [*checks, *(RowCheck(name, "Rows", F.lit(True)) for name in self._counted)]
+        row_counters = [RowCheck(dataset, "Rows", F.lit(True)) for dataset in self._counted]
+        every_check = [*checks, *row_counters]
+        tallies = [check.tally() for check in every_check]
+        self._numbered = [(check, tallies.index(check.tally())) for check in every_check]
 
     def evaluate(self, tables: Mapping[str, DataFrame], per: Sequence[str] = ()) -> DataFrame:
         """The result of every check, for the whole tables or for each group of their rows."""
         return self.results(self.tallies(tables, per), per)
 
     def tallies(self, tables: Mapping[str, DataFrame], per: Sequence[str] = ()) -> DataFrame:
-        """The number of `marks` per `check_no` and `key`. The tables may be streams."""
-        marks: dict[str, list[Column]] = {}
-        for number, check in enumerate(self._tallied):
-            for table, mark in check.marks(number):
-                marks.setdefault(table, []).append(mark)
+        """The total of `marks` per `tally` and `key`. The tables may be streams."""
+        marks = defaultdict(dict)
+        for check, number in self._numbered:
+            for table, mark in check.marks(number).items():
+                marks[table][number] = mark
         marked = union_all(
-            tables[table].select(*per, F.inline(F.array(*of_table)))
+            tables[table].select(*per, F.inline(F.array(*of_table.values())))
             for table, of_table in marks.items()
         )
         return (
-            marked.where(F.isnotnull("check_no"))
-            .groupBy(*per, "check_no", "key")
-            .agg(F.count("*").alias("marks"), F.max("known").alias("known"))
+            marked.where(F.isnotnull("tally"))
+            .groupBy(*per, "tally", "key")
+            .agg(F.sum("marks").alias("marks"))
         )
 
     def results(self, tallies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-        """`dataset`, `check`, `failed_records` and `status`, also of checks without any tally."""
-        totals = [check.failed_records(number) for number, check in enumerate(self._tallied)]
-        names = [f"total_{number}" for number in range(len(totals))]
+        """`dataset`, `check`, `failed_records` and `status`, also of checks without any mark."""
+        totals = [check.failed_records(number) for check, number in self._numbered]
+        names = [f"total_{place}" for place in range(len(totals))]
         summed = tallies.groupBy(*per).agg(*totals).toDF(*per, *names)
 
         failed, counted = names[: len(self.checks)], names[len(self.checks) :]
@@ -129,6 +152,6 @@ class CheckSuite:
         return summed.select(*per, F.inline(F.arrays_zip(*lists))).withColumn("status", status)
 
 
-def _mark(number: int, column: str | None = None, known: bool = False) -> Column:
+def _mark(number: int, column: str | None = None, marks: int = 1) -> Column:
     key = f"`{column}`" if column else "NULL"
-    return F.expr(f"struct({number} AS check_no, string({key}) AS key, {known} AS known)")
+    return F.expr(f"struct({number} AS tally, string({key}) AS key, {marks} AS marks)")

@@ -42,7 +42,7 @@ def bronze_customers_from_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = new_warehouse(spark).bronze[CUSTOMERS]
     for days in (export.dates[:1] or [AS_OF], export.dates[1:]):
         export.land(days)
-        run_until_caught_up(bronze.merge_landed_files(landing, table))
+        run_until_caught_up(spark, bronze.merge_landed_files(landing, table))
     return table.read()
 
 
@@ -117,7 +117,7 @@ def _play(sources: Sequence[_Arrivals], *writers: DataStreamWriter) -> None:
     spark = sources[0].inbox.location.spark
     while sources[0].waves:
         in_parallel(spark, _Arrivals.hand_over_next_wave, sources)
-        run_until_caught_up(*writers)
+        run_until_caught_up(spark, *writers)
 
 
 def _checkpoint(spark: SparkSession) -> Location:

@@ -34,7 +34,7 @@ class QualityCounters:
         tallies = self._suite.tallies(by_dataset(feeds, BRONZE))
         notable = tallies.where(F.isnull("key") | (F.col("marks") > 1))
         # A tally's key may be null, but that of a stored row may not.
-        identified = notable.withColumn("tally_id", F.to_json(F.struct("check_no", "key")))
+        identified = notable.withColumn("tally_id", F.to_json(F.struct("tally", "key")))
         return in_batches(identified, self._store, checkpoint)
 
     def _store(self, changed: DataFrame) -> None:

@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shopstrata.session import STATE_ON_DISK, using_defaults
 from shopstrata.sources.locations import Location
 
 
@@ -24,12 +25,14 @@ def in_batches(
     return writer.foreachBatch(lambda batch, _: store(batch))
 
 
-def run_until_caught_up(*writers: DataStreamWriter) -> None:
+def run_until_caught_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Resume the streams from their checkpoints, process all that has arrived, and stop them."""
     with ExitStack() as running:
         queries = []
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-            running.callback(queries[-1].stop)
+        # A stream copies the session's settings when it starts.
+        with using_defaults(spark, STATE_ON_DISK):
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
+                running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()

@@ -1,4 +1,7 @@
-"""Refreshes write only what a delivery touches. Their full results are compared with SQL too."""
+"""Refreshes write only what a delivery touches. Their full results are compared with SQL too.
+
+All customers and orders are made up for these tests.
+"""
 
 from datetime import date
 

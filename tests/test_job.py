@@ -1,4 +1,7 @@
-"""The job on plain CSV files: its command line, its guards, and its recovery from failures."""
+"""The job on plain CSV files: its command line, its guards, and its recovery from failures.
+
+All customers and orders are made up for these tests.
+"""
 
 from datetime import date
 

@@ -1,4 +1,7 @@
-"""Streams neither lose nor double rows, even when a restart repeats a micro-batch."""
+"""Streams neither lose nor double rows, even when a restart repeats a micro-batch.
+
+All customers and orders are made up for these tests.
+"""
 
 import os
 from datetime import date
@@ -11,6 +14,7 @@ from shopstrata.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS
 from shopstrata.operators.csv_text import rows_per_file
 from shopstrata.operators.relational import literal_rows
 from shopstrata.plans.bronze import BronzeTable
+from shopstrata.session import using_defaults
 from shopstrata.sources.landing import FolderLanding
 from shopstrata.sources.tables import KeyedTable
 from shopstrata.streaming import bronze, gold, silver
@@ -24,7 +28,7 @@ MARCH, APRIL = date(2025, 3, 1), date(2025, 4, 1)
 
 def run_with_a_crash(writer, table):
     """Fail after the table is written but before progress is saved, then restart."""
-    publish = table.publish
+    spark, publish = table.spark, table.publish
 
     def publish_and_crash(version):
         publish(version)
@@ -32,11 +36,11 @@ def run_with_a_crash(writer, table):
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(table, "publish", publish_and_crash)
-        run_until_caught_up(writer)
-    run_until_caught_up(writer)
+        run_until_caught_up(spark, writer)
+    run_until_caught_up(spark, writer)
 
 
-def test_landed_files_are_merged_once_however_old_they_are(folder):
+def test_landed_files_are_merged_once_however_old_they_are(spark, folder):
     landing, table = FolderLanding(folder / "landing"), BronzeTable(folder / "bronze", CUSTOMERS)
     (landing.root / "customers/1.csv").write_text("header\nC1,Ann,Oslo\n,No Id,Oslo\n")
     (landing.root / "customers/2.csv.tmp").write_text("header\nC2,Unfinished,Oslo\n")
@@ -45,7 +49,7 @@ def test_landed_files_are_merged_once_however_old_they_are(folder):
     old = landing.root / "customers/0.CSV"
     old.write_text("header\nC1,Ann,Alta\n")
     os.utime(Path(old.path), (1, 1))
-    run_until_caught_up(bronze.merge_landed_files(landing, table))
+    run_until_caught_up(spark, bronze.merge_landed_files(landing, table))
     assert_same_rows(table.read(), [("C1", "Ann", "Alta"), (None, "No Id", "Oslo")])
 
 
@@ -54,8 +58,9 @@ def test_a_restart_without_new_files_adds_no_rows(spark, folder):
     files = literal_rows(spark, contents, "file_path string, content string")
     inbox, stored = Inbox(folder / "inbox", files.schema), folder / "rows"
     inbox.hand_over(files)
+    writer = bronze.ingest_files(inbox.stream(), stored, folder / "checkpoint")
     for _ in range(2):
-        run_until_caught_up(bronze.ingest_files(inbox.stream(), stored, folder / "checkpoint"))
+        run_until_caught_up(spark, writer)
     counts = rows_per_file(spark.read.parquet(stored.path))
     assert_same_rows(counts, [("orders/1.csv", "orders", 3, 1)])
 
@@ -67,7 +72,7 @@ def test_a_delivery_that_is_handed_over_again_takes_effect_once(spark, folder):
     writer = bronze.merge_deliveries(inbox.stream(), table, folder / "checkpoint")
 
     inbox.hand_over(first)
-    run_until_caught_up(writer)
+    run_until_caught_up(spark, writer)
     for delivery in (second, second, first):
         inbox.hand_over(delivery)
     run_with_a_crash(writer, table)
@@ -82,7 +87,7 @@ def test_every_line_reaches_either_silver_or_the_quarantine(spark, folder):
     invalid = (" O1", "Pot", "two", "1")
     inbox.hand_over(raw(spark, ORDER_ITEMS, [("O1", " Mug", "2.7", "1")] * 2 + [invalid]))
     for _ in range(2):
-        run_until_caught_up(*writers)
+        run_until_caught_up(spark, *writers)
     assert_same_rows(spark.read.parquet(targets[0].path), [("O1", "Mug", 2, 1.0)] * 2)
     quarantine = spark.read.parquet(targets[1].path)
     assert quarantine.columns == [*ORDER_ITEMS.columns, "handover", "failed_column", "reason"]
@@ -96,7 +101,7 @@ def test_lines_count_once_whether_they_come_before_or_after_their_order(spark, f
 
     orders.hand_over(raw(spark, ORDERS, [("O1", "C2", "4/1/25", "Cancelled")]))
     items.hand_over(raw(spark, ORDER_ITEMS, [("O1", "Mug", "1", "2.5"), ("O2", "Pot", "3", "1")]))
-    run_until_caught_up(writer)
+    run_until_caught_up(spark, writer)
     assert_same_rows(table.read(), [("O1", "C2", APRIL, "CANCELLED", 1, 2.5)])
 
     preferred = [(order_id, "C1", "3/1/25", "Delivered") for order_id in ("O1", "O2", "O3")]
@@ -117,7 +122,7 @@ def test_a_key_becomes_a_duplicate_once_however_late_its_second_row_comes(spark,
         inboxes[CUSTOMERS].hand_over(raw(spark, CUSTOMERS, [(each, "Ann", "Oslo") for each in ids]))
 
     hand_over("C1", "C2", "C2", None, "")
-    run_until_caught_up(writer)
+    run_until_caught_up(spark, writer)
     hand_over("C1", "C2", None, "null")
     run_with_a_crash(writer, counters.results)
     results = counters.results.read()
@@ -125,3 +130,13 @@ def test_a_key_becomes_a_duplicate_once_however_late_its_second_row_comes(spark,
     failed = results.where("status = 'FAIL'").select("check", "checked_rows", "failed_records")
     assert_same_rows(failed, expected)
     assert results.count() == 13
+
+
+def test_defaults_for_streams_yield_to_the_session_and_leave_it_unchanged(spark):
+    session = spark.newSession()
+    session.conf.set("shop.chosen", "own")
+    with using_defaults(session, {"shop.chosen": "default", "shop.open": "default"}):
+        assert session.conf.get("shop.chosen") == "own"
+        assert session.conf.get("shop.open") == "default"
+    assert session.conf.get("shop.chosen") == "own"
+    assert session.conf.get("shop.open", None) is None
