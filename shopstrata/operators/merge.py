@@ -37,7 +37,7 @@ class MergeConflictError(ValueError):
 def merge(stored: DataFrame, delivery: DataFrame, feed: Feed) -> DataFrame:
     """The table after one delivery."""
     kept = update_matches(stored, delivery, feed)
-    inserted = with_actions(delivery, kept, feed).where(F.col("action") == INSERT)
+    inserted = lookup(delivery, stored.select(*feed.key).distinct(), feed.key, "left_anti")
     return kept.select(*feed.columns).unionByName(inserted.select(*feed.columns))
 
 
@@ -49,7 +49,7 @@ def update_matches(stored: DataFrame, delivery: DataFrame, feed: Feed) -> DataFr
 
 
 def with_actions(delivery: DataFrame, kept: DataFrame, feed: Feed) -> DataFrame:
-    """Every delivered row with its `action`, given the result of `update_matches`."""
+    """Every delivered row with its `action`, given the written result of `update_matches`."""
     matched = kept.where(F.col("matches").isNotNull()).select(*feed.key, "matches").distinct()
     action = F.when(F.col("matches") == 1, UPDATE).when(F.col("matches") > 1, CONFLICT)
     return lookup(delivery, matched, feed.key, "left").select(

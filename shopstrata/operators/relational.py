@@ -38,6 +38,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle. A table that was just aggregated by the key would skip its shuffle, and leave all rows
     of the crowded key to one task. Recomputing its key makes Spark shuffle it again.
+
+    Grouping the result by the same key would also prevent the split. Group before the join instead.
     """
     rekeyed = table.withColumns({column: F.concat(column, F.lit("")) for column in key})
     return rows.join(rekeyed, list(key), how)

@@ -16,7 +16,7 @@ from shopstrata.functions.dates import month_of
 from shopstrata.operators import summaries
 from shopstrata.operators.cleaning import to_silver
 from shopstrata.operators.merge import INSERT, UPDATE, merge
-from shopstrata.operators.relational import lookup, union_all
+from shopstrata.operators.relational import union_all
 from shopstrata.parallel import in_parallel
 from shopstrata.plans.bronze import BronzeTable
 from shopstrata.plans.warehouse import Warehouse
@@ -53,10 +53,9 @@ def merge_and_refresh_customers(warehouse: Warehouse, deliveries: Mapping[Feed,
     touched_orders = _ids("order_id", applied[ORDERS], applied[ORDER_ITEMS])
     former_owners = _with_ids(orders_before, touched_orders)
     affected = _ids("customer_id", applied[CUSTOMERS], applied[ORDERS], former_owners)
-    affected = materialize(affected, "affected-customers")
 
     # Rows of one order may name different customers, so all its rows decide whose it is.
-    claimed = materialize(_ids("order_id", _with_ids(bronze[ORDERS], affected)), "claimed-orders")
+    claimed = _ids("order_id", _with_ids(bronze[ORDERS], affected))
     totals = order_totals({feed: _with_ids(bronze[feed], claimed) for feed in ORDER_FEEDS})
     customers = to_silver(_with_ids(bronze[CUSTOMERS], affected), CUSTOMERS)
     summary = summaries.customer_summary(customers, totals)
@@ -91,13 +90,16 @@ def apply_order_changes(summary: MonthlyTable, changes: DataFrame) -> list[date]
 
 
 def _ids(column: str, *raw_rows: DataFrame) -> DataFrame:
-    """The distinct trimmed values of an id column."""
+    """The distinct trimmed values of an id column.
+
+    They are stored, so Spark knows when they are few enough to filter Bronze without a shuffle.
+    """
     values = union_all(rows.select(F.trim(column).alias(column)) for rows in raw_rows)
-    return values.where(F.col(column) != "").distinct()
+    return materialize(values.where(F.col(column) != "").distinct(), "ids")
 
 
 def _with_ids(raw_rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The raw rows whose trimmed id is one of `_ids`."""
     (column,) = ids.columns
     keyed = raw_rows.withColumn("_id", F.trim(column))
-    return lookup(keyed, ids.toDF("_id"), ["_id"], "left_semi").drop("_id")
+    return keyed.join(ids.toDF("_id"), "_id", "left_semi").drop("_id")

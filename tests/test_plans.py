@@ -95,6 +95,8 @@ def test_the_lines_of_a_crowded_order_are_joined_by_several_tasks(spark, plan, c
 
 
 def test_a_key_that_crowds_both_sides_of_a_merge_is_split_and_not_multiplied(plan, crowded_items):
-    kept = merge.update_matches(crowded_items, crowded_items, ORDER_ITEMS)
-    assert kept.toArrow().num_rows == 30_000
-    assert "skew=true" in plan(kept)
+    delivery = crowded_items.withColumn("quantity", F.col("price"))
+    merged = merge.merge(crowded_items, delivery, ORDER_ITEMS)
+    assert merged.toArrow().num_rows == 30_000
+    executed = plan(merged).partition("Initial Plan")[0]
+    assert executed.count("Join(skew=true)") == executed.count("Join") == 2
