@@ -7,6 +7,7 @@ from datetime import date
 
 from shopstrata.operators.checks import QualityGateError, in_report_order
 from shopstrata.operators.merge import MergeConflictError
+from shopstrata.plans.bronze import MixedTrackingError
 from shopstrata.plans.medallion import STAGES, MedallionJob, UncheckedSilverError
 from shopstrata.plans.run_reports import table_counts
 from shopstrata.plans.warehouse import Warehouse
@@ -26,6 +27,7 @@ EXIT_CODES = {
     MergeConflictError: 5,
     MissingTableError: 6,
     UncheckedSilverError: 6,
+    MixedTrackingError: 7,
 }
 
 

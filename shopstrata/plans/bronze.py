@@ -14,6 +14,10 @@ from shopstrata.sources.tables import Table, Version
 log = logging.getLogger(__name__)
 
 
+class MixedTrackingError(RuntimeError):
+    """A table's files are tracked in another way, so they would all be loaded a second time."""
+
+
 class BronzeTable(Table):
     """The raw text of a feed. The latest load's rows are kept beside it, by what became of them."""
 
@@ -38,6 +42,12 @@ class BronzeTable(Table):
             self._merge(delivery, notes)
         return self.read()
 
+    def require_tracking(self, way: str) -> None:
+        """Raise `MixedTrackingError` if earlier loads noted another way as `tracked_by`."""
+        earlier = self.note("tracked_by", way)
+        if earlier != way:
+            raise MixedTrackingError(f"{self.name} tracks its files by {earlier}, not by {way}")
+
     def last_load(self, actions: tuple[str, ...] = (INSERT, UPDATE, CONFLICT)) -> DataFrame:
         """The rows of the latest load that had one of these actions."""
         folders = self.note("last_load", {})

@@ -28,6 +28,8 @@ def merge_new_files(
     landing: Landing, warehouse: Warehouse, strict: bool = False, run_time: datetime | None = None
 ) -> None:
     """Load each feed's new files, together, into its Bronze table. Other feeds stay untouched."""
+    for table in warehouse.bronze.values():
+        table.require_tracking("ledger")
     warehouse.create_if_missing()
     pending = unrecorded(landing.files(), warehouse.ledger.read())
     open_runs = _unrecorded_runs(warehouse)
@@ -46,7 +48,8 @@ def merge_new_files(
     log.info("Run %d found new files for %s", run_id, [feed.name for feed in deliveries])
 
     def ingest(feed: Feed) -> None:
-        warehouse.bronze[feed].load(deliveries[feed], strict, run_ids=[*open_runs[feed], run_id])
+        run_ids = [*open_runs[feed], run_id]
+        warehouse.bronze[feed].load(deliveries[feed], strict, tracked_by="ledger", run_ids=run_ids)
 
     in_parallel(warehouse.spark, ingest, deliveries)
 

@@ -33,6 +33,11 @@ class Location:
         """The path for Spark's readers, which would take `[`, `{`, `*` and `?` as wildcards."""
         return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", self.path)
 
+    def absolute(self) -> "Location":
+        """The same place by its full URI, which means the same to every process."""
+        qualified = self._file_system.makeQualified(self._hadoop_path)
+        return self._on_same_file_system(qualified.toString())
+
     def exists(self) -> bool:
         """Whether there is a file or a folder at this path."""
         return self._file_system.exists(self._hadoop_path)

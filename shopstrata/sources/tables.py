@@ -114,7 +114,7 @@ class Table:
         fields = version.schema.fields
         columns = ", ".join(f"`{each.name}`" for each in fields)
         nulls = ", ".join(f"NULL::{each.dataType.simpleString()} `{each.name}`" for each in fields)
-        paths = [(self.location / folder).literal_path for folder in version.folders]
+        paths = [(self.location / folder).absolute().literal_path for folder in version.folders]
         scans = [f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`" for path in paths]
         query = " UNION ALL ".join(scans) or f"SELECT {nulls} LIMIT 0"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")

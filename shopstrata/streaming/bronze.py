@@ -23,12 +23,13 @@ def merge_landed_files(landing: FolderLanding, table: BronzeTable) -> DataStream
 
     The table publishes each micro-batch's number together with its rows, so one that a restart
     repeats is skipped. Numbers only mean something within one checkpoint, which is therefore kept
-    in the table's folder. The ledger isn't used: feed a table by this stream or by the batch job.
+    in the table's folder. The ledger isn't used, so a table that the batch job fills is refused.
     """
+    table.require_tracking("checkpoint")
 
     def merge_once(batch: DataFrame, number: int) -> None:
         if number > table.note("micro_batch", -1):
-            table.load(batch, micro_batch=number)
+            table.load(batch, tracked_by="checkpoint", micro_batch=number)
 
     writer = landing.stream(table.feed).writeStream.foreachBatch(merge_once)
     return writer.option("checkpointLocation", (table.location / "checkpoint").path)

@@ -82,12 +82,18 @@ def test_a_strict_job_leaves_conflicting_files_unrecorded(command, landing, ware
     assert warehouse.ledger.read().count() == 3
 
 
-def test_streamed_files_feed_the_later_stages(command, warehouse):
+def test_streamed_files_feed_the_later_stages_and_are_not_loaded_again(command, warehouse):
     assert command("stream") == 0
+    assert command("run") == 7
     assert command("run", "--stages", "silver", "data_quality", "gold") == 0
     assert_same_rows(warehouse.gold_customers.read(), FIRST_SUMMARY)
 
 
+def test_files_in_the_ledger_are_not_loaded_again_by_a_stream(command):
+    assert command("run", "--stages", "bronze") == 0
+    assert command("stream") == 7
+
+
 def test_a_restart_merges_only_the_feeds_that_a_failed_run_did_not(landing, warehouse, monkeypatch):
     MedallionJob(FolderLanding(landing), warehouse).bronze()
     (landing / "customers/2.csv").write_text("header\n,No Id,Oslo\n")

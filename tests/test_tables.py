@@ -1,5 +1,6 @@
 """Stored tables, and the scratch folder for intermediate results."""
 
+import os
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.relational import literal_rows
 from shopstrata.sources import tables
+from shopstrata.sources.locations import Location
 from shopstrata.sources.scratch import materialize, scratch_folder
 from shopstrata.sources.tables import KeyedTable, MissingTableError, MonthlyTable, Table
 from tests.support.rows import assert_same_rows
@@ -94,6 +96,15 @@ def test_a_monthly_table_rewrites_only_the_given_months(spark, folder):
     assert table.month_folders()[january] == before[january]
 
 
+def test_a_view_names_its_folders_in_full_and_includes_pending_changes(spark, tmp_path):
+    table = KeyedTable(Location(spark, os.path.relpath(tmp_path)), ["id"])
+    for amount in (1, 2):
+        table.upsert(literal_rows(spark, [("a", amount)], SCHEMA))
+    table.register_view("amounts")
+    assert_same_rows(spark.table("amounts"), [("a", 2)])
+    assert f"file:{tmp_path}" in spark.sql("SHOW CREATE TABLE amounts").first()[0]
+
+
 def test_a_move_never_replaces_its_target(folder):
     (folder / "old").write_text("old")
     (folder / "new").write_text("new")
