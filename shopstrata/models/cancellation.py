@@ -90,24 +90,32 @@ def _track_records(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _with_features(orders: DataFrame, records: DataFrame, base_rate: float) -> DataFrame:
+    overall, city, customer = F.lit(base_rate), F.col("city_rate"), F.col("customer_rate")
+    features = {
+        "log_value": F.log1p(F.least("order_value", F.lit(VALUE_CEILING))),
+        "city_shift": _log_odds_shift(city, overall),
+        "customer_shift": _log_odds_shift(customer, city),
+    }
+    return (
+        orders.join(records, "customer_id", "left")
+        .withColumn("city_rate", _past_rate("city", overall, CITY_PRIOR_ORDERS))
+        .withColumn("customer_rate", _past_rate("customer", city, CUSTOMER_PRIOR_ORDERS))
+        .withColumns(features)
+    )
+
+
+def _past_rate(owner: str, prior: Column, prior_orders: int) -> Column:
+    """The city's or the customer's rate outside the order's own fold, pulled toward `prior`."""
+
     def other_folds(counts: str) -> Column:
         in_all = sum(F.get(counts, fold) for fold in range(FOLDS))
         return F.zeroifnull(in_all) - F.zeroifnull(F.get(counts, "fold"))
 
-    def rate(owner: str, prior: Column, prior_orders: int) -> Column:
-        cancelled = other_folds(f"{owner}_cancelled") + prior * prior_orders
-        return cancelled / (other_folds(f"{owner}_orders") + prior_orders)
-
-    def shift(narrow: Column, wide: Column) -> Column:
-        log_odds = F.log(narrow) - F.log1p(-narrow) - F.log(wide) + F.log1p(-wide)
-        return F.greatest(F.least(log_odds, F.lit(MAX_LOG_ODDS_SHIFT)), F.lit(-MAX_LOG_ODDS_SHIFT))
-
-    city_rate = rate("city", F.lit(base_rate), CITY_PRIOR_ORDERS)
-    customer_rate = rate("customer", city_rate, CUSTOMER_PRIOR_ORDERS)
-    return orders.join(records, "customer_id", "left").withColumns(
-        {
-            "log_value": F.log1p(F.least("order_value", F.lit(VALUE_CEILING))),
-            "city_shift": shift(city_rate, F.lit(base_rate)),
-            "customer_shift": shift(customer_rate, city_rate),
-        }
-    )
+    cancelled = other_folds(f"{owner}_cancelled") + prior * prior_orders
+    return cancelled / (other_folds(f"{owner}_orders") + prior_orders)
+
+
+def _log_odds_shift(narrow: Column, wide: Column) -> Column:
+    """How far a rate lies from that of a wider group, within `MAX_LOG_ODDS_SHIFT` either way."""
+    shift = F.log(narrow) - F.log1p(-narrow) - F.log(wide) + F.log1p(-wide)
+    return F.greatest(F.least(shift, F.lit(MAX_LOG_ODDS_SHIFT)), F.lit(-MAX_LOG_ODDS_SHIFT))
