@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.relational import lookup
-from shopstrata.sources.scratch import materialize
+from shopstrata.sources.scratch import Workspace
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Turn links from a `node` to a lesser `parent` into links to the least connected node.
 
-    Nodes are text. The least node of a component has no row of its own.
+    The least node of a component has no row of its own.
     """
-    links = materialize(links, "links")
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links
+    with Workspace("links") as workspace:
+        links = workspace.store(links)
+        while not _only_stars(links):
+            links = workspace.store(_small_star(_large_star(links)), replacing=links)
+        return workspace.keep(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def least_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that may crowd on one text key to a table that has one row per key.
+    """Join rows that may crowd on one key to a table that has one row per key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle. A table that was just aggregated by the key would skip its shuffle, and leave all rows
@@ -41,7 +41,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
 
     Grouping the result by the same key would also prevent the split. Group before the join instead.
     """
-    rekeyed = table.withColumns({column: F.concat(column, F.lit("")) for column in key})
+    rekeyed = table.withColumns({column: F.least(column, column) for column in key})
     return rows.join(rekeyed, list(key), how)
 
 

@@ -47,13 +47,6 @@ class Location:
         if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"Could not create {self.path}")
 
-    def make_temporary_subfolder(self, prefix: str) -> "Location":
-        """Create a subfolder under a new, random name. It is removed when the application ends."""
-        subfolder = self / f"{prefix}-{uuid.uuid4().hex}"
-        subfolder.make_folder()
-        self._file_system.deleteOnExit(subfolder._hadoop_path)
-        return subfolder
-
     def names(self) -> list[str]:
         """The sorted names of the folder's own entries, none if it doesn't exist."""
         folder = self._hadoop_path
@@ -77,10 +70,14 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         unfinished = self._on_same_file_system(f"{self.path}.unfinished")
         with closing(self._file_system.create(unfinished._hadoop_path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         unfinished.move_to(self)
 
     @property
@@ -91,3 +88,18 @@ class Location:
         other = copy(self)
         other.path = path
         return other
+
+
+class TemporaryFolder:
+    """A subfolder made under a new, random name. It is removed when the application ends."""
+
+    def __init__(self, parent: Location, prefix: str):
+        self.location = parent / f"{prefix}-{uuid.uuid4().hex}"
+        self.location.make_folder()
+        self._made = self.location._hadoop_path
+        self.location._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self.location._file_system.delete(self._made, True)
+        self.location._file_system.cancelDeleteOnExit(self._made)

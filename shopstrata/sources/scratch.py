@@ -1,17 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.sources.locations import Location
+from shopstrata.sources.locations import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, empty folder below `spark.checkpoint.dir` that lasts until the application ends."""
-    return Location(spark, _shared_folder(spark)).make_temporary_subfolder(purpose)
+    return TemporaryFolder(_shared_folder(spark), purpose).location
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -20,18 +21,54 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts their lineage, computes them once for several readers, and tells the optimizer their
     true size before it decides whether to broadcast them.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose) / "rows"
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.literal_path)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def _shared_folder(spark: SparkSession) -> str:
+class Workspace:
+    """The intermediate tables of one computation, which are freed when its `with` block ends."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for table in list(self._folders):
+            self.free(table)
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Materialize the rows, and then free the stored table that they take the place of."""
+        folder = TemporaryFolder(_shared_folder(rows.sparkSession), self._purpose)
+        table = _written(rows, folder.location)
+        self._folders[table] = folder
+        if replacing is not None:
+            self.free(replacing)
+        return table
+
+    def free(self, table: DataFrame) -> None:
+        """Remove the files of a table that this workspace stored."""
+        self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table last until the application ends."""
+        del self._folders[table]
+        return table
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    files = folder / "rows"
+    rows.write.parquet(files.path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path)
+
+
+def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shopstrata-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shopstrata-"))
+        folder = context.getCheckpointDir()
+    return Location(spark, folder)

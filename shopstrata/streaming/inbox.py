@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shopstrata.sources.landing import ANY_FILE_AGE
-from shopstrata.sources.locations import Location
+from shopstrata.sources.locations import Location, TemporaryFolder
 
 
 class Inbox:
@@ -16,7 +16,7 @@ class Inbox:
 
     def hand_over(self, rows: DataFrame) -> None:
         """Write the rows under a hidden name, then show all their files by one rename."""
-        hidden = self.location.make_temporary_subfolder("_writing") / "rows"
+        hidden = TemporaryFolder(self.location, "_writing").location / "rows"
         rows.select(*self.schema.names).write.parquet(hidden.path)
         earlier = [name for name in self.location.names() if name.startswith("handover=")]
         number = 1 + max((int(name.partition("=")[2]) for name in earlier), default=0)
