@@ -14,8 +14,8 @@ import numpy as np
 from shopstrata.llm.packing.configurations import best_configurations
 
 # Lengths up to this share of the capacity are small, and only fill the gaps.
-SMALL_SHARE = 1 / 16
-GROUPS = 400
+SMALL_SHARE = 1 / 4
+GROUPS = 512
 
 
 class Placement(NamedTuple):
