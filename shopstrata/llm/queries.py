@@ -27,6 +27,26 @@ MIXTURE = Mixture(repeating_weights([1, 2, 3]), budget=1.0, max_rate=3.0)
 TOKENIZER_NAME, SEQUENCE_TOKENS, END_OF_DOCUMENT = "word_bpe_49k.json", 2048, 0
 REPEAT_BYTES = 100
 
+# What `nearest_vectors` returns, stated plainly in DuckDB's SQL.
+NEAREST_VECTORS_SQL = f"""
+WITH quantised AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS components
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           list_inner_product(q.components, c.components)::BIGINT AS score
+    FROM quantised q JOIN quantised c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % {QUERY_SPACING} = 0
+)
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+       vec_id, score
+FROM scored
+QUALIFY rank <= {NEIGHBOURS}
+"""
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
