@@ -88,11 +88,9 @@ class TrigramModel:
         # Any task can open any trie, so Spark is free to split the lookups of a popular shard.
         parcels = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
         answer = partial(_answer_parcels, sharding=sharding, folder=self.folder)
-        answers = per_partition(parcels, answer, _CHARGES).repartition("block")
-        charges = answers.select("block", F.inline(F.arrays_zip("places", "charges")))
-        scores = charges.groupBy("block", F.col("places").alias("place")).agg(
-            F.least(F.sum("charges") * CHARGE_UNIT, F.lit(0.0)).alias("score")
-        )
+        answers = per_partition(parcels, answer, _CHARGES)
+        answers = answers.repartition("block").sortWithinPartitions("block")
+        scores = per_partition(answers, _add_up_charges, "block long, place int, score double")
         baseline = per_partition(blocks, partial(_baseline, unigrams=sharding.unigrams), _BASELINE)
         return baseline.join(scores, ["block", "place"]).drop("block", "place")
 
@@ -201,6 +199,20 @@ def _answer_parcels(
             yield zip(*answers)
 
 
+def _add_up_charges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The score of each document of a block, from the answers of all shards."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for block, answers in groupby(rows, lambda row: row[0].as_py()):
+        totals = np.zeros(0, np.int64)
+        for answer in answers:
+            places, charges = (cell.values.to_numpy() for cell in answer[1:])
+            totals = np.pad(totals, (0, max(places[-1] + 1 - len(totals), 0)))
+            totals[places] += charges
+        # Quantisation could lift a nearly certain text just above probability 1.
+        scores = np.minimum(totals * CHARGE_UNIT, 0)
+        yield np.full(len(totals), block), np.arange(len(totals)), scores
+
+
 def _baseline(batches: Iterator[pa.RecordBatch], unigrams: Unigrams) -> Iterator[tuple]:
     for block in read_blocks(batches, unigrams):
         documents, size = block.documents(), len(block.training)
