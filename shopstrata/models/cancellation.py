@@ -6,6 +6,7 @@ never leaks into its features.
 """
 
 import math
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,15 +17,14 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.relational import lookup
 from shopstrata.operators.summaries import is_cancelled
-from shopstrata.sources.scratch import materialize
+from shopstrata.sources.scratch import Workspace, materialize
 
 FOLDS = 5
 # A rate is pulled toward the wider one as if this many more orders had been seen at that one.
 CITY_PRIOR_ORDERS = 200
 CUSTOMER_PRIOR_ORDERS = 20
-# Values beyond this are mostly typing errors, and weigh no more than it.
-VALUE_CEILING = 10_000.0
-MAX_LOG_ODDS_SHIFT = 2.0
+# The order in which tasks' sums arrive stirs the last digits of a fit. Rounding drops them.
+WEIGHT_DECIMALS = 4
 FEATURES = ("log_value", "city_shift", "customer_shift")
 
 
@@ -52,14 +52,13 @@ class CancellationModel:
         if cancelled in (0, total):
             return cls(records, base_rate, math.log(base_rate / (1 - base_rate)), (0.0, 0.0, 0.0))
 
-        # On a grid of 0.1 the bounded features form at most 93 x 41 x 41 cells per label. Their
-        # exact counts stand for all orders, and fitting them in one order is repeatable.
-        on_grid = [F.round(name, 1).alias(name) for name in FEATURES]
-        cells = _with_features(orders, records, base_rate).groupBy("label", *on_grid).count()
-        cells = materialize(cells.repartition(1).sortWithinPartitions("label", *FEATURES), "cells")
-        examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cells)
-        fitted = LogisticRegression(weightCol="count", regParam=1 / total).fit(examples)
-        return cls(records, base_rate, fitted.intercept, tuple(map(float, fitted.coefficients)))
+        with Workspace("examples") as workspace:
+            described = _with_features(orders, records, base_rate).select("label", *FEATURES)
+            assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+            examples = assembler.transform(workspace.store(described))
+            fitted = LogisticRegression(regParam=1 / total).fit(examples)
+        weights = tuple(round(float(weight), WEIGHT_DECIMALS) for weight in fitted.coefficients)
+        return cls(records, base_rate, round(fitted.intercept, WEIGHT_DECIMALS), weights)
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add `probability` to orders with a `customer_id` and an `order_value`."""
@@ -92,7 +91,8 @@ def _track_records(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def _with_features(orders: DataFrame, records: DataFrame, base_rate: float) -> DataFrame:
     overall, city, customer = F.lit(base_rate), F.col("city_rate"), F.col("customer_rate")
     features = {
-        "log_value": F.log1p(F.least("order_value", F.lit(VALUE_CEILING))),
+        # A sum of finite prices can overflow, and a fit can't take infinity.
+        "log_value": F.log1p(F.least("order_value", F.lit(sys.float_info.max))),
         "city_shift": _log_odds_shift(city, overall),
         "customer_shift": _log_odds_shift(customer, city),
     }
@@ -116,6 +116,5 @@ def _past_rate(owner: str, prior: Column, prior_orders: int) -> Column:
 
 
 def _log_odds_shift(narrow: Column, wide: Column) -> Column:
-    """How far a rate lies from that of a wider group, within `MAX_LOG_ODDS_SHIFT` either way."""
-    shift = F.log(narrow) - F.log1p(-narrow) - F.log(wide) + F.log1p(-wide)
-    return F.greatest(F.least(shift, F.lit(MAX_LOG_ODDS_SHIFT)), F.lit(-MAX_LOG_ODDS_SHIFT))
+    """How far a rate lies from that of a wider group."""
+    return F.log(narrow) - F.log1p(-narrow) - F.log(wide) + F.log1p(-wide)

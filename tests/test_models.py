@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstrata.models import demand
 from shopstrata.models.cancellation import CancellationModel
@@ -11,8 +12,10 @@ from shopstrata.models.segments import SegmentModel
 from shopstrata.operators.relational import literal_rows
 from shopstrata.parallel import in_parallel
 from shopstrata.queries import predictions
+from shopstrata.queries.inputs import Layers
 from shopstrata.queries.predictions import FORECAST_START, TRAINING_CUT_OFF
 from shopstrata.queries.sql import statement
+from shopstrata.sources.scratch import materialize
 from tests.support import accuracy, archives
 from tests.support.rows import assert_same_rows, run_sql
 
@@ -47,6 +50,24 @@ def test_cancellation_scores_rank_as_well_as_order_value_and_are_calibrated(resu
     assert scored.probability.mean() == pytest.approx(past_rate, abs=0.05)
 
 
+@pytest.mark.parametrize("factor", [1, 1000])
+def test_cancellation_scores_hold_at_any_price_level_and_partitioning(spark, sample, factor):
+    layers = Layers(spark, sample)
+    repriced = layers.order_summary.withColumn("order_value", F.col("order_value") * factor)
+    orders, is_past = materialize(repriced, "orders"), F.col("order_date") < TRAINING_CUT_OFF
+    model, other = (
+        CancellationModel.fit(orders.where(is_past).repartition(parts), layers.customers)
+        for parts in (2, 7)
+    )
+    assert (model.intercept, model.weights) == (other.intercept, other.weights)
+
+    scored = model.score(orders.where(~is_past)).toArrow().to_pandas()
+    cancelled = scored.status == "CANCELLED"
+    by_value = accuracy.area_under_curve(scored.order_value, cancelled)
+    assert accuracy.area_under_curve(scored.probability, cancelled) >= by_value - 0.02
+    assert scored.probability.mean() == pytest.approx(model.base_rate, abs=0.05)
+
+
 def test_segments_are_settled_and_explain_most_of_the_variance(results):
     customers = results[predictions.customer_segments]
     settled, unexplained = accuracy.segment_quality(customers)
@@ -62,7 +83,8 @@ def test_recommendations_are_new_personal_and_hit_about_as_often_as_best_sellers
     assert offers.keys() == owned.keys() and per_buyer.score.is_monotonic_decreasing.all()
     assert all(len(offers[buyer] - owned[buyer]) == 5 for buyer in owned)
     assert accuracy.hit_rate(offers, later) >= 0.85 * accuracy.hit_rate(popular, later)
-    assert sum(offers[buyer] != popular[buyer] for buyer in owned) >= len(owned) / 10
+    returning = owned.keys() & later.keys()
+    assert sum(offers[buyer] != popular[buyer] for buyer in returning) >= len(returning) / 10
 
 
 def test_the_forecast_beats_repeating_the_last_week(results, sample):
