@@ -3,16 +3,21 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import functions as F
+
+from shopstrata.feeds import FEEDS, Feed
 from shopstrata.operators.checks import QualityGateError, in_report_order
 from shopstrata.operators.merge import MergeConflictError
 from shopstrata.plans.bronze import MixedTrackingError
-from shopstrata.plans.medallion import STAGES, MedallionJob, UncheckedSilverError
+from shopstrata.plans.ingestion import report_files
+from shopstrata.plans.medallion import DEFAULT_SCHEMA, STAGES, MedallionJob, UncheckedSilverError
 from shopstrata.plans.run_reports import table_counts
 from shopstrata.plans.warehouse import Warehouse
 from shopstrata.session import build_session
-from shopstrata.sources.landing import FolderLanding, MissingFeedError
+from shopstrata.sources.landing import Binding, FolderLanding, MissingFeedError
 from shopstrata.sources.locations import Location
 from shopstrata.sources.tables import MissingTableError
 from shopstrata.streaming.bronze import merge_landed_files
@@ -37,7 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(f"shopstrata {options.command}")
-    warehouse = Warehouse(Location(spark, options.tables), options.catalog_schema)
+    feeds = list({feed.name: feed for feed in [*FEEDS, *options.feed]}.values())
+    warehouse = Warehouse(Location(spark, options.tables), options.catalog_schema, feeds)
     try:
         options.action(warehouse, options)
     except tuple(EXIT_CODES) as error:
@@ -47,32 +53,45 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    landing = replace(
+        _landing(warehouse, options), binding=options.bind, source_files=options.source_files
+    )
     job = MedallionJob(
-        _landing(warehouse, options),
+        landing,
         warehouse,
         as_of=options.as_of,
         strict=options.strict,
         record_after_gold=options.record_after_gold,
+        quarantine=options.quarantine,
+        incremental=options.incremental,
     )
-    if options.stages:
-        for stage in options.stages:
-            job.run_stage(stage)
-    else:
-        job.run()
+    job.run(options.stages or STAGES)
+    if not options.stages:
         _report(warehouse, options)
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     landing = _landing(warehouse, options)
     writers = [merge_landed_files(landing, table) for table in warehouse.bronze.values()]
+    warehouse.resume()
+    report_files(landing.screen(landing.files(required=())))
     run_until_caught_up(warehouse.spark, *writers)
 
 
 def _landing(warehouse: Warehouse, options: argparse.Namespace) -> FolderLanding:
-    return FolderLanding(Location(warehouse.spark, options.landing), options.check_headers)
+    root = Location(warehouse.spark, options.landing)
+    return FolderLanding(root, options.check_headers, feeds=warehouse.feeds)
+
+
+def _feed(definition: str) -> Feed:
+    name, columns, key = definition.split(":")
+    return Feed(name, tuple(columns.split(",")), tuple(key.split(",")))
 
 
 def _report(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    if warehouse.audit_log.exists():
+        is_latest = F.col("run_no") == warehouse.audit_log.note("run_no")
+        warehouse.audit_log.read().where(is_latest).show(truncate=False)
     if warehouse.quality_results.exists():
         results = in_report_order(warehouse.quality_results.read()).orderBy("position")
         results.show(results.count(), truncate=False)
@@ -92,6 +111,14 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.add_argument("--tables", required=True, help="folder of the stored tables")
+        added.add_argument(
+            "--feed",
+            type=_feed,
+            action="append",
+            default=[],
+            metavar="NAME:COLUMN,...:KEY,...",
+            help="add a feed, or give one of the shop's further columns or another merge key",
+        )
         added.set_defaults(action=action, catalog_schema=None)
         return added
 
@@ -100,13 +127,26 @@ def _parser() -> argparse.ArgumentParser:
     for each in (run, stream):
         each.add_argument("--landing", required=True, help="folder with one subfolder per feed")
         each.add_argument("--check-headers", action="store_true", help="fail on a wrong header")
+        each.add_argument(
+            "--catalog-schema", default=DEFAULT_SCHEMA, help="schema in which SQL finds the tables"
+        )
     run.add_argument("--stages", nargs="+", choices=STAGES, help="run only these stages")
     run.add_argument("--as-of", type=date.fromisoformat, help="last valid order date; else today")
     run.add_argument("--strict", action="store_true", help="refuse files with conflicting rows")
     run.add_argument(
         "--record-after-gold", action="store_true", help="record files only once Gold is published"
     )
-    run.add_argument("--catalog-schema", help="also offer the tables as views in this schema")
-    command("report", _report, "show the latest quality results and the tables' row counts")
+    run.add_argument(
+        "--bind",
+        type=Binding,
+        choices=list(Binding),
+        default=Binding.POSITION,
+        help="how fields find their columns",
+    )
+    run.add_argument("--source-files", action="store_true", help="keep each row's file with it")
+    mode = run.add_mutually_exclusive_group()
+    mode.add_argument("--quarantine", action="store_true", help="hold back rows that fail checks")
+    mode.add_argument("--incremental", action="store_true", help="rewrite only rows that change")
+    command("report", _report, "show the latest run, its quality results and the row counts")
     command("superseded", _list_superseded, "list old table versions that can be expired")
     return parser

@@ -1,6 +1,8 @@
-"""The three feeds that the shop exports, with their columns and business keys."""
+"""The feeds that the shop exports, with their columns and business keys."""
 
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -12,11 +14,21 @@ STATUSES = (DELIVERED, CANCELLED)
 
 @dataclass(frozen=True)
 class Feed:
-    """One CSV export. Its name is also its landing folder and its `dataset` in reports."""
+    """One CSV export. Its name is also its landing folder and its `dataset` in reports.
+
+    A feed is known by its name alone. So a caller's own definition of `order_items`, with further
+    columns or another key, takes the place of ORDER_ITEMS wherever tables are looked up by feed.
+    """
 
     name: str
-    columns: tuple[str, ...]
-    key: tuple[str, ...]
+    columns: tuple[str, ...] = field(compare=False)
+    key: tuple[str, ...] = field(compare=False)
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"\w+", self.name, re.ASCII):
+            raise ValueError(f"A feed's name is letters, digits and underscores, not {self.name!r}")
+        if not self.key or not set(self.key) <= set(self.columns):
+            raise ValueError(f"The key of {self.name} must be one or more of its columns")
 
     @property
     def attributes(self) -> tuple[str, ...]:
@@ -32,6 +44,10 @@ class Feed:
         """
         return StructType([StructField(column, StringType()) for column in self.columns])
 
+    def with_columns(self, further: Iterable[str]) -> "Feed":
+        """The same feed, followed by those of the columns that it doesn't have yet."""
+        return replace(self, columns=tuple(dict.fromkeys([*self.columns, *further])))
+
 
 CUSTOMERS = Feed("customers", ("customer_id", "name", "city"), key=("customer_id",))
 ORDERS = Feed("orders", ("order_id", "customer_id", "order_date", "status"), key=("order_id",))
@@ -42,3 +58,10 @@ FEEDS = (CUSTOMERS, ORDERS, ORDER_ITEMS)
 
 # The columns of a table that holds rows of several feeds side by side.
 ALL_COLUMNS = tuple(dict.fromkeys(column for feed in FEEDS for column in feed.columns))
+# The further column that names the file which last supplied a row.
+SOURCE_FILE = "source_file"
+
+
+def standard_form(feed: Feed) -> Feed:
+    """The shop's own definition of a feed of this name, or else the feed as it is."""
+    return FEEDS[FEEDS.index(feed)] if feed in FEEDS else feed

@@ -7,6 +7,8 @@ The quantifiers are possessive, so a field of any length is matched without back
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopstrata.functions.text import in_lower_case
+
 LINE_END = r"\r?\n"
 # A byte-order mark and any blank lines before the header.
 PREAMBLE = r"\A\x{FEFF}?+(?:[ \t]*+\r?\n)*+"
@@ -35,6 +37,11 @@ def header_line(content: Column) -> Column:
     return F.when(has_text(line), line)
 
 
+def header_names(line: Column) -> Column:
+    """The fields of a header, trimmed and in lower case."""
+    return F.transform(split_fields(line), lambda name: in_lower_case(F.trim(name)))
+
+
 def split_fields(line: Column) -> Column:
     """All fields of a line, however many, without their quotes. Empty fields stay as empty text.
 

@@ -28,9 +28,14 @@ def in_capitals(text: Column) -> Column:
 
     Its first use in a JVM builds Unicode tables, and all tasks there wait seconds for them.
     """
-    is_ascii = F.length(text) == F.octet_length(text)
     translated = F.translate(text, ascii_lowercase, ascii_uppercase)
-    return F.when(is_ascii, translated).otherwise(F.upper(text))
+    return F.when(_is_ascii(text), translated).otherwise(F.upper(text))
+
+
+def in_lower_case(text: Column) -> Column:
+    """Like `lower`, which is kept for text beyond ASCII for the same reason."""
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(_is_ascii(text), translated).otherwise(F.lower(text))
 
 
 def folded(raw: Column | str) -> Column:
@@ -56,3 +61,7 @@ def is_blank(raw: Column) -> Column:
 def whole(pattern: str) -> str:
     """Anchor a pattern at both ends. Unlike `$`, this doesn't overlook a final line break."""
     return rf"\A(?:{pattern})\z"
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.length(text) == F.octet_length(text)

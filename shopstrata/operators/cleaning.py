@@ -12,11 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.feeds import CUSTOMERS, ORDERS, Feed
+from shopstrata.feeds import CUSTOMERS, ORDERS, Feed, standard_form
 from shopstrata.functions.dates import parse_date
 from shopstrata.functions.numbers import is_price, is_quantity, parse_number, parse_quantity
 from shopstrata.functions.text import is_blank, is_filled, is_status, single_spaced, standard_status
-from shopstrata.operators.relational import computed_once, least_per_key
+from shopstrata.operators.relational import computed_once, least_per_key, quoted
 
 
 class FieldRule(NamedTuple):
@@ -50,27 +50,36 @@ def is_invalid(column: str) -> Column:
 
 def failed_column(feed: Feed) -> Column:
     """The name of a raw row's first invalid field, or null if the row is valid."""
-    return F.coalesce(*(F.when(is_invalid(column), column) for column in feed.columns))
+    return F.coalesce(*(F.when(is_invalid(column), column) for column in _ruled_columns(feed)))
 
 
 def valid_rows(bronze: DataFrame, feed: Feed, *carried: Column | str) -> DataFrame:
     """Every valid row, cleaned, with any `carried` columns. Repeated keys stay."""
-    fields = [FIELD_RULES[column].clean(column).alias(column) for column in feed.columns]
-    accepted = [FIELD_RULES[column].accepts(F.col(column)) for column in feed.columns]
-    return computed_once(bronze, *fields, *carried).where(reduce(and_, accepted))
+    ruled = _ruled_columns(feed)
+    fields = [
+        FIELD_RULES[column].clean(column).alias(column) if column in ruled else quoted(column)
+        for column in feed.columns
+    ]
+    accepted = [FIELD_RULES[column].accepts(F.col(column)) for column in ruled]
+    return computed_once(bronze, *fields, *carried).where(reduce(and_, accepted, F.lit(True)))
 
 
 def to_silver(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's Silver rows. Of a customer's or an order's valid rows, the least is kept."""
-    rows = valid_rows(bronze, feed)
-    return least_per_key(rows, feed.key) if feed in ONE_ROW_PER_KEY else rows
+    """The feed's Silver rows. Of a customer's or an order's valid rows, the least is kept.
+
+    Columns that a caller has added to a feed are carried along unchanged, and only break ties.
+    """
+    if feed not in ONE_ROW_PER_KEY:
+        return valid_rows(bronze, feed)
+    standard = standard_form(feed)
+    return least_per_key(valid_rows(bronze, standard.with_columns(feed.columns)), standard.key)
 
 
 def rejected_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
     """Every invalid row, unchanged, with its `failed_column` and the `reason` it failed."""
     judged = computed_once(bronze, *bronze.columns, failed_column(feed).alias("failed_column"))
     failed = F.col("failed_column")
-    value = F.coalesce(*(F.when(failed == name, F.col(name)) for name in feed.columns))
+    value = F.coalesce(*(F.when(failed == name, F.col(name)) for name in _ruled_columns(feed)))
     reason = F.when(value.isNull(), "MISSING").when(is_blank(value), "BLANK").otherwise("INVALID")
     return judged.where(failed.isNotNull()).withColumn("reason", reason)
 
@@ -87,3 +96,7 @@ def account_for_rows(bronze: DataFrame, feed: Feed) -> DataFrame:
         (valid - kept).alias("duplicate_rows"),
         kept.alias("silver_rows"),
     )
+
+
+def _ruled_columns(feed: Feed) -> list[str]:
+    return [column for column in standard_form(feed).columns if column in FIELD_RULES]

@@ -1,65 +1,99 @@
 """Parse and inspect CSV files held as rows of `file_path`, `dataset` and `content`.
 
-Each file is taken apart where it lies, so nothing here shuffles.
+Each file is taken apart where it lies, so no file's content is shuffled.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.feeds import ALL_COLUMNS, FEEDS, Feed
 from shopstrata.functions import csv
-from shopstrata.functions.text import folded
 
 
-def data_lines(files: DataFrame) -> DataFrame:
+def with_headers(files: DataFrame) -> DataFrame:
+    """Add `header`: the names in the first line with text, or null if there is none."""
+    lines = files.withColumn("header", csv.header_line(F.col("content")))
+    return lines.withColumn("header", csv.header_names(F.col("header")))
+
+
+def header_problem(feeds: Sequence[Feed] = FEEDS) -> Column:
+    """Why a file can't be read by its `header`: NO_HEADER or MISSING_COLUMNS. Null if it can."""
+    lacking = F.array_except(_feed_columns(feeds), "header")
+    return F.when(F.isnull("header"), "NO_HEADER").when(F.size(lacking) > 0, "MISSING_COLUMNS")
+
+
+def data_lines(files: DataFrame, *carried: str) -> DataFrame:
     """Each line with text after a file's header: its `line_no` from 1, `line` and `fields`."""
-    content = F.col("content")
+    content, of_file = F.col("content"), ["dataset", "file_path", *carried]
     lines = files.withColumn("header_index", csv.header_index(content)).select(
-        "dataset",
-        "file_path",
-        "header_index",
-        F.posexplode(csv.split_lines(content)).alias("index", "line"),
+        *of_file, "header_index", F.posexplode(csv.split_lines(content)).alias("index", "line")
     )
     line = F.col("line")
     return lines.where((F.col("index") > F.col("header_index")) & csv.has_text(line)).select(
-        "dataset",
-        "file_path",
+        *of_file,
         (F.col("index") + 1).cast("long").alias("line_no"),
         "line",
         csv.split_fields(line).alias("fields"),
     )
 
 
-def feed_rows(files: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of a feed's files. Fields bind by position, and lines are padded or cut to fit."""
-    lines = data_lines(files.where(F.col("dataset") == feed.name))
-    return lines.select(*(_field(feed, column).alias(column) for column in feed.columns))
+def field_at(feed: Feed, column: str) -> Column:
+    """The one of `fields` at the column's place in the feed; null if it is empty or missing."""
+    return F.nullif(F.get("fields", feed.columns.index(column)), F.lit(""))
+
+
+def field_named(column: str) -> Column:
+    """The one of `fields` at the column's first place in `header`; null if empty or missing."""
+    place = F.array_position("header", column).cast("int") - 1
+    return F.nullif(F.get("fields", place), F.lit(""))
 
 
 def all_feed_rows(files: DataFrame) -> DataFrame:
-    """The rows of all feeds' files in one pass, with null in the columns that a feed lacks."""
+    """The rows of all feeds' files in one pass, with null in the columns that a feed lacks.
+
+    Fields bind by position, and lines are padded or cut to fit.
+    """
+    return _side_by_side(data_lines(files), field_at)
 
-    def value(column: str) -> Column:
-        feeds = [feed for feed in FEEDS if column in feed.columns]
-        choices = [F.when(F.col("dataset") == feed.name, _field(feed, column)) for feed in feeds]
-        return F.coalesce(*choices).alias(column)
 
-    return data_lines(files).select("dataset", "file_path", *map(value, ALL_COLUMNS))
+def rows_by_header(files: DataFrame) -> DataFrame:
+    """Like `all_feed_rows`, but fields bind by name. Files with a `header_problem` give no rows."""
+    accepted = with_headers(files).where(header_problem().isNull())
+    return _side_by_side(data_lines(accepted, "header"), lambda _, column: field_named(column))
 
 
 def rows_per_file(rows: DataFrame) -> DataFrame:
     """How many of `all_feed_rows` each file gave, and how many of those lack their first field."""
-    lacks_id = F.coalesce(
-        *(F.when(F.col("dataset") == feed.name, F.col(feed.columns[0]).isNull()) for feed in FEEDS)
-    )
+    lacks_id = _by_feed(FEEDS, lambda feed: F.col(feed.columns[0]).isNull())
     return rows.groupBy("file_path", "dataset").agg(
         F.count("*").alias("row_count"), F.count_if(lacks_id).alias("null_key_rows")
     )
 
 
+def row_digests(files: DataFrame) -> DataFrame:
+    """Replace each file's content by its `row_count` and a SHA-256 `digest` of its rows.
+
+    Files have the same digest if `all_feed_rows` reads the same rows from them, in any order.
+    """
+    content, width = F.col("content"), F.size(_feed_columns(FEEDS))
+    lines = F.slice(csv.split_lines(content), csv.header_index(content) + 2, F.length(content) + 1)
+
+    def written_out(line: Column) -> Column:
+        padded = F.concat(csv.split_fields(line), F.array_repeat(F.lit(""), width))
+        # No field holds a line feed, and every row has as many fields, so nothing is ambiguous.
+        return F.array_join(F.slice(padded, 1, width), "\n")
+
+    rows = files.withColumn("rows", F.transform(F.filter(lines, csv.has_text), written_out))
+    digest = F.sha2(F.array_join(F.sort_array("rows"), "\n"), 256)
+    summary = {"row_count": F.size("rows").cast("long"), "digest": digest}
+    return rows.withColumns(summary).drop("content", "rows")
+
+
 def malformed_lines(files: DataFrame) -> DataFrame:
     """The data lines with fewer (SHORT) or more (LONG) fields than their feed has columns."""
-    found, expected = F.size("fields"), F.size(_feed_columns())
+    found, expected = F.size("fields"), F.size(_feed_columns(FEEDS))
     return (
         data_lines(files)
         .where(found != expected)
@@ -76,13 +110,9 @@ def malformed_lines(files: DataFrame) -> DataFrame:
 def check_headers(files: DataFrame) -> DataFrame:
     """Per file: whether its header is OK, REORDERED, a MISMATCH, or the file is EMPTY.
 
-    Fields bind by position, so any header but an OK one would load values into wrong columns.
+    Where fields bind by position, any header but an OK one would load values into wrong columns.
     """
-    headers = files.withColumn("header", csv.header_line(F.col("content")))
-    fields = F.transform(csv.split_fields(F.col("header")), folded)
-    named = headers.withColumn("names", F.coalesce(fields, F.array()))
-
-    names, expected = F.col("names"), _feed_columns()
+    names, expected = F.coalesce("header", F.array()), _feed_columns(FEEDS)
     unknown = F.filter(names, lambda name: ~F.array_contains(expected, name))
     verdict = (
         F.when(F.size(names) == 0, "EMPTY")
@@ -90,7 +120,7 @@ def check_headers(files: DataFrame) -> DataFrame:
         .when(F.sort_array(names) == F.sort_array(expected), "REORDERED")
         .otherwise("MISMATCH")
     )
-    return named.select(
+    return with_headers(files).select(
         "file_path",
         "dataset",
         verdict.alias("verdict"),
@@ -99,11 +129,17 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _field(feed: Feed, column: str) -> Column:
-    return F.nullif(F.get("fields", feed.columns.index(column)), F.lit(""))
+def _side_by_side(lines: DataFrame, field: Callable[[Feed, str], Column]) -> DataFrame:
+    def value(column: str) -> Column:
+        feeds = [feed for feed in FEEDS if column in feed.columns]
+        return _by_feed(feeds, lambda feed: field(feed, column)).alias(column)
 
+    return lines.select("dataset", "file_path", *map(value, ALL_COLUMNS))
 
-def _feed_columns() -> Column:
-    return F.coalesce(
-        *(F.when(F.col("dataset") == feed.name, F.lit(list(feed.columns))) for feed in FEEDS)
-    )
+
+def _by_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("dataset") == feed.name, value(feed)) for feed in feeds))
+
+
+def _feed_columns(feeds: Sequence[Feed]) -> Column:
+    return _by_feed(feeds, lambda feed: F.lit(list(feed.columns)))

@@ -1,19 +1,26 @@
 """Decide which files of a landing area belong to a feed, and compare them with the ledger."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.feeds import FEEDS
+from shopstrata.feeds import FEEDS, Feed
 from shopstrata.functions.text import whole
+from shopstrata.operators.csv_text import row_digests
 from shopstrata.operators.ranking import with_positions
+from shopstrata.operators.relational import lookup
+from shopstrata.sources.scratch import materialize
 
 FEED_NAMES = [feed.name for feed in FEEDS]
-FEED_CSV_PATH = whole(rf"(?:{'|'.join(FEED_NAMES)})/[^/]*\.(?i:csv)")
+CSV_IN_TOP_FOLDER = whole(r"[^/]*+/[^/]*\.(?i:csv)")
 
 
-def feed_files(landing_files: DataFrame) -> DataFrame:
+def feed_files(landing_files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The files that lie directly in a feed's folder and end in .csv, with their `dataset`."""
-    return landing_files.where(_is_feed_file()).withColumn("dataset", _top_folder())
+    return landing_files.where(_is_feed_file(feeds)).withColumn("dataset", _top_folder())
 
 
 def unrecorded(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -22,8 +29,30 @@ def unrecorded(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def new_files(landing_files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The feeds' CSV files that no run has recorded."""
-    return unrecorded(feed_files(landing_files), ledger)
+    """The feeds' CSV files that no run has recorded, with their content.
+
+    Only paths meet the ledger. The new ones are stored, so Spark knows when they are few enough to
+    pick the files out where they lie.
+    """
+    csv_files = feed_files(landing_files)
+    new_paths = materialize(unrecorded(csv_files.select("file_path"), ledger), "new-paths")
+    return csv_files.join(new_paths, "file_path", "left_semi")
+
+
+def resent_files(landing_files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The files that hold the same rows as another of their feed, with that `original_path`.
+
+    The original is a recorded file if there is one, and then the oldest and the first by path.
+    Files without rows are no copies.
+    """
+    digests = row_digests(feed_files(landing_files)).join(_recorded(ledger), "file_path", "left")
+    files = materialize(digests.fillna({"recorded": False}), "digests").where("row_count > 0")
+    precedence = F.struct(~F.col("recorded"), "modified_at", "file_path")
+    originals = files.groupBy("dataset", "digest").agg(
+        F.min_by("file_path", precedence).alias("original_path")
+    )
+    copies = lookup(files, originals, ["dataset", "digest"]).where("file_path <> original_path")
+    return copies.select("file_path", "dataset", "original_path", "row_count", "recorded")
 
 
 def numbered(files: DataFrame) -> DataFrame:
@@ -34,10 +63,9 @@ def numbered(files: DataFrame) -> DataFrame:
 
 def feed_states(landing_files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per feed: its CSV, new and ignored files, and its state: MISSING, PENDING, UP_TO_DATE."""
-    recorded = ledger.select("file_path").distinct().withColumn("recorded", F.lit(True))
     files = (
         landing_files.where(F.col("file_path").contains("/") & _top_folder().isin(FEED_NAMES))
-        .join(recorded, "file_path", "left")
+        .join(_recorded(ledger), "file_path", "left")
         .select(_top_folder().alias("dataset"), _is_feed_file().alias("is_csv"), "recorded")
     )
     every_feed = landing_files.sparkSession.tvf.explode(F.lit(FEED_NAMES)).toDF("dataset")
@@ -76,8 +104,15 @@ def reconcile(landing_files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _is_feed_file() -> Column:
-    return F.col("file_path").rlike(FEED_CSV_PATH)
+def _recorded(ledger: DataFrame) -> DataFrame:
+    return ledger.select("file_path").distinct().withColumn("recorded", F.lit(True))
+
+
+def _is_feed_file(feeds: Sequence[Feed] = FEEDS) -> Column:
+    """The test of the folder is a prefix, which Spark pushes down to the scan."""
+    path = F.col("file_path")
+    in_folder = reduce(or_, (path.startswith(f"{feed.name}/") for feed in feeds))
+    return in_folder & path.rlike(CSV_IN_TOP_FOLDER)
 
 
 def _top_folder() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopstrata.feeds import CUSTOMERS
 from shopstrata.functions.text import standard_status
 from shopstrata.operators.cleaning import valid_rows
-from shopstrata.operators.relational import least_per_key, union_all
+from shopstrata.operators.relational import least_per_key, lookup, union_all
 
 
 def customer_versions(deliveries: DataFrame) -> DataFrame:
@@ -30,6 +30,26 @@ def customer_versions(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def with_customer_of_the_day(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give each order the one of its customer's `customer_versions` that held on its date.
+
+    An order from `before_history` takes the first version, and one of an unknown customer has none.
+    Each customer's versions travel as one short list, so orders are never multiplied.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("version", "valid_from", "name", "city")))
+    timelines = versions.groupBy("customer_id").agg(in_order.alias("timeline"))
+    day = F.col("order_date")
+    begun = F.array_size(F.filter("timeline", lambda version: version["valid_from"] <= day))
+    held = F.element_at("timeline", F.greatest("begun", F.lit(1)))
+    dated = lookup(orders, timelines, CUSTOMERS.key, "left").withColumn("begun", begun)
+    return dated.select(
+        *orders.columns,
+        *(held[name].alias(name) for name in ("version", "name", "city")),
+        F.element_at("timeline", -1)["city"].alias("current_city"),
+        F.col("begun").eqNullSafe(0).alias("before_history"),
+    )
+
+
 def status_transitions(deliveries: DataFrame) -> DataFrame:
     """How often, for how many orders and after how many days one status follows another."""
     statuses = deliveries.select(

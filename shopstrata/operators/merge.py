@@ -7,8 +7,8 @@ Keys are compared as raw text, and a key that holds a null never matches.
   stored rows stay and the delivered ones are set aside.
 - Every other delivered row is an INSERT, repeated and null keys included.
 
-A delivery is reduced to one row per key before it meets the table, so a key that is frequent on
-both sides is never multiplied.
+One side of every join has one row per key, so a key that is frequent on both sides is never
+multiplied. Working columns start with an underscore, to keep clear of a feed's own.
 """
 
 from collections.abc import Sequence
@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.feeds import Feed
-from shopstrata.operators.relational import lookup
+from shopstrata.operators.relational import lookup, quoted, rekeyed
 
 INSERT = "INSERT"
 UPDATE = "UPDATE"
 CONFLICT = "CONFLICT"
+# An update among several deliveries that needs no write: a later one wins, or an insert holds it.
+ABSORBED = "ABSORBED"
 
 
 class MergeConflictError(ValueError):
@@ -36,37 +38,73 @@ class MergeConflictError(ValueError):
 
 def merge(stored: DataFrame, delivery: DataFrame, feed: Feed) -> DataFrame:
     """The table after one delivery."""
-    kept = update_matches(stored, delivery, feed)
+    offers = _offers(delivery, feed).where(F.col("_matches") == 1)
+    kept = lookup(stored, offers, feed.key, "left").select(*_offered_fields(feed))
     inserted = lookup(delivery, stored.select(*feed.key).distinct(), feed.key, "left_anti")
-    return kept.select(*feed.columns).unionByName(inserted.select(*feed.columns))
+    return kept.unionByName(inserted.select(*map(quoted, feed.columns)))
 
 
-def update_matches(stored: DataFrame, delivery: DataFrame, feed: Feed) -> DataFrame:
-    """Every stored row after the updates, with `matches`: its delivered rows, null if none."""
-    offers = _offers(delivery, feed)
-    updated = _updated_fields(feed, when=F.col("matches") == 1)
-    return lookup(stored, offers, feed.key, "left").select(*updated, "matches")
+def matched_keys(stored: DataFrame, delivery: DataFrame, feed: Feed, *totals: Column) -> DataFrame:
+    """Each stored key that the delivery holds, with its `_stored_rows` and any further totals."""
+    keys = delivery.where(_has_key(feed)).select(*feed.key).distinct()
+    matched = rekeyed(lookup(stored, keys, feed.key, "left_semi"), feed.key)
+    return matched.groupBy(*feed.key).agg(F.count("*").alias("_stored_rows"), *totals)
 
 
-def with_actions(delivery: DataFrame, kept: DataFrame, feed: Feed) -> DataFrame:
-    """Every delivered row with its `action`, given the written result of `update_matches`."""
-    matched = kept.where(F.col("matches").isNotNull()).select(*feed.key, "matches").distinct()
-    action = F.when(F.col("matches") == 1, UPDATE).when(F.col("matches") > 1, CONFLICT)
-    return lookup(delivery, matched, feed.key, "left").select(
-        *feed.columns, action.otherwise(INSERT).alias("action")
+def with_actions(delivery: DataFrame, matched: DataFrame, feed: Feed) -> DataFrame:
+    """Every delivered row with its `_action`, and with its key's row of `matched_keys`."""
+    known = matched.join(_rows_per_key(delivery, feed), list(feed.key))
+    action = F.when(F.col("_matches") == 1, UPDATE).when(F.col("_matches") > 1, CONFLICT)
+    return lookup(delivery, known, feed.key, "left").withColumn("_action", action.otherwise(INSERT))
+
+
+def with_actions_in_turn(
+    deliveries: DataFrame, matched: DataFrame, feed: Feed, turn: str
+) -> DataFrame:
+    """Like `with_actions`, for several deliveries that take effect in the order of `turn`.
+
+    No loop is needed. A new key keeps the rows of the first delivery that holds it, and every key
+    ends with the fields of the last delivery that holds it exactly once.
+    """
+    # After counting, a key has at most one row per delivery, which bounds its window.
+    history, matches = Window.partitionBy(*feed.key), F.col("_matches")
+    last_single = F.when(matches == 1, F.col(turn))
+    is_stored = F.col("_stored_rows").isNotNull()
+    is_insert = ~is_stored & (F.col(turn) == F.min(turn).over(history))
+    action = (
+        F.when(is_insert, INSERT)
+        .when(matches > 1, CONFLICT)
+        .when(is_stored & (F.col(turn) == F.max(last_single).over(history)), UPDATE)
+        .otherwise(ABSORBED)
     )
+    final_offer = F.when(is_insert, F.max_by("_offer", last_single).over(history))
+    offers = _offers(deliveries, feed, per=[turn]).join(matched, list(feed.key), "left")
+    judged = offers.withColumns({"_action": action, "_offer": final_offer})
+    return lookup(deliveries, judged, [*feed.key, turn], "left").select(
+        *_offered_fields(feed),
+        *matched.drop(*feed.key).columns,
+        F.coalesce("_action", F.lit(INSERT)).alias("_action"),
+    )
+
+
+def apply_updates(stored: DataFrame, updates: DataFrame, feed: Feed) -> DataFrame:
+    """The stored rows after delivered rows with the action UPDATE, of which a key has one."""
+    offers = updates.select(*feed.key, _attributes(feed).alias("_offer"))
+    return stored.join(offers, list(feed.key), "left").select(*_offered_fields(feed))
+
+
+def conflicting_rows(stored: DataFrame, delivery: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that merging the delivery would set aside. Only the stored keys are read."""
+    rows = lookup(delivery, _conflict_keys(stored, delivery, feed), feed.key, "left_semi")
+    return rows.select(*map(quoted, feed.columns))
 
 
 def refuse_conflicts(stored: DataFrame, delivery: DataFrame, feed: Feed) -> None:
     """Raise `MergeConflictError` if the delivery holds any stored key more than once."""
-    counts = delivery.where(_has_key(feed)).groupBy(*feed.key).count()
-    repeated = counts.where(F.col("count") > 1)
     # Most deliveries repeat no key, and then the table needn't be read.
-    if repeated.isEmpty():
+    if _repeated_keys(delivery, feed).isEmpty():
         return
-    stored_keys = stored.select(*feed.key).distinct()
-    conflict_keys = stored_keys.join(repeated, list(feed.key), "left_semi").count()
-    if conflict_keys:
+    if conflict_keys := _conflict_keys(stored, delivery, feed).count():
         raise MergeConflictError(feed, conflict_keys)
 
 
@@ -90,33 +128,29 @@ def newest_versions(deliveries: DataFrame, feed: Feed) -> DataFrame:
 def replay(deliveries: DataFrame, feed: Feed) -> DataFrame:
     """The table that merging the deliveries one by one, oldest first, would build from nothing.
 
-    No loop is needed. A key keeps the rows of the first delivery that held it, and they take the
-    fields of the last delivery that held it exactly once. The dates of those two deliveries are
-    added as `first_batch_date` and `last_batch_date`.
+    The dates of the deliveries that inserted and that last wrote each row are added as
+    `first_batch_date` and `last_batch_date`.
     """
-    day = F.col("batch_date")
-    redelivered = _histories(deliveries, feed).where(F.col("deliveries") > 1)
-    rows = lookup(deliveries, redelivered, feed.key, "left")
-    return rows.where(_in_first_delivery()).select(
-        *_updated_fields(feed, when=F.col("offer").isNotNull()),
+    day, first = F.col("batch_date"), F.col("first_batch_date")
+    last_single = F.when(F.col("_matches") == 1, day)
+    histories = (
+        _offers(deliveries, feed, per=["batch_date"])
+        .groupBy(*feed.key)
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min(day).alias("first_batch_date"),
+            F.max(last_single).alias("last_batch_date"),
+            F.max_by("_offer", last_single).alias("_offer"),
+        )
+    )
+    rows = lookup(deliveries, histories.where(F.col("deliveries") > 1), feed.key, "left")
+    return rows.where(first.isNull() | (first == day)).select(
+        *_offered_fields(feed),
         day.alias("first_batch_date"),
         F.coalesce("last_batch_date", day).alias("last_batch_date"),
     )
 
 
-def merge_in_order(stored: DataFrame, deliveries: DataFrame, feed: Feed) -> DataFrame:
-    """The table after several deliveries, oldest first, computed in one step as in `replay`."""
-    histories = _histories(deliveries, feed)
-    stored_keys = stored.select(*feed.key).distinct().withColumn("is_stored", F.lit(True))
-    known = histories.join(stored_keys, list(feed.key), "left")
-    inserted = lookup(deliveries, known, feed.key, "left").where(
-        F.col("is_stored").isNull() & _in_first_delivery()
-    )
-    updated = _updated_fields(feed, when=F.col("offer").isNotNull())
-    kept = lookup(stored, histories, feed.key, "left")
-    return kept.select(*updated).unionByName(inserted.select(*updated))
-
-
 def merge_metrics(deliveries: DataFrame, feed: Feed) -> DataFrame:
     """Per delivery: the rows that merging it in its turn reads, inserts, updates and sets aside."""
     day, rows = F.col("batch_date"), F.col("count")
@@ -146,39 +180,39 @@ def _has_key(feed: Feed) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in feed.key))
 
 
+def _attributes(feed: Feed) -> Column:
+    return F.struct(*map(quoted, feed.attributes))
+
+
+def _rows_per_key(delivery: DataFrame, feed: Feed) -> DataFrame:
+    return delivery.where(_has_key(feed)).groupBy(*feed.key).agg(F.count("*").alias("_matches"))
+
+
+def _repeated_keys(delivery: DataFrame, feed: Feed) -> DataFrame:
+    return _rows_per_key(delivery, feed).where(F.col("_matches") > 1)
+
+
+def _conflict_keys(stored: DataFrame, delivery: DataFrame, feed: Feed) -> DataFrame:
+    return matched_keys(stored, _repeated_keys(delivery, feed), feed)
+
+
 def _offers(delivery: DataFrame, feed: Feed, per: Sequence[str] = ()) -> DataFrame:
-    """Per key: the number of delivered rows, and the fields on `offer` if there is only one."""
+    """Per key: the number of delivered rows, and the fields on `_offer` if there is only one."""
     return (
         delivery.where(_has_key(feed))
         .groupBy(*feed.key, *per)
-        .agg(F.count("*").alias("matches"), F.min(F.struct(*feed.attributes)).alias("offer"))
-    )
-
-
-def _histories(deliveries: DataFrame, feed: Feed) -> DataFrame:
-    """Per key: its `deliveries`, the first, and the last that held it once, with that `offer`."""
-    unambiguous_day = F.when(F.col("matches") == 1, F.col("batch_date"))
-    return (
-        _offers(deliveries, feed, per=["batch_date"])
-        .groupBy(*feed.key)
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min("batch_date").alias("first_batch_date"),
-            F.max(unambiguous_day).alias("last_batch_date"),
-            F.max_by("offer", unambiguous_day).alias("offer"),
-        )
+        .agg(F.count("*").alias("_matches"), F.min(_attributes(feed)).alias("_offer"))
     )
 
 
-def _in_first_delivery() -> Column:
-    first = F.col("first_batch_date")
-    return first.isNull() | (first == F.col("batch_date"))
-
+def _offered_fields(feed: Feed) -> list[Column]:
+    """The feed's columns, taken from `_offer` where there is one."""
+    offer = F.col("_offer")
 
-def _updated_fields(feed: Feed, when: Column) -> list[Column]:
     def field(name: str) -> Column:
+        own = F.col(quoted(name))
         if name in feed.key:
-            return F.col(name)
-        return F.when(when, F.col("offer")[name]).otherwise(F.col(name)).alias(name)
+            return own
+        return F.when(offer.isNotNull(), offer[name]).otherwise(own).alias(name)
 
     return [field(name) for name in feed.columns]

@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.feeds import Feed
+from shopstrata.feeds import Feed, standard_form
 from shopstrata.functions.dates import ISO_FORMAT, matched_format, parse_date
 from shopstrata.functions.numbers import INTEGER, parse_number
-from shopstrata.operators.relational import literal_rows, union_all
+from shopstrata.operators.relational import literal_rows, quoted, union_all
 
 
 def column_profile(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -35,6 +35,19 @@ def column_profile(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
+def column_fill(tables: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per column: its filled rows and distinct values, and whether it is beyond the shop's own."""
+    own = [f"{feed.name}/{name}" for feed in tables for name in standard_form(feed).columns]
+    return column_profile(tables).select(
+        "dataset",
+        "column_name",
+        (~F.concat_ws("/", "dataset", "column_name").isin(own)).alias("is_extra"),
+        "row_count",
+        (F.col("row_count") - F.col("null_values")).alias("filled_rows"),
+        "distinct_values",
+    )
+
+
 def schema_drift(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
     """Each delivery's inferred column types, and its values that don't fit the first delivery's.
 
@@ -46,7 +59,8 @@ def schema_drift(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
         "double": F.abs(parse_number("value")) < math.inf,
         "date": ISO_FORMAT.parse(F.trim("value")).isNotNull(),
     }
-    per_delivery = _field_values(deliveries).groupBy("dataset", "batch_date", "column_name")
+    values = _field_values(deliveries, "batch_date")
+    per_delivery = values.groupBy("dataset", "batch_date", "column_name")
     counts = per_delivery.agg(
         F.count("value").alias("string"),
         *(F.count_if(fit).alias(kind) for kind, fit in fits.items()),
@@ -83,11 +97,14 @@ def date_spellings(bronze_orders: DataFrame) -> DataFrame:
     )
 
 
-def _field_values(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
-    """One row per field of each row: `dataset`, `batch_date`, `column_name` and `value`."""
+def _field_values(deliveries: Mapping[Feed, DataFrame], *kept: str) -> DataFrame:
+    """One row per field of each row: `dataset`, any `kept` columns, `column_name` and `value`."""
 
     def values(feed: Feed) -> DataFrame:
-        labelled = deliveries[feed].withColumn("dataset", F.lit(feed.name))
-        return labelled.unpivot(["dataset", "batch_date"], feed.columns, "column_name", "value")
+        labelled = deliveries[feed].select(
+            F.lit(feed.name).alias("_feed"), *kept, *map(quoted, feed.columns)
+        )
+        fields = labelled.unpivot(["_feed", *kept], None, "column_name", "value")
+        return fields.withColumnRenamed("_feed", "dataset")
 
     return union_all(map(values, deliveries))

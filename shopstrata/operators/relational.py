@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def quoted(name: str) -> str:
+    """A name as Spark has to be given it if it may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few Python rows as a DataFrame. Passing them as Arrow needs no Python worker."""
     fields = StructType.fromDDL(schema)
@@ -27,7 +32,7 @@ def least_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Unlike `dropDuplicates`, this keeps the same row whatever the order of the input. It is an
     aggregate, so each task sends one row per key into the shuffle, and it also works on a stream.
     """
-    others = [column for column in rows.columns if column not in key]
+    others = [quoted(column) for column in rows.columns if column not in key]
     least = rows.groupBy(*key).agg(F.min(F.struct(*others)).alias("least"))
     return least.select(*key, "least.*")
 
@@ -39,10 +44,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     shuffle. A table that was just aggregated by the key would skip its shuffle, and leave all rows
     of the crowded key to one task. Recomputing its key makes Spark shuffle it again.
 
-    Grouping the result by the same key would also prevent the split. Group before the join instead.
+    Grouping the result by the same key would also prevent the split, unless it is `rekeyed` first.
     """
-    rekeyed = table.withColumns({column: F.least(column, column) for column in key})
-    return rows.join(rekeyed, list(key), how)
+    return rows.join(rekeyed(table, key), list(key), how)
+
+
+def rekeyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows, of which Spark no longer knows that they are partitioned by the key."""
+    return rows.withColumns({column: F.least(column, column) for column in key})
 
 
 def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:

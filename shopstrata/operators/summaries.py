@@ -55,7 +55,8 @@ def order_products(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every order with its line totals, null if it has no lines. Both summaries start here."""
-    return orders.join(items.groupBy("order_id").agg(*line_totals()), "order_id", "left")
+    per_order = items.groupBy("order_id").agg(*line_totals())
+    return orders.select(*ORDERS.columns).join(per_order, "order_id", "left")
 
 
 def order_summary(totals: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def customer_summary(customers: DataFrame, totals: DataFrame) -> DataFrame:
         *_order_counts(), delivered_total("amount").alias("total_revenue")
     )
     figures = [F.coalesce(name, F.lit(0)).alias(name) for name in activity.columns[1:]]
-    return customers.join(activity, "customer_id", "left").select(*CUSTOMERS.columns, *figures)
+    joined = customers.select(*CUSTOMERS.columns).join(activity, "customer_id", "left")
+    return joined.select(*CUSTOMERS.columns, *figures)
 
 
 def order_changes(old: DataFrame, new: DataFrame) -> DataFrame:

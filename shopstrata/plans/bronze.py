@@ -1,45 +1,111 @@
-"""A feed's stored Bronze table: created by its first load, and merged into from then on."""
+"""A feed's stored Bronze table: created by its first load, and merged into from then on.
+
+The table is a list of Parquet folders, each with one range of keys of one load. A merge finds its
+matches from the key columns alone, rewrites just the folders that hold an updated key, and adds the
+inserted rows as new folders. Keys that are never delivered again, such as those of closed orders,
+are so never written again.
+"""
 
 import logging
+import math
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shopstrata.feeds import Feed
 from shopstrata.operators import merge
 from shopstrata.operators.merge import CONFLICT, INSERT, UPDATE
+from shopstrata.operators.relational import quoted, union_all
 from shopstrata.sources.locations import Location
-from shopstrata.sources.tables import Table, Version
+from shopstrata.sources.tables import MAX_FOLDERS, Table, Version
 
 log = logging.getLogger(__name__)
 
+# Rows of n times this size are cut into the root of n ranges: a terabyte into a thousand.
+RANGE_UNIT_BYTES = 2**20
+FILE_BYTES = 2**27
+
 
 class MixedTrackingError(RuntimeError):
     """A table's files are tracked in another way, so they would all be loaded a second time."""
 
 
+@dataclass(frozen=True)
+class Load:
+    """What one load did. It is published with the `version` that it made."""
+
+    version: str | None = None
+    follows: str | None = None
+    new_rows: int = 0
+    inserted_rows: int = 0
+    updated_rows: int = 0  # stored rows, of which one delivered row may overwrite several
+    conflict_rows: int = 0
+    applied: list[str] = field(default_factory=list)  # the folders of its inserts and updates
+
+
 class BronzeTable(Table):
-    """The raw text of a feed. The latest load's rows are kept beside it, by what became of them."""
+    """The raw text of a feed, and beside it every row that a load had to set aside."""
 
-    def __init__(self, location: Location, feed: Feed):
-        super().__init__(location)
+    def __init__(self, location: Location, feed: Feed, view: str | None = None):
+        super().__init__(location, view)
         self.feed = feed
 
-    def load(self, delivery: DataFrame, strict: bool = False, **notes: Any) -> DataFrame:
-        """Store a delivery and return the table.
+    @property
+    def layout(self) -> Feed:
+        """The feed with any further columns that the table has gained."""
+        version = self.current()
+        return self.feed.with_columns(version.schema.names if version else ())
+
+    def load(
+        self,
+        delivery: DataFrame,
+        strict: bool = False,
+        further_columns: Iterable[str] = (),
+        run_id: int | None = None,
+        **notes: Any,
+    ) -> DataFrame:
+        """Store a delivery, which is evaluated once, and return the table.
 
         If the table doesn't exist, the delivery becomes the table as it is, repeats included.
-        Otherwise it is merged. Conflicting rows are set aside, unless `strict` is set: then they
-        raise `MergeConflictError` before anything is written.
+        Otherwise it is merged. Conflicting rows are set aside under the `run_id`, unless `strict`
+        is set: then they raise `MergeConflictError` and the table stays as it is.
+
+        The table gains any `further_columns`. Rows that lack a column have null there.
         """
-        delivery = delivery.select(*self.feed.columns)
+        name, feed = self._next_name(), self.layout.with_columns(further_columns)
+        folder = f"{name}/delivered"
+        delivered = self._stored(delivery.select(*_fields(delivery, feed)), folder)
         if not self.exists():
-            version = self.prepare(delivery)
-            self._publish_load(version.name, [], {INSERT: version.folders[0]}, notes)
+            rows = delivered.count()
+            folders = self._in_ranges_if_large(feed, folder)
+            self._publish_load(Load(name, None, rows, rows), feed, folders, [], notes)
+        elif delivered.isEmpty():
+            current = self._require_current()
+            self._publish_load(Load(name, current.name), feed, current.folders, [], notes)
         else:
             if strict:
-                merge.refuse_conflicts(self.read(), delivery, self.feed)
-            self._merge(delivery, notes)
+                merge.refuse_conflicts(self.read(), delivered, feed)
+            actions = merge.with_actions(delivered, self._matches(delivered), feed)
+            self._apply(actions, feed, name, run_id, notes)
+        return self.read()
+
+    def load_in_turn(
+        self, deliveries: DataFrame, turn: Column, run_id: int | None = None, **notes: Any
+    ) -> DataFrame:
+        """Load several deliveries in one step, as if one by one in the order of `turn`.
+
+        Rows whose turn is null are only set aside.
+        """
+        name, feed = self._next_name(), self.layout
+        columns = deliveries.select(*_fields(deliveries, feed), turn.alias("_turn"))
+        delivered = self._stored(columns, f"{name}/delivered")
+        due = delivered.where(F.col("_turn").isNotNull())
+        refused = delivered.where(F.col("_turn").isNull()).withColumn("_action", F.lit(CONFLICT))
+        actions = merge.with_actions_in_turn(due, self._matches(due), feed, "_turn")
+        self._apply(union_all([actions, refused]), feed, name, run_id, notes)
         return self.read()
 
     def require_tracking(self, way: str) -> None:
@@ -48,35 +114,141 @@ class BronzeTable(Table):
         if earlier != way:
             raise MixedTrackingError(f"{self.name} tracks its files by {earlier}, not by {way}")
 
-    def last_load(self, actions: tuple[str, ...] = (INSERT, UPDATE, CONFLICT)) -> DataFrame:
-        """The rows of the latest load that had one of these actions."""
-        folders = self.note("last_load", {})
-        return self._scan(self.feed.schema, [folders[each] for each in actions if each in folders])
+    def last_load(self) -> Load:
+        """The load that made the current version; an empty one if it was made in another way."""
+        version = self.current()
+        load = Load(**version.notes.get("load", {})) if version else Load()
+        return load if version and load.version == version.name else Load()
 
-    def conflicts(self) -> DataFrame:
-        """The rows that the latest load set aside."""
-        return self.last_load((CONFLICT,))
+    def changes_since(self, version: str | None) -> DataFrame | None:
+        """The delivered rows that were inserted or applied after a version.
 
-    def _merge(self, delivery: DataFrame, notes: dict[str, Any]) -> None:
-        """Write the stored rows with their updates, then the delivered rows by action.
-
-        The first write tells which keys matched, so the stored table is joined only once. The
-        folder of inserted rows then becomes part of the table without being copied.
+        None if that is unknown, because the version is neither the current one nor the one before.
         """
-        name = self._next_name()
-        kept_folder = f"{name}/rows"
-        kept = merge.update_matches(self.read(), delivery, self.feed)
-        self._write(kept, kept_folder)
-        actions = merge.with_actions(delivery, self._scan(kept.schema, [kept_folder]), self.feed)
-        by_action = self._write_split(actions, f"{name}/delivery", "action")
-        self._publish_load(name, [kept_folder], by_action, notes)
-        if CONFLICT in by_action:
-            folder = self.location / by_action[CONFLICT]
-            log.warning("Conflicting rows of %s were set aside in %s", self.feed.name, folder.path)
+        load = self.last_load()
+        if version == self._require_current().name:
+            return self._scan(self.feed.schema, [])
+        if version and version == load.follows:
+            return self._scan(self.feed.schema, load.applied)
+        return None
+
+    def conflicts(self) -> DataFrame:
+        """Every row that any load has set aside, with that load's `_run_id`."""
+        version = self.current()
+        schema = self.layout.schema.add("_run_id", "integer")
+        return self._scan(schema, version.attached if version else [])
+
+    def row_count(self) -> int:
+        """The number of rows, 0 if the table doesn't exist. Loads keep it, which spares a scan."""
+        if self.last_load().version:
+            return self.note("rows")
+        return self.read().count() if self.exists() else 0
+
+    def _stored(self, rows: DataFrame, folder: str) -> DataFrame:
+        self._write(rows, folder)
+        return self._scan(rows.schema, [folder])
+
+    def _matches(self, delivered: DataFrame) -> DataFrame:
+        """The `matched_keys` of a delivery, each with the `_folders` that hold it."""
+        version = self.current()
+        stored = self._scan(self.feed.schema, version.folders if version else [])
+        keys = stored.select(*self.feed.key, F.col("_metadata.file_path").alias("_file"))
+        folder = F.regexp_extract("_file", r".*/(v\d+/.+)/", 1)
+        folders = F.collect_set(folder).alias("_folders")
+        return merge.matched_keys(keys, delivered, self.feed, folders)
+
+    def _apply(
+        self, actions: DataFrame, feed: Feed, name: str, run_id: int | None, notes: Mapping
+    ) -> None:
+        """Store the delivered rows by action, rewrite the folders that they update, and publish."""
+        actions = actions.withColumn("_run_id", F.lit(run_id).cast("int"))
+        by_action = self._write_split(actions, f"{name}/actions", "_action")
+        counts, updated_rows, touched = self._summarize(actions, by_action)
+
+        current = self.current()
+        folders = current.folders if current else []
+        # Every load adds a folder, so the small ones are gathered from time to time.
+        small = {folder for folder in folders if "/_range=" not in folder}
+        touched |= small if len(small) >= MAX_FOLDERS else set()
+        kept = [folder for folder in folders if folder not in touched]
+        if touched:
+            updates = self._scan(feed.schema, _of(by_action, UPDATE))
+            rows = merge.apply_updates(self._scan(feed.schema, sorted(touched)), updates, feed)
+            kept += self._write_ranges(rows, self._bytes(touched), f"{name}/updated")
+        for folder in _of(by_action, INSERT):
+            kept += self._in_ranges_if_large(feed, folder)
+
+        load = Load(
+            version=name,
+            follows=current and current.name,
+            new_rows=sum(counts.values()),
+            inserted_rows=counts.get(INSERT, 0),
+            updated_rows=updated_rows,
+            conflict_rows=counts.get(CONFLICT, 0),
+            applied=_of(by_action, INSERT, UPDATE),
+        )
+        self._publish_load(load, feed, kept, _of(by_action, CONFLICT), notes)
+        if load.conflict_rows:
+            log.warning("%d rows of %s were set aside", load.conflict_rows, feed.name)
+
+    def _summarize(
+        self, actions: DataFrame, by_action: Mapping[str, str]
+    ) -> tuple[dict[str, int], int, set[str]]:
+        """The delivered rows per action, and the stored rows and the folders that they update."""
+        written = self._scan(actions.drop("_action").schema, by_action.values())
+        action = F.substring_index(F.substring_index("_metadata.file_path", "=", -1), "/", 1)
+        # A key lies in one folder, or a few neighbouring ones, so there are few such groups.
+        groups = written.groupBy(action, "_folders").agg(F.count("*"), F.sum("_stored_rows"))
+        counts, updated_rows, touched = dict.fromkeys(by_action, 0), 0, set()
+        for action, folders, rows, stored_rows in groups.collect():
+            counts[action] += rows
+            if action == UPDATE:
+                updated_rows += stored_rows
+                touched.update(folders)
+        return counts, updated_rows, touched
+
+    def _in_ranges_if_large(self, feed: Feed, folder: str) -> list[str]:
+        size = self._bytes([folder])
+        if _range_count(size) == 1:
+            return [folder]
+        target = f"{folder.partition('/')[0]}/inserted"
+        return self._write_ranges(self._scan(feed.schema, [folder]), size, target)
+
+    def _write_ranges(self, rows: DataFrame, size: int, folder: str) -> list[str]:
+        """Write rows of about this many bytes in order of key, as a folder per range."""
+        ranges = _range_count(size)
+        if ranges == 1:
+            self._write(rows, folder)
+            return [folder]
+        files_per_range = math.ceil(size / ranges / FILE_BYTES)
+        # The hash lets the rows of a crowded key part.
+        order = [*self.feed.key, F.xxhash64(*map(quoted, rows.columns))]
+        ordered = rows.repartitionByRange(ranges * files_per_range, *order)
+        ranged = ordered.withColumn("_range", F.floor(F.spark_partition_id() / files_per_range))
+        return list(self._write_split(ranged, folder, "_range").values())
+
+    def _bytes(self, folders: Collection[str]) -> int:
+        return sum((self.location / folder).size() for folder in folders)
 
     def _publish_load(
-        self, name: str, kept: list[str], by_action: dict[str, str], notes: dict[str, Any]
+        self, load: Load, feed: Feed, folders: list[str], set_aside: list[str], notes: Mapping
     ) -> None:
-        folders = kept + ([by_action[INSERT]] if INSERT in by_action else [])
-        notes = {**notes, "last_load": by_action}
-        self.publish(Version(name, self.feed.schema.jsonValue(), folders, notes))
+        totals = {
+            "rows": self.row_count() + load.inserted_rows,
+            "rows_set_aside": self.note("rows_set_aside", 0) + load.conflict_rows,
+        }
+        notes = {**notes, **totals, "load": asdict(load)}
+        self.publish(Version(load.version, feed.schema.jsonValue(), folders, notes, set_aside))
+
+
+def _fields(rows: DataFrame, feed: Feed) -> list[Column]:
+    present, null = set(rows.columns), F.lit(None).cast("string")
+    return [F.col(quoted(name)) if name in present else null.alias(name) for name in feed.columns]
+
+
+def _of(by_action: Mapping[str, str], *actions: str) -> list[str]:
+    return [by_action[action] for action in actions if action in by_action]
+
+
+def _range_count(size: int) -> int:
+    return max(math.isqrt(size // RANGE_UNIT_BYTES), 1)

@@ -1,12 +1,13 @@
 """Bring stored Silver and Gold up to date after a merge, without rebuilding them.
 
 A clean row depends only on the Bronze rows that share its trimmed id. So each refresh finds the
-ids that the latest load touched, recomputes just those from Bronze, and writes just those. The
-result equals a full rebuild, provided that the refresh follows every load.
+ids that the loaded rows touch, recomputes just those from Bronze, and writes just those. The result
+equals a full rebuild.
 """
 
 from collections.abc import Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,12 @@ from shopstrata.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, Feed
 from shopstrata.functions.dates import month_of
 from shopstrata.operators import summaries
 from shopstrata.operators.cleaning import to_silver
-from shopstrata.operators.merge import INSERT, UPDATE, merge
+from shopstrata.operators.merge import merge
 from shopstrata.operators.relational import union_all
 from shopstrata.parallel import in_parallel
 from shopstrata.plans.bronze import BronzeTable
 from shopstrata.plans.warehouse import Warehouse
-from shopstrata.sources.scratch import materialize
+from shopstrata.sources.scratch import Workspace, materialize
 from shopstrata.sources.tables import KeyedTable, MonthlyTable
 
 ORDER_FEEDS = (ORDERS, ORDER_ITEMS)
@@ -31,35 +32,54 @@ def order_totals(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     return summaries.order_totals(*(to_silver(bronze[feed], feed) for feed in ORDER_FEEDS))
 
 
-def merge_and_refresh_silver(bronze: BronzeTable, silver: KeyedTable, delivery: DataFrame) -> None:
-    """Merge customers or orders into Bronze; insert, replace or delete their Silver rows."""
-    (key,) = bronze.feed.key
-    merged = bronze.load(delivery)
-    touched = _ids(key, bronze.last_load((INSERT, UPDATE)))
-    silver.upsert(to_silver(_with_ids(merged, touched), bronze.feed), replacing=touched)
+def merged_changes(bronze: BronzeTable, delivery: DataFrame) -> DataFrame:
+    """Merge a delivery into an existing table, and return those of its rows that took effect."""
+    before = bronze.current().name
+    bronze.load(delivery)
+    return bronze.changes_since(before)
 
 
-def merge_and_refresh_customers(warehouse: Warehouse, deliveries: Mapping[Feed, DataFrame]) -> None:
-    """Merge one delivery per feed into Bronze, and recompute the Gold customers that they affect.
+def refresh_silver(
+    bronze: BronzeTable, silver: KeyedTable, changes: DataFrame, **notes: Any
+) -> None:
+    """Insert, replace or delete the Silver rows of the ids in these newly merged rows."""
+    (key,) = silver.key
+    touched = _ids(key, changes)
+    with Workspace("cleaned") as workspace:
+        rows = workspace.store(to_silver(_with_ids(bronze.read(), touched), bronze.layout))
+        silver.upsert(rows, replacing=touched, **notes)
 
-    A customer is affected if it was delivered, or if it owned or now owns an order that was
-    delivered or has a delivered line.
+
+def refresh_gold(warehouse: Warehouse, changes: Mapping[Feed, DataFrame], **notes: Any) -> None:
+    """Apply newly merged rows to the stored order totals and to the summaries that are stored.
+
+    Only the orders that were delivered, or have a delivered line, are cleaned and summed again. A
+    customer is affected if it was delivered or if it owned or now owns such an order. Its figures
+    are added up from the stored totals, so a guest account's history is never cleaned twice.
     """
-    tables = warehouse.bronze
-    orders_before = tables[ORDERS].read()
-    bronze = in_parallel(warehouse.spark, lambda feed: tables[feed].load(deliveries[feed]), tables)
-    applied = {feed: table.last_load((INSERT, UPDATE)) for feed, table in tables.items()}
-
-    touched_orders = _ids("order_id", applied[ORDERS], applied[ORDER_ITEMS])
-    former_owners = _with_ids(orders_before, touched_orders)
-    affected = _ids("customer_id", applied[CUSTOMERS], applied[ORDERS], former_owners)
-
-    # Rows of one order may name different customers, so all its rows decide whose it is.
-    claimed = _ids("order_id", _with_ids(bronze[ORDERS], affected))
-    totals = order_totals({feed: _with_ids(bronze[feed], claimed) for feed in ORDER_FEEDS})
-    customers = to_silver(_with_ids(bronze[CUSTOMERS], affected), CUSTOMERS)
-    summary = summaries.customer_summary(customers, totals)
-    warehouse.gold_customers.upsert(summary, replacing=affected)
+    bronze = {feed: warehouse.bronze[feed].read() for feed in changes}
+    touched = _ids("order_id", *(changes[feed] for feed in ORDER_FEEDS))
+    stored = warehouse.order_totals.read()
+    with Workspace("refreshed") as workspace:
+        raw = {feed: _with_ids(bronze[feed], touched) for feed in ORDER_FEEDS}
+        fresh = workspace.store(order_totals(raw))
+        former = stored.join(touched, "order_id", "left_semi")
+        affected = _ids("customer_id", changes[CUSTOMERS], fresh, former)
+
+        theirs = stored.join(affected, "customer_id", "left_semi")
+        totals = theirs.join(touched, "order_id", "left_anti").unionByName(fresh)
+        customers = to_silver(_with_ids(bronze[CUSTOMERS], affected), CUSTOMERS)
+        figures = workspace.store(summaries.customer_summary(customers, totals))
+        upserts = {
+            warehouse.order_totals: (fresh, touched),
+            warehouse.gold_customers: (figures, affected),
+        }
+        if warehouse.gold_orders.exists():
+            upserts[warehouse.gold_orders] = summaries.order_summary(fresh), touched
+        versions = in_parallel(
+            warehouse.spark, lambda table: table.prepare_upsert(*upserts[table], **notes), upserts
+        )
+    warehouse.publish_gold(versions)
 
 
 def order_changes(

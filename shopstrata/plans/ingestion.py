@@ -7,11 +7,12 @@ one can tell which unrecorded files are already in which table.
 """
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.feeds import Feed
@@ -25,13 +26,21 @@ log = logging.getLogger(__name__)
 
 
 def merge_new_files(
-    landing: Landing, warehouse: Warehouse, strict: bool = False, run_time: datetime | None = None
+    landing: Landing,
+    warehouse: Warehouse,
+    strict: bool = False,
+    run_time: datetime | None = None,
+    required: Collection[Feed] | None = None,
 ) -> None:
-    """Load each feed's new files, together, into its Bronze table. Other feeds stay untouched."""
+    """Load each feed's new files, together, into its Bronze table. Other feeds stay untouched.
+
+    The ingestion log gets the path of every file that the run finds. One with a problem is neither
+    read nor recorded, so each run reports it again until it is put right.
+    """
     for table in warehouse.bronze.values():
         table.require_tracking("ledger")
     warehouse.create_if_missing()
-    pending = unrecorded(landing.files(), warehouse.ledger.read())
+    pending = landing.screen(unrecorded(landing.files(required), warehouse.ledger.read()))
     open_runs = _unrecorded_runs(warehouse)
     merged = _files_merged_in(warehouse, open_runs).select("file_path", F.lit(True).alias("merged"))
 
@@ -43,17 +52,29 @@ def merge_new_files(
             "already_merged": F.col("merged").isNotNull(),
         }
     )
-    found = warehouse.ingestion_log.append(entries, run_id=run_id)
-    deliveries = landing.read(found.where(~F.col("already_merged")))
-    log.info("Run %d found new files for %s", run_id, [feed.name for feed in deliveries])
+    found = warehouse.ingestion_log.append(entries.hint("rebalance"), run_id=run_id)
+    due = found.where(_is_read())
+    file_counts = report_files(found.where(~F.col("already_merged")))
+    deliveries = landing.read(due) if file_counts else {}
 
     def ingest(feed: Feed) -> None:
-        run_ids = [*open_runs[feed], run_id]
-        warehouse.bronze[feed].load(deliveries[feed], strict, tracked_by="ledger", run_ids=run_ids)
+        rows, run_ids = deliveries[feed], [*open_runs[feed], run_id]
+        notes = {"tracked_by": "ledger", "run_ids": run_ids, "new_files": file_counts[feed.name]}
+        warehouse.bronze[feed].load(rows, strict, rows.columns, run_id, **notes)
 
     in_parallel(warehouse.spark, ingest, deliveries)
 
 
+def report_files(screened: DataFrame) -> dict[str, int]:
+    """Log each file that has a problem, and return the number of the others by feed."""
+    has_problem = F.col("problem").isNotNull()
+    counts = dict(screened.groupBy(F.when(~has_problem, F.col("dataset"))).count().collect())
+    if counts.pop(None, 0):
+        for refused in screened.where(has_problem).select("file_path", "problem").toLocalIterator():
+            log.warning("%s is not read: %s", *refused)
+    return counts
+
+
 def record_merged_files(warehouse: Warehouse, run_time: datetime | None = None) -> None:
     """Append to the ledger every file that is in Bronze but not recorded yet."""
     runs = _unrecorded_runs(warehouse)
@@ -77,5 +98,10 @@ def _files_merged_in(warehouse: Warehouse, runs: dict[Feed, list[int]]) -> DataF
         for feed, run_ids in runs.items()
         if run_ids
     ]
-    merged_then = reduce(or_, chosen, F.lit(False)) & ~F.col("already_merged")
+    merged_then = reduce(or_, chosen, F.lit(False)) & _is_read()
     return warehouse.ingestion_log.read().where(merged_then).select("file_path", "dataset")
+
+
+def _is_read() -> Column:
+    """Whether the run that logged a file also read it."""
+    return ~F.col("already_merged") & F.col("problem").isNull()

@@ -1,31 +1,43 @@
 """The whole job: new CSV files to Bronze, then Silver, the quality gate and Gold."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstrata.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, Feed
 from shopstrata.operators import summaries
+from shopstrata.operators.check_suite import FAIL, PASS
 from shopstrata.operators.checks import QualityGateError, check_all, enforce_gate
 from shopstrata.operators.cleaning import to_silver
+from shopstrata.operators.quarantine import sort_out
 from shopstrata.parallel import in_parallel
+from shopstrata.plans import audit
+from shopstrata.plans.incremental import refresh_gold, refresh_silver
 from shopstrata.plans.ingestion import merge_new_files, record_merged_files
 from shopstrata.plans.warehouse import Warehouse
 from shopstrata.sources.landing import FolderLanding, Landing, MissingFeedError
 from shopstrata.sources.locations import Location
+from shopstrata.sources.scratch import Workspace
 from shopstrata.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+DEFAULT_SCHEMA = "shop"
 STAGES = ("bronze", "silver", "data_quality", "gold")
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 BLOCKED = "BLOCKED"
 
+QUALITY_HISTORY_SCHEMA = (
+    "check_run int, run_date date, dataset string, check string, failed_records bigint, "
+    "status string, checked_at timestamp"
+)
+
 
 class UncheckedSilverError(RuntimeError):
     """Gold was asked for, but the stored quality results aren't those of the stored Silver."""
@@ -40,6 +52,8 @@ class MedallionJob:
         run_time: The time under which files are recorded. Now by default.
         strict: Refuse a feed's new files if they conflict, instead of setting rows aside.
         record_after_gold: Record files only once Gold is published, instead of after Bronze.
+        quarantine: Hold back the rows that would fail the gate, and go on with the others.
+        incremental: Rewrite only the Silver and Gold rows that new files touch, where possible.
     """
 
     landing: Landing
@@ -48,58 +62,64 @@ class MedallionJob:
     run_time: datetime | None = None
     strict: bool = False
     record_after_gold: bool = False
+    quarantine: bool = False
+    incremental: bool = False
+
+    def __post_init__(self) -> None:
+        if self.quarantine and self.incremental:
+            raise ValueError("A quarantine judges every row anew, so it can't be incremental")
 
-    def run(self) -> None:
-        """Run all stages. A failed gate raises `QualityGateError` and leaves Gold as it was."""
-        for stage in STAGES:
-            self.run_stage(stage)
+    def run(self, stages: Sequence[str] = STAGES) -> None:
+        """Run the stages on the tables as they are stored, and add the run to the audit log.
 
-    def run_and_report(self) -> dict[str, str]:
-        """Run all stages and return their states.
+        A failed gate raises `QualityGateError` and leaves Gold as it was.
+        """
+        for stage in self._finished_stages(stages):
+            log.info("Finished stage %s", stage)
+
+    def run_and_report(self, stages: Sequence[str] = STAGES) -> dict[str, str]:
+        """Like `run`, but return the stages' states.
 
         A missing feed or a failed gate doesn't raise here: its stage is FAILED, later ones BLOCKED.
         """
-        states = dict.fromkeys(STAGES, BLOCKED)
-        for stage in STAGES:
-            try:
-                self.run_stage(stage)
-            except (MissingFeedError, QualityGateError) as error:
-                log.warning("%s", error)
-                states[stage] = FAILED
-                break
-            states[stage] = SUCCESS
-        return states
-
-    def run_stage(self, stage: str) -> None:
-        """Run one of `STAGES` on the tables as they are stored."""
-        if stage not in STAGES:
-            raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(STAGES)}")
-        log.info("Starting stage %s", stage)
-        getattr(self, stage)()
+        states = {}
+        try:
+            for stage in self._finished_stages(stages):
+                states[stage] = SUCCESS
+        except (MissingFeedError, QualityGateError) as error:
+            log.warning("%s", error)
+            states[stages[len(states)]] = FAILED
+        return dict.fromkeys(stages, BLOCKED) | states
 
     def bronze(self) -> None:
         """Merge the new files into Bronze. Raises `MissingFeedError` if a feed has no file."""
-        warehouse = self.warehouse
-        merge_new_files(self.landing, warehouse, self.strict, self.run_time)
+        merge_new_files(self.landing, self.warehouse, self.strict, self.run_time)
         if not self.record_after_gold:
-            record_merged_files(warehouse, self.run_time)
-        warehouse.refresh_views(*warehouse.bronze.values(), warehouse.ledger)
+            record_merged_files(self.warehouse, self.run_time)
 
     def silver(self) -> None:
-        """Rebuild the three Silver tables from all of Bronze."""
+        """Make the Silver tables those of all of Bronze, or of its accepted rows."""
         warehouse = self.warehouse
+        accepted = self._hold_back_blocking_rows() if self.quarantine else {}
 
-        def rebuild(feed: Feed) -> None:
-            warehouse.silver[feed].overwrite(to_silver(warehouse.bronze[feed].read(), feed))
+        def clean(feed: Feed) -> None:
+            bronze, silver = warehouse.bronze[feed], warehouse.silver[feed]
+            rows = accepted.get(feed, bronze.read())
+            built_from = None if feed in accepted else bronze.current().name
+            changes = self._changes(feed, since=silver.note("bronze_version"))
+            if changes is None:
+                silver.overwrite(to_silver(rows, bronze.layout), bronze_version=built_from)
+            elif built_from != silver.note("bronze_version"):
+                refresh_silver(bronze, silver, changes, bronze_version=built_from)
 
-        in_parallel(warehouse.spark, rebuild, FEEDS)
-        warehouse.refresh_views(*warehouse.silver.values())
+        in_parallel(warehouse.spark, clean, warehouse.feeds)
 
     def data_quality(self) -> None:
         """Check the stored Bronze and Silver, save the results, then apply the gate."""
         warehouse = self.warehouse
-        results = check_all(_read(warehouse.bronze), _read(warehouse.silver), self.as_of)
-        save_and_enforce(warehouse, results, silver_versions=self._silver_versions())
+        raw = warehouse.accepted if self.quarantine else warehouse.bronze
+        results = check_all(_read(raw), _read(warehouse.silver), self.as_of)
+        save_and_enforce(warehouse, results, self.as_of, silver_versions=self._silver_versions())
 
     def gold(self) -> None:
         """Publish both summaries, provided that the stored Silver has passed the gate."""
@@ -108,37 +128,99 @@ class MedallionJob:
         if warehouse.quality_results.note("silver_versions") != self._silver_versions():
             raise UncheckedSilverError("Run the data_quality stage on the current Silver first")
         enforce_gate(warehouse.quality_results.read())
-        publish_gold(warehouse, silver, published_on=str(self.as_of or date.today()))
+
+        checked = {feed.name: warehouse.silver[feed].note("bronze_version") for feed in FEEDS}
+        notes = {
+            "published_on": str(self.as_of or date.today()),
+            "bronze_versions": checked if self.incremental else {},
+        }
+        if changes := self._changes_since_gold(checked):
+            refresh_gold(warehouse, changes, **notes)
+        else:
+            publish_gold(warehouse, silver, keep_totals=self.incremental, **notes)
         if self.record_after_gold:
             record_merged_files(warehouse, self.run_time)
-            warehouse.refresh_views(warehouse.ledger)
+
+    def _finished_stages(self, stages: Sequence[str]) -> Iterator[str]:
+        if unknown := set(stages) - set(STAGES):
+            raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}")
+        self.warehouse.resume()
+        run, outcome = audit.RunAudit(self.warehouse, self.run_time), audit.ERROR
+        try:
+            for stage in stages:
+                getattr(self, stage)()
+                yield stage
+            outcome = PASS if {"data_quality", "gold"} & set(stages) else audit.UNCHECKED
+        except (MissingFeedError, QualityGateError) as error:
+            outcome = FAIL if isinstance(error, QualityGateError) else audit.STOPPED
+            raise
+        finally:
+            run.finish(outcome)
+
+    def _hold_back_blocking_rows(self) -> dict[Feed, DataFrame]:
+        """Replace the quarantine and the tables of accepted raw rows, and return the latter."""
+        warehouse = self.warehouse
+        with Workspace("verdicts") as workspace:
+            accepted, held = sort_out(_read(warehouse.bronze), self.as_of, workspace.store)
+            contents = {warehouse.accepted[feed]: rows for feed, rows in accepted.items()}
+            contents[warehouse.quarantine] = held
+            in_parallel(warehouse.spark, lambda table: table.overwrite(contents[table]), contents)
+        return _read(warehouse.accepted)
+
+    def _changes(self, feed: Feed, since: str | None) -> DataFrame | None:
+        """What a refresh has to apply, or None if there must be a rebuild."""
+        refreshable = self.incremental and feed in FEEDS
+        return self.warehouse.bronze[feed].changes_since(since) if refreshable else None
+
+    def _changes_since_gold(self, checked: Mapping[str, str]) -> dict[Feed, DataFrame] | None:
+        """A refresh reads Bronze, which must therefore still be the version that was checked."""
+        published, changes = self.warehouse.gold_customers.note("bronze_versions", {}), {}
+        for feed in FEEDS:
+            changes[feed] = self._changes(feed, since=published.get(feed.name))
+            bronze = self.warehouse.bronze[feed].current()
+            if changes[feed] is None or bronze.name != checked[feed.name]:
+                return None
+        return changes
 
     def _silver_versions(self) -> list[str]:
-        return [table.current().name for table in self.warehouse.silver.values()]
+        return [self.warehouse.silver[feed].current().name for feed in FEEDS]
 
 
 def run_job(
-    spark: SparkSession, landing_folder: str, table_location: str, as_of: date | None = None
+    spark: SparkSession,
+    landing_folder: str,
+    table_location: str,
+    as_of: date | None = None,
+    catalog_schema: str | None = DEFAULT_SCHEMA,
 ) -> Warehouse:
     """Run the job once with its default options, and return the tables that it keeps."""
-    warehouse = Warehouse(Location(spark, table_location))
+    warehouse = Warehouse(Location(spark, table_location), catalog_schema)
     MedallionJob(FolderLanding(Location(spark, landing_folder)), warehouse, as_of).run()
     return warehouse
 
 
-def save_and_enforce(warehouse: Warehouse, results: DataFrame, **notes: Any) -> None:
-    """Store the quality results, and only then raise `QualityGateError` if a check failed."""
+def save_and_enforce(
+    warehouse: Warehouse, results: DataFrame, as_of: date | None = None, **notes: Any
+) -> None:
+    """Store the results, add them to their history, and only then raise if a check failed."""
     stored = warehouse.quality_results.overwrite(results, **notes)
-    warehouse.refresh_views(warehouse.quality_results)
+    history = warehouse.quality_history
+    history.create_if_missing(QUALITY_HISTORY_SCHEMA)
+    check_run = history.note("check_run", 0) + 1
+    run = {"check_run": F.lit(check_run), "run_date": F.lit(as_of or date.today())}
+    history.append(stored.withColumns(run), check_run=check_run)
     enforce_gate(stored)
 
 
-def publish_gold(warehouse: Warehouse, silver: Mapping[Feed, DataFrame], **notes: Any) -> None:
-    """Replace both Gold tables. Neither is published before both are written."""
+def publish_gold(
+    warehouse: Warehouse, silver: Mapping[Feed, DataFrame], keep_totals: bool = False, **notes: Any
+) -> None:
+    """Replace both Gold tables, and with `keep_totals` the order totals that a refresh needs."""
     totals = summaries.order_totals(silver[ORDERS], silver[ORDER_ITEMS]).persist()
     contents = {
         warehouse.gold_orders: summaries.order_summary(totals),
         warehouse.gold_customers: summaries.customer_summary(silver[CUSTOMERS], totals),
+        **({warehouse.order_totals: totals} if keep_totals else {}),
     }
     try:
         versions = in_parallel(
@@ -146,10 +228,9 @@ def publish_gold(warehouse: Warehouse, silver: Mapping[Feed, DataFrame], **notes
         )
     finally:
         totals.unpersist()
-    for table, version in versions.items():
-        table.publish(version)
-    warehouse.refresh_views(*warehouse.gold)
+    warehouse.publish_gold(versions)
 
 
 def _read(tables: Mapping[Feed, Table]) -> dict[Feed, DataFrame]:
-    return {feed: table.read() for feed, table in tables.items()}
+    """The rows of the shop's three feeds, which the checks and the summaries are about."""
+    return {feed: tables[feed].read() for feed in FEEDS}

@@ -1,60 +1,104 @@
 """The stored tables of one deployment, each in a subfolder of one location."""
 
-from shopstrata.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
+
+from shopstrata.feeds import CUSTOMERS, FEEDS, ORDERS, Feed, standard_form
+from shopstrata.operators.relational import quoted
 from shopstrata.plans.bronze import BronzeTable
 from shopstrata.sources.ledger import INGESTION_LOG_SCHEMA, LEDGER_SCHEMA, Ledger
 from shopstrata.sources.locations import Location
-from shopstrata.sources.tables import KeyedTable, Table
+from shopstrata.sources.tables import KeyedTable, Table, Version
 
 
 class Warehouse:
     """Names the tables. All their state is in the folders, so any process can pick it up.
 
-    With a `catalog_schema`, such as `shop` or `main.shop`, the job also offers each table as a
-    view of that name, for readers who use SQL.
+    With a `catalog_schema`, such as `shop` or `main.shop`, each table is also a view of its name
+    there, which follows every write. `feeds` may redefine the shop's feeds and add others.
     """
 
-    def __init__(self, location: Location, catalog_schema: str | None = None):
+    def __init__(
+        self, location: Location, catalog_schema: str | None = None, feeds: Sequence[Feed] = FEEDS
+    ):
         self.location = location
-        self.catalog_schema = catalog_schema
         self.spark = location.spark
-        self.ledger = Ledger(location / "processed_raw_files")
-        self.ingestion_log = Table(location / "ingestion_log")
-        self.bronze = {feed: BronzeTable(location / f"bronze_{feed.name}", feed) for feed in FEEDS}
+        self.feeds = feeds
+        self._schema = catalog_schema and ".".join(map(quoted, catalog_schema.split(".")))
+
+        def table(kind: type[Table], name: str, *arguments) -> Table:
+            return kind(location / name, *arguments, view=self._schema and f"{self._schema}.{name}")
+
+        self.ledger = table(Ledger, "processed_raw_files")
+        self.ingestion_log = table(Table, "ingestion_log")
+        self.audit_log = table(Table, "audit_log")
+        self.bronze = {feed: table(BronzeTable, f"bronze_{feed.name}", feed) for feed in feeds}
+        self.accepted = {feed: table(Table, f"accepted_{feed.name}") for feed in FEEDS}
+        self.quarantine = table(Table, "quarantine")
         self.silver = {
-            CUSTOMERS: KeyedTable(location / "silver_customers", CUSTOMERS.key),
-            ORDERS: KeyedTable(location / "silver_orders", ORDERS.key),
-            ORDER_ITEMS: Table(location / "silver_order_items"),
+            feed: table(KeyedTable, f"silver_{feed.name}", standard_form(feed).key[:1])
+            for feed in feeds
         }
-        self.quarantine = Table(location / "quarantine")
-        self.quality_results = Table(location / "data_quality_results")
-        self.gold_orders = KeyedTable(location / "gold_order_summary", ORDERS.key)
-        self.gold_customers = KeyedTable(location / "gold_customer_summary", CUSTOMERS.key)
+        self.quality_results = table(Table, "data_quality_results")
+        self.quality_history = table(Table, "data_quality_history")
+        self.order_totals = table(KeyedTable, "order_totals", ORDERS.key)
+        self.gold_orders = table(KeyedTable, "gold_order_summary", ORDERS.key)
+        self.gold_customers = table(KeyedTable, "gold_customer_summary", CUSTOMERS.key)
 
     @property
     def gold(self) -> list[Table]:
         """The two summaries, which are published together."""
         return [self.gold_orders, self.gold_customers]
 
+    @property
+    def main_tables(self) -> list[Table]:
+        """The three layers and the ledger."""
+        return [*self.bronze.values(), *self.silver.values(), *self.gold, self.ledger]
+
     @property
     def tables(self) -> list[Table]:
         """Every table, whether or not it has been written."""
-        layers = [*self.bronze.values(), *self.silver.values(), *self.gold]
-        return [*layers, self.ledger, self.ingestion_log, self.quarantine, self.quality_results]
+        logs = [self.ingestion_log, self.audit_log, self.quality_results, self.quality_history]
+        optional = [*self.accepted.values(), self.quarantine, self.order_totals]
+        return [*self.main_tables, *logs, *optional]
 
     def create_if_missing(self) -> None:
         """Create the namespace and the empty ledger. Whatever exists stays as it is."""
-        self.location.make_folder()
-        if self.catalog_schema:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._quoted_schema()}")
+        self._create_namespace()
         self.ledger.create_if_missing(LEDGER_SCHEMA)
         self.ingestion_log.create_if_missing(INGESTION_LOG_SCHEMA)
 
-    def refresh_views(self, *tables: Table) -> None:
-        """Point the catalog's views of these tables at their current versions."""
-        if self.catalog_schema:
-            for table in tables:
-                table.register_view(f"{self._quoted_schema()}.{table.name}")
+    def resume(self) -> None:
+        """Finish what a stopped run left half done, and give every stored table its name."""
+        self._create_namespace()
+        self._publish_companions()
+        if self._schema:
+            for table in filter(Table.exists, self.tables):
+                table.register_view(table.view)
 
-    def _quoted_schema(self) -> str:
-        return ".".join(f"`{part.replace('`', '``')}`" for part in self.catalog_schema.split("."))
+    def publish_gold(self, versions: Mapping[Table, Version]) -> None:
+        """Publish a prepared customer summary and the tables that belong with it, all or none.
+
+        The summary's manifest names the others' versions. Once it is written, they follow, if need
+        be at the next `resume`.
+        """
+        first = versions[self.gold_customers]
+        first.notes["companions"] = {
+            table.name: asdict(other) for table, other in versions.items() if other is not first
+        }
+        self.gold_customers.publish(first)
+        self._publish_companions()
+
+    def _publish_companions(self) -> None:
+        companions = self.gold_customers.note("companions", {})
+        for table in (each for each in self.tables if each.name in companions):
+            version, current = Version(**companions[table.name]), table.current()
+            if current is None or current.name < version.name:
+                table.publish(version)
+
+    def _create_namespace(self) -> None:
+        self.location.make_folder()
+        if self._schema:
+            folder = re.sub(r"['\\]", r"\\\g<0>", (self.location / "catalog").absolute().path)
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION '{folder}'")

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from shopstrata.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, Feed
 from shopstrata.operators import merge
+from shopstrata.operators.profiling import column_fill
 from shopstrata.operators.relational import literal_rows, union_all
 from shopstrata.parallel import in_parallel
 from shopstrata.plans.bronze import BronzeTable
+from shopstrata.plans.ingestion import merge_new_files
 from shopstrata.queries.inputs import AS_OF, new_warehouse
 from shopstrata.sources.archive import Archive, batch_dates, split_earliest, split_latest
 from shopstrata.sources.csv_export import CsvExport
-from shopstrata.sources.landing import FolderLanding
+from shopstrata.sources.landing import Binding, FolderLanding, TableLanding
 from shopstrata.sources.scratch import scratch_folder
 
 ATTEMPT_SCHEMA = (
@@ -45,11 +47,23 @@ def merged_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that merging each feed's latest delivery sets aside, for their source to resolve."""
-    tables = in_parallel(spark, lambda feed: _merge_latest(spark, sf_dir, feed), FEEDS)
-    return union_all(
-        table.conflicts().select(F.lit(feed.name).alias("dataset"), "*")
-        for feed, table in tables.items()
-    )
+    archive = Archive(spark, sf_dir)
+
+    def conflicts(feed: Feed) -> DataFrame:
+        rows = merge.conflicting_rows(*split_latest(archive.deliveries(feed)), feed)
+        return rows.select(F.lit(feed.name).alias("dataset"), "*")
+
+    return union_all(in_parallel(spark, conflicts, FEEDS).values())
+
+
+def all_named_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Make Bronze of all landing files with every column that they name, and profile each."""
+    landing = TableLanding(Archive(spark, sf_dir).landing_files(), binding=Binding.ALL_NAMED)
+    warehouse = new_warehouse(spark)
+    merge_new_files(landing, warehouse, required=())
+    for feed, table in warehouse.bronze.items():
+        table.create_if_missing(feed.schema.toDDL())
+    return column_fill({table.layout: table.read() for table in warehouse.bronze.values()})
 
 
 def strict_merges(spark: SparkSession, sf_dir: str) -> DataFrame:

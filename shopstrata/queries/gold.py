@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.analytics.revenue import monthly_totals
-from shopstrata.feeds import CUSTOMERS, FEEDS, Feed
-from shopstrata.operators import summaries
+from shopstrata.feeds import CUSTOMERS, FEEDS, SOURCE_FILE, Feed
+from shopstrata.operators import history, summaries
 from shopstrata.operators.cleaning import to_silver
+from shopstrata.operators.lineage import order_sources
 from shopstrata.operators.relational import literal_rows
 from shopstrata.parallel import in_parallel
 from shopstrata.plans import incremental
 from shopstrata.plans.incremental import ORDER_FEEDS
+from shopstrata.plans.ingestion import merge_new_files
 from shopstrata.queries.inputs import Layers, new_warehouse, store_all
 from shopstrata.sources.archive import Archive, split_latest
-from shopstrata.sources.scratch import scratch_folder
+from shopstrata.sources.csv_export import delivery_path_column
+from shopstrata.sources.landing import TableLanding
+from shopstrata.sources.scratch import materialize, scratch_folder
 from shopstrata.sources.tables import MonthlyTable
 
 
@@ -44,19 +48,46 @@ def customer_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers for whom the two summaries disagree, and why."""
     layers = Layers(spark, sf_dir)
-    return summaries.disagreements(layers.order_summary, layers.customer_summary)
+    totals = materialize(layers.order_totals, "order-totals")
+    customers = summaries.customer_summary(layers.customers, totals)
+    return summaries.disagreements(summaries.order_summary(totals), customers)
+
+
+def orders_with_customer_of_the_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each order's value with the name and city that its customer had on the order's date."""
+    layers = Layers(spark, sf_dir)
+    versions = history.customer_versions(layers.archive.deliveries(CUSTOMERS))
+    return history.with_customer_of_the_day(layers.order_summary.drop("total_items"), versions)
+
+
+def order_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The files behind each order's summary, once the new landing files are merged into Bronze."""
+    archive, warehouse = Archive(spark, sf_dir), new_warehouse(spark)
+    traced = {
+        warehouse.bronze[feed]: archive.deliveries(feed).select(
+            *feed.columns, delivery_path_column(feed).alias(SOURCE_FILE)
+        )
+        for feed in ORDER_FEEDS
+    }
+    store_all({**traced, warehouse.ledger: archive.ledger()})
+    landing = TableLanding(archive.landing_files(), feeds=ORDER_FEEDS, source_files=True)
+    merge_new_files(landing, warehouse, required=())
+    return order_sources(*(to_silver(table.read(), table.layout) for table in traced))
 
 
 def refreshed_customer_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored customer summary after the latest deliveries. Only affected rows change."""
     earlier, latest = _split_latest(spark, sf_dir, FEEDS)
     warehouse = new_warehouse(spark)
-    customers = to_silver(earlier[CUSTOMERS], CUSTOMERS)
-    summary = summaries.customer_summary(customers, incremental.order_totals(earlier))
     bronze = {warehouse.bronze[feed]: rows for feed, rows in earlier.items()}
-    store_all({**bronze, warehouse.gold_customers: summary})
+    store_all({**bronze, warehouse.order_totals: incremental.order_totals(earlier)})
+    customers, totals = to_silver(earlier[CUSTOMERS], CUSTOMERS), warehouse.order_totals.read()
+    warehouse.gold_customers.overwrite(summaries.customer_summary(customers, totals))
+
+    def merge(feed: Feed) -> DataFrame:
+        return incremental.merged_changes(warehouse.bronze[feed], latest[feed])
 
-    incremental.merge_and_refresh_customers(warehouse, latest)
+    incremental.refresh_gold(warehouse, in_parallel(spark, merge, FEEDS))
     return warehouse.gold_customers.read()
 
 

@@ -10,6 +10,7 @@ from shopstrata.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, Feed
 from shopstrata.operators import summaries
 from shopstrata.operators.cleaning import to_silver
 from shopstrata.parallel import in_parallel
+from shopstrata.plans.bronze import BronzeTable
 from shopstrata.plans.warehouse import Warehouse
 from shopstrata.sources.archive import Archive
 from shopstrata.sources.scratch import scratch_folder
@@ -73,6 +74,12 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def store_all(contents: Mapping[Table, DataFrame]) -> None:
-    """Overwrite several tables side by side."""
-    spark = next(iter(contents)).spark
-    in_parallel(spark, lambda table: table.overwrite(contents[table]), contents)
+    """Give several new tables their first rows, side by side."""
+
+    def store(table: Table) -> None:
+        if isinstance(table, BronzeTable):
+            table.load(contents[table], further_columns=contents[table].columns)
+        else:
+            table.overwrite(contents[table])
+
+    in_parallel(next(iter(contents)).spark, store, contents)

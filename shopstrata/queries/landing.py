@@ -5,13 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.operators import csv_text, files
+from shopstrata.plans.ingestion import report_files
 from shopstrata.queries.inputs import LANDING_RUN_TIME, new_warehouse
 from shopstrata.sources.archive import Archive
+from shopstrata.sources.scratch import materialize
 
 
 def new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The CSV files that the ledger doesn't hold, numbered by path within their feed."""
-    return files.numbered(_unrecorded_files(spark, sf_dir))
+    archive = Archive(spark, sf_dir)
+    csv_files = files.feed_files(archive.landing_files())
+    return files.numbered(files.unrecorded(csv_files, archive.ledger()))
 
 
 def feed_guard(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,6 +46,20 @@ def new_file_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return csv_text.all_feed_rows(_unrecorded_files(spark, sf_dir))
 
 
+def new_file_rows_by_header(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of all new files, bound by each file's own header. Refused files are logged."""
+    new = _unrecorded_files(spark, sf_dir)
+    screened = csv_text.with_headers(new).withColumn("problem", csv_text.header_problem())
+    report_files(materialize(screened.select("file_path", "dataset", "problem"), "screened"))
+    return csv_text.rows_by_header(new)
+
+
+def resent_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The files that repeat another's rows under a new name, which the ledger takes for new."""
+    archive = Archive(spark, sf_dir)
+    return files.resent_files(archive.landing_files(), archive.ledger())
+
+
 def header_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each CSV file's header names its feed's columns, in their order."""
     return csv_text.check_headers(files.feed_files(Archive(spark, sf_dir).landing_files()))

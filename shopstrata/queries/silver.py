@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopstrata.feeds import ALL_COLUMNS, CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS, Feed
 from shopstrata.operators import cleaning
 from shopstrata.operators.relational import union_all
-from shopstrata.plans.incremental import merge_and_refresh_silver
+from shopstrata.plans.incremental import merged_changes, refresh_silver
 from shopstrata.queries.inputs import new_warehouse, store_all
 from shopstrata.sources.archive import Archive, split_latest
 
@@ -49,7 +49,7 @@ def refreshed_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     bronze, silver = warehouse.bronze[ORDERS], warehouse.silver[ORDERS]
     store_all({bronze: earlier.drop("batch_date"), silver: cleaning.to_silver(earlier, ORDERS)})
-    merge_and_refresh_silver(bronze, silver, latest)
+    refresh_silver(bronze, silver, merged_changes(bronze, latest))
     return silver.read()
 
 

@@ -1,14 +1,16 @@
--- All later deliveries merged into the first as one. CSV can't tell empty text from null.
+-- Every delivery merged in its turn. CSV can't tell empty text from null.
 WITH landed AS (
-    SELECT nullif(COLUMNS(* EXCLUDE (batch_date)), ''),
-           batch_date = min(batch_date) OVER () AS is_first
-    FROM raw_customers
+    SELECT nullif(COLUMNS(* EXCLUDE (batch_date)), ''), batch_date FROM raw_customers
 ),
-held AS (SELECT * EXCLUDE (is_first) FROM landed WHERE is_first),
-offered AS (SELECT * EXCLUDE (is_first) FROM landed WHERE NOT is_first),
-updates AS (FROM offered QUALIFY count(*) OVER (PARTITION BY customer_id) = 1)
-FROM held ANTI JOIN updates USING (customer_id)
-UNION ALL
-SELECT updates.* FROM updates JOIN held USING (customer_id)
+inserted AS (
+    SELECT * EXCLUDE (batch_date) FROM landed
+    QUALIFY customer_id IS NULL OR batch_date = min(batch_date) OVER (PARTITION BY customer_id)
+),
+last_update AS (
+    SELECT * EXCLUDE (batch_date)
+    FROM (FROM landed QUALIFY count(*) OVER (PARTITION BY customer_id, batch_date) = 1)
+    QUALIFY batch_date = max(batch_date) OVER (PARTITION BY customer_id)
+)
+SELECT last_update.* FROM last_update JOIN inserted USING (customer_id)
 UNION ALL
-FROM offered ANTI JOIN held USING (customer_id)
+FROM inserted ANTI JOIN last_update USING (customer_id)

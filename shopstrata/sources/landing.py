@@ -1,21 +1,27 @@
 """Landing areas: where the feeds' CSV files arrive, and stay after they were ingested."""
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection
-from typing import Protocol
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
+from enum import StrEnum
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shopstrata.feeds import FEEDS, Feed
-from shopstrata.operators.csv_text import feed_rows
+from shopstrata.feeds import FEEDS, SOURCE_FILE, Feed
+from shopstrata.functions import csv
+from shopstrata.operators import csv_text
 from shopstrata.operators.files import feed_files
-from shopstrata.operators.relational import literal_rows
+from shopstrata.operators.relational import union_all
 from shopstrata.sources.locations import Location
+from shopstrata.sources.scratch import materialize
 
-# Spread over every core, a short list of names would fill the ledger with tiny files.
-NAMES_PER_TASK = 100_000
 # By default a file stream skips a file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
+# Headers that name more columns than this are taken for a fault, and the load is refused.
+MAX_COLUMNS = 2000
 
 
 class MissingFeedError(FileNotFoundError):
@@ -26,87 +32,197 @@ class MissingFeedError(FileNotFoundError):
         self.datasets = datasets
 
 
-class Landing(Protocol):
-    """What a job needs of a landing area."""
+class Binding(StrEnum):
+    """How a line's fields find their columns."""
 
-    def files(self, required: Collection[Feed] = FEEDS) -> DataFrame:
+    POSITION = "position"  # in the feed's order, whatever the header says
+    HEADER = "header"  # by the file's own header; a file that lacks a column is refused
+    ALL_NAMED = "all-named"  # likewise, and further named columns are kept
+
+
+@dataclass(frozen=True, kw_only=True, eq=False)
+class Landing(ABC):
+    """What a job needs of a landing area. Lines with too few or too many fields are padded or cut.
+
+    With `source_files`, every row also names the file that it came from.
+    """
+
+    feeds: Sequence[Feed] = FEEDS
+    binding: Binding = Binding.POSITION
+    source_files: bool = False
+
+    def files(self, required: Collection[Feed] | None = None) -> DataFrame:
         """`file_path` and `dataset` of each CSV file.
 
-        Raises `MissingFeedError` if a required feed has none.
+        Raises `MissingFeedError` if a required feed has none. By default all are required.
         """
-
+        files = self._files()
+        required = self.feeds if required is None else required
+        if missing := [feed.name for feed in required if _of_feed(files, feed).isEmpty()]:
+            raise MissingFeedError(missing)
+        return files
+
+    def screen(self, files: DataFrame) -> DataFrame:
+        """Add to some of its files any `problem` that bars reading, and the `header` if needed."""
+        if self.binding == Binding.POSITION:
+            nothing = {"header": "array<string>", "problem": "string"}
+            return files.withColumns({name: F.lit(None).cast(to) for name, to in nothing.items()})
+        problem = csv_text.header_problem(self.feeds)
+        return self._with_headers(files).withColumn("problem", problem)
+
+    @abstractmethod
     def read(self, files: DataFrame) -> dict[Feed, DataFrame]:
-        """The rows of some of its files, as text. A feed with none of them has no entry."""
+        """The rows, as text, of files that passed `screen`. A feed with none has no entry."""
+
+    @abstractmethod
+    def _files(self) -> DataFrame:
+        """`file_path` and `dataset` of each CSV file."""
+
+    @abstractmethod
+    def _with_headers(self, files: DataFrame) -> DataFrame:
+        """`file_path`, `dataset` and `header` of some of its files."""
+
+    def _columns(self, feed: Feed, named: Iterable[str]) -> tuple[str, ...]:
+        """The columns to read from files whose headers hold these names."""
+        reserved = {"", SOURCE_FILE} if self.source_files else {""}
+        further = sorted(set(named) - reserved) if self.binding == Binding.ALL_NAMED else []
+        if len(further) > MAX_COLUMNS:
+            raise ValueError(f"The files of {feed.name} name more than {MAX_COLUMNS} columns")
+        return feed.with_columns(further).columns
+
+    def _source(self, path: Column) -> list[Column]:
+        return [path.alias(SOURCE_FILE)] if self.source_files else []
 
 
-class FolderLanding:
+@dataclass(frozen=True, eq=False)
+class FolderLanding(Landing):
     """A folder with one subfolder per feed.
 
     An entry whose name ends in .csv, in any case, is one delivery. It is a file, or a folder of
-    part files that each have a header. Names that start with `_` or `.` are uploads in progress.
+    part files that each have the header. Spark can't read names that start with `_` or `.`, so
+    these have the problem HIDDEN_NAME until they are renamed.
 
-    Fields bind by position, and a line with too few or too many is padded or cut. With
-    `check_headers`, reading fails on a file whose header isn't the feed's columns in their order.
+    With `check_headers`, binding by position fails on a header that isn't the feed's columns.
     """
 
-    def __init__(self, root: Location, check_headers: bool = False):
-        self.root = root
-        self._options = {"header": True, "mode": "PERMISSIVE", "enforceSchema": not check_headers}
-
-    def files(self, required: Collection[Feed] = FEEDS) -> DataFrame:
-        found = [
-            (f"{feed.name}/{name}", feed.name)
-            for feed in FEEDS
-            for name in (self.root / feed.name).names()
-            if name.lower().endswith(".csv") and not name.startswith(("_", "."))
-        ]
-        _require(required, {dataset for _, dataset in found})
-        names = literal_rows(self.root.spark, found, "file_path string, dataset string")
-        return names.coalesce(len(found) // NAMES_PER_TASK + 1)
+    root: Location
+    check_headers: bool = False
+
+    def screen(self, files: DataFrame) -> DataFrame:
+        problem = F.when(_is_hidden(), "HIDDEN_NAME").otherwise(F.col("problem"))
+        return super().screen(files).withColumn("problem", problem)
 
     def read(self, files: DataFrame) -> dict[Feed, DataFrame]:
-        paths = defaultdict(list)
+        header = F.lit([]) if self.binding == Binding.POSITION else "header"
+        paths = defaultdict(lambda: defaultdict(list))
         # Spark's reader takes its paths as a list. These are the names of one run's arrivals.
-        for dataset, file_path in files.select("dataset", "file_path").collect():
-            paths[dataset].append((self.root / file_path).literal_path)
-        return {
-            feed: self.root.spark.read.csv(paths[feed.name], feed.schema, **self._options)
-            for feed in FEEDS
-            if feed.name in paths
-        }
+        for dataset, names, file_path in files.select("dataset", header, "file_path").collect():
+            paths[dataset][tuple(names)].append((self.root / file_path).literal_path)
+        delivered = [feed for feed in self.feeds if feed.name in paths]
+        return {feed: self._read(feed, paths[feed.name]) for feed in delivered}
 
     def stream(self, feed: Feed) -> DataFrame:
-        """The rows of the feed's deliveries as they land, for a job that keeps no ledger."""
+        """The feed's rows as they land, bound by position, each with its `source_file`."""
         deliveries = f"{(self.root / feed.name).literal_path}/[!_.]*.[cC][sS][vV]"
-        reader = self.root.spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-        return reader.csv(deliveries, feed.schema, **self._options)
-
-
-class TableLanding:
+        reader = self.root.spark.readStream.options(maxFileAge=ANY_FILE_AGE, header=True)
+        rows = reader.csv(deliveries, feed.schema, enforceSchema=not self.check_headers)
+        return rows.withColumn(SOURCE_FILE, self._delivery_path(F.col("_metadata.file_path")))
+
+    def _files(self) -> DataFrame:
+        def of_feed(feed: Feed) -> DataFrame:
+            entries = (self.root / feed.name).entries().where(F.col("name").rlike(r"(?i)\.csv\z"))
+            path = F.concat(F.lit(f"{feed.name}/"), "name")
+            return entries.select(path.alias("file_path"), F.lit(feed.name).alias("dataset"))
+
+        return union_all(map(of_feed, self.feeds))
+
+    def _with_headers(self, files: DataFrame) -> DataFrame:
+        """A delivery whose parts have different headers has none."""
+        files = materialize(files, "new-files")
+        names = files.where(~_is_hidden()).select("file_path").collect()
+        lines = self.root.spark.read.text([(self.root / name).literal_path for (name,) in names])
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        first_lines = (
+            lines.select("value", "_metadata.file_path", place.alias("place"))
+            .where(csv.has_text(F.col("value")))
+            .groupBy("file_path")
+            .agg(csv.header_names(F.min_by("value", "place")).alias("header"))
+        )
+        common = F.when(F.min("header") == F.max("header"), F.min("header")).alias("header")
+        delivery = self._delivery_path(F.col("file_path")).alias("file_path")
+        return files.join(first_lines.groupBy(delivery).agg(common), "file_path", "left")
+
+    def _read(self, feed: Feed, paths_by_header: dict[tuple, list[str]]) -> DataFrame:
+        """One scan for each distinct header, or a single one by position."""
+        columns = self._columns(feed, (name for header in paths_by_header for name in header))
+        source = self._source(self._delivery_path(F.col("_metadata.file_path")))
+
+        def scan(header: tuple, paths: list[str]) -> DataFrame:
+            reader = self.root.spark.read.option("header", True)
+            if not header:
+                rows = reader.csv(paths, feed.schema, enforceSchema=not self.check_headers)
+                return rows.select("*", *source)
+            rows = reader.csv(paths, ", ".join(f"_{place} string" for place in range(len(header))))
+            fields = {name: F.col(f"_{header.index(name)}") for name in columns if name in header}
+            return rows.select(*(field.alias(name) for name, field in fields.items()), *source)
+
+        return union_all(scan(*each) for each in sorted(paths_by_header.items()))
+
+    def _delivery_path(self, uri: Column) -> Column:
+        """The path, below the root, of the delivery that a file is or is part of."""
+        folders = "|".join(feed.name for feed in self.feeds)
+        path = F.regexp_extract(uri, rf".*/((?:{folders})/[^/]*\.(?i:csv))(?:/|\z)", 1)
+        return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+@dataclass(frozen=True, eq=False)
+class TableLanding(Landing):
     """A table with one row per file: `file_path` below the landing root, and `content`.
 
     This suits very many small files, since finding and parsing them is all done by Spark tasks.
     """
 
-    def __init__(self, landing_files: DataFrame):
-        self.csv_files = feed_files(landing_files)
-
-    def files(self, required: Collection[Feed] = FEEDS) -> DataFrame:
-        _require(required, _datasets(self.csv_files))
-        return self.csv_files.select("file_path", "dataset")
+    landing_files: DataFrame
 
     def read(self, files: DataFrame) -> dict[Feed, DataFrame]:
-        datasets = _datasets(files)
-        chosen = self.csv_files.join(files, "file_path", "left_semi")
-        return {feed: feed_rows(chosen, feed) for feed in FEEDS if feed.name in datasets}
+        """The files of all feeds are parsed in one pass, and their fields are stored."""
+        by_name = self.binding != Binding.POSITION
+        chosen, header = self._contents(files), ["header"] if by_name else []
+        lines = csv_text.data_lines(csv_text.with_headers(chosen) if by_name else chosen, *header)
+        lines = materialize(lines.drop("line", "line_no"), "landed-lines")
+
+        def rows(feed: Feed) -> DataFrame:
+            field = csv_text.field_named if by_name else partial(csv_text.field_at, feed)
+            columns = self._columns(feed, self._header_names(files, feed))
+            fields = [field(name).alias(name) for name in columns]
+            return _of_feed(lines, feed).select(*fields, *self._source(F.col("file_path")))
+
+        datasets = {dataset for (dataset,) in files.select("dataset").distinct().collect()}
+        return {feed: rows(feed) for feed in self.feeds if feed.name in datasets}
+
+    def _files(self) -> DataFrame:
+        return feed_files(self.landing_files, self.feeds).select("file_path", "dataset")
+
+    def _with_headers(self, files: DataFrame) -> DataFrame:
+        contents = self._contents(materialize(files, "new-files"))
+        return csv_text.with_headers(contents).select("file_path", "dataset", "header")
+
+    def _contents(self, files: DataFrame) -> DataFrame:
+        """Where the paths are stored and few, Spark broadcasts them and shuffles no content."""
+        contents = feed_files(self.landing_files, self.feeds)
+        return contents.join(files.select("file_path"), "file_path", "left_semi")
+
+    def _header_names(self, files: DataFrame, feed: Feed) -> list[str]:
+        if self.binding != Binding.ALL_NAMED:
+            return []
+        names = _of_feed(files, feed).select(F.explode("header")).distinct()
+        # Enough of them to tell that there are too many, also after the reserved names are gone.
+        return [name for (name,) in names.limit(MAX_COLUMNS + 3).collect()]
 
 
-def _datasets(files: DataFrame) -> set[str]:
-    """The names of the feeds that have any of the files: three at most."""
-    return {row.dataset for row in files.select("dataset").distinct().collect()}
+def _of_feed(files: DataFrame, feed: Feed) -> DataFrame:
+    return files.where(F.col("dataset") == feed.name)
 
 
-def _require(feeds: Collection[Feed], present: Collection[str]) -> None:
-    missing = [feed.name for feed in feeds if feed.name not in present]
-    if missing:
-        raise MissingFeedError(missing)
+def _is_hidden() -> Column:
+    return F.col("file_path").rlike("/[_.]")

@@ -10,9 +10,10 @@ from shopstrata.operators.files import unrecorded
 from shopstrata.sources.tables import Table
 
 LEDGER_SCHEMA = "file_path string, dataset string, processed_at timestamp"
-# One row for each time a run found a file unrecorded.
+# One row for each time a run found a file unrecorded. A file with a problem wasn't read.
 INGESTION_LOG_SCHEMA = (
-    "run_id int, found_at timestamp, file_path string, dataset string, already_merged boolean"
+    "run_id int, found_at timestamp, file_path string, dataset string, already_merged boolean, "
+    "header array<string>, problem string"
 )
 
 

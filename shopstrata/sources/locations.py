@@ -5,7 +5,8 @@ import uuid
 from contextlib import closing
 from copy import copy
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -20,6 +21,7 @@ class Location:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
         self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
+        self._new_text = getattr(spark._jvm, "scala.collection.mutable.StringBuilder")
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -48,14 +50,25 @@ class Location:
             raise OSError(f"Could not create {self.path}")
 
     def names(self) -> list[str]:
-        """The sorted names of the folder's own entries, none if it doesn't exist."""
-        folder = self._hadoop_path
-        if not self._file_system.exists(folder):
-            return []
-        paths = self._paths_of(self._file_system.listStatus(folder))
-        # One joined string crosses from the JVM, instead of several calls for every entry.
-        joined = self._as_sequence(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+        """The sorted names of a small folder's own entries, none if it doesn't exist."""
+        paths = self._listing().toString().split("\0")
+        return sorted(path.rpartition("/")[2] for path in paths if path)
+
+    def entries(self) -> DataFrame:
+        """The `name` of each of the folder's own entries. However many, they stay in the JVM.
+
+        Spark's file sources would leave out empty files and names that start with `_` or `.`.
+        """
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "java.util.regex.Pattern").compile("\0").splitAsStream(self._listing())
+        as_text = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+        dataset = self.spark._jsparkSession.createDataset(paths.toList(), as_text)
+        rows = DataFrame(dataset.toDF(), self.spark).where("value <> ''")
+        return rows.select(F.substring_index("value", "/", -1).alias("name"))
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder. An existing target is never replaced."""
@@ -84,6 +97,14 @@ class Location:
     def _hadoop_path(self):
         return self._new_path(self.path)
 
+    def _listing(self):
+        """The entries' paths, joined in the JVM, which spares several calls for every entry."""
+        folder, joined = self._hadoop_path, self._new_text()
+        if self._file_system.exists(folder):
+            paths = self._paths_of(self._file_system.listStatus(folder))
+            self._as_sequence(paths).addString(joined, "\0")
+        return joined
+
     def _on_same_file_system(self, path: str) -> "Location":
         other = copy(self)
         other.path = path

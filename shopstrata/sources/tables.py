@@ -7,17 +7,19 @@ keeps showing its own version. Nothing is ever deleted. One job writes a table a
 """
 
 import json
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import lru_cache
+from pathlib import PurePosixPath
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopstrata.functions.dates import month_of
+from shopstrata.operators.relational import quoted
 from shopstrata.sources.locations import Location
 
 MANIFEST = "manifest.json"
@@ -32,12 +34,16 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its Parquet folders, and notes that were published with them."""
+    """One state of a table: its Parquet folders, and notes that were published with them.
+
+    `attached` folders hold none of the table's rows, but must last as long as it does.
+    """
 
     name: str
     columns: dict[str, Any]
     folders: list[str]
     notes: dict[str, Any] = field(default_factory=dict)
+    attached: list[str] = field(default_factory=list)
 
     @property
     def schema(self) -> StructType:
@@ -45,10 +51,14 @@ class Version:
 
 
 class Table:
-    """A stored table that can be read, overwritten and appended to."""
+    """A stored table that can be read, overwritten and appended to.
+
+    If it has a `view`, the catalog shows each newly published version under that name.
+    """
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, view: str | None = None):
         self.location = location
+        self.view = view
         self.spark = location.spark
         self.name = location.path.rpartition("/")[2]
         # A published version never changes, so its manifest and its list of files are read once.
@@ -102,31 +112,38 @@ class Table:
         return Version(name, rows.schema.jsonValue(), [folder], notes)
 
     def publish(self, version: Version) -> None:
-        """Switch readers to the version. Notes that it doesn't set keep their values."""
-        previous = self.current()
-        notes = {**(previous.notes if previous else {}), **version.notes}
-        manifest = json.dumps({**asdict(version), "notes": notes})
+        """Switch readers to the version. It inherits attached folders, and notes it doesn't set."""
+        previous = self.current() or Version("", {}, [])
+        inherited = {
+            "notes": previous.notes | version.notes,
+            "attached": previous.attached + version.attached,
+        }
+        manifest = json.dumps(asdict(version) | inherited)
         (self.location / version.name / MANIFEST).write_text(manifest)
+        if self.view:
+            self.register_view(self.view)
 
     def register_view(self, view: str) -> None:
         """Create or repoint a catalog view, so that SQL readers see the current version."""
-        version = self._require_current()
-        fields = version.schema.fields
-        columns = ", ".join(f"`{each.name}`" for each in fields)
-        nulls = ", ".join(f"NULL::{each.dataType.simpleString()} `{each.name}`" for each in fields)
-        paths = [(self.location / folder).absolute().literal_path for folder in version.folders]
-        scans = [f"SELECT {columns} FROM parquet.`{path.replace('`', '``')}`" for path in paths]
-        query = " UNION ALL ".join(scans) or f"SELECT {nulls} LIMIT 0"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._as_sql(self._require_current())}")
 
     def superseded(self) -> list[str]:
-        """The paths of older versions that the current one doesn't use, for a retention job."""
+        """The paths in older versions that the current one doesn't use, for a retention job."""
         version = self.current()
         if version is None:
             return []
-        used = {folder.partition("/")[0] for folder in version.folders}
+        used = {*version.folders, *version.attached}
+        above_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
+
+        def unused(path: str) -> Iterator[str]:
+            if path in above_used:
+                for name in (self.location / path).names():
+                    yield from unused(f"{path}/{name}")
+            elif path not in used:
+                yield (self.location / path).path
+
         older = [name for name in self._version_names() if name < version.name]
-        return [(self.location / name).path for name in older if name not in used]
+        return [path for name in older for path in unused(name)]
 
     def _require_current(self) -> Version:
         version = self.current()
@@ -140,6 +157,22 @@ class Table:
     def _open(self, version: Version) -> DataFrame:
         return self._scan(version.schema, version.folders)
 
+    def _as_sql(self, version: Version) -> str:
+        return self._scan_as_sql(version.schema, version.folders)
+
+    def _scan_as_sql(self, schema: StructType, folders: Sequence[str]) -> str:
+        """Folders may lack columns that came later, which are then null, as in `_scan`."""
+        root = self.location.absolute().literal_path
+        files = f"parquet.{quoted(root + '/{' + ','.join(folders) + '}')} WITH (mergeSchema true)"
+        source = files if folders else "range(0)"
+        stored = self.spark.sql(f"SELECT * FROM {source}").columns if folders else []
+
+        def column(name: str, kind: str) -> str:
+            return quoted(name) if name in stored else f"NULL::{kind} AS {quoted(name)}"
+
+        columns = ", ".join(column(each.name, each.dataType.simpleString()) for each in schema)
+        return f"SELECT {columns} FROM {source}"
+
     def _version_names(self) -> list[str]:
         return [name for name in self.location.names() if name[0] == "v" and name[1:].isdecimal()]
 
@@ -164,50 +197,69 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per non-null key, where a change writes only the keys it touches.
+    """A table with a non-null key, where a change writes only the rows of the keys it touches.
 
     The first folder holds all rows and each later one a set of changes, which reading applies.
     After `MAX_CHANGE_SETS` of them, the table is rewritten as one folder again.
     """
 
-    def __init__(self, location: Location, key: Sequence[str]):
-        super().__init__(location)
+    def __init__(self, location: Location, key: Sequence[str], view: str | None = None):
+        super().__init__(location, view)
         self.key = list(key)
 
-    def _open(self, version: Version) -> DataFrame:
-        rows = self._scan(version.schema, version.folders[:1])
-        if len(version.folders) <= 1:
-            return rows
-        schema = version.schema.add("_change_set", "integer").add("_present", "boolean")
-        changes = self._scan(schema, version.folders[1:])
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_change_set"))
-        latest = changes.withColumn("_age", F.row_number().over(newest_first))
-        changed = latest.where((F.col("_age") == 1) & F.col("_present")).select(*rows.columns)
-        return changed.unionByName(rows.join(changes, self.key, "left_anti"))
-
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, **notes: Any) -> None:
-        """Insert or replace the rows by key.
+        """Make these the only rows of their keys.
 
         `replacing` lists, once each, all keys that were recomputed. Those without a row in `rows`
         are deleted.
         """
+        self.publish(self.prepare_upsert(rows, replacing, **notes))
+
+    def prepare_upsert(self, rows: DataFrame, replacing: DataFrame | None, **notes: Any) -> Version:
+        """Write an `upsert` that no reader sees until it is published."""
         version = self.current()
         if version is None or not version.folders:
-            self.publish(self.prepare(rows, **notes))
-            return
+            return self.prepare(rows, **notes)
         if len(version.folders) > MAX_CHANGE_SETS:
             version = self.prepare(self.read())
         changes = rows.withColumn("_present", F.lit(True))
         if replacing is not None:
-            changes = replacing.join(changes, self.key, "left")
+            deleted = replacing.join(rows.select(*self.key).distinct(), self.key, "left_anti")
+            changes = changes.unionByName(deleted, allowMissingColumns=True)
         added = self.prepare(changes.withColumn("_change_set", F.lit(len(version.folders))))
-        self.publish(Version(added.name, version.columns, version.folders + added.folders, notes))
+        return Version(added.name, rows.schema.jsonValue(), version.folders + added.folders, notes)
 
-    def register_view(self, view: str) -> None:
-        """Apply any sets of changes first, since the view reads plain Parquet."""
-        if len(self._require_current().folders) > 1:
-            self.overwrite(self.read())
-        super().register_view(view)
+    def _open(self, version: Version) -> DataFrame:
+        rows = self._scan(version.schema, version.folders[:1])
+        if len(version.folders) <= 1:
+            return rows
+        changes = self._scan(_change_schema(version), version.folders[1:])
+        return self.spark.sql(self._applied("{rows}", "{changes}"), rows=rows, changes=changes)
+
+    def _as_sql(self, version: Version) -> str:
+        rows = self._scan_as_sql(version.schema, version.folders[:1])
+        if len(version.folders) <= 1:
+            return rows
+        changes = self._scan_as_sql(_change_schema(version), version.folders[1:])
+        return self._applied(f"({rows})", f"({changes})")
+
+    def _applied(self, rows: str, changes: str) -> str:
+        """Each changed key's rows in its latest set of changes, and the rows of all other keys."""
+        key = ", ".join(map(quoted, self.key))
+        latest = f"(SELECT {key}, max(_change_set) AS _change_set FROM {changes} GROUP BY {key})"
+        same_key = " AND ".join(f"own.{name} = latest.{name}" for name in map(quoted, self.key))
+        return f"""
+            SELECT * EXCEPT (_change_set, _present)
+            FROM {changes} own LEFT SEMI JOIN {latest} latest
+                ON {same_key} AND own._change_set = latest._change_set
+            WHERE _present
+            UNION ALL
+            SELECT * FROM {rows} own LEFT ANTI JOIN {latest} latest ON {same_key}
+        """
+
+
+def _change_schema(version: Version) -> StructType:
+    return version.schema.add("_change_set", "integer").add("_present", "boolean")
 
 
 class MonthlyTable(Table):

@@ -1,16 +1,20 @@
 """Ingest raw rows as they arrive, with a checkpoint in place of the ledger."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shopstrata.feeds import SOURCE_FILE
 from shopstrata.operators.csv_text import all_feed_rows
 from shopstrata.operators.files import feed_files
-from shopstrata.operators.merge import merge_in_order, replay
 from shopstrata.plans.bronze import BronzeTable
 from shopstrata.sources.landing import FolderLanding
 from shopstrata.sources.locations import Location
-from shopstrata.streaming.sinks import appending, in_batches
+from shopstrata.streaming.sinks import appending
+
+log = logging.getLogger(__name__)
 
 
 def ingest_files(files: DataFrame, folder: Location, checkpoint: Location) -> DataStreamWriter:
@@ -19,7 +23,10 @@ def ingest_files(files: DataFrame, folder: Location, checkpoint: Location) -> Da
 
 
 def merge_landed_files(landing: FolderLanding, table: BronzeTable) -> DataStreamWriter:
-    """Merge a feed's CSV files as they land. Those of one micro-batch form one delivery.
+    """Merge a feed's CSV files as they land, each as a delivery of its own.
+
+    Files that wait together take effect in order of name. So if names follow the order of arrival,
+    the table doesn't depend on how far the stream falls behind.
 
     The table publishes each micro-batch's number together with its rows, so one that a restart
     repeats is skipped. Numbers only mean something within one checkpoint, which is therefore kept
@@ -29,7 +36,8 @@ def merge_landed_files(landing: FolderLanding, table: BronzeTable) -> DataStream
 
     def merge_once(batch: DataFrame, number: int) -> None:
         if number > table.note("micro_batch", -1):
-            table.load(batch, tracked_by="checkpoint", micro_batch=number)
+            notes = {"tracked_by": "checkpoint", "micro_batch": number}
+            table.load_in_turn(batch, F.col(SOURCE_FILE), run_id=number, **notes)
 
     writer = landing.stream(table.feed).writeStream.foreachBatch(merge_once)
     return writer.option("checkpointLocation", (table.location / "checkpoint").path)
@@ -37,25 +45,32 @@ def merge_landed_files(landing: FolderLanding, table: BronzeTable) -> DataStream
 
 def merge_deliveries(rows: DataFrame, table: BronzeTable, checkpoint: Location) -> DataStreamWriter:
     """Merge an inbox's stream of whole deliveries into Bronze, each once and oldest first."""
-    return in_batches(rows, lambda batch: merge_unseen_deliveries(batch, table), checkpoint)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint.path)
+    return writer.foreachBatch(lambda batch, number: merge_unseen_deliveries(batch, table, number))
 
 
-def merge_unseen_deliveries(batch: DataFrame, table: BronzeTable) -> None:
+def merge_unseen_deliveries(batch: DataFrame, table: BronzeTable, run_id: int) -> None:
     """Merge those deliveries of a micro-batch that the table doesn't hold yet.
 
-    The table publishes its deliveries' dates together with their rows. So neither a micro-batch
-    that a restart repeats nor a second handover of a delivery has any effect.
+    The table publishes a fingerprint of each delivery together with its rows. So neither a
+    micro-batch that a restart repeats nor a second handover of the same rows has any effect. Other
+    rows under a date that is already merged can't take their turn any more, and are set aside.
     """
-    merged = table.note("batch_dates", [])
+    seen = {day: list(prints) for day, prints in table.note("fingerprints", {}).items()}
     day = F.col("batch_date").cast("string")
-    arrivals = batch.where(~day.isin(merged)).groupBy(day).agg(F.min("handover"))
-    first_handovers = dict(arrivals.collect())
-    if table.exists() and not first_handovers:
-        return
-    wanted = [f"{batch_date} {handover}" for batch_date, handover in first_handovers.items()]
-    unseen = batch.where(F.concat_ws(" ", day, "handover").isin(wanted))
-    if table.exists():
-        rows = merge_in_order(table.read(), unseen, table.feed)
-    else:
-        rows = replay(unseen, table.feed).select(*table.feed.columns)
-    table.overwrite(rows, batch_dates=sorted([*merged, *first_handovers]), last_load={})
+    arrival = F.concat_ws(" ", day, "handover")
+    row_hash = F.xxhash64(F.to_json(F.array(*table.feed.columns))).cast("decimal(28, 0)")
+    fingerprint = F.concat_ws(" rows, ", F.count("*"), F.sum(row_hash))
+    due, differing = [], []
+    for date, _, label, digest in sorted(
+        batch.groupBy(day, "handover", arrival).agg(fingerprint).collect()
+    ):
+        if digest not in seen.setdefault(date, []):
+            (differing if seen[date] else due).append(label)
+            seen[date].append(digest)
+    if due or differing or not table.exists():
+        turn = F.when(arrival.isin(due), F.col("batch_date"))
+        unseen = batch.where(arrival.isin(due + differing))
+        table.load_in_turn(unseen, turn, run_id, fingerprints=seen)
+    if differing:
+        log.warning("These dates and handovers differ from what was merged: %s", differing)

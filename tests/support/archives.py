@@ -54,6 +54,9 @@ ODD_FILES = [
     ("customers/.csv", LATE, 'customer_id,name,city\n"",,\nX2\nX2\nX3,a,b,c,'),
     ("orders/twice.csv", LATE, "order_id,order_id,,status\nY1,X1,1/2/25,Delivered\n\n,,,\n"),
     ("orders/recorded.csv", LATE, "order_id,customer_id,order_date,status\nY2,X1,,\n"),
+    ("orders/resent.csv", EARLY, 'any header\r\n\r\n"Y2",X1,"",,surplus'),
+    ("customers/wide.csv", LATE, "City,a.`b`,É,,name,customer_id,NAME\nOslo,1,2,3,Bo,X4,B\nAlta\n"),
+    ("customers/wide (1).csv", LATE, "city,é,name,customer_id,action\nAlta,,\nOslo,1,2\n"),
     ("orders/old/deep.csv", LATE, "order_id\nY3\n"),
     ("Orders/capital.csv", LATE, "order_id\nY4\n"),
     ("orders.csv", LATE, "order_id\nY5\n"),

@@ -9,6 +9,7 @@ from datetime import date
 from shopstrata.feeds import CUSTOMERS, FEEDS, ORDER_ITEMS, ORDERS
 
 STATUSES = ("DELIVERED", "CANCELLED")
+LINKS = "Referential Integrity"
 DATE_SHAPES = (
     r"(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)",
     r"(?P<month>\d\d)/(?P<day>\d\d)/(?P<year>\d{4})",
@@ -95,30 +96,40 @@ RULES = {
 }
 
 
+def valid(bronze, feed):
+    """The valid rows, cleaned. Fields beyond the feed's are carried along."""
+    rules = RULES[feed]
+    cleaned = ((*(rule(x) for rule, x in zip(rules, row)), *row[len(rules) :]) for row in bronze)
+    return [row for row in cleaned if None not in row]
+
+
 def silver(bronze, feed):
-    cleaned = (tuple(rule(row[at]) for at, rule in enumerate(RULES[feed])) for row in bronze)
-    valid = [row for row in cleaned if None not in row]
-    return valid if feed is ORDER_ITEMS else [min(rows) for rows in by_key(valid, feed).values()]
+    rows = valid(bronze, feed)
+    return rows if feed is ORDER_ITEMS else [min(each) for each in by_key(rows, feed).values()]
 
 
-def failed_checks(bronze, cleaned, as_of):
-    """How many checks fail. The five that only guard against faulty cleaning never do."""
-    not_null = {CUSTOMERS: (0, 1, 2), ORDERS: (0, 1, 2), ORDER_ITEMS: (0, 1)}
+def faults(bronze, cleaned, as_of):
+    """The failed records by check. The five that only guard against faulty cleaning have none."""
+    not_null = {CUSTOMERS: 3, ORDERS: 3, ORDER_ITEMS: 2}
     ids = {feed: {row[0] for row in cleaned[feed]} for feed in FEEDS}
-    faults = []
-    for feed, places in not_null.items():
-        faults += [any(row[at] is None for row in bronze[feed]) for at in places]
-    for feed in (CUSTOMERS, ORDERS):
-        faults.append(any(count > 1 for count in Counter(row[0] for row in bronze[feed]).values()))
-    faults += [
-        any(row[3] is not None and not status(row[3]) for row in bronze[ORDERS]),
-        any(quantity(row[2]) is None for row in bronze[ORDER_ITEMS]),
-        any(price(row[3]) is None for row in bronze[ORDER_ITEMS]),
-        any(row[2] > as_of for row in cleaned[ORDERS]),
-        any(row[1] not in ids[CUSTOMERS] for row in cleaned[ORDERS]),
-        not ids[ORDER_ITEMS] <= ids[ORDERS],
-    ]
-    return sum(faults)
+    found = {}
+    for feed, columns in not_null.items():
+        dataset = f"Bronze {feed.name.replace('_', ' ').title()}"
+        for at, column in enumerate(feed.columns[:columns]):
+            found[dataset, f"NULL {column}"] = sum(row[at] is None for row in bronze[feed])
+        if feed is not ORDER_ITEMS:
+            uses = Counter(row[0] for row in bronze[feed]).values()
+            found[dataset, f"Duplicate {feed.key[0]}"] = sum(count > 1 for count in uses)
+    statuses, items = [row[3] for row in bronze[ORDERS] if row[3] is not None], bronze[ORDER_ITEMS]
+    buyers = {row[1] for row in cleaned[ORDERS]}
+    return found | {
+        ("Bronze Orders", "Invalid status"): sum(not status(text) for text in statuses),
+        ("Bronze Order Items", "Invalid quantity"): sum(quantity(row[2]) is None for row in items),
+        ("Bronze Order Items", "Invalid price"): sum(price(row[3]) is None for row in items),
+        ("Silver Orders", "Future order date"): sum(row[2] > as_of for row in cleaned[ORDERS]),
+        (LINKS, "Orders with unknown customer_id"): len(buyers - ids[CUSTOMERS]),
+        (LINKS, "Items with unknown order_id"): len(ids[ORDER_ITEMS] - ids[ORDERS]),
+    }
 
 
 def gold(cleaned):
@@ -147,7 +158,7 @@ class Job:
         self.bronze = {feed: [] for feed in FEEDS}
         self.silver = {}
         self.ledger_rows = 0
-        self.failed_checks = None
+        self.faults = self.failed_checks = None
         self.gold_orders = self.gold_customers = self.published_on = None
 
     def run(self, files, as_of):
@@ -158,7 +169,8 @@ class Job:
             self.bronze[feed] = merge(self.bronze[feed], as_csv, feed)
             self.silver[feed] = silver(self.bronze[feed], feed)
             self.ledger_rows += len(files[feed])
-        self.failed_checks = failed_checks(self.bronze, self.silver, as_of)
+        self.faults = faults(self.bronze, self.silver, as_of)
+        self.failed_checks = sum(count > 0 for count in self.faults.values())
         if not self.failed_checks:
             self.gold_orders, self.gold_customers = gold(self.silver)
             self.published_on = as_of

@@ -26,6 +26,25 @@ def last_written_keys(table):
     return sorted(key for (key,) in written.collect())
 
 
+def refreshed(spark, folder, stored, delivered):
+    """A warehouse whose Gold was refreshed with the delivered rows, and equals a rebuild."""
+    warehouse = Warehouse(folder)
+    bronze = {feed: warehouse.bronze[feed].load(raw(spark, feed, stored[feed])) for feed in stored}
+    totals = warehouse.order_totals.overwrite(incremental.order_totals(bronze))
+    customers = to_silver(bronze[CUSTOMERS], CUSTOMERS)
+    warehouse.gold_customers.overwrite(summaries.customer_summary(customers, totals))
+
+    changes = {
+        feed: incremental.merged_changes(warehouse.bronze[feed], raw(spark, feed, rows))
+        for feed, rows in delivered.items()
+    }
+    incremental.refresh_gold(warehouse, changes)
+    merged = {feed: brute_force.merge(stored[feed], delivered[feed], feed) for feed in stored}
+    cleaned = {feed: brute_force.silver(rows, feed) for feed, rows in merged.items()}
+    assert_same_rows(warehouse.gold_customers.read(), brute_force.gold(cleaned)[1])
+    return warehouse
+
+
 def test_silver_orders_are_inserted_replaced_and_deleted(spark, folder):
     warehouse = Warehouse(folder)
     bronze, silver = warehouse.bronze[ORDERS], warehouse.silver[ORDERS]
@@ -34,7 +53,8 @@ def test_silver_orders_are_inserted_replaced_and_deleted(spark, folder):
     silver.overwrite(to_silver(bronze.load(raw(spark, ORDERS, stored)), ORDERS))
 
     delivery = [order("spoilt", None), order("twin", None), order("fixed", "C1")]
-    incremental.merge_and_refresh_silver(bronze, silver, raw(spark, ORDERS, delivery))
+    changes = incremental.merged_changes(bronze, raw(spark, ORDERS, delivery))
+    incremental.refresh_silver(bronze, silver, changes)
     expected = [("kept", "C1"), ("twin", "C2"), ("fixed", "C1")]
     assert_same_rows(silver.read().select("order_id", "customer_id"), expected)
     assert last_written_keys(silver) == ["fixed", "spoilt", "twin"]
@@ -52,15 +72,16 @@ def test_gold_customers_follow_moved_orders_changed_lines_and_late_customers(spa
         ORDERS: [order("of loser", "winner")],
         ORDER_ITEMS: [("of repriced", "Mug", "1", "25")],
     }
-    warehouse = Warehouse(folder)
-    bronze = {feed: warehouse.bronze[feed].load(raw(spark, feed, stored[feed])) for feed in stored}
-    customers, totals = to_silver(bronze[CUSTOMERS], CUSTOMERS), incremental.order_totals(bronze)
-    warehouse.gold_customers.overwrite(summaries.customer_summary(customers, totals))
-
-    deliveries = {feed: raw(spark, feed, rows) for feed, rows in delivered.items()}
-    incremental.merge_and_refresh_customers(warehouse, deliveries)
-    merged = {feed: brute_force.merge(stored[feed], delivered[feed], feed) for feed in stored}
-    cleaned = {feed: brute_force.silver(rows, feed) for feed, rows in merged.items()}
-    _, expected = brute_force.gold(cleaned)
-    assert_same_rows(warehouse.gold_customers.read(), expected)
+    warehouse = refreshed(spark, folder, stored, delivered)
     assert last_written_keys(warehouse.gold_customers) == sorted([*names[1:], "late"])
+
+
+def test_a_new_order_of_the_guest_leaves_its_other_orders_alone(spark, folder):
+    stored = {
+        CUSTOMERS: [("guest", "Guest", "Oslo")],
+        ORDERS: [order(f"O{number}", "guest") for number in range(100)],
+        ORDER_ITEMS: [(f"O{number}", "Mug", "1", "10") for number in range(100)],
+    }
+    delivered = {CUSTOMERS: [], ORDERS: [order("new", "guest")], ORDER_ITEMS: []}
+    warehouse = refreshed(spark, folder, stored, delivered)
+    assert last_written_keys(warehouse.order_totals) == ["new"]

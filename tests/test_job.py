@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from shopstrata.cli import main
-from shopstrata.feeds import CUSTOMERS, ORDERS
+from shopstrata.feeds import CUSTOMERS, FEEDS, ORDERS
 from shopstrata.plans.medallion import MedallionJob, UncheckedSilverError, run_job
 from shopstrata.plans.warehouse import Warehouse
 from shopstrata.sources.landing import FolderLanding
@@ -63,7 +63,11 @@ def test_a_failed_gate_saves_its_results_and_leaves_the_published_gold(
 
     assert main(["superseded", "--tables", warehouse.location.path]) == 0
     expirable = capsys.readouterr().out
-    assert "bronze_orders/v00000001" in expirable and "gold_" not in expirable
+    assert "silver_orders/v00000001" in expirable and "gold_" not in expirable
+    assert "bronze_orders/v00000001/delivered" not in expirable
+    audited = warehouse.audit_log.read().where("dataset = 'orders'")
+    expected = [(1, 1, 1, "PASS"), (2, 1, 1, "FAIL")]
+    assert_same_rows(audited.select("run_no", "new_files", "new_rows", "outcome"), expected)
 
 
 def test_a_missing_feed_stops_the_job_before_anything_is_loaded(folder, warehouse):
@@ -82,8 +86,9 @@ def test_a_strict_job_leaves_conflicting_files_unrecorded(command, landing, ware
     assert warehouse.ledger.read().count() == 3
 
 
-def test_streamed_files_feed_the_later_stages_and_are_not_loaded_again(command, warehouse):
+def test_streamed_files_feed_the_later_stages_and_are_not_loaded_again(spark, command, warehouse):
     assert command("stream") == 0
+    assert spark.table("shop.bronze_orders").inputFiles()[0].count(warehouse.location.path)
     assert command("run") == 7
     assert command("run", "--stages", "silver", "data_quality", "gold") == 0
     assert_same_rows(warehouse.gold_customers.read(), FIRST_SUMMARY)
@@ -125,3 +130,85 @@ def test_gold_is_published_whole_and_only_from_checked_silver(spark, folder, lan
     with pytest.raises(UncheckedSilverError):
         job.gold()
     assert [table.current() for table in warehouse.gold] == published
+
+
+def test_a_stop_between_the_two_summaries_is_made_good_by_the_next_run(landing, warehouse):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(warehouse.gold_orders, "publish", fail)
+        MedallionJob(FolderLanding(landing), warehouse, AS_OF).run()
+    assert warehouse.gold_customers.exists() and not warehouse.gold_orders.exists()
+
+    MedallionJob(FolderLanding(landing), Warehouse(warehouse.location), AS_OF).run(["bronze"])
+    assert_same_rows(warehouse.gold_orders.read().select("order_value"), [(21.0,)])
+    outcomes = warehouse.audit_log.read().select("run_no", "outcome").distinct()
+    assert_same_rows(outcomes, [(1, "ERROR"), (2, "UNCHECKED")])
+
+
+def test_files_that_are_not_read_are_reported_until_they_are_put_right(
+    command, landing, warehouse, caplog
+):
+    (landing / "customers/_late.csv").write_text("city,name,customer_id\nMoss,Cy,C3\n")
+    (landing / "customers/narrow.csv").write_text("customer_id,name\nC4,Di\n")
+    assert command("run", "--stages", "bronze", "--bind", "header") == 0
+    assert "customers/_late.csv is not read: HIDDEN_NAME" in caplog.text
+
+    (landing / "customers/_late.csv").move_to(landing / "customers/late.csv")
+    assert command("run", "--stages", "bronze", "--bind", "header") == 0
+    refused = warehouse.ingestion_log.read().where("problem = 'MISSING_COLUMNS'")
+    assert_same_rows(refused.select("run_id"), [(1,), (2,)])
+    expected = [*(row[:3] for row in FIRST_SUMMARY), ("C3", "Cy", "Moss")]
+    assert_same_rows(warehouse.bronze[CUSTOMERS].read(), expected)
+    assert warehouse.ledger.read().count() == 4
+
+
+def test_lines_can_be_merged_by_a_line_id_and_feeds_can_be_added(spark, folder):
+    files = {
+        **FIRST_FILES,
+        "order_items/1.csv": "header\nL1,O1,Mug,1,10.50,red\nL2,O1,Mug,5,10.50,\n",
+        "returns/1.csv": "header\n O1,broken\n,no order\n",
+    }
+    lines = "order_items:line_id,order_id,product,quantity,price,name:line_id"
+    options = ["--landing", (folder / "in").path, "--tables", (folder / "out").path]
+    options += ["--feed", lines, "--feed", "returns:order_id,why:order_id"]
+    for arrivals in (files, {"order_items/2.csv": "header\nL2,O1,Mug,1,10.50, blue\n"}):
+        for path, content in arrivals.items():
+            (folder / "in" / path).write_text(content)
+        assert main(["run", *options]) == 0
+    expected = [("L1", "O1", "Mug", 1, 10.5, "red"), ("L2", "O1", "Mug", 1, 10.5, " blue")]
+    assert_same_rows(spark.table("shop.silver_order_items"), expected)
+    assert_same_rows(spark.table("shop.silver_returns"), [("O1", "broken")])
+    assert_same_rows(spark.table("shop.gold_customer_summary"), FIRST_SUMMARY)
+
+
+def test_a_late_customer_releases_their_order_from_the_quarantine(command, landing, warehouse):
+    (landing / "orders/2.csv").write_text("header\nO2,C3,2025-09-02,Delivered\n")
+    assert command("run", "--quarantine", "--source-files") == 0
+    assert_same_rows(warehouse.quarantine.read().select("order_id", "reason"), [("O2", "ORPHAN")])
+
+    (landing / "customers/2.csv").write_text("header\nC3,Cy,Moss\n")
+    assert command("run", "--quarantine", "--source-files") == 0
+    assert warehouse.quarantine.read().isEmpty()
+    expected = [*FIRST_SUMMARY, ("C3", "Cy", "Moss", 1, 1, 0, 0.0)]
+    assert_same_rows(warehouse.gold_customers.read(), expected)
+
+
+def test_an_incremental_job_equals_a_rebuild_also_after_a_failed_gate(spark, folder, landing):
+    arrivals = [
+        {},
+        {"orders/2.csv": "O2,C9,2025-09-02,Delivered", "order_items/2.csv": "O2,Pot,1,5"},
+        {"orders/3.csv": "O2,C2,2025-09-02,Delivered"},
+        {"orders/4.csv": "O1,C2,2025-09-01,Delivered", "order_items/4.csv": "O2,Tea,1,1\n" * 2},
+    ]
+    refreshed = Warehouse(folder / "refreshed", "refreshed")
+    for files in arrivals:
+        for path, rows in files.items():
+            (landing / path).write_text(f"header\n{rows}")
+        MedallionJob(FolderLanding(landing), refreshed, AS_OF, incremental=True).run_and_report()
+    assert all(len(table.current().folders) == 2 for table in refreshed.gold)
+
+    rebuilt = Warehouse(folder / "rebuilt")
+    for feed in FEEDS:
+        rebuilt.bronze[feed].load(refreshed.bronze[feed].read())
+    MedallionJob(FolderLanding(landing), rebuilt, AS_OF).run(["silver", "data_quality", "gold"])
+    for table in [*rebuilt.silver.values(), *rebuilt.gold]:
+        assert_same_rows(spark.table(f"refreshed.{table.name}"), table.read())

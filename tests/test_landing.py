@@ -10,7 +10,7 @@ from shopstrata.feeds import CUSTOMERS, ORDERS
 from shopstrata.operators import csv_text, files
 from shopstrata.operators.relational import literal_rows
 from shopstrata.sources.csv_export import CsvExport
-from shopstrata.sources.landing import FolderLanding, MissingFeedError, TableLanding
+from shopstrata.sources.landing import Binding, FolderLanding, MissingFeedError, TableLanding
 from shopstrata.sources.ledger import Ledger
 from tests.support.rows import assert_same_rows, dated
 
@@ -32,12 +32,20 @@ def landing_files(spark, contents):
 
 
 @pytest.fixture(params=["folder", "table"])
-def landing(request, spark, folder):
-    if request.param == "table":
-        return TableLanding(landing_files(spark, FILES))
-    for path, content in FILES.items():
-        (folder / path).write_text(content)
-    return FolderLanding(folder)
+def landing_with(request, spark, folder):
+    def build(contents, **options):
+        if request.param == "table":
+            return TableLanding(landing_files(spark, contents), **options)
+        for path, content in contents.items():
+            (folder / path).write_text(content)
+        return FolderLanding(folder, **options)
+
+    return build
+
+
+@pytest.fixture
+def landing(landing_with):
+    return landing_with(FILES)
 
 
 def test_only_csv_files_directly_in_a_feeds_folder_count(landing):
@@ -64,6 +72,38 @@ def test_reading_binds_by_position_and_tolerates_malformed_lines(landing):
     assert_same_rows(rows[CUSTOMERS], expected)
 
 
+@pytest.mark.parametrize("binding", [Binding.HEADER, Binding.ALL_NAMED])
+def test_reading_by_header_follows_each_files_own_order(landing_with, binding):
+    first, second = "customers/a+b [1].csv", "customers/100%.csv"
+    contents = {
+        first: "\ufeff\n City ,x.y,NAME,customer_id,name\r\nOslo,1,Ann,C1,Other\r\nAlta",
+        second: HEADER + "C2,Bo,Moss,surplus\n",
+        "customers/narrow.csv": "customer_id,name\nC3,Cy\n",
+        "customers/empty.csv": "",
+    }
+    landing = landing_with(contents, binding=binding, source_files=True)
+    screened = landing.screen(landing.files(required=()))
+    problems = zip(contents, [None, None, "MISSING_COLUMNS", "NO_HEADER"])
+    assert_same_rows(screened.select("file_path", "problem"), problems)
+
+    rows = landing.read(screened.where("problem IS NULL"))[CUSTOMERS]
+    expected = [("C1", "Ann", "Oslo", first), (None, None, "Alta", first)]
+    expected += [("C2", "Bo", "Moss", second)]
+    assert_same_rows(rows.select(*CUSTOMERS.columns, "source_file"), expected)
+    further = [row.asDict().get("x.y") for row in rows.collect()]
+    assert further.count("1") == (binding == Binding.ALL_NAMED)
+
+
+def test_the_few_new_ones_among_thousands_of_files_are_found(spark, folder, tmp_path):
+    (tmp_path / "customers").mkdir()
+    for number in range(5000):
+        (tmp_path / f"customers/{number}.csv").write_text(f"{HEADER}C{number},Ann,Oslo\n")
+    ledger = spark.range(2, 5000).selectExpr("concat('customers/', id, '.csv') file_path")
+    landing = FolderLanding(folder, feeds=[CUSTOMERS])
+    rows = landing.read(files.unrecorded(landing.files(), ledger))[CUSTOMERS]
+    assert_same_rows(rows.select("customer_id"), [("C0",), ("C1",)])
+
+
 def test_swapped_columns_fail_the_read_if_headers_are_checked(folder):
     landing = FolderLanding(folder, check_headers=True)
     (folder / "customers/1.csv").write_text(HEADER.upper() + "C1,Ann,Oslo\n")

@@ -3,14 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shopstrata.feeds import ORDER_ITEMS, ORDERS
-from shopstrata.operators import checks, merge, summaries
+from shopstrata.models.cancellation import CancellationModel
+from shopstrata.operators import checks, files, findings, history, merge, summaries
 from shopstrata.operators.cleaning import to_silver
 from shopstrata.operators.ranking import top_per_group
+from shopstrata.plans.bronze import BronzeTable
+from shopstrata.plans.ingestion import merge_new_files
+from shopstrata.plans.warehouse import Warehouse
 from shopstrata.queries import landing, profiles
 from shopstrata.queries.inputs import Layers
+from shopstrata.sources.landing import TableLanding
 from shopstrata.sources.scratch import materialize
 from tests.support.sessions import changed_settings
 
@@ -38,6 +44,28 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def executed(plan):
+    def final_plan(rows):
+        rows.toArrow()
+        return plan(rows).partition("Initial Plan")[0]
+
+    return final_plan
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written as Parquet during a test, in order."""
+    frames, parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        frames.append(writer._df)
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
+
+
 @pytest.fixture
 def layers(spark, odd_archive):
     return Layers(spark, odd_archive)
@@ -100,3 +128,54 @@ def test_a_key_that_crowds_both_sides_of_a_merge_is_split_and_not_multiplied(pla
     assert merged.toArrow().num_rows == 30_000
     executed = plan(merged).partition("Initial Plan")[0]
     assert executed.count("Join(skew=true)") == executed.count("Join") == 2
+
+
+@pytest.mark.parametrize("in_turn", [False, True], ids=["one delivery", "in turn"])
+def test_a_stored_merge_splits_a_crowded_key_in_each_of_its_joins(
+    folder, executed, written, crowded_items, in_turn
+):
+    table = BronzeTable(folder / "items", ORDER_ITEMS)
+    table.load(crowded_items)
+    if in_turn:
+        table.load_in_turn(crowded_items, F.lit(1))
+    else:
+        table.load(crowded_items)
+    *_, actions, updated = written
+    assert executed(actions).count("Join(skew=true)") == 2
+    assert executed(updated).count("Join(skew=true)") == 1
+    assert table.last_load().conflict_rows == 10_000
+
+
+def test_the_orders_of_a_guest_account_meet_its_records_in_several_tasks(spark, executed):
+    orders = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "string(id) order_id",
+        "if(id % 3 = 0, '0', string(id)) customer_id",
+        "date_from_unix_date(int(id)) order_date",
+        "double(id) order_value",
+        "'DELIVERED' status",
+    )
+    customers = spark.range(30_000).selectExpr(
+        "string(id) customer_id", "'Ann' name", "string(id % 9) city", "current_date batch_date"
+    )
+    dated = history.with_customer_of_the_day(orders, history.customer_versions(customers))
+    assert "Join(skew=true)" in executed(dated)
+    assert "Join(skew=true)" in executed(CancellationModel.fit(orders, customers).score(orders))
+
+
+def test_the_lines_of_a_best_seller_meet_its_median_in_several_tasks(executed, crowded_items):
+    items = to_silver(crowded_items.withColumn("product", F.col("order_id")), ORDER_ITEMS)
+    assert "Join(skew=true)" in executed(findings.price_outliers(items))
+
+
+def test_with_a_large_ledger_and_few_new_files_no_content_is_shuffled(spark, executed):
+    paths = spark.range(20_000).selectExpr("concat('orders/', md5(string(id)), '.csv') file_path")
+    landed = materialize(paths.withColumn("content", F.lit("header")), "landed")
+    ledger = materialize(paths.where("NOT file_path LIKE 'orders/000%'"), "ledger")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        physical = executed(files.new_files(landed, ledger))
+    assert "StringStartsWith" in physical and "Exchange hashpartitioning" not in physical
+
+
+def test_a_run_reads_the_contents_of_the_landing_files_once(folder, layers, plan, written):
+    merge_new_files(TableLanding(layers.archive.landing_files()), Warehouse(folder))
+    assert sum(plan(rows).count("content:string") for rows in written) == 1

@@ -53,6 +53,26 @@ def test_landed_files_are_merged_once_however_old_they_are(spark, folder):
     assert_same_rows(table.read(), [("C1", "Ann", "Alta"), (None, "No Id", "Oslo")])
 
 
+@pytest.mark.parametrize("runs_after", [(1, 2, 3), (3,)], ids=["one by one", "all at once"])
+def test_the_table_does_not_depend_on_how_many_files_wait(spark, folder, runs_after):
+    landing, table = FolderLanding(folder / "landing"), BronzeTable(folder / "bronze", CUSTOMERS)
+    for number, city in enumerate(("Oslo", "Moss", "Alta"), start=1):
+        (landing.root / f"customers/{number}.csv").write_text(f"header\nC1,Ann,{city}\n")
+        if number in runs_after:
+            run_until_caught_up(spark, bronze.merge_landed_files(landing, table))
+    assert_same_rows(table.read(), [("C1", "Ann", "Alta")])
+
+
+def test_other_rows_under_a_date_that_is_merged_are_set_aside_once(spark, folder):
+    first, second = (dated(spark, CUSTOMERS, [(key, "Ann", "Oslo", MARCH)]) for key in ("C1", "C2"))
+    inbox, table = Inbox(folder / "inbox", first.schema), BronzeTable(folder / "bronze", CUSTOMERS)
+    inbox.hand_over(first)
+    inbox.hand_over(second)
+    run_with_a_crash(bronze.merge_deliveries(inbox.stream(), table, folder / "checkpoint"), table)
+    assert_same_rows(table.read(), [("C1", "Ann", "Oslo")])
+    assert_same_rows(table.conflicts(), [("C2", "Ann", "Oslo", 0)])
+
+
 def test_a_restart_without_new_files_adds_no_rows(spark, folder):
     contents = [("orders/1.csv", "header\nO1\nO1\n,C1\n"), ("orders/1.done", "header\nO2\n")]
     files = literal_rows(spark, contents, "file_path string, content string")
