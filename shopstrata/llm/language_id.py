@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm.tasks import per_partition, per_row, rows_of, valid_text
@@ -155,27 +155,22 @@ def _log_odds(counts: np.ndarray, codewords: np.ndarray) -> np.ndarray:
     shares = counts / counts.sum(axis=1, keepdims=True)
     background = shares.mean(axis=0) + 1 / counts.shape[1]
     shares = (1 - SMOOTHING) * shares + SMOOTHING * background / 2
-    positive, negative = (shares.T @ (side / side.sum(axis=0)) for side in _sides(codewords))
+    sides = codewords > 0, codewords < 0
+    positive, negative = (shares.T @ (side / side.sum(axis=0)) for side in sides)
     return np.log(positive / negative).astype(np.float32)
 
 
-def _sides(codewords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return codewords > 0, codewords < 0
-
-
 def _positive_shares(examples: DataFrame, languages: list[str], log_odds: np.ndarray) -> np.ndarray:
     """Per language and bit, the share of its documents for which the classifier says +1."""
-    said = F.posexplode(_margins_column(examples.sparkSession, log_odds)).alias("bit", "margin")
+    of_text = per_row(examples.sparkSession, partial(margins, log_odds=log_odds), "array<double>")
+    said = F.posexplode(of_text(valid_text())).alias("bit", "margin")
     share = (F.count_if(F.col("margin") > 0) + 1) / (F.count("*") + 2)
     shares = np.zeros((len(languages), log_odds.shape[1]))
-    for lang, bit, value in examples.select("lang", said).groupBy("lang", "bit").agg(share).collect():
+    per_bit = examples.select("lang", said).groupBy("lang", "bit").agg(share)
+    for lang, bit, value in per_bit.collect():
         shares[languages.index(lang), bit] = value
     return shares
 
 
-def _margins_column(spark: SparkSession, log_odds: np.ndarray) -> Column:
-    return per_row(spark, partial(margins, log_odds=log_odds), "array<double>")(valid_text())
-
-
 def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

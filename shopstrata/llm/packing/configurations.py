@@ -1,7 +1,7 @@
 """How often to use each way of filling a sequence, when there are few distinct sizes.
 
 This is the configuration linear programme, solved by column generation (Gilmore and Gomory, 1961):
-a simplex basis gives each size a price, and a knapsack finds the fillings worth more than they cost.
+a simplex basis prices each size, and a knapsack finds the fillings worth more than they cost.
 """
 
 import numpy as np

@@ -1,14 +1,16 @@
-"""Giving every piece its place under one plan for the whole corpus, and joining up the sequences."""
+"""Giving every piece its place under one plan for the whole corpus, and joining the sequences."""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm.arrays import bounds_of
 from shopstrata.llm.packing.pieces import document_pieces
 from shopstrata.llm.packing.plan import GROUPS, Placement, plan_packing
-from shopstrata.llm.tasks import ship_library, staged
+from shopstrata.llm.tasks import per_batch, staged
 from shopstrata.operators.ranking import with_positions
 
 
@@ -37,14 +39,13 @@ def place_pieces(
     over ranges of even size, so the many full pieces don't meet in one task.
     """
     spark = pieces.sparkSession
-    ship_library(spark)
     with staged(spark, "pieces") as workspace:
         # The serial number parts equal rows. It is stored, so a retried task can't change it.
         stored = workspace.store(pieces.withColumn("_serial", F.monotonically_increasing_id()))
         plan = plan_packing(dict(stored.groupBy("length").count().collect()), capacity, groups)
         numbered = with_positions(stored, F.struct("length", *order, "_serial"))
-    place = _place_of(F.col("rows_before"), plan).alias("_place")
-    return numbered.select(*pieces.columns, place).select(*pieces.columns, "_place.*")
+    place = per_batch(spark, _places_by_number(plan), "sequence_id long, offset long")
+    return numbered.withColumn("_place", place("rows_before")).select(*pieces.columns, "_place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -63,8 +64,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _place_of(number: Column, plan: list[Placement]) -> Column:
-    """The place of the piece with this number, when pieces and places are both ordered by length."""
+def _places_by_number(plan: list[Placement]) -> Callable[[pa.Array], pa.Array]:
+    """A function from pieces' numbers to their places. Both are ordered by length."""
     table = np.array(sorted(plan), np.int64).reshape(-1, len(Placement._fields))
     length, first_sequence, sequences, copies, offset = table.T
     first_number = bounds_of(sequences * copies)
@@ -76,4 +77,4 @@ def _place_of(number: Column, plan: list[Placement]) -> Column:
         columns = [first_sequence[row] + sequence, offset[row] + copy * length[row]]
         return pa.StructArray.from_arrays(columns, ["sequence_id", "offset"])
 
-    return F.arrow_udf(places, "sequence_id long, offset long")(number)
+    return places

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopstrata.llm.quality.isolation import IsolationForest
 from shopstrata.llm.quality.labels import labelled
 from shopstrata.llm.quality.statistics import counts_column, document_counts, shares
+from shopstrata.llm.tasks import per_batch
 from shopstrata.sources.scratch import Workspace, materialize
 
 # Thresholds are tried at so many even steps from 0 to 1.
@@ -63,12 +64,12 @@ class QualityRules:
             settings.depth,
             settings.seed,
         )
-        return cls(settings, forest, _best_threshold(examples, _anomaly(forest, counts)))
+        return cls(settings, forest, _best_threshold(examples, _anomaly(examples, forest)))
 
     def judge(self, counted: DataFrame) -> DataFrame:
         """Add `base_failed`, `anomaly` and `kept` to rows that have the struct `counts`."""
         counts = F.col("counts")
-        anomaly = _anomaly(self.forest, counts) if self.forest else F.lit(0.0)
+        anomaly = _anomaly(counted, self.forest) if self.forest else F.lit(0.0)
         marked = counted.withColumns(
             {"base_failed": self.settings.base_failed(counts), "anomaly": anomaly}
         )
@@ -118,11 +119,11 @@ def rule_statistics(counts: Column) -> Column:
     )
 
 
-def _anomaly(forest: IsolationForest, counts: Column) -> Column:
+def _anomaly(counted: DataFrame, forest: IsolationForest) -> Column:
     def scores(points: pa.Array) -> pa.Array:
         return pa.array(forest.scores(points.flatten().to_numpy().reshape(len(points), -1)))
 
-    return F.arrow_udf(scores, "double")(rule_statistics(counts))
+    return per_batch(counted.sparkSession, scores, "double")(rule_statistics(F.col("counts")))
 
 
 def _best_threshold(examples: DataFrame, anomaly: Column) -> float:

@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopstrata.llm.tasks import per_row, text_bytes
 

@@ -16,7 +16,7 @@ QUERIES_AT_ONCE = 16
 
 @dataclass(frozen=True)
 class Segment:
-    """The index of some rows: their rising ids, and each attribute's excess over its least value."""
+    """The index of some rows: their rising ids, and each attribute's excess over its least."""
 
     ids: np.ndarray
     least: np.ndarray

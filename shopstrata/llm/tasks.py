@@ -40,19 +40,23 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(target.path)
 
 
+def per_batch(spark: SparkSession, work: Callable, result_type: str) -> Callable[..., Column]:
+    """A column function that calls `work`, whose arguments and result are typed as Arrow arrays."""
+    ship_library(spark)
+    # Marked so that the optimizer doesn't copy the call into a filter and make it twice.
+    return F.arrow_udf(work, result_type).asNondeterministic()
+
+
 def per_row(spark: SparkSession, work: Callable, result_type: str) -> Callable[..., Column]:
     """A column function that calls `work` on the values of each row, which travel as Arrow."""
-    ship_library(spark)
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         results = (work(*row) for row in _values(columns))
         parts = [pa.array(part, arrow_type) for part in grouped(results, ROWS_AT_ONCE)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    # Marked so that the optimizer doesn't copy the call into a filter and make it twice.
-    return F.arrow_udf(on_batch, spark_type).asNondeterministic()
+    return per_batch(spark, on_batch, result_type)
 
 
 def per_partition(
@@ -60,14 +64,12 @@ def per_partition(
 ) -> DataFrame:
     """Map each partition's batches by `work`, which yields the columns of `schema` in order."""
     ship_library(rows.sparkSession)
-    as_batch = batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, work(batches)), schema)
+    fields = to_arrow_schema(DataType.fromDDL(schema))
 
+    def as_batch(columns: Iterable[Any]) -> pa.RecordBatch:
+        return pa.record_batch(list(columns), schema=fields)
 
-def batch_maker(schema: str) -> Callable[[Iterable[Any]], pa.RecordBatch]:
-    """A function that turns lists, NumPy arrays or Arrow arrays into a batch of this schema."""
-    fields = to_arrow_schema(DataType.fromDDL(schema))
-    return lambda columns: pa.record_batch(list(columns), schema=fields)
+    return rows.mapInArrow(lambda batches: map(as_batch, work(batches)), schema)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

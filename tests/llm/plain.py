@@ -96,7 +96,7 @@ def mix_targets(sizes, weights, max_rate):
     while open_sources:
         left = sum(sizes.values()) - sum(targets.values())
         per_weight = left / sum(weights[source] for source in open_sources)
-        over = {each for each in open_sources if per_weight * weights[each] > max_rate * sizes[each]}
+        over = {one for one in open_sources if per_weight * weights[one] > max_rate * sizes[one]}
         if not over:
             return targets | {source: per_weight * weights[source] for source in open_sources}
         targets |= {source: max_rate * sizes[source] for source in over}

@@ -44,7 +44,8 @@ def test_targets_are_capped_and_reshared_and_nearly_met(plan):
     assert len(plan) == len(ROWS) and targets["code"] == 3 * sizes["code"]
     taken = Counter()
     for row in plan:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(row.copies - row.rate) < 1 and row.copies <= 3
         taken[row.source] += row.size * row.copies
     assert dict(taken) == pytest.approx(targets, rel=0.08)
@@ -74,7 +75,10 @@ def test_named_weights_and_a_budget_beyond_what_the_sources_allow(spark):
 def test_the_sample_equals_brute_force(spark, sample):
     rows = sample_rows(sample, "documents", "doc_id", "text", "source")
     sizes, targets = expected_targets(rows)
-    expected = [(key, len(plain.words(text)), sizes[of], float(targets[of])) for key, text, of in rows]
+    expected = [
+        (doc_id, len(plain.words(text)), sizes[source], float(targets[source]))
+        for doc_id, text, source in rows
+    ]
     mix = queries.source_mix(spark, sample)
     assert_same_rows(mix.select("doc_id", "size", "source_size", "target"), expected)
 

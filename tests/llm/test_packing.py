@@ -75,7 +75,8 @@ def test_sequences_give_back_the_tokens_of_every_odd_row(spark, name):
     texts = [*ODD_TEXTS, "it's <|endoftext|> é ́x", "a " * 63, "a " * 64]
     texts += [prose(number, 2 * number) for number in range(40)] + [prose("long", 70_000)]
     rows = [*enumerate(texts), (12, texts[12]), (None, "no id")]
-    packed = pack_documents(with_clashing_columns(documents(spark, rows)), tokenizer_file(name), 64, 0)
+    docs = with_clashing_columns(documents(spark, rows))
+    packed = pack_documents(docs, tokenizer_file(name), capacity=64, end_id=0)
     pieces = packed.collect()
     assert_same_rows([[row[c] for c in PIECE] for row in pieces], expected_pieces(rows, name, 64))
 
