@@ -75,7 +75,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the first document among its near copies."""
     groups = near_copy_groups(read_table(spark, sf_dir, "documents"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
