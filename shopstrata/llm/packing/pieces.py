@@ -1,25 +1,14 @@
 """Tokenizing documents, and cutting those that are longer than a sequence."""
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
-from itertools import chain, pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from shopstrata.llm.arrays import bounds_of
-from shopstrata.llm.tasks import grouped, per_partition, rows_of, valid_text
-
-ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_AT_ONCE = 2**18
-WORDS_AT_ONCE = 2**10
-# A worker remembers the ids of so many words, if they have at most so many bytes.
-REMEMBERED_WORDS = 1_000_000
-REMEMBERED_WORD_BYTES = 32
+from shopstrata.llm.packing.encoding import ID_BYTES, packed, text_encoder
+from shopstrata.llm.tasks import ROWS_AT_ONCE, grouped, per_partition, rows_of, valid_text
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -34,72 +23,17 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     The tokenizer's file is read here and travels with the tasks.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text().cast("binary"))
-    cut = partial(_cut_partition, definition=definition, capacity=capacity, end_id=end_id)
-    return per_partition(texts, cut, _PIECE)
-
-
-class Encoder:
-    """Turns texts into packed ids.
-
-    A tokenizer that drops white space encodes each word on its own. Most words have been met
-    before, so remembering their ids spares it nine tenths of the work.
-    """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
-        sample = b" It's  1, 2\n\nor\t3 ...\x0b\x0cof the\r\n"
-        apart = b"".join(map(self._encode_whole, sample.split()))
-        self.by_word = apart == self._encode_whole(sample)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        encode, ending = text_encoder(definition), packed([end_id])
+        for doc_id, text in rows_of(batches):
+            document = encode(text) + ending
+            for piece, start in enumerate(range(0, len(document) // ID_BYTES, capacity)):
+                ids = document[start * ID_BYTES : (start + capacity) * ID_BYTES]
+                yield doc_id, piece, start, len(ids) // ID_BYTES, ids
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text."""
-        if not self.by_word:
-            return [self._encode_whole(text) for text in texts]
-        known = self._remembered
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(known))
-        is_full = len(known) + len(new) > REMEMBERED_WORDS
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            known.update(self._encode_words(new[start : start + WORDS_AT_ONCE]))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if is_full or len(word) > REMEMBERED_WORD_BYTES:
-                del known[word]
-        return encoded
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple]]:
+        return (zip(*rows) for rows in grouped(pieces(batches), ROWS_AT_ONCE))
 
-    def _encode_whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        decoded = [word.decode() for word in words]
-        tokens = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(tokens.ids, ID_TYPE).tobytes()
-        sizes = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(words))
-        bounds = (bounds_of(sizes) * ID_TYPE.itemsize).tolist()
-        return zip(words, (ids[start:end] for start, end in pairwise(bounds)))
-
-
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> Encoder:
-    return Encoder(definition)
-
-
-def _cut_partition(
-    batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int
-) -> Iterator[Iterator[tuple]]:
-    encoder = _worker_encoder(definition)
-    ending, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
-    for rows in grouped(rows_of(batches), TEXT_BYTES_AT_ONCE, lambda row: len(row[1]) + 1):
-        doc_ids, texts = zip(*rows)
-        pieces = []
-        for doc_id, encoded in zip(doc_ids, encoder.encode(texts)):
-            encoded += ending
-            for piece, start in enumerate(range(0, len(encoded) // width, capacity)):
-                ids = encoded[start * width : (start + capacity) * width]
-                pieces.append((doc_id, piece, start, len(ids) // width, ids))
-        yield zip(*pieces)
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text().cast("binary"))
+    return per_partition(texts, in_batches, _PIECE)
