@@ -18,42 +18,62 @@ def best_configurations(
     sizes: np.ndarray, demands: np.ndarray, capacity: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Configurations, as rows of counts per size, and the fractional number of uses of each."""
-    basis = np.diag((capacity // sizes).astype(float))
     # Slightly uneven demands keep the simplex from circling among equally good bases.
     wanted = demands / demands.sum() * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes)))
-    lower_bound = wanted @ sizes / capacity
+    basis = _Basis(capacity // sizes, wanted)
+    lower_bound = _times(wanted, sizes) / capacity
     for _ in range(MAX_SEARCHES):
-        inverse = np.linalg.inv(basis)
-        prices = inverse.sum(axis=1)
+        prices = np.maximum(basis.prices(), 0)
         candidates = _dearest_fillings(sizes, prices, capacity)
-        paid = np.maximum(prices, 0)
-        lower_bound = max(lower_bound, wanted @ paid / (candidates @ paid).max())
-        if wanted @ prices <= lower_bound * (1 + TOLERANCE):
+        lower_bound = max(lower_bound, _times(wanted, prices) / _times(candidates, prices).max())
+        if basis.uses.sum() <= lower_bound * (1 + TOLERANCE) or not basis.improve(candidates):
             break
-        _improve(basis, inverse, wanted, candidates)
-    uses = np.linalg.solve(basis.T, wanted) * demands.sum()
-    return basis.astype(np.int64), np.maximum(uses, 0)
-
-
-def _improve(
-    basis: np.ndarray, inverse: np.ndarray, wanted: np.ndarray, candidates: np.ndarray
-) -> None:
-    """Exchange rows of the basis for candidates for as long as that saves sequences."""
-    uses, gains = wanted @ inverse, candidates @ inverse.sum(axis=1) - 1
-    for _ in range(len(basis)):
-        best = gains.argmax()
-        if gains[best] <= _NOISE:
-            return
-        held = np.flatnonzero(candidates[best])
-        direction = candidates[best, held] @ inverse[held]
+    return basis.configurations, np.maximum(basis.uses, 0) * demands.sum()
+
+
+class _Basis:
+    """As many configurations as there are sizes, and the uses of each that meet the demand."""
+
+    def __init__(self, copies: np.ndarray, wanted: np.ndarray):
+        """Start with sequences that each hold copies of one size."""
+        self.configurations = np.diag(copies)
+        self.uses = wanted / copies
+        self._inverse = np.diag(1 / copies)
+
+    def prices(self) -> np.ndarray:
+        """Per size, a price at which each of the configurations is worth one sequence."""
+        return self._inverse.sum(axis=1)
+
+    def improve(self, candidates: np.ndarray) -> bool:
+        """Take in candidates for as long as that saves sequences, and tell whether any did."""
+        gains = _times(candidates, self.prices()) - 1
+        for exchanges in range(len(gains)):
+            best = gains.argmax()
+            if gains[best] <= _NOISE:
+                return exchanges > 0
+            repriced, changes = self._exchange(candidates[best])
+            gains -= gains[best] * _times(candidates[:, repriced], changes)
+        return True
+
+    def _exchange(self, entering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One simplex step. Returns the sizes whose prices fall, and how far per unit of gain."""
+        held = np.flatnonzero(entering)
+        direction = _times(self._inverse[held].T, entering[held])
         shrinking = np.flatnonzero(direction > 1e-7)
-        leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
-        step, column = uses[leaving] / direction[leaving], inverse[:, leaving] / direction[leaving]
+        leaving = shrinking[(self.uses[shrinking] / direction[shrinking]).argmin()]
+        repriced = np.flatnonzero(np.abs(self._inverse[:, leaving]) > 1e-13)
+        changes = self._inverse[repriced, leaving] / direction[leaving]
+        step = self.uses[leaving] / direction[leaving]
         direction[leaving] -= 1
-        uses -= step * direction
-        inverse -= np.outer(column, direction)
-        gains -= gains[best] * (candidates @ column)
-        basis[leaving] = candidates[best]
+        self.uses -= step * direction
+        self._inverse[repriced] -= np.outer(changes, direction)
+        self.configurations[leaving] = entering
+        return repriced, changes
+
+
+def _times(rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Like `rows @ vector`, whose threads would stall on a busy machine at these small sizes."""
+    return np.einsum("...i,i", rows, vector)
 
 
 def _dearest_fillings(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
