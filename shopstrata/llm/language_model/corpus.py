@@ -7,20 +7,20 @@ size, and a frequent word costs one row per block.
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm.arrays import bounds_of
+from shopstrata.llm.language_model.compression import squeeze, unsqueeze
 from shopstrata.llm.tasks import per_partition, rows_of, text_bytes
 from shopstrata.operators.ranking import with_positions
-from shopstrata.sources.scratch import materialize
+from shopstrata.sources.scratch import Workspace, materialize
 
 # The token that ends each document. As a context it stands for the start of one.
 END, END_ID = b"", 0
@@ -84,12 +84,13 @@ class Vocabulary:
         return cls(table, Unigrams(first_ids, np.append(classes["uses"].to_numpy(), 0)))
 
     def number(self, blocks: DataFrame) -> DataFrame:
-        """Replace the words of stored `word_blocks` by the `ids` of those that are known."""
+        """A stored copy of stored `word_blocks`, with the known words' `ids` in place of words."""
         entries = blocks.select("block", F.posexplode("words").alias("code", "word"))
-        pair = F.shiftleft(F.col("code").cast("long"), ID_BITS) + F.col("id")
-        ids = entries.join(self.table, "word").groupBy("block").agg(F.collect_list(pair).alias("ids"))
+        pairs = F.collect_list(F.shiftleft(F.col("code").cast("long"), ID_BITS) + F.col("id"))
+        known = entries.join(self.table, "word").groupBy("block").agg(pairs.alias("ids"))
         plain = blocks.withColumn("distinct", F.size("uses")).drop("words", "uses")
-        return plain.join(ids, "block", "left")
+        with Workspace("ids") as workspace:
+            return materialize(plain.join(workspace.store(known), "block", "left"), "blocks")
 
 
 class Block(NamedTuple):
@@ -114,7 +115,7 @@ class Block(NamedTuple):
 
 
 def word_blocks(docs: DataFrame, training: Column, block_tokens: int) -> DataFrame:
-    """Whole documents, tokenized, in blocks. Store them before use, to fix their `block` numbers."""
+    """Whole documents, tokenized, in blocks. Store them first, to fix their `block` numbers."""
     flag = F.coalesce(training, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), flag, text_bytes())
     blocks = per_partition(texts, partial(_tokenize, block_tokens=block_tokens), _BLOCK)
@@ -131,39 +132,8 @@ def read_blocks(batches: Iterator[pa.RecordBatch], unigrams: Unigrams) -> Iterat
                 pairs = cells["ids"].values.to_numpy()
                 dictionary[pairs >> ID_BITS] = pairs & 2**ID_BITS - 1
             training = cells["training"].values.to_numpy(zero_copy_only=False)
-            codes = unsqueeze(cells["codes"].as_py())
-            yield Block(cells["block"].as_py(), cells["doc_ids"].values, training, codes, dictionary)
-
-
-def squeeze(numbers: np.ndarray) -> bytes:
-    """Compress non-negative numbers, their first bytes apart from their second ones, and so on."""
-    planes = max((int(numbers.max(initial=0)).bit_length() + 7) // 8, 1)
-    by_byte = np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8)
-    stream = _compressor().compressobj(size=planes * len(by_byte))
-    parts = [bytes([planes])]
-    for plane in range(planes):
-        parts.append(stream.compress(by_byte[:, plane].tobytes()))
-        parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, stream.flush()])
-
-
-def unsqueeze(packed: bytes) -> np.ndarray:
-    """The numbers that `squeeze` was given, in one row."""
-    planes = np.frombuffer(_decompressor().decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    by_byte = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        by_byte[:, place] = plane
-    return by_byte.view("<i8").ravel()
-
-
-@cache
-def _compressor() -> zstandard.ZstdCompressor:
-    return zstandard.ZstdCompressor(level=1)
-
-
-@cache
-def _decompressor() -> zstandard.ZstdDecompressor:
-    return zstandard.ZstdDecompressor()
+            number, codes = cells["block"].as_py(), unsqueeze(cells["codes"].as_py())
+            yield Block(number, cells["doc_ids"].values, training, codes, dictionary)
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[list]:

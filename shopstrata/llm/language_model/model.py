@@ -17,13 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm.arrays import bounds_of, opens_run
+from shopstrata.llm.language_model.compression import (
+    squeeze,
+    squeeze_steps,
+    unsqueeze,
+    unsqueeze_steps,
+)
 from shopstrata.llm.language_model.corpus import (
     Block,
     Unigrams,
     Vocabulary,
     read_blocks,
-    squeeze,
-    unsqueeze,
     word_blocks,
 )
 from shopstrata.llm.language_model.shards import CrowdedPairs, ModelSettings, Sharding, tally
@@ -39,7 +43,7 @@ LOOKUPS_AT_ONCE = 2**18
 CHARGE_UNIT = 2.0**-20
 
 _PARCEL = "shard int, block long, size int, trigrams binary, numbers binary"
-_CHARGES = "block long, places array<int>, charges array<long>"
+_CHARGES = "block long, places binary, charges binary"
 _BASELINE = (
     "block long, place int, doc_id long, trained boolean,"
     " n_tokens long, n_known long, base_score double"
@@ -62,7 +66,8 @@ class TrigramModel:
         with staged(docs.sparkSession, "blocks") as workspace:
             words = workspace.store(word_blocks(docs, training, settings.block_tokens))
             vocabulary = Vocabulary.learn(words)
-            blocks = workspace.keep(workspace.store(vocabulary.number(words), replacing=words))
+            blocks = vocabulary.number(words)
+            workspace.free(words)
             unigrams = vocabulary.unigrams
             sharding = Sharding(settings, unigrams, _crowded_pairs(blocks, unigrams, settings))
             model = cls(vocabulary, sharding, _write_tries(blocks, sharding))
@@ -79,8 +84,7 @@ class TrigramModel:
         """
         with staged(docs.sparkSession, "blocks") as workspace:
             words = word_blocks(docs, F.lit(False), self.sharding.settings.block_tokens)
-            blocks = workspace.store(self.vocabulary.number(workspace.store(words)))
-            return self._score_blocks(workspace.keep(blocks))
+            return self._score_blocks(self.vocabulary.number(workspace.store(words)))
 
     def _score_blocks(self, blocks: DataFrame) -> DataFrame:
         sharding = self.sharding
@@ -161,14 +165,15 @@ def _parcels(
     order = np.argsort(shards, kind="stable")
     parcels = []
     for members in np.split(order, np.flatnonzero(opens_run(shards[order]))[1:]):
-        contents = squeeze(trigrams.take(members, axis=1)), squeeze(numbers[members])
+        contents = squeeze(trigrams.take(members, axis=1)), squeeze_steps(numbers[members])
         parcels.append((int(shards[members[0]]), block.number, len(members), *contents))
     return zip(*parcels)
 
 
 def _unpacked(parcel: tuple) -> np.ndarray:
     """Four rows: the three ids, and the numbers."""
-    return np.concatenate([unsqueeze(packed) for packed in parcel[-2:]]).reshape(4, -1)
+    *_, trigrams, numbers = parcel
+    return np.append(unsqueeze(trigrams), unsqueeze_steps(numbers)).reshape(4, -1)
 
 
 def _gather(parcels: Iterable[tuple], shard_tokens: int) -> np.ndarray:
@@ -195,17 +200,16 @@ def _answer_parcels(
                 places = lookups[3, start:end]
                 firsts = np.flatnonzero(opens_run(places))
                 sums = np.add.reduceat(charges[start:end], firsts)
-                answers.append((block, places[firsts].astype(np.int32), sums))
+                answers.append((block, squeeze_steps(places[firsts]), squeeze_steps(sums)))
             yield zip(*answers)
 
 
 def _add_up_charges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The score of each document of a block, from the answers of all shards."""
-    rows = (row for batch in batches for row in zip(*batch.columns))
-    for block, answers in groupby(rows, lambda row: row[0].as_py()):
+    for block, answers in groupby(rows_of(batches), itemgetter(0)):
         totals = np.zeros(0, np.int64)
         for answer in answers:
-            places, charges = (cell.values.to_numpy() for cell in answer[1:])
+            places, charges = map(unsqueeze_steps, answer[1:])
             totals = np.pad(totals, (0, max(places[-1] + 1 - len(totals), 0)))
             totals[places] += charges
         # Quantisation could lift a nearly certain text just above probability 1.

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopstrata.llm import queries
-from shopstrata.llm.language_model.corpus import squeeze, unsqueeze
+from shopstrata.llm.language_model.compression import squeeze_steps, unsqueeze_steps
 from shopstrata.llm.language_model.elias_fano import EliasFano, Quantised
 from shopstrata.llm.language_model.model import TrigramModel
 from shopstrata.llm.language_model.shards import ModelSettings
@@ -47,7 +47,12 @@ def test_a_monotone_sequence_is_read_back_and_searched(numbers):
     assert sequence[np.arange(len(values))].tolist() == values.tolist()
     assert places.tolist() == np.searchsorted(values, targets).tolist()
     assert equal.tolist() == np.isin(targets, values).tolist()
-    assert unsqueeze(squeeze(np.array(numbers))).tolist() == numbers
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(-3, 3) | st.integers(-(2**50), 2**50), min_size=1))
+def test_compressed_numbers_come_back(numbers):
+    assert unsqueeze_steps(squeeze_steps(np.array(numbers))).tolist() == numbers
 
 
 def test_a_monotone_sequence_takes_two_bits_more_than_its_gaps():
