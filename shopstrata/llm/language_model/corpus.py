@@ -4,26 +4,25 @@ Only a block's distinct words are joined to the vocabulary. So the vocabulary st
 size, and a frequent word costs one row per block.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm.arrays import bounds_of
 from shopstrata.llm.language_model.compression import squeeze, unsqueeze
-from shopstrata.llm.tasks import per_partition, rows_of, text_bytes
+from shopstrata.llm.tasks import grouped, per_partition, rows_of, text_bytes
 from shopstrata.operators.ranking import with_positions
 from shopstrata.sources.scratch import Workspace, materialize
 
-# The token that ends each document. As a context it stands for the start of one.
-END, END_ID = b"", 0
+# The empty word ends each document. As a context it stands for the start of one.
+END_ID = 0
 # A block's code for a word and the word's id travel as one number, with so many bits for the id.
 ID_BITS = 36
 
@@ -114,11 +113,11 @@ class Block(NamedTuple):
         return np.stack([ids, previous, np.where(previous == END_ID, END_ID, np.roll(ids, 2))])
 
 
-def word_blocks(docs: DataFrame, training: Column, block_tokens: int) -> DataFrame:
+def word_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFrame:
     """Whole documents, tokenized, in blocks. Store them first, to fix their `block` numbers."""
     flag = F.coalesce(training, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), flag, text_bytes())
-    blocks = per_partition(texts, partial(_tokenize, block_tokens=block_tokens), _BLOCK)
+    blocks = per_partition(texts, partial(_tokenize, block_bytes=block_bytes), _BLOCK)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
@@ -136,21 +135,16 @@ def read_blocks(batches: Iterator[pa.RecordBatch], unigrams: Unigrams) -> Iterat
             yield Block(number, cells["doc_ids"].values, training, codes, dictionary)
 
 
-def _tokenize(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[list]:
-    rows = rows_of(batches)
-    while True:
-        code_of = defaultdict(count(1).__next__, {END: 0})
-        doc_ids, flags, documents, tokens = [], [], [], 0
-        for doc_id, training, text in rows:
-            words = [*text.lower().split(), END]
-            doc_ids.append(doc_id)
-            flags.append(training)
-            documents.append(np.fromiter(map(code_of.__getitem__, words), np.int32, len(words)))
-            if (tokens := tokens + len(words)) >= block_tokens:
-                break
-        if not documents:
-            return
-        codes = np.concatenate(documents)
-        trained = np.repeat(flags, [len(document) for document in documents])
-        uses = np.bincount(codes[trained], minlength=len(code_of)).astype(np.int32)
-        yield [[cell] for cell in (doc_ids, flags, squeeze(codes), list(code_of), uses)]
+def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list]:
+    for rows in grouped(rows_of(batches), block_bytes, lambda row: len(row[-1]) + 32):
+        doc_ids, flags, texts = zip(*rows)
+        # A space after the last word splits off the end token. An empty text first gives it code 0.
+        ended = [b"", *(words + b" " if (words := text.strip()) else b"" for text in texts)]
+        lowered = pc.ascii_lower(pa.array(ended, pa.binary()).view(pa.string()))
+        documents = pc.ascii_split_whitespace(lowered)
+        tokens = pc.dictionary_encode(documents.flatten())
+        codes, words = tokens.indices.to_numpy()[1:], tokens.dictionary.view(pa.binary())
+        trained = np.repeat(flags, documents.value_lengths().to_numpy()[1:])
+        uses = np.bincount(codes[trained], minlength=len(words)).astype(np.int32)
+        word_list = pa.ListArray.from_arrays([0, len(words)], words)
+        yield [doc_ids], [flags], [squeeze(codes)], word_list, [uses]

@@ -64,7 +64,7 @@ class TrigramModel:
     ) -> tuple["TrigramModel", DataFrame]:
         """Learn from the rows where `training` is true; give the model and all rows' `score`."""
         with staged(docs.sparkSession, "blocks") as workspace:
-            words = workspace.store(word_blocks(docs, training, settings.block_tokens))
+            words = workspace.store(word_blocks(docs, training, settings.block_bytes))
             vocabulary = Vocabulary.learn(words)
             blocks = vocabulary.number(words)
             workspace.free(words)
@@ -83,7 +83,7 @@ class TrigramModel:
         ignored.
         """
         with staged(docs.sparkSession, "blocks") as workspace:
-            words = word_blocks(docs, F.lit(False), self.sharding.settings.block_tokens)
+            words = word_blocks(docs, F.lit(False), self.sharding.settings.block_bytes)
             return self._score_blocks(self.vocabulary.number(workspace.store(words)))
 
     def _score_blocks(self, blocks: DataFrame) -> DataFrame:

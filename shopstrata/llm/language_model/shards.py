@@ -28,7 +28,7 @@ class ModelSettings:
     # a(v) = prior + count(v) ** prior_growth, since frequent words go on meeting new followers.
     prior_growth: float = 0.9
     bits: int = 10  # per stored probability
-    block_tokens: int = 2**20
+    block_bytes: int = 7 * 2**20
     shard_tokens: int = 2**20
 
 
