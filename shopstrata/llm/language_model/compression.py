@@ -29,14 +29,22 @@ def unsqueeze(packed: bytes) -> np.ndarray:
 
 def squeeze_steps(numbers: np.ndarray) -> bytes:
     """Compress numbers of any sign by their differences, which suits those that change slowly."""
-    steps = np.diff(numbers, prepend=0)
-    return squeeze(steps << 1 ^ steps >> 63)
+    return squeeze(fold_sign(np.diff(numbers, prepend=0)))
 
 
 def unsqueeze_steps(packed: bytes) -> np.ndarray:
     """The numbers that `squeeze_steps` was given."""
-    folded = unsqueeze(packed)
-    return np.cumsum(folded >> 1 ^ -(folded & 1))
+    return np.cumsum(unfold_sign(unsqueeze(packed)))
+
+
+def fold_sign(numbers: np.ndarray) -> np.ndarray:
+    """Map 0, -1, 1, -2, ... to 0, 1, 2, 3, ..."""
+    return numbers << 1 ^ numbers >> 63
+
+
+def unfold_sign(folded: np.ndarray) -> np.ndarray:
+    """The numbers that `fold_sign` was given."""
+    return folded >> 1 ^ -(folded & 1)
 
 
 @cache

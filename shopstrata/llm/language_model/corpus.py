@@ -27,7 +27,7 @@ END_ID = 0
 ID_BITS = 36
 
 _BLOCK = (
-    "doc_ids array<long>, training array<boolean>, codes binary,"
+    "block long, doc_ids array<long>, training array<boolean>, codes binary,"
     " words array<binary>, uses array<int>"
 )
 
@@ -95,7 +95,7 @@ class Vocabulary:
 class Block(NamedTuple):
     """Some documents' tokens, each as a code into the block's own `dictionary` of ids."""
 
-    number: int
+    first_document: int  # the others have the numbers that follow
     doc_ids: pa.Array
     training: np.ndarray
     codes: np.ndarray
@@ -112,13 +112,20 @@ class Block(NamedTuple):
         previous = np.roll(ids, 1)
         return np.stack([ids, previous, np.where(previous == END_ID, END_ID, np.roll(ids, 2))])
 
+    def training_trigrams(self) -> np.ndarray:
+        """The `trigrams` of the training documents."""
+        return self.trigrams().compress(self.training[self.documents()], axis=1)
+
 
 def word_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFrame:
-    """Whole documents, tokenized, in blocks. Store them first, to fix their `block` numbers."""
+    """Whole documents, tokenized and numbered. A `block` is known by its first document's number.
+
+    The numbers follow the order of the rows, so store the blocks before they are used.
+    """
     flag = F.coalesce(training, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), flag, text_bytes())
-    blocks = per_partition(texts, partial(_tokenize, block_bytes=block_bytes), _BLOCK)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    numbered = texts.select(F.monotonically_increasing_id(), "*")
+    return per_partition(numbered, partial(_tokenize, block_bytes=block_bytes), _BLOCK)
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch], unigrams: Unigrams) -> Iterator[Block]:
@@ -137,7 +144,7 @@ def read_blocks(batches: Iterator[pa.RecordBatch], unigrams: Unigrams) -> Iterat
 
 def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list]:
     for rows in grouped(rows_of(batches), block_bytes, lambda row: len(row[-1]) + 32):
-        doc_ids, flags, texts = zip(*rows)
+        numbers, doc_ids, flags, texts = zip(*rows)
         # A space after the last word splits off the end token. An empty text first gives it code 0.
         ended = [b"", *(words + b" " if (words := text.strip()) else b"" for text in texts)]
         lowered = pc.ascii_lower(pa.array(ended, pa.binary()).view(pa.string()))
@@ -147,4 +154,4 @@ def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[l
         trained = np.repeat(flags, documents.value_lengths().to_numpy()[1:])
         uses = np.bincount(codes[trained], minlength=len(words)).astype(np.int32)
         word_list = pa.ListArray.from_arrays([0, len(words)], words)
-        yield [doc_ids], [flags], [squeeze(codes)], word_list, [uses]
+        yield [numbers[0]], [doc_ids], [flags], [squeeze(codes)], word_list, [uses]

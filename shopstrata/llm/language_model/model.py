@@ -1,52 +1,37 @@
 """Learning a trigram model from a whole corpus and scoring documents with it.
 
 The model keeps every trigram, so it grows with the corpus and is never gathered or broadcast. Its
-shards are files in the shared folder. Counts and lookups are shuffled to their shards as *parcels*,
-compressed rows that each hold all that one block has for one shard.
+shards are files in the shared folder. Counts and lookups are shuffled to their shards, and what the
+shards charge for the tokens is shuffled back to the documents.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.llm.arrays import bounds_of, opens_run
-from shopstrata.llm.language_model.compression import (
-    squeeze,
-    squeeze_steps,
-    unsqueeze,
-    unsqueeze_steps,
-)
-from shopstrata.llm.language_model.corpus import (
-    Block,
-    Unigrams,
-    Vocabulary,
-    read_blocks,
-    word_blocks,
-)
+from shopstrata.llm.arrays import hashed, opens_run
+from shopstrata.llm.language_model.compression import fold_sign, unfold_sign
+from shopstrata.llm.language_model.corpus import Unigrams, Vocabulary, read_blocks, word_blocks
+from shopstrata.llm.language_model.parcels import Batches, Route, gathered, opened, spread
 from shopstrata.llm.language_model.shards import CrowdedPairs, ModelSettings, Sharding, tally
 from shopstrata.llm.language_model.trie import Trie
-from shopstrata.llm.tasks import grouped, per_partition, rows_of, staged
+from shopstrata.llm.tasks import per_partition, staged
 from shopstrata.operators.relational import union_all
 from shopstrata.sources.scratch import scratch_folder
 
 # At most so many pairs count as crowded. That changes where trigrams live, never what is counted.
 MAX_CROWDED_PAIRS = 2**20
-LOOKUPS_AT_ONCE = 2**18
 # Charges are added up as whole multiples of this, so that the order of the sum doesn't matter.
 CHARGE_UNIT = 2.0**-20
+# So many consecutive documents get their charges at the same address.
+NEIGHBOURING_DOCUMENTS = 256
 
-_PARCEL = "shard int, block long, size int, trigrams binary, numbers binary"
-_CHARGES = "block long, places binary, charges binary"
 _BASELINE = (
-    "block long, place int, doc_id long, trained boolean,"
-    " n_tokens long, n_known long, base_score double"
+    "document long, doc_id long, trained boolean, n_tokens long, n_known long, base_score double"
 )
 
 
@@ -87,16 +72,31 @@ class TrigramModel:
             return self._score_blocks(self.vocabulary.number(workspace.store(words)))
 
     def _score_blocks(self, blocks: DataFrame) -> DataFrame:
-        sharding = self.sharding
-        parcels = per_partition(blocks, partial(_lookup_parcels, sharding=sharding), _PARCEL)
-        # Any task can open any trie, so Spark is free to split the lookups of a popular shard.
-        parcels = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answer = partial(_answer_parcels, sharding=sharding, folder=self.folder)
-        answers = per_partition(parcels, answer, _CHARGES)
-        answers = answers.repartition("block").sortWithinPartitions("block")
-        scores = per_partition(answers, _add_up_charges, "block long, place int, score double")
-        baseline = per_partition(blocks, partial(_baseline, unigrams=sharding.unigrams), _BASELINE)
-        return baseline.join(scores, ["block", "place"]).drop("block", "place")
+        sharding, unigrams = self.sharding, self.sharding.unigrams
+        lookups = _to_shards(sharding).send(blocks, partial(_lookups, unigrams=unigrams))
+        # Any task can open any trie, so the lookups of a popular shard needn't stay together.
+        charge = partial(_charges, sharding=sharding, folder=self.folder)
+        charges = _to_documents(blocks.count(), sharding.settings).send(spread(lookups), charge)
+        sums = per_partition(gathered(charges), _sums, "document long, charge long")
+        # Quantisation could lift a nearly certain text just above probability 1.
+        score = F.least(F.sum("charge") * CHARGE_UNIT, F.lit(0.0)).alias("score")
+        baseline = per_partition(blocks, partial(_baseline, unigrams=unigrams), _BASELINE)
+        return baseline.join(sums.groupBy("document").agg(score), "document").drop("document")
+
+
+def _to_shards(sharding: Sharding) -> Route:
+    """For tables of one number and then a trigram."""
+    fan_out = sharding.settings.fan_out
+    return Route(lambda table: sharding.shard_of(table[1:]), sharding.shards, fan_out)
+
+
+def _to_documents(addresses: int, settings: ModelSettings) -> Route:
+    """For tables that start with a document's number."""
+
+    def address_of(table: np.ndarray) -> np.ndarray:
+        return hashed(table[0] // NEIGHBOURING_DOCUMENTS) % np.uint64(addresses)
+
+    return Route(address_of, addresses, settings.fan_out)
 
 
 def _crowded_pairs(blocks: DataFrame, unigrams: Unigrams, settings: ModelSettings) -> CrowdedPairs:
@@ -104,9 +104,9 @@ def _crowded_pairs(blocks: DataFrame, unigrams: Unigrams, settings: ModelSetting
     threshold = max(settings.shard_tokens // 4, unigrams.tokens // MAX_CROWDED_PAIRS)
     id_limit = int(unigrams.first_ids[1:][unigrams.counts[:-1] > threshold].max(initial=0))
 
-    def frequent_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def frequent_pairs(batches: Batches) -> Iterator[tuple]:
         for block in read_blocks(batches, unigrams):
-            ids, previous, _ = _training_trigrams(block)
+            ids, previous, _ = block.training_trigrams()
             frequent = np.maximum(ids, previous) < id_limit
             yield np.unique_counts(ids[frequent] * id_limit + previous[frequent])
 
@@ -122,17 +122,25 @@ def _write_tries(blocks: DataFrame, sharding: Sharding) -> str:
     """Build every shard, also those without trigrams, in a new folder. Returns the folder."""
     spark = blocks.sparkSession
     folder = scratch_folder(spark, "tries").absolute().path
-    parcels = per_partition(blocks, partial(_count_parcels, sharding=sharding), _PARCEL)
-    every_shard = spark.range(sharding.shards).select(F.col("id").cast("int").alias("shard"))
-    dealt = union_all([parcels, every_shard]).repartition("shard").sortWithinPartitions("shard")
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for shard, rows in groupby(rows_of(batches), itemgetter(0)):
-            counted = _gather((row for row in rows if row[-1]), sharding.settings.shard_tokens)
-            sharding.build_trie(counted[:3], counted[3]).save(_trie_uri(folder, shard))
+
+    def counts(batches: Batches) -> Iterator[np.ndarray]:
+        for block in read_blocks(batches, sharding.unigrams):
+            if block.training.any():
+                trigrams = block.training_trigrams()
+                yield tally(np.vstack([np.ones_like(trigrams[0]), trigrams]))
+
+    def build(batches: Batches) -> Iterator[list]:
+        for shard, tables in opened(batches, 2 * sharding.settings.shard_tokens):
+            counted = np.empty((4, 0), np.int64)
+            for table in tables:
+                # A trigram may come from every block, so a long run of parcels is summed early.
+                counted = np.hstack([tally(counted), table])
+            sharding.build_trie(counted[1:], counted[0]).save(_trie_uri(folder, shard))
             yield [[shard]]
 
-    per_partition(dealt, build, "shard int").count()
+    every_shard = spark.range(sharding.shards).toDF("address")
+    parcels = union_all([_to_shards(sharding).send(blocks, counts), every_shard])
+    per_partition(gathered(parcels), build, "shard long").count()
     return folder
 
 
@@ -140,94 +148,43 @@ def _trie_uri(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard}.trie"
 
 
-def _training_trigrams(block: Block) -> np.ndarray:
-    return block.trigrams().compress(block.training[block.documents()], axis=1)
-
-
-def _count_parcels(batches: Iterator[pa.RecordBatch], sharding: Sharding) -> Iterator[Iterator]:
-    for block in read_blocks(batches, sharding.unigrams):
-        if block.training.any():
-            trigrams = _training_trigrams(block)
-            trigrams, counts = tally(trigrams, np.ones(trigrams.shape[1], np.int64))
-            yield _parcels(block, trigrams, counts, sharding)
-
-
-def _lookup_parcels(batches: Iterator[pa.RecordBatch], sharding: Sharding) -> Iterator[Iterator]:
-    for block in read_blocks(batches, sharding.unigrams):
-        yield _parcels(block, block.trigrams(), block.documents(), sharding)
-
-
-def _parcels(
-    block: Block, trigrams: np.ndarray, numbers: np.ndarray, sharding: Sharding
-) -> Iterator[tuple]:
-    """The columns of the parcels for some trigrams, each of which carries a number."""
-    shards = sharding.shard_of(trigrams)
-    order = np.argsort(shards, kind="stable")
-    parcels = []
-    for members in np.split(order, np.flatnonzero(opens_run(shards[order]))[1:]):
-        contents = squeeze(trigrams.take(members, axis=1)), squeeze_steps(numbers[members])
-        parcels.append((int(shards[members[0]]), block.number, len(members), *contents))
-    return zip(*parcels)
-
-
-def _unpacked(parcel: tuple) -> np.ndarray:
-    """Four rows: the three ids, and the numbers."""
-    *_, trigrams, numbers = parcel
-    return np.append(unsqueeze(trigrams), unsqueeze_steps(numbers)).reshape(4, -1)
+def _lookups(batches: Batches, unigrams: Unigrams) -> Iterator[np.ndarray]:
+    for block in read_blocks(batches, unigrams):
+        yield np.vstack([block.first_document + block.documents(), block.trigrams()])
 
 
-def _gather(parcels: Iterable[tuple], shard_tokens: int) -> np.ndarray:
-    """All counts of a shard. A trigram may come from every block, so a long run is summed early."""
-    gathered = np.empty((4, 0), np.int64)
-    for portion in grouped(parcels, 2 * shard_tokens, itemgetter(2)):
-        so_far = np.vstack(tally(gathered[:3], gathered[3]))
-        gathered = np.hstack([so_far, *map(_unpacked, portion)])
-    return gathered
+def _charges(batches: Batches, sharding: Sharding, folder: str) -> Iterator[np.ndarray]:
+    """Tables of documents, and of what some of their tokens add to their scores."""
+    for shard, tables in opened(batches):
+        trie = Trie.open(_trie_uri(folder, shard))
+        for table in tables:
+            charges = np.rint(sharding.charges(trie, table[1:]) / CHARGE_UNIT).astype(np.int64)
+            firsts = np.flatnonzero(opens_run(table[0]))
+            yield np.stack([table[0, firsts], fold_sign(np.add.reduceat(charges, firsts))])
 
 
-def _answer_parcels(
-    batches: Iterator[pa.RecordBatch], sharding: Sharding, folder: str
-) -> Iterator[Iterator]:
-    """For each parcel, what its tokens add to the score of each of their documents."""
-    for shard, rows in groupby(rows_of(batches), itemgetter(0)):
-        trie = Trie.open(_trie_uri(folder, shard))
-        for parcels in grouped(rows, LOOKUPS_AT_ONCE, itemgetter(2)):
-            lookups = np.hstack([_unpacked(parcel) for parcel in parcels])
-            charges = np.rint(sharding.charges(trie, lookups[:3]) / CHARGE_UNIT).astype(np.int64)
-            _, blocks, sizes, *_ = zip(*parcels)
-            answers = []
-            for block, (start, end) in zip(blocks, pairwise(bounds_of(sizes))):
-                places = lookups[3, start:end]
-                firsts = np.flatnonzero(opens_run(places))
-                sums = np.add.reduceat(charges[start:end], firsts)
-                answers.append((block, squeeze_steps(places[firsts]), squeeze_steps(sums)))
-            yield zip(*answers)
-
-
-def _add_up_charges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The score of each document of a block, from the answers of all shards."""
-    for block, answers in groupby(rows_of(batches), itemgetter(0)):
-        totals = np.zeros(0, np.int64)
-        for answer in answers:
-            places, charges = map(unsqueeze_steps, answer[1:])
-            totals = np.pad(totals, (0, max(places[-1] + 1 - len(totals), 0)))
-            totals[places] += charges
-        # Quantisation could lift a nearly certain text just above probability 1.
-        scores = np.minimum(totals * CHARGE_UNIT, 0)
-        yield np.full(len(totals), block), np.arange(len(totals)), scores
+def _sums(batches: Batches) -> Iterator[tuple]:
+    """Each document's total charge. An address has about as many documents as a block."""
+    for _, tables in opened(batches):
+        documents = totals = np.empty(0, np.int64)
+        for more_documents, folded in tables:
+            documents, places = np.unique_inverse(np.append(documents, more_documents))
+            charges, totals = np.append(totals, unfold_sign(folded)), np.zeros_like(documents)
+            np.add.at(totals, places, charges)
+        yield documents, totals
 
 
-def _baseline(batches: Iterator[pa.RecordBatch], unigrams: Unigrams) -> Iterator[tuple]:
+def _baseline(batches: Batches, unigrams: Unigrams) -> Iterator[tuple]:
     for block in read_blocks(batches, unigrams):
-        documents, size = block.documents(), len(block.training)
+        ends = np.flatnonzero(block.codes == 0) + 1
+        starts = np.append(0, ends[:-1])
         known = (block.dictionary != unigrams.unknown_id)[block.codes]
         logs = np.log10(unigrams.probabilities(block.dictionary))[block.codes]
         yield (
-            np.full(size, block.number),
-            np.arange(size),
+            block.first_document + np.arange(len(ends)),
             block.doc_ids,
             block.training,
-            np.bincount(documents),
-            np.bincount(documents[known], minlength=size),
-            np.bincount(documents, logs),
+            ends - starts,
+            np.add.reduceat(known, starts, dtype=np.int64),
+            np.add.reduceat(logs, starts),
         )

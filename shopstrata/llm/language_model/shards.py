@@ -30,6 +30,7 @@ class ModelSettings:
     bits: int = 10  # per stored probability
     block_bytes: int = 7 * 2**20
     shard_tokens: int = 2**20
+    fan_out: int = 512  # with more shards than this, tokens reach them in several shuffles
 
 
 @dataclass(frozen=True)
@@ -68,8 +69,7 @@ class Sharding:
         """A hash of the last two words, or of all three where those two are crowded."""
         ids, previous, earlier = trigrams
         salt = earlier * (self.crowded.counts_of(ids, previous) > 0)
-        hashes = hashed(ids + (salt << 32), previous) >> np.uint64(32)
-        return (hashes * np.uint64(self.shards) >> 32).astype(np.min_scalar_type(self.shards))
+        return (hashed(ids + (salt << 32), previous) >> 32) * self.shards >> 32
 
     def build_trie(self, trigrams: np.ndarray, counts: np.ndarray) -> Trie:
         """The trie of all of a shard's trigrams. A trigram's count may come in several parts."""
@@ -129,9 +129,13 @@ class Sharding:
         return self.settings.prior / (counts * (ids != END_ID) + self.settings.prior)
 
 
-def tally(trigrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Add up the counts of equal trigrams. A clash of hashes at worst leaves one in two parts."""
-    order = np.argsort(hashed(*trigrams))
-    trigrams = trigrams.take(order, axis=1)
-    firsts = np.flatnonzero(opens_run(*trigrams))
-    return trigrams.take(firsts, axis=1), np.add.reduceat(counts[order], firsts)
+def tally(counted: np.ndarray) -> np.ndarray:
+    """Add up the columns of a count and a trigram that have the same trigram.
+
+    A clash of hashes at worst leaves a trigram's count in several parts.
+    """
+    counted = counted.take(np.argsort(hashed(*counted[1:])), axis=1)
+    firsts = np.flatnonzero(opens_run(*counted[1:]))
+    summed = counted.take(firsts, axis=1)
+    summed[0] = np.add.reduceat(counted[0], firsts)
+    return summed

@@ -18,8 +18,8 @@ from shopstrata.llm.language_model.trie import Level
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 
-# So small that there are many blocks and shards, and that a frequent pair crowds one.
-IN_SMALL_PIECES = ModelSettings(prior=5, bits=16, block_bytes=4000, shard_tokens=1500)
+# So small that there are many blocks, shards and hops, and that a frequent pair crowds a shard.
+IN_SMALL_PIECES = ModelSettings(prior=5, bits=16, block_bytes=4000, shard_tokens=1500, fan_out=3)
 TEXTS = [
     *(prose(number, 150) for number in range(40)),
     " ".join(f"{word} of the" for word in prose("crowded", 900).split()),
