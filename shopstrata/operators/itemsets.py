@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.relational import union_all
-from shopstrata.sources.scratch import materialize
+from shopstrata.sources.scratch import Workspace, materialize
 
 
 def frequent_itemsets(entries: DataFrame, min_baskets: int) -> DataFrame:
@@ -30,18 +30,20 @@ def frequent_itemsets(entries: DataFrame, min_baskets: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
         .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("baskets"))
     )
-    while True:
-        tails = materialize(_longer_prefixes(tails), "basket-tails")
-        classes = materialize(_frequent_extensions(tails, min_baskets), "frequent-sets")
-        extensions = classes.select("prefix", F.inline("extensions"))
-        found.append(extensions.select(_extended().alias("items"), "baskets"))
+    with Workspace("basket-tails") as workspace:
+        stored = None
+        while True:
+            tails = stored = workspace.store(_longer_prefixes(tails), replacing=stored)
+            classes = materialize(_frequent_extensions(tails, min_baskets), "frequent-sets")
+            extensions = classes.select("prefix", F.inline("extensions"))
+            found.append(extensions.select(_extended().alias("items"), "baskets"))
 
-        # A set two items longer than the prefix needs both to be frequent extensions.
-        growing = classes.where(F.size("extensions") > 1)
-        if growing.isEmpty():
-            return union_all(found)
-        shortened = F.array_intersect("tail", "extensions.item").alias("tail")
-        tails = tails.join(growing, "prefix").select("prefix", shortened, "baskets")
+            # A set two items longer than the prefix needs both to be frequent extensions.
+            growing = classes.where(F.size("extensions") > 1)
+            if growing.isEmpty():
+                return union_all(found)
+            shortened = F.array_intersect("tail", "extensions.item").alias("tail")
+            tails = tails.join(growing, "prefix").select("prefix", shortened, "baskets")
 
 
 def _extended() -> Column:

@@ -45,17 +45,15 @@ def merge(stored: DataFrame, delivery: DataFrame, feed: Feed) -> DataFrame:
 
 
 def matched_keys(stored: DataFrame, delivery: DataFrame, feed: Feed, *totals: Column) -> DataFrame:
-    """Each stored key that the delivery holds, with its `_stored_rows` and any further totals."""
-    keys = delivery.where(_has_key(feed)).select(*feed.key).distinct()
-    matched = rekeyed(lookup(stored, keys, feed.key, "left_semi"), feed.key)
-    return matched.groupBy(*feed.key).agg(F.count("*").alias("_stored_rows"), *totals)
+    """Each stored key that is delivered: its `_matches` there, `_stored_rows` and any totals."""
+    return _among_stored(_rows_per_key(delivery, feed), stored, feed, *totals)
 
 
 def with_actions(delivery: DataFrame, matched: DataFrame, feed: Feed) -> DataFrame:
     """Every delivered row with its `_action`, and with its key's row of `matched_keys`."""
-    known = matched.join(_rows_per_key(delivery, feed), list(feed.key))
-    action = F.when(F.col("_matches") == 1, UPDATE).when(F.col("_matches") > 1, CONFLICT)
-    return lookup(delivery, known, feed.key, "left").withColumn("_action", action.otherwise(INSERT))
+    matches = F.col("_matches")
+    action = F.when(matches == 1, UPDATE).when(matches > 1, CONFLICT).otherwise(INSERT)
+    return lookup(delivery, matched, feed.key, "left").withColumn("_action", action)
 
 
 def with_actions_in_turn(
@@ -78,6 +76,7 @@ def with_actions_in_turn(
         .otherwise(ABSORBED)
     )
     final_offer = F.when(is_insert, F.max_by("_offer", last_single).over(history))
+    matched = matched.drop("_matches")
     offers = _offers(deliveries, feed, per=[turn]).join(matched, list(feed.key), "left")
     judged = offers.withColumns({"_action": action, "_offer": final_offer})
     return lookup(deliveries, judged, [*feed.key, turn], "left").select(
@@ -193,7 +192,12 @@ def _repeated_keys(delivery: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _conflict_keys(stored: DataFrame, delivery: DataFrame, feed: Feed) -> DataFrame:
-    return matched_keys(stored, _repeated_keys(delivery, feed), feed)
+    return _among_stored(_repeated_keys(delivery, feed), stored, feed)
+
+
+def _among_stored(counted: DataFrame, stored: DataFrame, feed: Feed, *totals: Column) -> DataFrame:
+    matched = rekeyed(lookup(stored, counted, feed.key), feed.key)
+    return matched.groupBy(*feed.key, "_matches").agg(F.count("*").alias("_stored_rows"), *totals)
 
 
 def _offers(delivery: DataFrame, feed: Feed, per: Sequence[str] = ()) -> DataFrame:

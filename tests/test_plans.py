@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shopstrata.analytics import baskets
 from shopstrata.feeds import ORDER_ITEMS, ORDERS
 from shopstrata.models.cancellation import CancellationModel
+from shopstrata.models.recommendations import recommend
 from shopstrata.operators import checks, files, findings, history, merge, summaries
 from shopstrata.operators.cleaning import to_silver
 from shopstrata.operators.ranking import top_per_group
@@ -44,26 +46,23 @@ def plan(capsys):
     return explain
 
 
-@pytest.fixture
-def executed(plan):
-    def final_plan(rows):
-        rows.toArrow()
-        return plan(rows).partition("Initial Plan")[0]
-
-    return final_plan
+def executed(rows):
+    """The plan that adaptive execution ends up with."""
+    rows.toArrow()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
 
 
 @pytest.fixture
 def written(monkeypatch):
-    """The DataFrames that are written as Parquet during a test, in order."""
-    frames, parquet = [], DataFrameWriter.parquet
+    """The executed plan of each Parquet write of a test, in order."""
+    plans, parquet = [], DataFrameWriter.parquet
 
     def note_and_write(writer, *arguments, **options):
-        frames.append(writer._df)
+        plans.append(executed(writer._df))
         parquet(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
-    return frames
+    return plans
 
 
 @pytest.fixture
@@ -132,7 +131,7 @@ def test_a_key_that_crowds_both_sides_of_a_merge_is_split_and_not_multiplied(pla
 
 @pytest.mark.parametrize("in_turn", [False, True], ids=["one delivery", "in turn"])
 def test_a_stored_merge_splits_a_crowded_key_in_each_of_its_joins(
-    folder, executed, written, crowded_items, in_turn
+    folder, written, crowded_items, in_turn
 ):
     table = BronzeTable(folder / "items", ORDER_ITEMS)
     table.load(crowded_items)
@@ -141,12 +140,12 @@ def test_a_stored_merge_splits_a_crowded_key_in_each_of_its_joins(
     else:
         table.load(crowded_items)
     *_, actions, updated = written
-    assert executed(actions).count("Join(skew=true)") == 2
-    assert executed(updated).count("Join(skew=true)") == 1
+    assert actions.count("Join(skew=true)") == 2
+    assert updated.count("Join(skew=true)") == 1
     assert table.last_load().conflict_rows == 10_000
 
 
-def test_the_orders_of_a_guest_account_meet_its_records_in_several_tasks(spark, executed):
+def test_the_orders_of_a_guest_account_meet_its_records_in_several_tasks(spark):
     orders = spark.range(0, 30_000, numPartitions=8).selectExpr(
         "string(id) order_id",
         "if(id % 3 = 0, '0', string(id)) customer_id",
@@ -162,12 +161,29 @@ def test_the_orders_of_a_guest_account_meet_its_records_in_several_tasks(spark,
     assert "Join(skew=true)" in executed(CancellationModel.fit(orders, customers).score(orders))
 
 
-def test_the_lines_of_a_best_seller_meet_its_median_in_several_tasks(executed, crowded_items):
+def test_the_lines_of_a_best_seller_meet_its_median_in_several_tasks(crowded_items):
     items = to_silver(crowded_items.withColumn("product", F.col("order_id")), ORDER_ITEMS)
     assert "Join(skew=true)" in executed(findings.price_outliers(items))
 
 
-def test_with_a_large_ledger_and_few_new_files_no_content_is_shuffled(spark, executed):
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [(baskets.pair_affinity, "product"), (baskets.frequent_sets, "product"), (recommend, "place")],
+)
+def test_a_product_that_all_buy_is_joined_by_several_tasks(spark, written, job, key):
+    purchases = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "string(id div 3) order_id",
+        "string(id div 3) customer_id",
+        "if(id % 3 = 0, 'Gift wrap', string(id % 900)) product",
+        "'DELIVERED' status",
+    )
+    # A partition is split by the tasks that wrote it, so those must not be merged into one.
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        last = executed(job(purchases))
+    assert key in re.findall(r"Join\(skew=true\) \[(\w+)#", "".join([*written, last]))
+
+
+def test_with_a_large_ledger_and_few_new_files_no_content_is_shuffled(spark):
     paths = spark.range(20_000).selectExpr("concat('orders/', md5(string(id)), '.csv') file_path")
     landed = materialize(paths.withColumn("content", F.lit("header")), "landed")
     ledger = materialize(paths.where("NOT file_path LIKE 'orders/000%'"), "ledger")
@@ -176,6 +192,6 @@ def test_with_a_large_ledger_and_few_new_files_no_content_is_shuffled(spark, exe
     assert "StringStartsWith" in physical and "Exchange hashpartitioning" not in physical
 
 
-def test_a_run_reads_the_contents_of_the_landing_files_once(folder, layers, plan, written):
+def test_a_run_reads_the_contents_of_the_landing_files_once(folder, layers, written):
     merge_new_files(TableLanding(layers.archive.landing_files()), Warehouse(folder))
-    assert sum(plan(rows).count("content:string") for rows in written) == 1
+    assert "".join(written).count("content:string") == 1
