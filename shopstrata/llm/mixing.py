@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.llm.draws import uniform_draw
 from shopstrata.operators.ranking import with_positions
 from shopstrata.sources.scratch import materialize
 
@@ -120,7 +121,5 @@ def _size() -> Column:
 
 
 def _draw(mixture: Mixture) -> Column:
-    """A number from 0 up to 1 that is uniform over documents."""
     unnamed_text = F.when(F.col("doc_id").isNull(), F.col("text"))
-    hashed = F.xxhash64(F.lit(mixture.seed), F.col("doc_id").cast("long"), unnamed_text)
-    return F.shiftrightunsigned(hashed, 11) / float(2**53)
+    return uniform_draw(mixture.seed, F.col("doc_id").cast("long"), unnamed_text)
