@@ -36,7 +36,8 @@ class MissingTableError(LookupError):
 class Version:
     """One state of a table: its Parquet folders, and notes that were published with them.
 
-    `attached` folders hold none of the table's rows, but must last as long as it does.
+    `attached` folders hold none of the table's rows, but must last as long as it does. A version is
+    `uneven` if some of its folders were written with other columns.
     """
 
     name: str
@@ -44,6 +45,7 @@ class Version:
     folders: list[str]
     notes: dict[str, Any] = field(default_factory=dict)
     attached: list[str] = field(default_factory=list)
+    uneven: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -114,9 +116,11 @@ class Table:
     def publish(self, version: Version) -> None:
         """Switch readers to the version. It inherits attached folders, and notes it doesn't set."""
         previous = self.current() or Version("", {}, [])
+        keeps_folders = not set(previous.folders).isdisjoint(version.folders)
         inherited = {
             "notes": previous.notes | version.notes,
             "attached": previous.attached + version.attached,
+            "uneven": keeps_folders and (previous.uneven or previous.columns != version.columns),
         }
         manifest = json.dumps(asdict(version) | inherited)
         (self.location / version.name / MANIFEST).write_text(manifest)
@@ -158,14 +162,17 @@ class Table:
         return self._scan(version.schema, version.folders)
 
     def _as_sql(self, version: Version) -> str:
-        return self._scan_as_sql(version.schema, version.folders)
-
-    def _scan_as_sql(self, schema: StructType, folders: Sequence[str]) -> str:
-        """Folders may lack columns that came later, which are then null, as in `_scan`."""
-        root = self.location.absolute().literal_path
-        files = f"parquet.{quoted(root + '/{' + ','.join(folders) + '}')} WITH (mergeSchema true)"
-        source = files if folders else "range(0)"
-        stored = self.spark.sql(f"SELECT * FROM {source}").columns if folders else []
+        return self._scan_as_sql(version.schema, version.folders, version.uneven)
+
+    def _scan_as_sql(self, schema: StructType, folders: Sequence[str], uneven: bool) -> str:
+        """Columns that a folder lacks are null, as in `_scan`. Finding them opens every file."""
+        source, stored = "range(0)", []
+        if folders:
+            pattern = f"{self.location.absolute().literal_path}/{{{','.join(folders)}}}"
+            source, stored = f"parquet.{quoted(pattern)}", schema.names
+        if uneven:
+            source += " WITH (mergeSchema true)"
+            stored = self.spark.sql(f"SELECT * FROM {source}").columns
 
         def column(name: str, kind: str) -> str:
             return quoted(name) if name in stored else f"NULL::{kind} AS {quoted(name)}"
@@ -237,10 +244,10 @@ class KeyedTable(Table):
         return self.spark.sql(self._applied("{rows}", "{changes}"), rows=rows, changes=changes)
 
     def _as_sql(self, version: Version) -> str:
-        rows = self._scan_as_sql(version.schema, version.folders[:1])
+        rows = self._scan_as_sql(version.schema, version.folders[:1], version.uneven)
         if len(version.folders) <= 1:
             return rows
-        changes = self._scan_as_sql(_change_schema(version), version.folders[1:])
+        changes = self._scan_as_sql(_change_schema(version), version.folders[1:], version.uneven)
         return self._applied(f"({rows})", f"({changes})")
 
     def _applied(self, rows: str, changes: str) -> str:
