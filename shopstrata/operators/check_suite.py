@@ -9,7 +9,7 @@ share their tally.
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,6 +98,20 @@ class ForeignKeyCheck:
         return F.expr(f"count_if(tally = {number} AND marks = 0)")
 
 
+class Derived(NamedTuple):
+    """A table that isn't stored: new `columns` of another one, where they meet a `condition`.
+
+    It is checked during that table's scan.
+    """
+
+    source: str
+    columns: Sequence[Column]
+    condition: Column
+
+
+Tables = Mapping[str, DataFrame | Derived]
+
+
 class CheckSuite:
     """Checks that are evaluated together.
 
@@ -112,22 +126,30 @@ class CheckSuite:
         tallies = [check.tally() for check in every_check]
         self._numbered = [(check, tallies.index(check.tally())) for check in every_check]
 
-    def evaluate(self, tables: Mapping[str, DataFrame], per: Sequence[str] = ()) -> DataFrame:
+    def evaluate(self, tables: Tables, per: Sequence[str] = ()) -> DataFrame:
         """The result of every check, for the whole tables or for each group of their rows."""
         return self.results(self.tallies(tables, per), per)
 
-    def tallies(self, tables: Mapping[str, DataFrame], per: Sequence[str] = ()) -> DataFrame:
+    def tallies(self, tables: Tables, per: Sequence[str] = ()) -> DataFrame:
         """The total of `marks` per `tally` and `key`. The tables may be streams."""
         marks = defaultdict(dict)
         for check, number in self._numbered:
             for table, mark in check.marks(number).items():
                 marks[table][number] = mark
-        marked = union_all(
-            tables[table].select(*per, F.inline(F.array(*of_table.values())))
-            for table, of_table in marks.items()
-        )
+        derived = {each.source: name for name, each in tables.items() if isinstance(each, Derived)}
+
+        def marked(table: str) -> DataFrame:
+            rows, left = tables[table], F.array(*marks[table].values())
+            if name := derived.get(table):
+                _, columns, condition = tables[name]
+                rows = rows.select(*per, left.alias("_marks"), *columns)
+                further = (F.when(condition, mark) for mark in marks[name].values())
+                left = F.concat("_marks", F.array(*further))
+            return rows.select(*per, F.inline(left))
+
         return (
-            marked.where(F.isnotnull("tally"))
+            union_all(marked(table) for table in list(marks) if table not in derived.values())
+            .where(F.isnotnull("tally"))
             .groupBy(*per, "tally", "key")
             .agg(F.sum("marks").alias("marks"))
         )

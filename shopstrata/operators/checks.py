@@ -14,11 +14,12 @@ from shopstrata.operators.check_suite import (
     PASS,
     Check,
     CheckSuite,
+    Derived,
     ForeignKeyCheck,
     RowCheck,
     UniqueCheck,
 )
-from shopstrata.operators.cleaning import is_invalid
+from shopstrata.operators.cleaning import clean_fields, is_accepted, is_invalid, to_silver
 
 # The `dataset` under which each table's checks are reported.
 BRONZE = {CUSTOMERS: "Bronze Customers", ORDERS: "Bronze Orders", ORDER_ITEMS: "Bronze Order Items"}
@@ -99,6 +100,13 @@ def check_all(
     return results.withColumn("checked_at", F.current_timestamp())
 
 
+def check_from_bronze(bronze: Mapping[Feed, DataFrame], as_of: date | None = None) -> DataFrame:
+    """`check_all` where no Silver is stored. The lines are cleaned and checked in one scan."""
+    lines = Derived(BRONZE[ORDER_ITEMS], clean_fields(ORDER_ITEMS), is_accepted(ORDER_ITEMS))
+    silver = {feed: to_silver(bronze[feed], feed) for feed in (CUSTOMERS, ORDERS)}
+    return check_all(bronze, {**silver, ORDER_ITEMS: lines}, as_of)
+
+
 def check_each_delivery(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
     """The 13 Bronze checks on each batch date's rows alone, with their failure rates."""
     suite = CheckSuite(bronze_checks(), count_rows=True)

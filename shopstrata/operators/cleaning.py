@@ -53,15 +53,24 @@ def failed_column(feed: Feed) -> Column:
     return F.coalesce(*(F.when(is_invalid(column), column) for column in _ruled_columns(feed)))
 
 
-def valid_rows(bronze: DataFrame, feed: Feed, *carried: Column | str) -> DataFrame:
-    """Every valid row, cleaned, with any `carried` columns. Repeated keys stay."""
+def clean_fields(feed: Feed) -> list[Column]:
+    """The feed's columns with their clean values. Those without a rule stay as they are."""
     ruled = _ruled_columns(feed)
-    fields = [
-        FIELD_RULES[column].clean(column).alias(column) if column in ruled else quoted(column)
-        for column in feed.columns
+    return [
+        FIELD_RULES[name].clean(name).alias(name) if name in ruled else F.col(quoted(name))
+        for name in feed.columns
     ]
-    accepted = [FIELD_RULES[column].accepts(F.col(column)) for column in ruled]
-    return computed_once(bronze, *fields, *carried).where(reduce(and_, accepted, F.lit(True)))
+
+
+def is_accepted(feed: Feed) -> Column:
+    """Whether the rules accept all of a row's `clean_fields`."""
+    accepted = (FIELD_RULES[name].accepts(F.col(name)) for name in _ruled_columns(feed))
+    return reduce(and_, accepted, F.lit(True))
+
+
+def valid_rows(bronze: DataFrame, feed: Feed, *carried: Column | str) -> DataFrame:
+    """Every valid row, cleaned, with any `carried` columns. Repeated keys stay."""
+    return computed_once(bronze, *clean_fields(feed), *carried).where(is_accepted(feed))
 
 
 def to_silver(bronze: DataFrame, feed: Feed) -> DataFrame:

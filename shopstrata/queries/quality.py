@@ -40,7 +40,7 @@ def gate(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Save the results, publish Gold only if all pass, and return the verdict either way."""
     layers, warehouse = Layers(spark, sf_dir), new_warehouse(spark)
     try:
-        save_and_enforce(warehouse, checks.check_all(layers.bronze, layers.silver, as_of), as_of)
+        save_and_enforce(warehouse, checks.check_from_bronze(layers.bronze, as_of), as_of)
     except checks.QualityGateError as error:
         log.warning("Gold is not published. %s", error)
     else:
@@ -87,5 +87,4 @@ def price_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _check_all(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
-    layers = Layers(spark, folder)
-    return checks.check_all(layers.bronze, layers.silver, as_of)
+    return checks.check_from_bronze(Layers(spark, folder).bronze, as_of)

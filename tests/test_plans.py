@@ -97,6 +97,10 @@ def test_all_checks_scan_each_table_once_and_share_one_shuffle_of_keys(plan, lay
     assert "Join" not in suite
 
 
+def test_without_a_stored_silver_the_checks_still_scan_the_lines_once(plan, layers):
+    assert plan(checks.check_from_bronze(layers.bronze)).count("price:string") == 1
+
+
 @pytest.mark.parametrize("query", [landing.feed_guard, landing.ledger_reconciliation])
 def test_listing_files_does_not_read_their_content(spark, odd_archive, plan, query):
     assert "content" not in plan(query(spark, odd_archive))
