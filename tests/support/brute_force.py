@@ -96,15 +96,15 @@ RULES = {
 }
 
 
-def valid(bronze, feed):
-    """The valid rows, cleaned. Fields beyond the feed's are carried along."""
-    rules = RULES[feed]
-    cleaned = ((*(rule(x) for rule, x in zip(rules, row)), *row[len(rules) :]) for row in bronze)
+def valid(bronze, feed, carried=0):
+    """The valid rows, cleaned, each with so many of its further text fields."""
+    rules = (*RULES[feed], *[str] * carried)
+    cleaned = (tuple(rule(field) for rule, field in zip(rules, row)) for row in bronze)
     return [row for row in cleaned if None not in row]
 
 
-def silver(bronze, feed):
-    rows = valid(bronze, feed)
+def silver(bronze, feed, carried=0):
+    rows = valid(bronze, feed, carried)
     return rows if feed is ORDER_ITEMS else [min(each) for each in by_key(rows, feed).values()]
 
 
