@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 # A worker remembers the ids of so many words, if they have at most so many bytes.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 650_000
 REMEMBERED_WORD_BYTES = 32
 
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))

@@ -21,10 +21,19 @@ Item = TypeVar("Item")
 
 # How many rows of an Arrow batch are Python objects at a time.
 ROWS_AT_ONCE = 256
+# A batch of texts is held several times over, outside the JVM's heap. Spark's default is 64 MB.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Once per session: make batches small, unless it has its own size, and ship the library."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, which then needn't have it installed."""
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
@@ -42,7 +51,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def per_batch(spark: SparkSession, work: Callable, result_type: str) -> Callable[..., Column]:
     """A column function that calls `work`, whose arguments and result are typed as Arrow arrays."""
-    ship_library(spark)
+    prepare_session(spark)
     # Marked so that the optimizer doesn't copy the call into a filter and make it twice.
     return F.arrow_udf(work, result_type).asNondeterministic()
 
@@ -63,7 +72,7 @@ def per_partition(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Any]], schema: str
 ) -> DataFrame:
     """Map each partition's batches by `work`, which yields the columns of `schema` in order."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def as_batch(columns: Iterable[Any]) -> pa.RecordBatch:
