@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shopstrata.llm.arrays import bounds_of
 from shopstrata.llm.packing.pieces import document_pieces
 from shopstrata.llm.packing.plan import GROUPS, Placement, plan_packing
-from shopstrata.llm.tasks import per_batch, staged
+from shopstrata.llm.tasks import per_batch
 from shopstrata.operators.ranking import with_positions
+from shopstrata.sources.scratch import materialize
 
 
 def pack_documents(
@@ -36,16 +37,17 @@ def place_pieces(
     """Add `sequence_id` and `offset` to rows with a `length` from 1 to the capacity.
 
     Only the count of each length is collected. The pieces are then numbered by length and `order`
-    over ranges of even size, so the many full pieces don't meet in one task.
+    over ranges of even size, so the many full pieces don't meet in one task. Their other columns,
+    such as tokens, take no part in that.
     """
-    spark = pieces.sparkSession
-    with staged(spark, "pieces") as workspace:
-        # The serial number parts equal rows. It is stored, so a retried task can't change it.
-        stored = workspace.store(pieces.withColumn("_serial", F.monotonically_increasing_id()))
-        plan = plan_packing(dict(stored.groupBy("length").count().collect()), capacity, groups)
-        numbered = with_positions(stored, F.struct("length", *order, "_serial"))
-    place = per_batch(spark, _places_by_number(plan), "sequence_id long, offset long")
-    return numbered.withColumn("_place", place("rows_before")).select(*pieces.columns, "_place.*")
+    # The serial number parts equal rows. It is stored, so a retried task can't change it.
+    stored = materialize(pieces.withColumn("_serial", F.monotonically_increasing_id()), "pieces")
+    plan = plan_packing(dict(stored.groupBy("length").count().collect()), capacity, groups)
+    keys = ["length", *order, "_serial"]
+    numbered = with_positions(stored.select(keys), F.struct(*keys))
+    place = per_batch(pieces.sparkSession, _places_by_number(plan), "sequence_id long, offset long")
+    places = numbered.select("_serial", place("rows_before").alias("_place"))
+    return stored.join(places, "_serial").select(*pieces.columns, "_place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -73,7 +75,8 @@ def _places_by_number(plan: list[Placement]) -> Callable[[pa.Array], pa.Array]:
     def places(numbers: pa.Array) -> pa.Array:
         numbers = numbers.to_numpy()
         row = np.searchsorted(first_number, numbers, side="right") - 1
-        sequence, copy = np.divmod(numbers - first_number[row], copies[row])
+        # Neighbours may be copies of one document, so they go to different sequences.
+        copy, sequence = np.divmod(numbers - first_number[row], sequences[row])
         columns = [first_sequence[row] + sequence, offset[row] + copy * length[row]]
         return pa.StructArray.from_arrays(columns, ["sequence_id", "offset"])
 
