@@ -24,8 +24,8 @@ from shopstrata.sources.tables import MAX_FOLDERS, Table, Version
 
 log = logging.getLogger(__name__)
 
-# Rows of n times this size are cut into the root of n ranges: a terabyte into a thousand.
-RANGE_UNIT_BYTES = 2**20
+# Rows of n times this size are cut into the root of n ranges: a terabyte into five hundred.
+RANGE_UNIT_BYTES = 2**22
 FILE_BYTES = 2**27
 
 

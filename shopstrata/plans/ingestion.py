@@ -53,9 +53,8 @@ def merge_new_files(
         }
     )
     found = warehouse.ingestion_log.append(entries.hint("rebalance"), run_id=run_id)
-    due = found.where(_is_read())
     file_counts = report_files(found.where(~F.col("already_merged")))
-    deliveries = landing.read(due) if file_counts else {}
+    deliveries = landing.read(found.where(_is_read())) if file_counts else {}
 
     def ingest(feed: Feed) -> None:
         rows, run_ids = deliveries[feed], [*open_runs[feed], run_id]

@@ -4,6 +4,8 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
+from operator import call
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -208,8 +210,8 @@ def save_and_enforce(
     history.create_if_missing(QUALITY_HISTORY_SCHEMA)
     check_run = history.note("check_run", 0) + 1
     run = {"check_run": F.lit(check_run), "run_date": F.lit(as_of or date.today())}
-    history.append(stored.withColumns(run), check_run=check_run)
-    enforce_gate(stored)
+    record = partial(history.append, stored.withColumns(run), check_run=check_run)
+    in_parallel(warehouse.spark, call, [record, partial(enforce_gate, stored)])
 
 
 def publish_gold(

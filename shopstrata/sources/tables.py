@@ -26,6 +26,8 @@ MANIFEST = "manifest.json"
 # An appended table is rewritten as one folder when it reaches this many.
 MAX_FOLDERS = 32
 MAX_CHANGE_SETS = 8
+# The manifest tells that a write is complete, so Spark's own marker file is spared.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class MissingTableError(LookupError):
@@ -188,12 +190,12 @@ class Table:
         return f"v{last + 1:08d}"
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet((self.location / folder).path)
+        rows.write.options(**WRITE_OPTIONS).parquet((self.location / folder).path)
 
     def _write_split(self, rows: DataFrame, folder: str, column: str) -> dict[str, str]:
         """Write one subfolder per value of the column, and return them by that value."""
         target = self.location / folder
-        rows.write.partitionBy(column).parquet(target.path)
+        rows.write.options(**WRITE_OPTIONS).partitionBy(column).parquet(target.path)
         names = [name for name in target.names() if name.startswith(f"{column}=")]
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 

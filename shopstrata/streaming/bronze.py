@@ -59,7 +59,9 @@ def merge_unseen_deliveries(batch: DataFrame, table: BronzeTable, run_id: int) -
     seen = {day: list(prints) for day, prints in table.note("fingerprints", {}).items()}
     day = F.col("batch_date").cast("string")
     arrival = F.concat_ws(" ", day, "handover")
-    row_hash = F.xxhash64(F.to_json(F.array(*table.feed.columns))).cast("decimal(28, 0)")
+    # A hash passes over nulls, so it is also told where they are.
+    fields = [*table.feed.columns, *map(F.isnull, table.feed.columns)]
+    row_hash = F.xxhash64(*fields).cast("decimal(28, 0)")
     fingerprint = F.concat_ws(" rows, ", F.count("*"), F.sum(row_hash))
     due, differing = [], []
     for date, _, label, digest in sorted(
