@@ -47,7 +47,8 @@ def place_pieces(
     numbered = with_positions(stored.select(keys), F.struct(*keys))
     place = per_batch(pieces.sparkSession, _places_by_number(plan), "sequence_id long, offset long")
     places = numbered.select("_serial", place("rows_before").alias("_place"))
-    return stored.join(places, "_serial").select(*pieces.columns, "_place.*")
+    # The places grow with the corpus, so they are never broadcast, however well they compress.
+    return stored.join(places.hint("shuffle_hash"), "_serial").select(*pieces.columns, "_place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
