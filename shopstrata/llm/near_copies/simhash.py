@@ -59,7 +59,8 @@ def drop_near_copies(
     """
     groups = near_copy_groups(docs, shingle_words, radius)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    # The ids grow with the corpus, so they are never broadcast.
+    kept = docs.join(firsts.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
