@@ -7,19 +7,21 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shopstrata.analytics import baskets
-from shopstrata.feeds import ORDER_ITEMS, ORDERS
+from shopstrata.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS
 from shopstrata.models.cancellation import CancellationModel
 from shopstrata.models.recommendations import recommend
 from shopstrata.operators import checks, files, findings, history, merge, summaries
 from shopstrata.operators.cleaning import to_silver
 from shopstrata.operators.ranking import top_per_group
 from shopstrata.plans.bronze import BronzeTable
+from shopstrata.plans.incremental import refresh_gold
 from shopstrata.plans.ingestion import merge_new_files
 from shopstrata.plans.warehouse import Warehouse
 from shopstrata.queries import landing, profiles
 from shopstrata.queries.inputs import Layers
 from shopstrata.sources.landing import TableLanding
 from shopstrata.sources.scratch import materialize
+from tests.support.rows import raw
 from tests.support.sessions import changed_settings
 
 # Nothing is small enough to broadcast, and a few kilobytes make a partition oversized.
@@ -165,6 +167,23 @@ def test_the_orders_of_a_guest_account_meet_its_records_in_several_tasks(spark):
     assert "Join(skew=true)" in executed(CancellationModel.fit(orders, customers).score(orders))
 
 
+def test_a_refresh_picks_out_the_totals_of_a_guest_account_in_several_tasks(spark, folder, written):
+    warehouse, guest = Warehouse(folder), [("0", "Guest", "Oslo")]
+    for feed, table in warehouse.bronze.items():
+        table.load(raw(spark, feed, guest if feed == CUSTOMERS else []))
+    totals = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "string(id) order_id",
+        "if(id % 3 = 0, '0', string(id)) customer_id",
+        "current_date order_date",
+        "'DELIVERED' status",
+        "id total_items",
+        "double(hash(id)) amount",
+    )
+    warehouse.order_totals.overwrite(totals)
+    refresh_gold(warehouse, {feed: table.read() for feed, table in warehouse.bronze.items()})
+    assert "Join(skew=true) [customer_id#" in "".join(written)
+
+
 def test_the_lines_of_a_best_seller_meet_its_median_in_several_tasks(crowded_items):
     items = to_silver(crowded_items.withColumn("product", F.col("order_id")), ORDER_ITEMS)
     assert "Join(skew=true)" in executed(findings.price_outliers(items))
