@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.llm.draws import uniform_draw
 from shopstrata.llm.quality.isolation import IsolationForest
 from shopstrata.llm.quality.labels import labelled
 from shopstrata.llm.quality.statistics import counts_column, document_counts, shares
@@ -50,21 +51,16 @@ class QualityRules:
     @classmethod
     def fit(cls, counted: DataFrame, labels: DataFrame, settings: RuleSettings) -> "QualityRules":
         """Learn from the rows of `document_counts` that have a label and pass the fixed rules."""
-        counts = F.col("counts")
-        examples = labelled(counted.where(~settings.base_failed(counts)), labels)
-        good = examples.where(F.col("quality") == 1)
-        sample = good.orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), counts)
-        points = sample.limit(settings.sample_rows).select(rule_statistics(counts)).collect()
-        if not points:
-            return cls(settings, None, 1.0)
-        forest = IsolationForest.grow(
-            np.array([point for (point,) in points]),
-            settings.trees,
-            settings.rows_per_tree,
-            settings.depth,
-            settings.seed,
-        )
-        return cls(settings, forest, _best_threshold(examples, _anomaly(examples, forest)))
+        examples = labelled(counted.where(~settings.base_failed(F.col("counts"))), labels)
+        with Workspace("examples") as workspace:
+            examples = workspace.store(examples)
+            points = _sample_points(examples.where(F.col("quality") == 1), settings)
+            if not len(points):
+                return cls(settings, None, 1.0)
+            forest = IsolationForest.grow(
+                points, settings.trees, settings.rows_per_tree, settings.depth, settings.seed
+            )
+            return cls(settings, forest, _best_threshold(examples, _anomaly(examples, forest)))
 
     def judge(self, counted: DataFrame) -> DataFrame:
         """Add `base_failed`, `anomaly` and `kept` to rows that have the struct `counts`."""
@@ -119,6 +115,18 @@ def rule_statistics(counts: Column) -> Column:
     )
 
 
+def _sample_points(good: DataFrame, settings: RuleSettings) -> np.ndarray:
+    """The statistics of the `sample_rows` documents with the least hashes.
+
+    Twice as many are drawn first, or else every task would send its own least ones.
+    """
+    counts = F.col("counts")
+    draw = uniform_draw(settings.seed, F.col("doc_id"))
+    drawn = good.where(draw * good.count() < 2 * settings.sample_rows)
+    sample = drawn.orderBy(draw, counts).limit(settings.sample_rows)
+    return np.array([point for (point,) in sample.select(rule_statistics(counts)).collect()])
+
+
 def _anomaly(counted: DataFrame, forest: IsolationForest) -> Column:
     def scores(points: pa.Array) -> pa.Array:
         return pa.array(forest.scores(points.flatten().to_numpy().reshape(len(points), -1)))
