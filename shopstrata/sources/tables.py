@@ -168,19 +168,26 @@ class Table:
 
     def _scan_as_sql(self, schema: StructType, folders: Sequence[str], uneven: bool) -> str:
         """Columns that a folder lacks are null, as in `_scan`. Finding them opens every file."""
-        source, stored = "range(0)", []
-        if folders:
-            pattern = f"{self.location.absolute().literal_path}/{{{','.join(folders)}}}"
-            source, stored = f"parquet.{quoted(pattern)}", schema.names
-        if uneven:
-            source += " WITH (mergeSchema true)"
-            stored = self.spark.sql(f"SELECT * FROM {source}").columns
 
-        def column(name: str, kind: str) -> str:
-            return quoted(name) if name in stored else f"NULL::{kind} AS {quoted(name)}"
+        def select(source: str, stored: Collection[str]) -> str:
+            def column(name: str, kind: str) -> str:
+                return quoted(name) if name in stored else f"NULL::{kind} AS {quoted(name)}"
+
+            columns = ", ".join(column(each.name, each.dataType.simpleString()) for each in schema)
+            return f"SELECT {columns} FROM {source}"
 
-        columns = ", ".join(column(each.name, each.dataType.simpleString()) for each in schema)
-        return f"SELECT {columns} FROM {source}"
+        def files(pattern: str) -> str:
+            return "parquet." + quoted(f"{self.location.absolute().literal_path}/{pattern}")
+
+        every_folder = files("{" + ",".join(folders) + "}")
+        if uneven:
+            source = f"{every_folder} WITH (mergeSchema true)"
+            return select(source, self.spark.sql(f"SELECT * FROM {source}").columns)
+        if len(folders) > MAX_FOLDERS:
+            return select(every_folder, schema.names)
+        # Spark logs a long warning for a path with a pattern, so a few folders are named singly.
+        scans = [select(files(folder), schema.names) for folder in folders]
+        return " UNION ALL ".join(scans) or select("range(0)", ())
 
     def _version_names(self) -> list[str]:
         return [name for name in self.location.names() if name[0] == "v" and name[1:].isdecimal()]
