@@ -36,7 +36,7 @@ def covering_masks(radius: int, agreed: int = 0) -> list[int]:
 def close_links(
     nodes: DataFrame, radius: int, workspace: Workspace, bucket_limit: int = BUCKET_LIMIT
 ) -> DataFrame:
-    """Links from a `node` to a lesser `parent` that connect all fingerprints within the radius.
+    """Links from a fingerprint `node` to a lesser `parent`, which connect all within the radius.
 
     `nodes` has one row per `fingerprint`. A bucket with more than `bucket_limit` members is covered
     again, on the bits that its mask left free. That ends, since a bucket with f free bits has at
@@ -49,7 +49,7 @@ def close_links(
         manageable.append(colliding.where(F.col("members") <= limit))
         crowded = colliding.where(F.col("members") > limit)
         masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
-    members = F.collect_list(F.struct("fingerprint", "node"))
+    members = F.collect_list("fingerprint")
     buckets = union_all(manageable).groupBy("mask", "bits").agg(members.alias("members"))
     linked = partial(_spanning_links, radius=radius)
     return per_partition(buckets.select("members"), linked, "node long, parent long").distinct()
@@ -66,7 +66,6 @@ def _collisions(nodes: DataFrame, masks: list[int], radius: int) -> DataFrame:
         F.col("finer").alias("mask"),
         F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bits"),
         "fingerprint",
-        "node",
     )
     sizes = entries.groupBy("mask", "bits").agg(F.count("*").alias("members"))
     return lookup(entries, sizes.where(F.col("members") > 1), ["mask", "bits"])
@@ -75,9 +74,8 @@ def _collisions(nodes: DataFrame, masks: list[int], radius: int) -> DataFrame:
 def _spanning_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[tuple]:
     for batch in batches:
         buckets = batch["members"]
-        fingerprints, nodes = (field.to_numpy() for field in buckets.flatten().flatten())
-        sizes = buckets.value_lengths().to_numpy()
-        groups = _groups_within_buckets(fingerprints.view(np.uint64), sizes, radius)
+        nodes, sizes = buckets.flatten().to_numpy(), buckets.value_lengths().to_numpy()
+        groups = _groups_within_buckets(nodes.view(np.uint64), sizes, radius)
         least = nodes.copy()
         np.minimum.at(least, groups, nodes)
         linked = nodes != least[groups]

@@ -5,13 +5,13 @@ from itertools import islice, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm.near_copies.covering import BITS, BUCKET_LIMIT, close_links
 from shopstrata.llm.tasks import per_row, staged, text_bytes
 from shopstrata.operators.components import component_roots
-from shopstrata.operators.relational import lookup
+from shopstrata.operators.relational import least_per_key, lookup, rekeyed
 from shopstrata.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -19,6 +19,8 @@ RADIUS = 2
 SEED = 42
 SHINGLES_AT_ONCE = 2**15
 
+_IDENTITY = ["place", "digest"]
+
 
 def near_copy_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
@@ -27,41 +29,42 @@ def near_copy_groups(
 
     Fingerprints that differ in at most `radius` bits are linked, and the component id is the least
     id that links lead to. Texts of any length are read whole. Null, empty and blank texts have the
-    fingerprint 0, which links like any other. Repeated rows stay repeated, and a row with a null id
-    is left out, since nothing could name it. No documents give no rows. Other columns are ignored.
+    fingerprint 0, which links like any other. Repeated rows stay repeated, and a shared id links
+    nothing. A row with a null id links as usual; a group of only such rows has a null component id.
+    No documents give no rows. Other columns are ignored.
     """
-    of_text = per_row(docs.sparkSession, partial(fingerprint, shingle_words=shingle_words), "long")
-    named = docs.where(F.col("doc_id").isNotNull())
-    rows = named.select(F.col("doc_id").cast("long"), of_text(text_bytes()).alias("fingerprint"))
-    return fingerprint_groups(materialize(rows, "fingerprints"), radius)
+    rows = _fingerprinted(docs, shingle_words, F.col("doc_id").cast("long"))
+    return fingerprint_groups(rows, radius)
 
 
 def fingerprint_groups(rows: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """Add `component_id` to rows of `doc_id` and `fingerprint`.
-
-    Equal fingerprints become one node first, so exact copies cost nothing, however many they are.
-    """
-    nodes = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
-    with staged(rows.sparkSession, "collisions") as workspace:
-        roots = component_roots(close_links(nodes, radius, workspace, bucket_limit))
-    component = F.coalesce("parent", "node").alias("component_id")
-    components = nodes.join(roots, "node", "left").select("fingerprint", component)
-    return lookup(rows, components, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    """Add `component_id` to rows of `doc_id` and `fingerprint`."""
+    rooted = _with_roots(rows, radius, bucket_limit)
+    firsts = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return lookup(rooted, firsts, ["root"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """Keep the document with the least id of each of the `near_copy_groups`, with all its columns.
+    """Keep exactly one row of each of the `near_copy_groups`, with all its columns.
 
-    Of rows with the same id and text one stays. Different texts under one id stay or go together.
-    Rows with a null id are in no group, and all stay.
+    It is the row with the least id, null last. Among rows that share it a hash decides, so reruns
+    agree. Texts under one id are judged each on its own.
     """
-    groups = near_copy_groups(docs, shingle_words, radius)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    # The ids grow with the corpus, so they are never broadcast.
-    kept = docs.join(firsts.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.where(F.col("doc_id").isNull()).unionByName(kept)
+    rooted = _with_roots(_fingerprinted(docs, shingle_words, *_identity()), radius)
+    firsts = least_per_key(rooted.groupBy("root", *_IDENTITY).count(), ["root"])
+    firsts = materialize(firsts.drop("root"), "firsts")
+    rows = docs.select(F.struct("*").alias("row"), *_identity())
+
+    def among_firsts(condition: Column) -> DataFrame:
+        # They grow with the corpus, so they are never broadcast.
+        return rows.join(firsts.where(condition).hint("shuffle_hash"), _IDENTITY, "left_semi")
+
+    # Only repeated rows are reduced, so no other text is sorted and a crowded id can be split.
+    repeated = rekeyed(among_firsts(F.col("count") > 1), _IDENTITY).groupBy(_IDENTITY)
+    reduced = repeated.agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    return among_firsts(F.col("count") == 1).unionByName(reduced).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -80,3 +83,27 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
         bits = np.unpackbits(hashes[start : start + SHINGLES_AT_ONCE].view(np.uint8))
         votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
+
+
+def _fingerprinted(docs: DataFrame, shingle_words: int, *columns: Column) -> DataFrame:
+    of_text = per_row(docs.sparkSession, partial(fingerprint, shingle_words=shingle_words), "long")
+    rows = docs.select(*columns, of_text(text_bytes()).alias("fingerprint"))
+    return materialize(rows, "fingerprints")
+
+
+def _with_roots(rows: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+    """Add `root`, the least fingerprint that links lead to from the row's own.
+
+    Equal fingerprints become one node first, so exact copies cost nothing, however many they are.
+    """
+    with staged(rows.sparkSession, "collisions") as workspace:
+        nodes = workspace.store(rows.select("fingerprint").distinct())
+        roots = component_roots(close_links(nodes, radius, workspace, bucket_limit))
+    linked = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return linked.select(*rows.columns, F.coalesce("parent", "fingerprint").alias("root"))
+
+
+def _identity() -> list[Column]:
+    """Two numbers, never null, that tell documents apart and put them in order of id."""
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    return [place.alias("place"), F.xxhash64(text_bytes()).alias("digest")]

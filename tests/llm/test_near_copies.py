@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstrata.llm import queries
 from shopstrata.llm.near_copies.covering import close_links, covering_masks
@@ -13,7 +14,7 @@ from shopstrata.llm.near_copies.simhash import (
     near_copy_groups,
 )
 from shopstrata.operators.relational import literal_rows
-from shopstrata.sources.scratch import Workspace
+from shopstrata.sources.scratch import Workspace, materialize
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 from tests.support.rows import assert_same_rows
@@ -51,7 +52,7 @@ def test_clusters_and_chains_are_grouped_as_by_all_pairs(spark, radius, bucket_l
 
 
 def test_a_dense_cluster_gives_few_links_for_each_member(spark):
-    nodes = spark.range(2**12).selectExpr("id fingerprint", "id node")
+    nodes = spark.range(2**12).selectExpr("id fingerprint")
     with Workspace("links") as workspace:
         assert close_links(nodes, 2, workspace).count() < 7 * 2**12  # of 39 close pairs for each
 
@@ -62,16 +63,42 @@ def test_odd_rows_are_grouped_by_their_whole_texts(spark):
     fingerprints = {doc_id: plain.simhash(text) for doc_id, text in rows}
     first = plain.components(fingerprints, 2)
     assert (first[2], first[8], first[10]) == (0, 7, 9)
-    assert_same_rows(groups, [(each, signed(fingerprints[each]), first[each]) for each, _ in rows])
+    expected = [(each, signed(fingerprints[each]), first[each]) for each, _ in rows]
+    assert_same_rows(groups, [*expected, (None, signed(plain.simhash("one")), 3)])
+
+
+def test_a_row_without_an_id_links_others_and_a_shared_id_links_nothing(spark):
+    chain = [(1, 0b0000, 1), (None, 0b0011, 1), (2, 0b1111, 1)]
+    expected = [*chain, (2, -1, 2), (3, -2, 2), (None, 0xFF00, None)]
+    rows = literal_rows(spark, [row[:2] for row in expected], "doc_id long, fingerprint long")
+    assert_same_rows(fingerprint_groups(rows, 2), expected)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    unnamed = [(None, "one")] * 2
-    docs = with_clashing_columns(documents(spark, [*TEXTS.items(), (9, TEXTS[9]), *unnamed]))
+    unique = [(None, "has no id"), (8, "shares the id of a copy")]
+    copies = [(9, TEXTS[9]), (4, TEXTS[3]), (None, TEXTS[3]), unique[0]]
+    docs = with_clashing_columns(documents(spark, [*TEXTS.items(), *unique, *copies]))
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     expected = [(doc_id, TEXTS[doc_id]) for doc_id in (0, 3, 4, 5, 6, 7, 9)]
-    assert_same_rows(kept.select("doc_id", "text"), expected + unnamed)
+    assert_same_rows(kept.select("doc_id", "text"), expected + unique)
+
+
+def test_the_same_one_of_many_repeated_rows_stays_whatever_their_order(spark):
+    tags = F.create_map(F.lit("crawl"), "id").alias("tags")
+    in_order = (spark.range(0, 5000, 1, 2), spark.range(4999, -1, -1, 7))
+    same = F.lit(1).alias("doc_id"), F.lit("one text").alias("text")
+    one, other = (drop_near_copies(rows.select(*same, tags)).collect() for rows in in_order)
+    assert len(one) == 1 and one == other
+
+
+def test_the_texts_are_shuffled_once_and_only_repeated_ones_are_sorted(spark, sample, capsys):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    kept = drop_near_copies(materialize(docs.union(docs.orderBy("doc_id").limit(3)), "docs"))
+    kept.collect()
+    kept.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert final_plan.count("FileScan parquet [doc_id") == 1 and "SortMergeJoin" not in final_plan
 
 
 def test_the_sample_equals_brute_force(spark, sample):
