@@ -3,19 +3,20 @@
 Every language has a codeword of +1 and -1. For each bit, a naive Bayes classifier over hashed byte
 n-grams tells the languages of one sign from those of the other. A text takes the nearest codeword,
 where the loss on a bit counts by how often that bit is right for the language (loss-weighted
-decoding; Escalera, Pujol and Radeva, 2008).
+decoding; Escalera, Pujol and Radeva, 2008). Its passages are decoded too, which shows whether the
+text keeps to that language.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.llm.tasks import per_partition, per_row, rows_of, valid_text
+from shopstrata.llm.tasks import grouped, per_partition, per_row, rows_of, valid_text
 
 UNDETERMINED = "und"
 FEATURE_BITS = 16
@@ -27,6 +28,7 @@ SMOOTHING = 0.02
 # Margins are mean log odds per n-gram, times MARGIN_SCALE, over the text and so many neutral ones.
 NEUTRAL_NGRAMS = 60
 MARGIN_SCALE = 6.0
+PASSAGE_BYTES = 2**8
 BYTES_AT_ONCE = 2**14
 
 _NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
@@ -64,32 +66,55 @@ class LanguageIdentifier:
         accuracy = np.where(codewords > 0, positive, 1 - positive)
         return cls(languages, codewords, accuracy / accuracy.mean(axis=1, keepdims=True), log_odds)
 
-    def predict(self, docs: DataFrame, min_lead: float = 0.5) -> DataFrame:
+    def predict(self, docs: DataFrame, min_lead: float = 0.5, min_share: float = 0.75) -> DataFrame:
         """For every row: `doc_id`, `lang_pred`, its `score` from 0 to 1, and `ambiguous`.
 
-        The prediction depends on the whole text and nothing else. It is ambiguous if its score
-        leads the next language's by less than `min_lead`; a tie goes to the first by code point.
+        The prediction depends on the whole text and nothing else; a tie goes to the first language
+        by code point. The score is its probability times the share of the passages that agree. It
+        is ambiguous if it leads by less than `min_lead`, or if that share is below `min_share`.
+
         A null text, one without a letter, and any text when no language was learnt, is "und" with
         score 0, and ambiguous. Null ids and repeated rows stay as they are, no documents give no
         rows, and other columns are ignored.
         """
         spark = docs.sparkSession
-        undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0))
-        fields = "struct<lang_pred: string, score: double, lead: double>"
+        undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0), F.lit(0.0))
+        fields = "struct<lang_pred: string, probability: double, lead: double, share: double>"
         verdict = undetermined.cast(fields)
         if self.languages:
             decoded = per_row(spark, self.decode, fields)(valid_text())
             verdict = F.when(_has_letter(), decoded).otherwise(verdict)
         verdicts = docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
-        return verdicts.withColumn("ambiguous", F.col("lead") < min_lead).drop("lead")
-
-    def decode(self, text: str) -> tuple[str, float, float]:
-        """The language with the nearest codeword, its score, and its lead over the next."""
-        losses = np.logaddexp(0, -self.codewords * margins(text, self.log_odds))
-        distances = (self.trust * losses).sum(axis=1)
-        scores = np.exp(distances.min() - distances)
-        second, best = np.sort(np.append(scores / scores.sum(), 0))[-2:]
-        return self.languages[distances.argmin()], float(best), float(best - second)
+        return verdicts.select(
+            "doc_id",
+            "lang_pred",
+            (F.col("probability") * F.col("share")).alias("score"),
+            ((F.col("lead") < min_lead) | (F.col("share") < min_share)).alias("ambiguous"),
+        )
+
+    def decode(self, text: str) -> tuple[str, float, float, float]:
+        """The nearest language, its probability, its lead over the next, and its share of text."""
+        total, votes = np.zeros(self.log_odds.shape[1]), np.zeros(len(self.languages))
+        passages = _evidence(text, self.log_odds, PASSAGE_BYTES)
+        for some in grouped(passages, BYTES_AT_ONCE // PASSAGE_BYTES):
+            sums, ngrams = map(np.array, zip(*some))
+            nearest = self._distances(_scaled(sums, ngrams[:, None])).argmin(axis=1)
+            votes += np.bincount(nearest, ngrams, len(votes))
+            total += sums.sum(axis=0)
+        distances = self._distances(_scaled(total, votes.sum()))
+        nearest, odds = distances.argmin(), np.exp(distances.min() - distances)
+        second, best = np.sort(np.append(odds / odds.sum(), 0))[-2:].tolist()
+        return self.languages[nearest], best, best - second, float(votes[nearest] / votes.sum())
+
+    def _distances(self, margins: np.ndarray) -> np.ndarray:
+        """From margins whose last axis is the bit, the weighted logistic loss of each codeword."""
+        losses = np.logaddexp(0, np.concatenate([-margins, margins], axis=-1))
+        return np.einsum("...b,lb->...l", losses, self._loss_weights)
+
+    @cached_property
+    def _loss_weights(self) -> np.ndarray:
+        """Per language, the trust in the bits where it has +1, then in those where it has -1."""
+        return np.hstack([self.trust * (self.codewords == sign) for sign in (1, -1)])
 
 
 def design_code(languages: int, tries: int = 200) -> np.ndarray:
@@ -109,21 +134,27 @@ def design_code(languages: int, tries: int = 200) -> np.ndarray:
 
 
 def margins(text: str, log_odds: np.ndarray) -> np.ndarray:
-    """What each bit's classifier says. Short texts and texts of mixed languages get small ones."""
-    total, ngrams = np.zeros(log_odds.shape[1]), NEUTRAL_NGRAMS
-    for features in _features(text):
-        total += np.ones(len(features), np.float32) @ log_odds.take(features, axis=0)
-        ngrams += len(features)
-    return MARGIN_SCALE * total / ngrams
+    """What each bit's classifier says of a whole text. Short texts get small margins."""
+    return _scaled(*map(sum, zip(*_evidence(text, log_odds, BYTES_AT_ONCE))))
+
+
+def _scaled(sums: np.ndarray, ngrams: np.ndarray | float) -> np.ndarray:
+    return MARGIN_SCALE * sums / (ngrams + NEUTRAL_NGRAMS)
+
+
+def _evidence(text: str, log_odds: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Per portion of the text: each bit's summed log odds, and the number of n-grams."""
+    for features in _features(text, size):
+        yield np.ones(len(features), np.float32) @ log_odds.take(features, axis=0), len(features)
 
 
-def _features(text: str) -> Iterator[np.ndarray]:
-    """The hashed n-grams of the lowered words, in portions."""
+def _features(text: str, size: int = BYTES_AT_ONCE) -> Iterator[np.ndarray]:
+    """The hashed n-grams of the lowered words, in portions of so many bytes."""
     letters = b" ".join(text.lower().encode().translate(_BLANK_NON_LETTERS).split())
     padded = b" " + letters + b"   "
     windows = np.ndarray(len(letters) + 1, "<u4", padded, strides=1)
-    for start in range(0, len(windows), BYTES_AT_ONCE):
-        ngrams = windows[start : start + BYTES_AT_ONCE].copy() & _PREFIX_MASKS
+    for start in range(0, len(windows), size):
+        ngrams = windows[start : start + size].copy() & _PREFIX_MASKS
         yield (ngrams * _MULTIPLIER >> np.uint32(32 - FEATURE_BITS)).ravel()
 
 

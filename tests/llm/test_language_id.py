@@ -1,6 +1,7 @@
 """Language identification on held-out text. The languages and their texts are made up."""
 
 import random
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -47,6 +48,14 @@ def test_new_texts_are_recognised_and_odd_ones_are_undetermined(spark, model):
     assert all(0 <= row.score <= 1 for row in found.collect())
 
 
+def test_texts_that_change_their_language_are_flagged(spark, model):
+    pairs = list(permutations(LANGUAGES, 2))
+    texts = [f"{text_in(main, 'a', 300)} {text_in(other, 'b', 200)}" for main, other in pairs]
+    found = model.predict(documents(spark, enumerate(texts))).collect()
+    assert all(row.ambiguous and row.score < 0.75 for row in found)
+    assert all(row.lang_pred in pairs[row.doc_id] for row in found)
+
+
 def test_a_few_wrong_classifiers_are_outvoted(model):
     log_odds = model.log_odds.copy()
     log_odds[:, :3] *= -1
