@@ -13,8 +13,8 @@ import numpy as np
 
 from shopstrata.llm.packing.configurations import best_configurations
 
-# Lengths up to this share of the capacity are small, and only fill the gaps.
-SMALL_SHARE = 1 / 4
+# Lengths up to such a share of the capacity are small, and only fill the gaps.
+SMALL_SHARES = (1 / 4, 1 / 3, 2 / 5)
 GROUPS = 512
 
 
@@ -33,11 +33,28 @@ def plan_packing(
 ) -> list[Placement]:
     """Places for exactly the pieces that the histogram counts per length.
 
+    The more lengths count as large, the more are optimised, but tight configurations leave gaps
+    that no small piece fits. So each of the SMALL_SHARES is tried, and the fewest sequences win.
+    """
+    plans = (plan_by_grouping(histogram, capacity, groups, share) for share in SMALL_SHARES)
+    return min(plans, key=sequence_count)
+
+
+def sequence_count(plan: list[Placement]) -> int:
+    """How many sequences a plan fills."""
+    return max((each.first_sequence + each.sequences for each in plan), default=0)
+
+
+def plan_by_grouping(
+    histogram: Mapping[int, int], capacity: int, groups: int, small_share: float
+) -> list[Placement]:
+    """The plan for one boundary between small and large lengths.
+
     Large lengths are cut into groups of equal cardinality and rounded up to each group's longest.
     The best configurations of these few sizes are then filled with the actual lengths. What their
     fractional uses leave over goes in by best fit, from the longest down to the small ones.
     """
-    large = {length: n for length, n in histogram.items() if length > capacity * SMALL_SHARE}
+    large = {length: n for length, n in histogram.items() if length > capacity * small_share}
     left = Counter({length: n for length, n in histogram.items() if length not in large})
     sequences = _Sequences(capacity)
     if queues := linear_groups(large, groups):

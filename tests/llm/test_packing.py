@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shopstrata.llm import queries
-from shopstrata.llm.packing.plan import GROUPS, linear_groups, plan_packing
+from shopstrata.llm.packing.plan import GROUPS, linear_groups, plan_by_grouping, plan_packing
 from shopstrata.llm.packing.sequences import assemble_sequences, pack_documents
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
@@ -70,6 +70,13 @@ def test_configurations_find_the_optimum_that_best_fit_alone_misses():
     assert sequences_of(plan_packing(histogram, 2000)) <= 6 * unit + one_group
 
 
+def test_configurations_give_way_where_they_leave_gaps_too_narrow_to_fill():
+    lengths = np.random.default_rng(0).lognormal(6, 1, 5000).clip(20, 2048)
+    histogram = Counter(lengths.astype(int).tolist())
+    tight = plan_by_grouping(histogram, 2048, GROUPS, small_share=1 / 4)
+    assert sequences_of(plan_packing(histogram, 2048)) < sequences_of(tight)
+
+
 @pytest.mark.parametrize("name", [queries.TOKENIZER_NAME, "byte_bpe_50k.json"])
 def test_sequences_give_back_the_tokens_of_every_odd_row(spark, name):
     texts = [*ODD_TEXTS, "it's <|endoftext|> é ́x", "a " * 63, "a " * 64]
