@@ -43,30 +43,35 @@ def close_links(
     most 2**f members. Each bucket gives fewer links than it has members.
     """
     limit = max(bucket_limit, 2**radius)
-    crowded, masks, manageable = nodes.withColumn("mask", F.lit(0).cast("long")), [0], []
-    while masks:
-        colliding = workspace.store(_collisions(crowded, masks, radius))
+    tables = F.lit([_signed(mask) for mask in covering_masks(radius)]).cast("array<long>")
+    entries, manageable = nodes.select("fingerprint", F.explode(tables).alias("mask")), []
+    while True:
+        colliding = workspace.store(_collisions(entries))
         manageable.append(colliding.where(F.col("members") <= limit))
         crowded = colliding.where(F.col("members") > limit)
         masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
+        if not masks:
+            break
+        entries = _covered_again(crowded, masks, radius)
     members = F.collect_list("fingerprint")
     buckets = union_all(manageable).groupBy("mask", "bits").agg(members.alias("members"))
     linked = partial(_spanning_links, radius=radius)
     return per_partition(buckets.select("members"), linked, "node long, parent long").distinct()
 
 
-def _collisions(nodes: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    """Hash each row into the tables that refine its mask, and keep it where it isn't alone."""
+def _covered_again(entries: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """Enter each `fingerprint` into the tables that refine its `mask`, which is one of these."""
     refinements = [
         (mask, _signed(finer)) for mask in masks for finer in covering_masks(radius, mask % 2**BITS)
     ]
     # The number of masks depends on the radius alone.
-    tables = F.broadcast(literal_rows(nodes.sparkSession, refinements, "mask long, finer long"))
-    entries = nodes.join(tables, "mask").select(
-        F.col("finer").alias("mask"),
-        F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bits"),
-        "fingerprint",
-    )
+    tables = F.broadcast(literal_rows(entries.sparkSession, refinements, "mask long, finer long"))
+    return entries.join(tables, "mask").select("fingerprint", F.col("finer").alias("mask"))
+
+
+def _collisions(entries: DataFrame) -> DataFrame:
+    """The entries that aren't alone in their bucket, with its `bits` and number of `members`."""
+    entries = entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
     sizes = entries.groupBy("mask", "bits").agg(F.count("*").alias("members"))
     return lookup(entries, sizes.where(F.col("members") > 1), ["mask", "bits"])
 
