@@ -4,6 +4,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow.fs
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from shopstrata.llm.language_model.compression import squeeze_steps, unsqueeze_s
 from shopstrata.llm.language_model.elias_fano import EliasFano, Quantised
 from shopstrata.llm.language_model.model import TrigramModel
 from shopstrata.llm.language_model.shards import ModelSettings
-from shopstrata.llm.language_model.trie import Level
+from shopstrata.llm.language_model.trie import Level, Trie
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 
@@ -75,6 +76,17 @@ def test_a_child_is_found_only_below_its_own_parent():
     assert level.find(*np.array(asked).T).tolist() == expected
 
 
+def test_a_trie_comes_back_from_a_store_that_is_not_mounted(tmp_path, monkeypatch):
+    store = pyarrow.fs.SubTreeFileSystem(str(tmp_path), pyarrow.fs.LocalFileSystem())
+    monkeypatch.setattr(f"{Trie.__module__}._file_system", lambda uri: (store, uri))
+    parents, words, places = np.array([0, 0, 2]), np.array([1, 7, 4]), np.arange(3)
+    level, values = Level.build(parents, words, 3), Quantised.encode(-words / 2, bits=8)
+    Trie(*[level] * 3, *[values] * 3).save("shard")
+    fetched = Trie.open("shard")
+    assert fetched.trigrams.find(parents, words).tolist() == places.tolist()
+    assert fetched.trigram_probabilities[places].tolist() == values[places].tolist()
+
+
 def test_many_shards_score_like_one_plain_model(spark):
     rows = [*enumerate(TEXTS), (3, TEXTS[3]), (None, "of the unheard")]
     docs = with_clashing_columns(documents(spark, rows))
