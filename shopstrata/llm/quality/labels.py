@@ -13,4 +13,6 @@ def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """
     valid = labels.where(F.col("quality").isin(0, 1))
     verdicts = valid.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    return lookup(rows.drop("quality"), verdicts, ["doc_id"])
+    # Both sides grow with the corpus. Spark takes an array for one value when it estimates sizes,
+    # and would gather the features of all documents in one process to broadcast them.
+    return lookup(rows.drop("quality"), verdicts.hint("merge"), ["doc_id"])
