@@ -1,10 +1,12 @@
 """How single fields are read. The malformed values are made up for these tests."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from shopstrata.functions import numbers
 from shopstrata.functions.dates import matched_format
 from shopstrata.functions.numbers import money
 from shopstrata.functions.text import standard_status
@@ -93,3 +95,17 @@ def test_a_status_of_any_alphabet_is_put_in_capitals(spark):
 def test_money_rounds_half_up_and_counts_no_amount_as_zero(spark):
     expected = {2.675: 2.68, 0.125: 0.13, -0.125: -0.13, 0.004: 0.0, None: 0.0}
     assert applied(spark, money("value"), expected, kind="double") == expected
+
+
+def test_plain_numbers_are_read_without_the_pattern(spark, monkeypatch):
+    monkeypatch.setattr(numbers, "NUMBER", "(?!)")
+    expected = {"2": 2.0, "10.50": 10.5, "1e2": 100.0, " 2": None}
+    assert applied(spark, numbers.parse_number("value"), expected) == expected
+
+
+def test_every_short_text_is_read_as_the_pattern_says(spark):
+    shapes = (product("09.e-xXpd \t", repeat=length) for length in range(5))
+    endings = ["".join(letters) for shape in shapes for letters in shape]
+    texts = [*endings, *(f"0{ending}" for ending in endings), "1٣1"]
+    by_pattern = F.when(F.col("value").rlike(numbers.NUMBER), F.col("value").try_cast("double"))
+    assert all(applied(spark, numbers.parse_number("value").eqNullSafe(by_pattern), texts).values())
