@@ -11,8 +11,10 @@ from shopstrata.feeds import ORDER_ITEMS, ORDERS, Feed
 from shopstrata.operators import merge, sieve
 from shopstrata.plans import bronze
 from shopstrata.plans.bronze import BronzeTable
+from shopstrata.sources import csv_export
+from shopstrata.sources.landing import FolderLanding
 from tests.support import archives, brute_force
-from tests.support.rows import assert_same_rows, raw, tuples
+from tests.support.rows import assert_same_rows, dated, raw, tuples
 
 PAIRS = Feed("pairs", ("id", "value"), key=("id",))
 OLD_PAIRS = {f"{number:05d}": "old" for number in range(5000)}
@@ -83,3 +85,14 @@ def test_sifted_merges_of_repeated_and_null_keys_equal_brute_force(
         assert table.row_count() == len(expected)
     table.register_view(f"sifted_{feed.name}")
     assert_same_rows(spark.table(f"sifted_{feed.name}"), expected)
+
+
+def test_a_delivery_is_exported_in_small_compressed_parts(spark, folder, monkeypatch):
+    monkeypatch.setitem(csv_export.PART_OPTIONS, "maxRecordsPerFile", "1000")
+    rows = [(key, ' a "mug", café-style ') for key in OLD_PAIRS]
+    deliveries = dated(spark, PAIRS, [(*row, DAYS[0]) for row in rows]).coalesce(1)
+    csv_export.CsvExport(deliveries, PAIRS, folder).land(DAYS[:1])
+    landing = FolderLanding(folder, feeds=[PAIRS])
+    landed = landing.read(landing.files())[PAIRS]
+    assert_same_rows(landed, rows)
+    assert len(landed.inputFiles()) == 5 and folder.size() < 8 * len(rows)
