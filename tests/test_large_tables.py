@@ -96,3 +96,11 @@ def test_a_delivery_is_exported_in_small_compressed_parts(spark, folder, monkeyp
     landed = landing.read(landing.files())[PAIRS]
     assert_same_rows(landed, rows)
     assert len(landed.inputFiles()) == 5 and folder.size() < 8 * len(rows)
+
+
+def test_ranges_are_stored_compressed_and_in_order_of_key(spark, folder, as_if_large):
+    table = BronzeTable(folder / "pairs", PAIRS)
+    files = table.load(raw(spark, PAIRS, list(OLD_PAIRS.items())[::-1])).inputFiles()
+    assert len(files) > 1 and all(file.endswith(".zstd.parquet") for file in files)
+    rows = tuples(spark.read.parquet(files[0]))
+    assert len(rows) > 1 and rows == sorted(rows)
