@@ -3,18 +3,24 @@
 All customers and orders are made up for these tests. Lowered sizes let them count as large.
 """
 
+from contextlib import ExitStack
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from shopstrata import sizing
 from shopstrata.feeds import ORDER_ITEMS, ORDERS, Feed
 from shopstrata.operators import merge, sieve
 from shopstrata.plans import bronze
 from shopstrata.plans.bronze import BronzeTable
 from shopstrata.sources import csv_export
 from shopstrata.sources.landing import FolderLanding
+from shopstrata.sources.scratch import materialize
+from shopstrata.sources.tables import Table
 from tests.support import archives, brute_force
 from tests.support.rows import assert_same_rows, dated, raw, tuples
+from tests.support.sessions import changed_settings
 
 PAIRS = Feed("pairs", ("id", "value"), key=("id",))
 OLD_PAIRS = {f"{number:05d}": "old" for number in range(5000)}
@@ -51,6 +57,21 @@ def rows_given_to(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def partitions(spark, monkeypatch):
+    """The shuffle partitions of each Parquet write. Any file asks for 9, one above the session."""
+    monkeypatch.setattr(sizing, "input_bytes", lambda rows: 2**40 * len(rows.inputFiles()))
+    monkeypatch.setattr(sizing, "MAX_PARTITIONS", 9)
+    counts, parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        counts.append(int(spark.conf.get(sizing.PARTITIONS)))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return counts
+
+
 @pytest.mark.parametrize(("blocks", "most"), [(sieve.MAX_BLOCKS, 550), (1, 5000)])
 def test_a_sieve_loses_no_row_and_misses_no_key_even_when_full(
     spark, as_if_large, monkeypatch, blocks, most
@@ -104,3 +125,26 @@ def test_ranges_are_stored_compressed_and_in_order_of_key(spark, folder, as_if_l
     assert len(files) > 1 and all(file.endswith(".zstd.parquet") for file in files)
     rows = tuples(spark.read.parquet(files[0]))
     assert len(rows) > 1 and rows == sorted(rows)
+
+
+def test_a_larger_input_is_written_by_more_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 2**14)
+    files = []
+    for count in (20_000, 60_000):
+        rows = materialize(spark.range(count).selectExpr("xxhash64(id) id"), "ids")
+        with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            stored = Table(folder / "ids").overwrite(rows.distinct())
+        assert stored.count() == count
+        files.append(len(stored.inputFiles()))
+    assert files[1] > 2 * files[0]
+
+
+def test_the_settings_come_back_when_the_last_of_overlapping_blocks_ends(spark, partitions):
+    rows, before = materialize(spark.range(3), "ids"), spark.conf.getAll
+    with ExitStack() as first, pytest.raises(OSError, match="made-up"):
+        first.enter_context(sizing.bounded_tasks(rows))
+        with sizing.bounded_tasks(rows):
+            first.close()
+            assert spark.conf.get(sizing.PARTITIONS) == "9"
+            raise OSError("made-up storage failure")
+    assert spark.conf.getAll == before
