@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shopstrata import sizing
-from shopstrata.feeds import ORDER_ITEMS, ORDERS, Feed
-from shopstrata.operators import merge, sieve
+from shopstrata.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, Feed
+from shopstrata.operators import merge, quarantine, sieve
 from shopstrata.plans import bronze
 from shopstrata.plans.bronze import BronzeTable
 from shopstrata.sources import csv_export
@@ -148,3 +148,34 @@ def test_the_settings_come_back_when_the_last_of_overlapping_blocks_ends(spark,
             assert spark.conf.get(sizing.PARTITIONS) == "9"
             raise OSError("made-up storage failure")
     assert spark.conf.getAll == before
+
+
+def test_a_quarantine_compares_few_rows_beside_the_repeats(spark, as_if_large, rows_given_to):
+    good = {
+        CUSTOMERS: [(f"C{number}", "Ann", "Oslo") for number in range(500)],
+        ORDERS: [(f"O{number}", f"C{number}", "1/1/25", "Delivered") for number in range(500)],
+        ORDER_ITEMS: [(f" O{number}", "Mug", "1", "2.50") for number in range(500)],
+    }
+    faulty = {
+        CUSTOMERS: [("C1 ", "Bo", "Oslo")],
+        ORDERS: [good[ORDERS][1], ("lost", "nobody", "1/1/25", "Delivered")],
+        ORDER_ITEMS: [("lost ", "Mug", "1", "2"), (None, "Mug", "1", "2"), ("lost", "", "1", "2")],
+    }
+    compared = rows_given_to(quarantine, "least_per_key")
+    feeds = {feed: raw(spark, feed, rows + faulty[feed]) for feed, rows in good.items()}
+    accepted, held = quarantine.sort_out(feeds, DAYS[0], lambda rows: materialize(rows, "ids"))
+    for feed, rows in good.items():
+        assert_same_rows(accepted[feed], rows)
+    expected = [("customers", "DUPLICATE"), ("orders", "DUPLICATE"), ("orders", "ORPHAN")]
+    expected += [("order_items", reason) for reason in ("ORPHAN", "MISSING", "BLANK")]
+    assert_same_rows(held.select("dataset", "reason"), expected)
+    assert max(compared) < 10
+
+
+def test_rows_are_split_by_id_exactly_also_if_the_sieve_is_full(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", 1)
+    rows = [(f" {number}", "old") for number in range(1000)] + [(None, "old")]
+    ids = spark.range(500).selectExpr("string(id) id")
+    found, others = sieve.split_by_ids(raw(spark, PAIRS, rows), ids)
+    assert_same_rows(found, rows[:500])
+    assert_same_rows(others, rows[500:])
