@@ -20,7 +20,7 @@ from shopstrata.operators import merge
 from shopstrata.operators.merge import CONFLICT, INSERT, UPDATE
 from shopstrata.operators.relational import quoted, union_all
 from shopstrata.operators.sieve import sift, worth_sifting
-from shopstrata.sizing import TASK_BYTES
+from shopstrata.sizing import TASK_BYTES, bounded_tasks
 from shopstrata.sources.locations import Location
 from shopstrata.sources.tables import MAX_FOLDERS, Table, Version
 
@@ -91,10 +91,11 @@ class BronzeTable(Table):
             current = self._require_current()
             self._publish_load(Load(name, current.name), feed, current.folders, [], notes)
         else:
-            if strict:
-                merge.refuse_conflicts(self.read(), delivered, feed)
             keys = self._candidate_keys(delivered, name)
             known, new = sift(delivered, keys.select(*feed.key))
+            if strict:
+                with bounded_tasks(keys, delivered):
+                    merge.refuse_conflicts(keys, known, feed)
             judged = merge.with_actions(known, self._matches(keys, known), feed)
             actions = union_all([judged, new.withColumn("_action", F.lit(INSERT))])
             self._apply(actions, feed, name, run_id, notes)

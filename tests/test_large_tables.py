@@ -179,3 +179,12 @@ def test_rows_are_split_by_id_exactly_also_if_the_sieve_is_full(spark, as_if_lar
     found, others = sieve.split_by_ids(raw(spark, PAIRS, rows), ids)
     assert_same_rows(found, rows[:500])
     assert_same_rows(others, rows[500:])
+
+
+def test_a_strict_merge_seeks_conflicts_among_few_stored_rows(spark, pairs, rows_given_to):
+    searched, before = rows_given_to(merge, "refuse_conflicts"), pairs.current()
+    delivery = [("00001", "x"), ("00002", "x"), ("new", "x"), (None, "x")] * 2 + [("00003", "x")]
+    with pytest.raises(merge.MergeConflictError) as refusal:
+        pairs.load(raw(spark, PAIRS, delivery), strict=True)
+    assert refusal.value.conflict_keys == 2 and pairs.current() == before
+    assert 3 <= searched[0] < 50
