@@ -18,9 +18,11 @@ from shopstrata.operators import summaries
 from shopstrata.operators.cleaning import to_silver
 from shopstrata.operators.merge import merge
 from shopstrata.operators.relational import union_all
+from shopstrata.operators.sieve import sift, split_by_ids
 from shopstrata.parallel import in_parallel
 from shopstrata.plans.bronze import BronzeTable
 from shopstrata.plans.warehouse import Warehouse
+from shopstrata.sizing import bounded_tasks
 from shopstrata.sources.scratch import Workspace, materialize
 from shopstrata.sources.tables import KeyedTable, MonthlyTable
 
@@ -60,13 +62,13 @@ def refresh_gold(warehouse: Warehouse, changes: Mapping[Feed, DataFrame], **note
     bronze = {feed: warehouse.bronze[feed].read() for feed in changes}
     touched = _ids("order_id", *(changes[feed] for feed in ORDER_FEEDS))
     stored = warehouse.order_totals.read()
-    with Workspace("refreshed") as workspace:
+    with bounded_tasks(*bronze.values()), Workspace("refreshed") as workspace:
         raw = {feed: _with_ids(bronze[feed], touched) for feed in ORDER_FEEDS}
         fresh = workspace.store(order_totals(raw))
-        former = stored.join(touched, "order_id", "left_semi")
+        former = _totals_of(stored, touched)
         affected = _ids("customer_id", changes[CUSTOMERS], fresh, former)
 
-        theirs = stored.join(affected, "customer_id", "left_semi")
+        theirs = _totals_of(stored, affected)
         totals = theirs.join(touched, "order_id", "left_anti").unionByName(fresh)
         customers = to_silver(_with_ids(bronze[CUSTOMERS], affected), CUSTOMERS)
         figures = workspace.store(summaries.customer_summary(customers, totals))
@@ -120,6 +122,11 @@ def _ids(column: str, *raw_rows: DataFrame) -> DataFrame:
 
 def _with_ids(raw_rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The raw rows whose trimmed id is one of `_ids`."""
-    (column,) = ids.columns
-    keyed = raw_rows.withColumn("_id", F.trim(column))
-    return keyed.join(ids.toDF("_id"), "_id", "left_semi").drop("_id")
+    found, _ = split_by_ids(raw_rows, ids)
+    return found
+
+
+def _totals_of(totals: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored totals of the orders or the customers with these `_ids`."""
+    passed, _ = sift(totals, ids)
+    return passed.join(ids, ids.columns, "left_semi")

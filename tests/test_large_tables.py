@@ -12,8 +12,9 @@ from pyspark.sql import DataFrameWriter
 from shopstrata import sizing
 from shopstrata.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, Feed
 from shopstrata.operators import merge, quarantine, sieve
-from shopstrata.plans import bronze
+from shopstrata.plans import bronze, incremental
 from shopstrata.plans.bronze import BronzeTable
+from shopstrata.plans.warehouse import Warehouse
 from shopstrata.sources import csv_export
 from shopstrata.sources.landing import FolderLanding
 from shopstrata.sources.scratch import materialize
@@ -188,3 +189,30 @@ def test_a_strict_merge_seeks_conflicts_among_few_stored_rows(spark, pairs, rows
         pairs.load(raw(spark, PAIRS, delivery), strict=True)
     assert refusal.value.conflict_keys == 2 and pairs.current() == before
     assert 3 <= searched[0] < 50
+
+
+def test_a_refresh_joins_few_rows_beside_those_it_changes(spark, folder, monkeypatch):
+    feeds = {
+        CUSTOMERS: [(f"C{number}", "Ann", "Oslo") for number in range(500)],
+        ORDERS: [(f"O{number}", f"C{number}", "1/1/25", "Delivered") for number in range(500)],
+        ORDER_ITEMS: [(f"O{number}", "Mug", "1", "2") for number in range(500)],
+    }
+    warehouse = Warehouse(folder)
+    stored = {feed: warehouse.bronze[feed].load(raw(spark, feed, feeds[feed])) for feed in feeds}
+    warehouse.order_totals.overwrite(incremental.order_totals(stored))
+    changes = {feed: raw(spark, feed, []) for feed in feeds}
+    changes[ORDER_ITEMS] = raw(spark, ORDER_ITEMS, [(" O7", "Pot", "2", "5")])
+    warehouse.bronze[ORDER_ITEMS].load(changes[ORDER_ITEMS])
+
+    joined, join = [], type(stored[ORDERS]).join
+
+    def note_and_join(rows, other, on, how):
+        if how.endswith("semi"):
+            joined.append(rows.count())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(sieve, "MIN_BYTES", 0)
+    monkeypatch.setattr(type(stored[ORDERS]), "join", note_and_join)
+    incremental.refresh_gold(warehouse, changes)
+    assert_same_rows(warehouse.gold_customers.read(), [("C7", "Ann", "Oslo", 1, 1, 0, 12.0)])
+    assert max(joined) < 10
