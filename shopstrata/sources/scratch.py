@@ -5,6 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstrata.sizing import bounded_tasks
 from shopstrata.sources.locations import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -24,6 +25,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def materialize_in_small_tasks(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, for rows that sum up large files by a key with very many values."""
+    with bounded_tasks(rows):
+        return materialize(rows, purpose)
+
+
 class Workspace:
     """The intermediate tables of one computation, which are freed when its `with` block ends."""
 

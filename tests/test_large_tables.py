@@ -15,6 +15,7 @@ from shopstrata.operators import merge, quarantine, sieve
 from shopstrata.plans import bronze, incremental
 from shopstrata.plans.bronze import BronzeTable
 from shopstrata.plans.warehouse import Warehouse
+from shopstrata.queries import quality
 from shopstrata.sources import csv_export
 from shopstrata.sources.landing import FolderLanding
 from shopstrata.sources.scratch import materialize
@@ -216,3 +217,14 @@ def test_a_refresh_joins_few_rows_beside_those_it_changes(spark, folder, monkeyp
     incremental.refresh_gold(warehouse, changes)
     assert_same_rows(warehouse.gold_customers.read(), [("C7", "Ann", "Oslo", 1, 1, 0, 12.0)])
     assert max(joined) < 10
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.failed_checks,
+    ],
+)
+def test_reports_by_key_get_more_partitions_for_large_files(spark, odd_archive, partitions, query):
+    assert query(spark, odd_archive).collect()
+    assert partitions[:1] == [9]
