@@ -18,12 +18,13 @@ log = logging.getLogger(__name__)
 
 def bronze_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 13 checks of raw rows: null fields, duplicate keys, invalid status, quantity, price."""
-    return checks.check_bronze(Layers(spark, sf_dir).bronze)
+    return materialize_in_small_tasks(checks.check_bronze(Layers(spark, sf_dir).bronze), "checks")
 
 
 def silver_checks(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The six checks of Silver rows, and the two of the keys that link the Silver tables."""
-    return checks.check_silver(Layers(spark, sf_dir).silver, as_of)
+    checked = checks.check_silver(Layers(spark, sf_dir).silver, as_of)
+    return materialize_in_small_tasks(checked, "checks")
 
 
 def results(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -52,7 +53,8 @@ def gate(spark: SparkSession, sf_dir: str, as_of: date = AS_OF) -> DataFrame:
 
 def trend_by_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Bronze checks on each delivery alone, to find the batch that brought a fault."""
-    return checks.check_each_delivery(Layers(spark, sf_dir).bronze)
+    checked = checks.check_each_delivery(Layers(spark, sf_dir).bronze)
+    return materialize_in_small_tasks(checked, "checks")
 
 
 def duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -225,6 +225,9 @@ def test_a_refresh_joins_few_rows_beside_those_it_changes(spark, folder, monkeyp
         quality.failed_checks,
         quality.gate,
         quality.results,
+        quality.silver_checks,
+        quality.bronze_checks,
+        quality.trend_by_batch,
     ],
 )
 def test_reports_by_key_get_more_partitions_for_large_files(spark, odd_archive, partitions, query):
