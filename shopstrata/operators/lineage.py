@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopstrata.feeds import ORDER_ITEMS, ORDERS, SOURCE_FILE
 from shopstrata.operators.relational import union_all
 from shopstrata.operators.summaries import line_amount
-from shopstrata.sources.scratch import materialize
+from shopstrata.sources.scratch import materialize_in_small_tasks
 
 
 def order_sources(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -15,9 +15,10 @@ def order_sources(orders: DataFrame, items: DataFrame) -> DataFrame:
     Both inputs are Silver rows with a `source_file`. A file of lines has their number as
     `source_rows` and their unrounded `amount`, so an order's amounts add up to its value.
     """
-    heads = materialize(orders.select("order_id", SOURCE_FILE), "order-files")
+    heads = materialize_in_small_tasks(orders.select("order_id", SOURCE_FILE), "order-files")
     totals = F.count("*").alias("source_rows"), F.sum(line_amount()).alias("amount")
-    lines = materialize(items.groupBy("order_id", SOURCE_FILE).agg(*totals), "line-files")
+    per_file = items.groupBy("order_id", SOURCE_FILE).agg(*totals)
+    lines = materialize_in_small_tasks(per_file, "line-files")
     sources = {
         ORDERS: heads.join(lines.select("order_id").distinct(), "order_id", "left_semi"),
         ORDER_ITEMS: lines.join(heads, "order_id", "left_semi"),

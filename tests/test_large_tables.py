@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from shopstrata import sizing
 from shopstrata.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, Feed
-from shopstrata.operators import merge, quarantine, sieve
+from shopstrata.operators import lineage, merge, quarantine, sieve
 from shopstrata.plans import bronze, incremental
 from shopstrata.plans.bronze import BronzeTable
 from shopstrata.plans.warehouse import Warehouse
@@ -233,3 +233,11 @@ def test_a_refresh_joins_few_rows_beside_those_it_changes(spark, folder, monkeyp
 def test_reports_by_key_get_more_partitions_for_large_files(spark, odd_archive, partitions, query):
     assert query(spark, odd_archive).collect()
     assert partitions[:1] == [9]
+
+
+def test_lineage_gets_more_partitions_for_large_files(spark, partitions):
+    line = spark.sql("SELECT 'O1' order_id, 'a.csv' source_file, 2 quantity, 1.5d price")
+    stored = materialize(line, "lines")
+    expected = [("O1", "orders", "a.csv", 1, None), ("O1", "order_items", "a.csv", 1, 3.0)]
+    assert_same_rows(lineage.order_sources(stored, stored), expected)
+    assert partitions[1:] == [9, 9]
