@@ -16,6 +16,7 @@ from shopstrata.operators.csv_text import all_feed_rows, rows_per_file
 from shopstrata.operators.files import feed_files
 from shopstrata.parallel import in_parallel
 from shopstrata.queries.inputs import AS_OF, new_warehouse
+from shopstrata.sizing import bounded_tasks
 from shopstrata.sources.archive import Archive
 from shopstrata.sources.csv_export import CsvExport
 from shopstrata.sources.landing import FolderLanding
@@ -100,6 +101,7 @@ class _Arrivals:
     """A table's rows in two waves, split at their mean time, and the inbox that they go to."""
 
     def __init__(self, rows: DataFrame, by: str = "batch_date", newest_first: bool = False):
+        self.rows = rows
         self.inbox = Inbox(scratch_folder(rows.sparkSession, "inbox"), rows.schema)
         seconds = F.unix_seconds(F.col(by).cast("timestamp"))
         is_early = seconds <= F.lit(rows.agg(F.avg(seconds)).first()[0])
@@ -115,9 +117,11 @@ class _Arrivals:
 
 def _play(sources: Sequence[_Arrivals], *writers: DataStreamWriter) -> None:
     spark = sources[0].inbox.location.spark
-    while sources[0].waves:
-        in_parallel(spark, _Arrivals.hand_over_next_wave, sources)
-        run_until_caught_up(spark, *writers)
+    # Every partition keeps a state store open, so streams get fewer of them than batches do.
+    with bounded_tasks(*(source.rows for source in sources), tasks_per_partition=2):
+        while sources[0].waves:
+            in_parallel(spark, _Arrivals.hand_over_next_wave, sources)
+            run_until_caught_up(spark, *writers)
 
 
 def _checkpoint(spark: SparkSession) -> Location:

@@ -15,7 +15,7 @@ from shopstrata.operators import lineage, merge, quarantine, sieve
 from shopstrata.plans import bronze, incremental
 from shopstrata.plans.bronze import BronzeTable
 from shopstrata.plans.warehouse import Warehouse
-from shopstrata.queries import quality
+from shopstrata.queries import quality, streams
 from shopstrata.sources import csv_export
 from shopstrata.sources.landing import FolderLanding
 from shopstrata.sources.scratch import materialize
@@ -241,3 +241,11 @@ def test_lineage_gets_more_partitions_for_large_files(spark, partitions):
     expected = [("O1", "orders", "a.csv", 1, None), ("O1", "order_items", "a.csv", 1, 3.0)]
     assert_same_rows(lineage.order_sources(stored, stored), expected)
     assert partitions[1:] == [9, 9]
+
+
+def test_a_stream_of_large_files_spreads_its_state(
+    spark, odd_archive, folder, partitions, monkeypatch
+):
+    monkeypatch.setattr(streams, "_checkpoint", lambda _: folder)
+    assert not streams.order_summary(spark, odd_archive).isEmpty()
+    assert sum(name.isdecimal() for name in (folder / "state/0").names()) == 9
