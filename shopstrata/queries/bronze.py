@@ -14,7 +14,7 @@ from shopstrata.queries.inputs import AS_OF, new_warehouse
 from shopstrata.sources.archive import Archive, batch_dates, split_earliest, split_latest
 from shopstrata.sources.csv_export import CsvExport
 from shopstrata.sources.landing import Binding, FolderLanding, TableLanding
-from shopstrata.sources.scratch import scratch_folder
+from shopstrata.sources.scratch import materialize_in_small_tasks, scratch_folder
 
 ATTEMPT_SCHEMA = (
     "dataset string, batch_date date, outcome string, conflict_keys bigint, table_rows bigint"
@@ -95,7 +95,8 @@ def replayed_order_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An audit of every delivery's merge: the rows read, inserted, updated and set aside."""
     archive = Archive(spark, sf_dir)
-    return union_all(merge.merge_metrics(archive.deliveries(feed), feed) for feed in FEEDS)
+    metrics = union_all(merge.merge_metrics(archive.deliveries(feed), feed) for feed in FEEDS)
+    return materialize_in_small_tasks(metrics, "merge-metrics")
 
 
 def caught_up_orders(spark: SparkSession, sf_dir: str) -> DataFrame:

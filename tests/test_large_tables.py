@@ -16,6 +16,7 @@ from shopstrata.plans import bronze, incremental
 from shopstrata.plans.bronze import BronzeTable
 from shopstrata.plans.warehouse import Warehouse
 from shopstrata.queries import quality, streams
+from shopstrata.queries.bronze import merge_metrics
 from shopstrata.sources import csv_export
 from shopstrata.sources.landing import FolderLanding
 from shopstrata.sources.scratch import materialize
@@ -228,6 +229,7 @@ def test_a_refresh_joins_few_rows_beside_those_it_changes(spark, folder, monkeyp
         quality.silver_checks,
         quality.bronze_checks,
         quality.trend_by_batch,
+        merge_metrics,
     ],
 )
 def test_reports_by_key_get_more_partitions_for_large_files(spark, odd_archive, partitions, query):
