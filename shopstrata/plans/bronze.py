@@ -34,6 +34,7 @@ MIN_ROW_BYTES = 8
 FILE_BYTES = TASK_BYTES // 2
 # Rewritten ranges are cut anew once they lie in so many times the files that they need.
 MAX_SCATTER = 16
+RANGE_FOLDER = "/_range="
 
 
 class MixedTrackingError(RuntimeError):
@@ -234,13 +235,11 @@ class BronzeTable(Table):
         if ranges == 1 or len(stored.inputFiles()) > MAX_SCATTER * ranges * _files_per_range(size):
             return self._write_ranges(merge.apply_updates(stored, updates, feed), size, target)
 
-        small = _small(folders)
-        numbered = union_all(
-            self._scan(feed.schema, sorted(part)).withColumn("_range", number)
-            for part, number in ((set(folders) - small, _folder_number()), (small, F.lit(0)))
-            if part
+        # Sifting straight from the scan spares each part all work on the rows of the other.
+        known, others = (
+            part.withColumn("_range", _range_number()).drop("_metadata")
+            for part in sift(stored.select("*", "_metadata"), updates.select(*feed.key))
         )
-        known, others = sift(numbered, updates.select(*feed.key))
         updated = merge.apply_updates(known, updates, feed, "_range").hint("rebalance", "_range")
         return list(self._write_split(others.unionByName(updated), target, "_range").values())
 
@@ -300,11 +299,13 @@ def _files_per_range(size: int) -> int:
 
 
 def _small(folders: Iterable[str]) -> set[str]:
-    return {folder for folder in folders if "/_range=" not in folder}
+    return {folder for folder in folders if RANGE_FOLDER not in folder}
 
 
-def _folder_number() -> Column:
-    """A hash of the folder that a row is read from. Bytes are quicker to cut than text."""
+def _range_number() -> Column:
+    """A hash of the folder that a row is read from, or 0 if that is a small one."""
     path = F.col("_metadata.file_path")
     length = F.octet_length(path) - F.octet_length("_metadata.file_name")
-    return F.crc32(F.substring(path.cast("binary"), 1, length))
+    # Bytes are quicker to cut than text.
+    folder = F.substring(path.cast("binary"), 1, length)
+    return F.when(path.contains(RANGE_FOLDER), F.crc32(folder)).otherwise(0)

@@ -97,6 +97,27 @@ def test_a_merge_that_touches_every_range_joins_few_stored_rows(spark, pairs, ro
     assert before.isdisjoint(after) and len(after) == len(before) + 1
 
 
+def test_ranges_and_small_folders_are_sifted_in_the_same_scan(spark, pairs, monkeypatch):
+    ranges, added = len(pairs.current().folders), {"x": "old", "y": "old"}
+    with monkeypatch.context() as usual_size:
+        usual_size.setattr(bronze, "RANGE_UNIT_BYTES", 2**22)
+        for row in added.items():
+            pairs.load(raw(spark, PAIRS, [row]))
+    assert len(bronze._small(pairs.current().folders)) == 2
+    plans = []
+
+    def note_and_sift(rows, keys):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return sieve.sift(rows, keys)
+
+    monkeypatch.setattr(bronze, "sift", note_and_sift)
+    applied = dict.fromkeys([*list(OLD_PAIRS)[::100], *added], "new")
+    merged = pairs.load(raw(spark, PAIRS, list(applied.items())))
+    assert_same_rows(merged, (OLD_PAIRS | applied).items())
+    assert len(pairs.current().folders) == ranges + 1
+    assert len(plans) == 3 and "Union" not in plans[-1] and "crc32" not in plans[-1]
+
+
 @pytest.mark.parametrize("feed", [ORDERS, ORDER_ITEMS], ids=["single key", "composite key"])
 def test_sifted_merges_of_repeated_and_null_keys_equal_brute_force(
     spark, folder, as_if_large, feed
