@@ -24,7 +24,10 @@ def parse_number(column: str) -> Column:
 
 def parse_quantity(column: str) -> Column:
     """A 32-bit number of units. A fraction is cut off, so 2.7 gives 2."""
-    return parse_number(column).try_cast("int")
+    text = F.col(column)
+    # Most quantities are one digit, which needs no detour through a double.
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(is_digit, text.try_cast("int")).otherwise(parse_number(column).try_cast("int"))
 
 
 def is_quantity(units: Column) -> Column:

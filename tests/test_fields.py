@@ -109,3 +109,10 @@ def test_every_short_text_is_read_as_the_pattern_says(spark):
     texts = [*endings, *(f"0{ending}" for ending in endings), "1٣1"]
     by_pattern = F.when(F.col("value").rlike(numbers.NUMBER), F.col("value").try_cast("double"))
     assert all(applied(spark, numbers.parse_number("value").eqNullSafe(by_pattern), texts).values())
+
+
+def test_a_quantity_of_one_digit_is_not_read_as_a_double(spark, monkeypatch):
+    monkeypatch.setattr(numbers, "parse_number", lambda column: F.lit(-1.0))
+    expected = dict.fromkeys([*map(chr, range(256)), "٣", "10", "1.", "", None], -1)
+    expected |= {str(digit): digit for digit in range(10)}
+    assert applied(spark, numbers.parse_quantity("value"), expected) == expected
