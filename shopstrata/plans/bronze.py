@@ -84,8 +84,8 @@ class BronzeTable(Table):
         The table gains any `further_columns`. Rows that lack a column have null there.
         """
         name, feed = self._next_name(), self.layout.with_columns(further_columns)
-        folder = f"{name}/delivered"
-        delivered = self._stored(delivery.select(*_fields(delivery, feed)), folder)
+        folder, fields = f"{name}/delivered", delivery.select(*_fields(delivery, feed))
+        delivered = self._stored(_clustered(fields, feed), folder)
         if not self.exists():
             rows = delivered.count()
             folders = self._in_ranges_if_large(feed, folder)
@@ -113,7 +113,7 @@ class BronzeTable(Table):
         """
         name, feed = self._next_name(), self.layout
         columns = deliveries.select(*_fields(deliveries, feed), turn.alias("_turn"))
-        delivered = self._stored(columns, f"{name}/delivered")
+        delivered = self._stored(_clustered(columns, feed), f"{name}/delivered")
         due = delivered.where(F.col("_turn").isNotNull())
         refused = delivered.where(F.col("_turn").isNull()).withColumn("_action", F.lit(CONFLICT))
         matched = self._matches(self._candidate_keys(due, name), due)
@@ -286,6 +286,16 @@ def _fields(rows: DataFrame, feed: Feed) -> list[Column]:
     return [F.col(quoted(name)) if name in present else null.alias(name) for name in feed.columns]
 
 
+def _clustered(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The same rows, in each task grouped by the later columns of a composite key.
+
+    Those recur, as a product does in many orders. A shuffle compresses only what recurs within a
+    few kilobytes, so every later one shrinks. A hash is quicker to sort by than text.
+    """
+    recurring = [quoted(name) for name in feed.key[1:]]
+    return rows.sortWithinPartitions(F.hash(*recurring)) if recurring else rows
+
+
 def _of(by_action: Mapping[str, str], *actions: str) -> list[str]:
     return [by_action[action] for action in actions if action in by_action]
 

@@ -5,6 +5,7 @@ All customers and orders are made up for these tests. Lowered sizes let them cou
 
 from contextlib import ExitStack
 from datetime import date
+from itertools import groupby
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -151,6 +152,22 @@ def test_ranges_are_stored_compressed_and_in_order_of_key(spark, folder, as_if_l
     assert len(rows) > 1 and rows == sorted(rows)
 
 
+def test_the_lines_of_a_product_enter_the_shuffle_into_ranges_together(
+    spark, folder, as_if_large, monkeypatch
+):
+    lines = [(f"O{number}", f"Mug {number % 7}", "1", "2.50") for number in range(700)]
+    runs, write_ranges = [], BronzeTable._write_ranges
+
+    def note_and_write(table, rows, *arguments):
+        runs.extend(product for product, _ in groupby(tuples(rows.select("product"))))
+        return write_ranges(table, rows, *arguments)
+
+    monkeypatch.setattr(BronzeTable, "_write_ranges", note_and_write)
+    table = BronzeTable(folder / "items", ORDER_ITEMS)
+    assert_same_rows(table.load(raw(spark, ORDER_ITEMS, lines).coalesce(1)), lines)
+    assert len(runs) == 7
+
+
 def test_a_larger_input_is_written_by_more_tasks(spark, folder, monkeypatch):
     monkeypatch.setattr(sizing, "TASK_BYTES", 2**14)
     files = []
