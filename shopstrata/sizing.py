@@ -14,6 +14,7 @@ from shopstrata.session import using_defaults
 TASK_BYTES = 2**24
 MAX_PARTITIONS = 2**15
 PARTITIONS = "spark.sql.shuffle.partitions"
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 _lock = Lock()
 _open_blocks: Counter[SparkSession] = Counter()
@@ -32,7 +33,7 @@ def input_bytes(rows: DataFrame) -> int:
 def bounded_tasks(*inputs: DataFrame, tasks_per_partition: int = 1) -> Iterator[None]:
     """Within the block, larger inputs make more tasks instead of larger ones.
 
-    Files are read in small splits, unless the session has its own size, and shuffles get more
+    Files are read in small splits, also if the session asks for larger ones, and shuffles get more
     partitions if the session has too few. Blocks may overlap, also in several threads. The
     session's settings come back when the last one ends.
     """
@@ -60,10 +61,23 @@ def _use_small_tasks(spark: SparkSession) -> ExitStack:
     """Change the session's settings, and return what undoes that when it is closed."""
     defaults = {
         PARTITIONS: spark.conf.get(PARTITIONS),
-        "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
+        SPLIT_SIZE: str(TASK_BYTES),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
     }
     changes = ExitStack()
     changes.enter_context(using_defaults(spark, defaults))
     changes.callback(spark.conf.set, PARTITIONS, defaults[PARTITIONS])
+    changes.enter_context(_at_most_task_bytes(spark, SPLIT_SIZE))
     return changes
+
+
+@contextmanager
+def _at_most_task_bytes(spark: SparkSession, setting: str) -> Iterator[None]:
+    """A size that a cluster sets for wide rows would put tens of millions of keys in one task."""
+    chosen = spark.conf.get(setting)
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(chosen)
+    spark.conf.set(setting, min(size, TASK_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, chosen)

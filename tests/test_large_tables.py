@@ -18,6 +18,7 @@ from shopstrata.plans.bronze import BronzeTable
 from shopstrata.plans.warehouse import Warehouse
 from shopstrata.queries import quality, streams
 from shopstrata.queries.bronze import merge_metrics
+from shopstrata.session import using_defaults
 from shopstrata.sources import csv_export
 from shopstrata.sources.landing import FolderLanding
 from shopstrata.sources.scratch import materialize
@@ -289,3 +290,29 @@ def test_a_stream_of_large_files_spreads_its_state(
     monkeypatch.setattr(streams, "_checkpoint", lambda _: folder)
     assert not streams.order_summary(spark, odd_archive).isEmpty()
     assert sum(name.isdecimal() for name in (folder / "state/0").names()) == 9
+
+
+@pytest.fixture
+def size_in_first_write(spark, odd_archive, partitions, monkeypatch):
+    """Run a query in a session that sets a size, and give the size that its first write uses."""
+
+    def run(query, setting, chosen):
+        sizes, parquet = [], DataFrameWriter.parquet
+
+        def note_and_write(writer, *arguments, **options):
+            sizes.append(spark.conf.get(setting))
+            parquet(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+        with using_defaults(spark, {setting: chosen}), changed_settings(spark, {setting: chosen}):
+            assert query(spark, odd_archive).collect()
+            assert spark.conf.get(setting) == chosen
+        return sizes[0]
+
+    return run
+
+
+@pytest.mark.parametrize(("chosen", "used"), [("128m", sizing.TASK_BYTES), ("65536", 65536)])
+def test_the_gate_reads_small_splits_whatever_the_session_sets(size_in_first_write, chosen, used):
+    setting = "spark.sql.files.maxPartitionBytes"
+    assert size_in_first_write(quality.gate, setting, chosen) == str(used)
