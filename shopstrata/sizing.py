@@ -15,6 +15,7 @@ TASK_BYTES = 2**24
 MAX_PARTITIONS = 2**15
 PARTITIONS = "spark.sql.shuffle.partitions"
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 _lock = Lock()
 _open_blocks: Counter[SparkSession] = Counter()
@@ -34,8 +35,8 @@ def bounded_tasks(*inputs: DataFrame, tasks_per_partition: int = 1) -> Iterator[
     """Within the block, larger inputs make more tasks instead of larger ones.
 
     Files are read in small splits, also if the session asks for larger ones, and shuffles get more
-    partitions if the session has too few. Blocks may overlap, also in several threads. The
-    session's settings come back when the last one ends.
+    partitions if the session has too few. Spark doesn't unite those into large ones again. Blocks
+    may overlap, also in several threads. The session's settings come back when the last one ends.
     """
     spark, tasks = inputs[0].sparkSession, sum(map(input_bytes, inputs)) / TASK_BYTES
     if tasks <= 1:
@@ -62,12 +63,13 @@ def _use_small_tasks(spark: SparkSession) -> ExitStack:
     defaults = {
         PARTITIONS: spark.conf.get(PARTITIONS),
         SPLIT_SIZE: str(TASK_BYTES),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
+        PARTITION_SIZE: str(TASK_BYTES),
     }
     changes = ExitStack()
     changes.enter_context(using_defaults(spark, defaults))
     changes.callback(spark.conf.set, PARTITIONS, defaults[PARTITIONS])
-    changes.enter_context(_at_most_task_bytes(spark, SPLIT_SIZE))
+    for setting in (SPLIT_SIZE, PARTITION_SIZE):
+        changes.enter_context(_at_most_task_bytes(spark, setting))
     return changes
 
 

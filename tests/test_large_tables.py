@@ -316,3 +316,9 @@ def size_in_first_write(spark, odd_archive, partitions, monkeypatch):
 def test_the_gate_reads_small_splits_whatever_the_session_sets(size_in_first_write, chosen, used):
     setting = "spark.sql.files.maxPartitionBytes"
     assert size_in_first_write(quality.gate, setting, chosen) == str(used)
+
+
+@pytest.mark.parametrize(("chosen", "used"), [("1g", sizing.TASK_BYTES), ("65536", 65536)])
+def test_the_partitions_of_checks_are_not_united_into_large_ones(size_in_first_write, chosen, used):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    assert size_in_first_write(quality.results, setting, chosen) == str(used)
