@@ -21,6 +21,8 @@ MIN_BYTES = 2**22
 WORDS = [f"_word_{place}" for place in range(8)]
 KEYS_PER_BLOCK = 32
 MAX_BLOCKS = 2**19
+# A block with this many keys lets an eighth of all other rows through, and soon every one.
+FULL_BLOCK = 96
 
 
 def worth_sifting(rows: DataFrame) -> bool:
@@ -28,6 +30,24 @@ def worth_sifting(rows: DataFrame) -> bool:
     return input_bytes(rows) >= MIN_BYTES
 
 
+def overfills_sieve(keys: DataFrame) -> bool:
+    """Whether the keys are too many for `sift` to hold back most other rows."""
+    return keys.count() > FULL_BLOCK * MAX_BLOCKS
+
+
+def shared_hashes(rows: DataFrame, others: DataFrame, hashed: Column) -> DataFrame:
+    """Each value of a key's hash that both sides have, once. Only the hashes are shuffled.
+
+    Where both sides are large and share few keys, these fit a filter that either would overfill.
+    """
+    left, right = (
+        side.select(hashed.alias("hashed"), F.lit(bit).alias("side"))
+        for side, bit in ((rows, 1), (others, 2))
+    )
+    sides = left.unionByName(right).groupBy("hashed").agg(F.bit_or("side").alias("sides"))
+    return sides.where(F.bit_count("sides") == 2).select("hashed")
+
+
 def sift(
     rows: DataFrame, keys: DataFrame, on: Sequence[Column] = ()
 ) -> tuple[DataFrame, DataFrame]:

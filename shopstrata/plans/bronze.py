@@ -19,7 +19,7 @@ from shopstrata.feeds import Feed
 from shopstrata.operators import merge
 from shopstrata.operators.merge import CONFLICT, INSERT, UPDATE
 from shopstrata.operators.relational import quoted, union_all
-from shopstrata.operators.sieve import sift, worth_sifting
+from shopstrata.operators.sieve import overfills_sieve, shared_hashes, sift, worth_sifting
 from shopstrata.sizing import TASK_BYTES, bounded_tasks
 from shopstrata.sources.locations import Location
 from shopstrata.sources.tables import MAX_FOLDERS, Table, Version
@@ -168,7 +168,12 @@ class BronzeTable(Table):
         keys = stored.select(*self.feed.key, F.col("_metadata.file_path").alias("_file"))
         if not worth_sifting(keys):
             return keys
-        candidates, _ = sift(keys, delivered.select(*self.feed.key))
+        if overfills_sieve(delivered):
+            hashed = F.xxhash64(*map(quoted, self.feed.key))
+            shared = self._stored(shared_hashes(keys, delivered, hashed), f"{name}/shared")
+            candidates, _ = sift(keys, shared, [hashed])
+        else:
+            candidates, _ = sift(keys, delivered.select(*self.feed.key))
         return self._stored(candidates.hint("rebalance"), f"{name}/candidates")
 
     def _matches(self, keys: DataFrame, delivered: DataFrame) -> DataFrame:

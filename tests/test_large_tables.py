@@ -322,3 +322,16 @@ def test_the_gate_reads_small_splits_whatever_the_session_sets(size_in_first_wri
 def test_the_partitions_of_checks_are_not_united_into_large_ones(size_in_first_write, chosen, used):
     setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     assert size_in_first_write(quality.results, setting, chosen) == str(used)
+
+
+def test_a_delivery_that_overfills_the_sieve_still_joins_few_rows(
+    spark, pairs, rows_given_to, monkeypatch
+):
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", 4)
+    stored, delivered = (rows_given_to(merge, name) for name in ("matched_keys", "with_actions"))
+    applied = {f"{number:05d}": "new" for number in [*range(0, 5000, 100), *range(5000, 9000)]}
+    conflicting, keyless = [("00001", "x"), ("00001", "y")], [(None, "x")] * 2
+    merged = pairs.load(raw(spark, PAIRS, [*applied.items(), *conflicting, *keyless]))
+    assert_same_rows(merged, [*(OLD_PAIRS | applied).items(), *keyless])
+    assert_same_rows(pairs.conflicts().drop("_run_id"), conflicting)
+    assert 51 <= stored[0] < 100 and 52 <= delivered[0] < 100
