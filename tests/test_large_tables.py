@@ -335,3 +335,14 @@ def test_a_delivery_that_overfills_the_sieve_still_joins_few_rows(
     assert_same_rows(merged, [*(OLD_PAIRS | applied).items(), *keyless])
     assert_same_rows(pairs.conflicts().drop("_run_id"), conflicting)
     assert 51 <= stored[0] < 100 and 52 <= delivered[0] < 100
+
+
+def test_the_lines_of_a_product_are_exported_together(spark, folder):
+    lines = [(f"O{number}", f"Mug {number % 7}", "1", "2.50") for number in range(700)]
+    rows = [(*line, DAYS[number % 2]) for number, line in enumerate(lines)]
+    deliveries = dated(spark, ORDER_ITEMS, rows).coalesce(1)
+    csv_export.CsvExport(deliveries, ORDER_ITEMS, folder).land(DAYS[:2])
+    landing = FolderLanding(folder, feeds=[ORDER_ITEMS])
+    landed = landing.read(landing.files())[ORDER_ITEMS]
+    assert_same_rows(landed, lines)
+    assert len(list(groupby(tuples(landed.select("product"))))) == 2 * 7
