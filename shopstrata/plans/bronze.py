@@ -296,9 +296,11 @@ def _clustered(rows: DataFrame, feed: Feed) -> DataFrame:
 
     Those recur, as a product does in many orders. A shuffle compresses only what recurs within a
     few kilobytes, so every later one shrinks. A hash is quicker to sort by than text.
+
+    Rows with a simple key are put in its order, since neighbouring ids share most of their text.
     """
-    recurring = [quoted(name) for name in feed.key[1:]]
-    return rows.sortWithinPartitions(F.hash(*recurring)) if recurring else rows
+    first, *recurring = map(quoted, feed.key)
+    return rows.sortWithinPartitions(F.hash(*recurring) if recurring else first)
 
 
 def _of(by_action: Mapping[str, str], *actions: str) -> list[str]:

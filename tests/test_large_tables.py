@@ -346,3 +346,18 @@ def test_the_lines_of_a_product_are_exported_together(spark, folder):
     landed = landing.read(landing.files())[ORDER_ITEMS]
     assert_same_rows(landed, lines)
     assert len(list(groupby(tuples(landed.select("product"))))) == 2 * 7
+
+
+def test_neighbouring_ids_enter_the_shuffle_into_ranges_together(
+    spark, folder, as_if_large, monkeypatch
+):
+    rows, entered, write_ranges = list(OLD_PAIRS.items()), [], BronzeTable._write_ranges
+
+    def note_and_write(table, stored, *arguments):
+        entered.extend(tuples(stored))
+        return write_ranges(table, stored, *arguments)
+
+    monkeypatch.setattr(BronzeTable, "_write_ranges", note_and_write)
+    delivery = raw(spark, PAIRS, rows[1::2] + rows[::2]).coalesce(1)
+    assert_same_rows(BronzeTable(folder / "pairs", PAIRS).load(delivery), rows)
+    assert entered == rows
